@@ -1,0 +1,46 @@
+"""Cutting a large table down to a few wanted keys at its scan, before anything shuffles it."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaybook.operators.joins import skew_join
+from quaybook.operators.sizing import is_small
+from quaybook.sources.scratch import materialize
+
+
+class SingleKey:
+    """One wanted key, or none. The test is pushed down to the scan."""
+
+    def __init__(self, key: int | None):
+        self._key = key
+
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` holds the key."""
+        return rows.where(F.col(column) == F.lit(self._key))
+
+    prune = keep
+
+
+class KeySet:
+    """The wanted keys are the values in some columns of a table, however many that is."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self._values = rows.select(F.explode(F.array(*columns)).alias("key"))
+
+    @cached_property
+    def _measured(self) -> DataFrame:
+        """The keys with a known size. Those drawn from large files are stored to learn it."""
+        return self._values if is_small(self._values) else materialize(self._values.distinct())
+
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows whose ``column`` holds a wanted key."""
+        keys = self._measured.toDF(column)
+        if is_small(keys):
+            return rows.join(F.broadcast(keys), column, "left_semi")
+        return skew_join(rows, keys, column, "left_semi")
+
+    def prune(self, rows: DataFrame, column: str) -> DataFrame:
+        """At least those rows. Others are dropped only where it pays: few keys and a large table."""
+        return rows if is_small(rows) or not is_small(self._measured) else self.keep(rows, column)
