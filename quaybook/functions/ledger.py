@@ -13,6 +13,10 @@ RECEIVABLE = "AR"
 INVOICE = "INV"
 CREDIT_NOTE = "CRD"
 
+# Payment terms: cash on delivery, and a number of days from the invoice date.
+CASH_TERM = "COD"
+DAYS_TERM = "INV"
+
 # The currency of the books that the extracts feed, in which market rates are quoted.
 BOOK_CURRENCY = "MYR"
 
@@ -82,7 +86,7 @@ def invoice_terms() -> Column:
     """A document's payment terms: ``CASH``, ``30 DAYS`` (`` DAYS`` without a number), or null."""
     term = F.col("ah_invoiceterm")
     days = F.concat_ws("", F.col("ah_invoicetermdays").cast("string"), F.lit(" DAYS"))
-    return F.when(term == "COD", "CASH").when(term == "INV", days)
+    return F.when(term == CASH_TERM, "CASH").when(term == DAYS_TERM, days)
 
 
 def _account_registration(mark: str) -> Column:

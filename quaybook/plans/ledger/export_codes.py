@@ -3,7 +3,7 @@
 The rules are applied once per charge code. Lines then pick up the outcome by key.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
@@ -18,15 +18,14 @@ def matching_payable_rules(tables: Tables) -> DataFrame:
     return pattern_join(tables.charge_codes, "ac_code", tables.charge_map, "prefix")
 
 
-def winning_payable_rules(tables: Tables) -> DataFrame:
-    """Each charge code with the one rule that decides it: the longest pattern is the most specific."""
-    precedence = [F.length("prefix").desc(), "prefix", F.asc_nulls_last("ap_code"), "ref_pk"]
-    return first_per_key(matching_payable_rules(tables), "ac_pk", precedence)
+def rule_precedence() -> list[Column]:
+    """The order in which matching rules decide a code: the longest pattern is the most specific."""
+    return [F.length("prefix").desc(), F.asc("prefix"), F.asc_nulls_last("ap_code"), F.asc("ref_pk")]
 
 
 def payable_codes(tables: Tables) -> DataFrame:
     """Every charge code, keyed by ``al_ac``, with the ``ap_code`` of its winning rule or null."""
-    winners = winning_payable_rules(tables).select("ac_pk", "ap_code")
+    winners = first_per_key(matching_payable_rules(tables), "ac_pk", rule_precedence()).select("ac_pk", "ap_code")
     return lookup_code(tables.charge_codes, winners, "ac_pk").withColumnRenamed("ac_pk", "al_ac")
 
 

@@ -32,6 +32,7 @@ class Ledger:
     account: Callable[[], Column]
     charge_codes: Callable[[Tables], DataFrame]
     layout: Callable[[], dict[str, ColumnOrName]]
+    failure_column: str
 
 
 _LEADING_COLUMNS = {
@@ -81,6 +82,7 @@ PAYABLES = Ledger(
     account=rules.payable_account,
     charge_codes=payable_codes,
     layout=_payables_layout,
+    failure_column="charge_mapped_code",
 )
 RECEIVABLES = Ledger(
     code=rules.RECEIVABLE,
@@ -88,9 +90,15 @@ RECEIVABLES = Ledger(
     account=rules.receivable_account,
     charge_codes=receivable_codes,
     layout=_receivables_layout,
+    failure_column="charge_mapped_code_error",
 )
 
 
+def in_an_extract() -> Column:
+    """Whether a document's ledger and type are those of either extract."""
+    return PAYABLES.takes_document() | RECEIVABLES.takes_document()
+
+
 class LineLookups(NamedTuple):
     """The tables that a line is looked up in, each already reduced to at most one match per line."""
 

@@ -72,6 +72,18 @@ def shipment_key(tables: Tables, shipment_no: str) -> int | None:
     return tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no).agg(F.min("js_pk")).first()[0]
 
 
+def _requested(shipments: int | DataFrame | None) -> KeySet | SingleKey:
+    if isinstance(shipments, DataFrame):
+        (key,) = shipments.columns
+        return KeySet(shipments, key)
+    return SingleKey(shipments)
+
+
+def of_shipments(rows: DataFrame, column: str, shipments: Shipments) -> DataFrame:
+    """The rows whose ``column`` names a requested shipment."""
+    return rows if shipments is ALL_SHIPMENTS else _requested(shipments).keep(rows, column)
+
+
 def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
     """The tables with only the requested shipments. A key that is requested twice counts once.
 
@@ -80,11 +92,7 @@ def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
     """
     if shipments is ALL_SHIPMENTS:
         return tables
-    if isinstance(shipments, DataFrame):
-        (key,) = shipments.columns
-        requested = KeySet(shipments, key)
-    else:
-        requested = SingleKey(shipments)
+    requested = _requested(shipments)
 
     def open_table(name: str) -> DataFrame:
         rows = tables[name]

@@ -202,6 +202,11 @@ def primary_key(table: str) -> str | None:
     return first if first.endswith("_pk") else None
 
 
+def table_with(column: str) -> str:
+    """The table that has the column. No two tables share a column name."""
+    return next(table for table, schema in SCHEMAS.items() if column in schema.names)
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table`` in order; fails if one is missing or has another type."""
     found = {field.name.lower(): field.dataType.simpleString().lower() for field in rows.schema}
