@@ -98,7 +98,7 @@ def _account_registration(mark: str) -> Column:
 
 def payable_account(mark: str = PAYABLE_ACCOUNT_MARK) -> Column:
     """An organisation's account as a creditor: its first marked registration after the first pipe."""
-    return F.regexp_replace(_account_registration(mark), r"\A[^|]*\|", "")
+    return F.element_at(F.split(_account_registration(mark), r"\|", 2), -1)
 
 
 def receivable_account(mark: str = RECEIVABLE_ACCOUNT_MARK) -> Column:

@@ -12,8 +12,9 @@ DESCRIBED_NUMBER = DecimalType(14, 4)
 
 
 def ascii_upper(text: ColumnOrName) -> Column:
-    """Upper-case ``a`` to ``z`` and leave every other character as it is."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    """Upper-case ``a`` to ``z`` and leave every other character as it is. Most codes skip the slow rewrite."""
+    text = as_column(text)
+    return F.when(text.rlike("[a-z]"), F.translate(text, ascii_lowercase, ascii_uppercase)).otherwise(text)
 
 
 def has_digit(text: ColumnOrName) -> Column:
@@ -28,7 +29,7 @@ def fold_code(code: ColumnOrName) -> Column:
 
 def invoice_number_key(number: ColumnOrName) -> Column:
     """An invoice number's ASCII letters and digits, upper-cased: the same however it is typed."""
-    return ascii_upper(F.regexp_replace(number, "[^A-Za-z0-9]+", ""))
+    return F.array_join(F.regexp_extract_all(ascii_upper(number), F.lit("[A-Z0-9]+"), 0), "")
 
 
 def firm_name_key(name: ColumnOrName) -> Column:

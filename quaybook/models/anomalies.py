@@ -11,7 +11,7 @@ from quaybook.functions.ledger import PAYABLE, is_invoice
 from quaybook.functions.money import or_zero, total
 from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.ledger.documents import lines_of
-from quaybook.plans.ledger.rates import first_job_rates
+from quaybook.plans.ledger.rates import job_rate, rated_jobs
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, Tables, open_tables
 
@@ -51,8 +51,8 @@ def _code_surprises(lines: DataFrame) -> DataFrame:
 
 def _line_signals(tables: Tables, invoices: DataFrame) -> DataFrame:
     """Per invoice: its net amount, and the strongest departure among its lines in amount, charge code and rate."""
-    rated = lookup(lines_of(tables, invoices), first_job_rates(tables), ["ah_jh", "currency"])
-    logs = named(log_amount=F.log(F.abs("al_lineamount")), log_rate=F.log("jf_baserate"))
+    rated = lines_of(tables, lookup(invoices, rated_jobs(tables), "ah_jh"))
+    logs = named(log_amount=F.log(F.abs("al_lineamount")), log_rate=F.log(job_rate()))
     lines = materialize(rated.select("ah_pk", *CREDITOR, "al_ac", "currency", "al_lineamount", *logs))
     by_code = [*CREDITOR, "al_ac"]
     amounts = lookup(_with_departures(lines, by_code, "log_amount", "amount"), _code_surprises(lines), by_code)

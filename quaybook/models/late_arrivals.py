@@ -1,7 +1,6 @@
 """Predicting which planned legs will arrive late."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from quaybook.models.features import TRAINING_CUTOFF
 from quaybook.operators.joins import all_present
 from quaybook.plans.shipments.parties import with_carrier
 from quaybook.plans.shipments.schedules import own_legs
-from quaybook.sources.scratch import materialize
+from quaybook.sources.scratch import materialize, temporary_path
 from quaybook.sources.tables import Source, open_tables
 
 FACTORS = ("carrier_pk", "jk_transportmode", "jw_rl_nkloadport", "jw_rl_nkdiscport")
@@ -23,6 +22,15 @@ FACTORS = ("carrier_pk", "jk_transportmode", "jw_rl_nkloadport", "jw_rl_nkdiscpo
 PRIOR_SPREAD = 0.5
 
 
+def _fit(history: DataFrame, legs: int) -> LogisticRegressionModel:
+    penalty = 1 / (legs * PRIOR_SPREAD**2)
+    model = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25).fit(history)
+    # A freshly fitted model holds on to the session, which cannot always be sent to tasks. A stored one does not.
+    path = temporary_path(history.sparkSession)
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def late_arrival_risk(spark: SparkSession, source: Source, cutoff: Moment = TRAINING_CUTOFF) -> DataFrame:
     """For each leg planned to leave from ``cutoff`` on: the risk that it arrives more than a day late.
 
@@ -40,10 +48,8 @@ def late_arrival_risk(spark: SparkSession, source: Source, cutoff: Moment = TRAI
     planned = legs.where(F.col("jw_etd") >= moment(cutoff)).select("jk_pk", "leg_position", "was_late", *FACTORS)
     arrived, late = history.agg(or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label")))).first()
     if 0 < late < arrived:
-        hasher = FeatureHasher(inputCols=list(FACTORS), categoricalCols=["carrier_pk"], outputCol="features")
-        penalty = 1 / (arrived * PRIOR_SPREAD**2)
-        regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25)
-        planned = Pipeline(stages=[hasher.setNumFeatures(2**14), regression]).fit(history).transform(planned)
+        hasher = FeatureHasher(numFeatures=2**14, inputCols=FACTORS, categoricalCols=FACTORS, outputCol="features")
+        planned = _fit(hasher.transform(history), arrived).transform(hasher.transform(planned))
         risk = vector_to_array("probability")[1]
     else:
         risk = F.lit((late + 1) / (arrived + 2))

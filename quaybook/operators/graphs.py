@@ -3,7 +3,7 @@
 Every iteration is stored in the shared folder, so plans stay short and a lost executor costs one step at most.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
@@ -16,7 +16,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``weight_out``, ``weight_in`` and ``score``, for edges with a ``weight``.
 
     What nodes without outgoing edges hold is spread evenly. Scores always add up to 1, so that amount follows from
-    the total that was passed along edges, which is observed while each iteration is written.
+    the total that was passed along edges.
     """
     edges = materialize(edges)
     ends = F.array(
@@ -34,14 +34,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     count = max(nodes.count(), 1)
     base, received = 1 / count, nodes.select("node", F.lit(0.0).alias("received")).where(F.lit(False))
     for _ in range(iterations):
-        passed = Observation()
         received = materialize(
             lookup(shares, received, "node")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum((or_zero("received") + base) * F.col("share")).alias("received"))
-            .observe(passed, or_zero(F.sum("received")).alias("total"))
         )
-        base = (1 - passed.get["total"]) / count
+        base = received.select((1 - or_zero(F.sum("received"))) / count).scalar()
     return nodes.join(received, "node", "left").withColumn("score", or_zero("received") + base).drop("received")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import ColumnOrName
 from quaybook.operators.sizing import broadcast_if_small
 
+FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 Keys = str | Sequence[str]
 
 
@@ -29,14 +31,15 @@ def all_present(*columns: str) -> Column:
 def skew_join(
     left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
-    """Join so that adaptive execution can split a hot key of ``left`` over many tasks.
+    """Join so that adaptive execution splits a hot key of ``left`` over many tasks, or of either side if inner.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle and no later step
-    relies on the join's partitioning. That fails, for one, whenever a side was just grouped by the
-    join key. Comparing ``greatest(key, key)``, which is the key under a guise that no other step is
-    partitioned by, meets both conditions. It costs nothing when a side is small enough to broadcast.
-    An inner join is split on either side.
+    Left to itself, Spark often does not. It splits only sides that come straight from a shuffle, which a table that
+    was just grouped by the key does not. So the right key is compared as ``greatest(key, key)``: the same value, under
+    a guise that nothing is partitioned by. It also gives up on all joins of a query if one split would cost a further
+    shuffle, so this turns ``FORCE_SKEW_SPLIT`` on unless the session has set it. Broadcasts are not affected.
     """
+    settings = left.sparkSession.conf
+    settings.set(FORCE_SKEW_SPLIT, settings.get(FORCE_SKEW_SPLIT, "true"))
     keys = _names(on)
     twins = {key: f"_right_{key}" for key in keys}
     if not match_nulls:
@@ -44,7 +47,7 @@ def skew_join(
         if how in ("inner", "left_semi"):
             left = left.where(all_present(*keys))
     compare = Column.eqNullSafe if match_nulls else Column.__eq__
-    condition = [compare(F.greatest(key, key), F.greatest(twin, twin)) for key, twin in twins.items()]
+    condition = [compare(F.col(key), F.greatest(twin, twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 

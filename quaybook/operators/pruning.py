@@ -1,46 +1,36 @@
-"""Cutting a large table down to a few wanted keys at its scan, before anything shuffles it."""
+"""Cutting a large table down to some wanted keys at its scan, before anything shuffles it."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import skew_join
 from quaybook.operators.sizing import is_small
-from quaybook.sources.scratch import materialize
-
-
-class SingleKey:
-    """One wanted key, or none. The test is pushed down to the scan."""
-
-    def __init__(self, key: int | None):
-        self._key = key
 
-    def keep(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` holds the key."""
-        return rows.where(F.col(column) == F.lit(self._key))
+# The size of the bitmap in 64-bit words: 4 MB, which stays selective up to about ten million keys.
+BITMAP_WORDS = 2**19
 
-    prune = keep
 
+def _word_and_bit(key: str) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), bit
 
-class KeySet:
-    """The wanted keys are the values in some columns of a table, however many that is."""
 
-    def __init__(self, rows: DataFrame, *columns: str):
-        self._values = rows.select(F.explode(F.array(*columns)).alias("key"))
+def prune(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """At least the rows whose ``column`` holds a value from any column of ``keys``.
 
-    @cached_property
-    def _measured(self) -> DataFrame:
-        """The keys with a known size. Those drawn from large files are stored to learn it."""
-        return self._values if is_small(self._values) else materialize(self._values.distinct())
+    The keys are hashed into a bitmap of fixed size, which is safe to broadcast however many there are. A few keys
+    let almost no other row through, and very many let all through. A small table is not worth pruning.
+    """
+    if is_small(rows):
+        return rows
+    word, bit = _word_and_bit(column)
+    wanted = F.array(*(F.col(name).cast(rows.schema[column].dataType) for name in keys.columns))
+    bitmap = keys.select(F.explode(wanted).alias(column)).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
-    def keep(self, rows: DataFrame, column: str) -> DataFrame:
-        """Exactly the rows whose ``column`` holds a wanted key."""
-        keys = self._measured.toDF(column)
-        if is_small(keys):
-            return rows.join(F.broadcast(keys), column, "left_semi")
-        return skew_join(rows, keys, column, "left_semi")
 
-    def prune(self, rows: DataFrame, column: str) -> DataFrame:
-        """At least those rows. Others are dropped only where it pays: few keys and a large table."""
-        return rows if is_small(rows) or not is_small(self._measured) else self.keep(rows, column)
+def keep(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Exactly the rows whose ``column`` holds a value from the one column of ``keys``."""
+    return skew_join(prune(rows, column, keys), keys.toDF(column).distinct(), column, "left_semi")

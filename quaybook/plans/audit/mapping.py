@@ -7,7 +7,7 @@ from quaybook.functions.columns import named
 from quaybook.functions.ledger import PAYABLE, UNMAPPED, in_ledger, payable_export_code
 from quaybook.functions.money import or_zero, total
 from quaybook.operators.joins import lookup_code, skew_join
-from quaybook.plans.ledger.documents import keyed_lines, lines_of, with_job
+from quaybook.plans.ledger.documents import keyed_lines, with_job
 from quaybook.plans.ledger.export_codes import export_codes, matching_payable_rules, rule_precedence
 from quaybook.plans.ledger.extracts import in_an_extract
 from quaybook.sources.tables import Source, open_tables
@@ -35,8 +35,9 @@ def unmapped_charge_worklist(spark: SparkSession, source: Source) -> DataFrame:
 def charge_map_rule_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Every payable mapping rule with the codes and lines it matches and wins: active, shadowed or unused."""
     tables = open_tables(spark, source)
-    payable_lines = lines_of(tables, tables.documents.where(in_ledger(PAYABLE)))
-    lines_per_code = payable_lines.groupBy(F.col("al_ac").alias("ac_pk")).count()
+    per_document = keyed_lines(tables).groupBy("ah_pk", F.col("al_ac").alias("ac_pk")).count()
+    payable = per_document.join(tables.documents.where(in_ledger(PAYABLE)), "ah_pk")
+    lines_per_code = payable.groupBy("ac_pk").agg(F.sum("count").alias("count"))
     counts = {
         "matched_codes": F.count("*"),
         "won_codes": F.count_if("wins"),

@@ -1,37 +1,49 @@
 """Audit samples."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaybook.functions.columns import named
 from quaybook.functions.ledger import PAYABLE, in_ledger
-from quaybook.functions.money import TOTAL, whole_quotient
-from quaybook.operators.joins import all_present
+from quaybook.functions.money import TOTAL, total, whole_quotient
+from quaybook.operators.joins import all_present, skew_join
 from quaybook.operators.ordered import running_sums
 from quaybook.plans.ledger.documents import lines_of
+from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, open_tables
 
 SAMPLE_POINTS = 200
 
+# Line keys are unique, so a block holds at most 2^16 lines.
+BLOCK_BITS = 16
+
 
 def monetary_unit_audit_sample(spark: SparkSession, source: Source, points: int = SAMPLE_POINTS) -> DataFrame:
     """A sample of each company's payable lines in which every unit of money is equally likely to be drawn.
 
-    The lines are laid end to end in key order, and the midpoints of ``points`` equal stretches pick them.
+    The lines are laid end to end in key order, and the midpoints of ``points`` equal stretches pick them. Sums over
+    blocks of keys locate the points first, so only the lines of a few blocks are ever sorted.
     """
     tables = open_tables(spark, source)
-    population = (
+    population = materialize(
         lines_of(tables, tables.documents.where(in_ledger(PAYABLE) & all_present("ah_gc")))
         .where(F.col("al_lineamount") != 0)
-        .select("al_pk", "ah_gc", F.abs("al_lineamount").cast(TOTAL).alias("amount"))
+        .select("al_pk", "ah_gc", *named(amount=F.abs("al_lineamount"), block=F.shiftright("al_pk", BLOCK_BITS)))
     )
+    company_total = F.col("total_worth")
 
-    def points_up_to(position: Column) -> Column:
-        return whole_quotient(position * (2 * points) + F.col("total_amount"), F.col("total_amount") * 2)
+    def points_within(length: Column, end: Column) -> Column:
+        first, last = (whole_quotient(at * (2 * points) + company_total, company_total * 2) for at in (end - length, end))
+        return (last - first).cast("int")
 
-    end = F.col("running_amount")
-    hits = (points_up_to(end) - points_up_to(end - F.col("amount"))).cast("int")
+    block = ["ah_gc", "block"]
+    blocks = running_sums(population.groupBy(*block).agg(total("amount").alias("worth")), ["ah_gc"], ["block"], ["worth"])
+    hit_blocks = materialize(blocks.where(points_within(F.col("worth"), F.col("running_worth")) > 0))
+    within_block = F.sum("amount").over(Window.partitionBy(*block).orderBy("al_pk"))
     return (
-        running_sums(population, ["ah_gc"], ["al_pk"], ["amount"])
-        .select("al_pk", "ah_gc", "amount", "running_amount", hits.alias("hits"))
+        skew_join(population, hit_blocks, block)
+        .withColumn("running_amount", F.col("running_worth") - F.col("worth") + within_block)
+        .withColumn("hits", points_within(F.col("amount"), F.col("running_amount")))
         .where(F.col("hits") > 0)
+        .select("al_pk", "ah_gc", F.col("amount").cast(TOTAL), "running_amount", "hits")
     )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from quaybook.functions import ledger as rules
 from quaybook.functions.columns import ColumnOrName, named
 from quaybook.functions.dates import Moment
-from quaybook.operators.joins import join_children, lookup, lookup_code
-from quaybook.plans.ledger.documents import keyed_lines, with_job
+from quaybook.operators.joins import join_children, lookup, lookup_code, skew_join
+from quaybook.operators.pruning import prune
+from quaybook.plans.ledger.documents import keyed_lines
 from quaybook.plans.ledger.export_codes import payable_codes, receivable_codes
-from quaybook.plans.ledger.rates import add_market_rate, convert_lines, first_job_rates, market_timeline
+from quaybook.plans.ledger.rates import add_market_rate, convert_lines, market_timeline, rated_jobs
 from quaybook.plans.selection import CodeOrKey, in_period, of_company, of_organisation
 from quaybook.sources.tables import Source, Tables, open_tables
 
@@ -102,7 +103,6 @@ def in_an_extract() -> Column:
 class LineLookups(NamedTuple):
     """The tables that a line is looked up in, each already reduced to at most one match per line."""
 
-    job_rates: DataFrame
     market_rates: DataFrame
     charge_codes: DataFrame
     tax_codes: DataFrame
@@ -111,7 +111,7 @@ class LineLookups(NamedTuple):
 def line_lookups(tables: Tables, ledger: Ledger) -> LineLookups:
     """The lookups of one ledger's extract."""
     tax_codes = tables.tax_codes.withColumnRenamed("at_pk", "al_at")
-    return LineLookups(first_job_rates(tables), market_timeline(tables), ledger.charge_codes(tables), tax_codes)
+    return LineLookups(market_timeline(tables), ledger.charge_codes(tables), tax_codes)
 
 
 def select_documents(
@@ -128,17 +128,17 @@ def select_documents(
 
 
 def describe_documents(tables: Tables, ledger: Ledger, documents: DataFrame) -> DataFrame:
-    """Add job, account and terms once per document. Documents without a job drop out."""
+    """Add job, job rates, account and terms once per document. Documents without a job drop out."""
     accounts = tables.organisations.select(*named(ah_oh="oh_pk", account=ledger.account()))
     documents = documents.withColumn("invoice_terms", rules.invoice_terms())
-    return lookup(with_job(tables, documents), accounts, "ah_oh")
+    return lookup(skew_join(documents, rated_jobs(tables), "ah_jh"), accounts, "ah_oh")
 
 
 def format_lines(
     lines: DataFrame, ledger: Ledger, lookups: LineLookups, home_currency: str = rules.BOOK_CURRENCY
 ) -> DataFrame:
     """Turn the lines of described documents into extract rows, led by ``ROW_KEYS``."""
-    lines = convert_lines(lines, lookups.job_rates, F.lit(home_currency))
+    lines = convert_lines(lines, F.lit(home_currency))
     lines = add_market_rate(lines, lookups.market_rates, home_currency)
     lines = lookup_code(lookup_code(lines, lookups.charge_codes, "al_ac"), lookups.tax_codes, "al_at")
     return lines.select(*ROW_KEYS, *named(**ledger.layout()))
@@ -148,8 +148,8 @@ def extract_rows(
     tables: Tables, ledger: Ledger, documents: DataFrame, home_currency: str = rules.BOOK_CURRENCY
 ) -> DataFrame:
     """The extract rows of the given documents, led by ``ROW_KEYS`` and in no order."""
-    described = describe_documents(tables, ledger, documents)
-    lines = join_children(described, keyed_lines(tables), "ah_pk", keys=documents)
+    lines = prune(keyed_lines(tables), "ah_pk", documents.select("ah_pk"))
+    lines = join_children(describe_documents(tables, ledger, documents), lines, "ah_pk", keys=documents)
     return format_lines(lines, ledger, line_lookups(tables, ledger), home_currency)
 
 

@@ -7,8 +7,8 @@ from quaybook.functions.columns import named
 from quaybook.functions.ledger import BOOK_CURRENCY
 from quaybook.functions.money import TOTAL, rounded_quotient
 from quaybook.operators.intervals import build_timeline, lookup_timeline
-from quaybook.operators.joins import lookup, lookup_code
-from quaybook.plans.ledger.documents import keyed_lines, lines_of, with_job
+from quaybook.operators.joins import all_present, lookup, lookup_code, skew_join
+from quaybook.plans.ledger.documents import keyed_lines, lines_of
 from quaybook.sources.schemas import RATE
 from quaybook.sources.tables import Source, Tables, open_tables
 
@@ -19,27 +19,41 @@ CONVERTED = "converted"
 MARKET_RATE_TYPE = "BUY"
 
 
-def first_job_rates(tables: Tables) -> DataFrame:
-    """The rate with the lowest key for each job and currency, even if a later one is more usable."""
-    return tables.job_rates.groupBy(*named(ah_jh="jf_jh", currency="jf_rx_nkratecurrency")).agg(
-        *named(jf_pk=F.min("jf_pk"), jf_baserate=F.min_by("jf_baserate", "jf_pk"))
+def rated_jobs(tables: Tables) -> DataFrame:
+    """The jobs, keyed by ``ah_jh``, each with ``first_rates``: a map from currency to its rate of the lowest key.
+
+    That rate counts even if a later one is more usable. The map has one entry per currency however many rates the
+    job holds. It travels with the job's documents, which saves their lines a shuffle of their own.
+    """
+    first_rates = (
+        tables.job_rates.where(all_present("jf_rx_nkratecurrency"))
+        .groupBy(*named(jh_pk="jf_jh", currency="jf_rx_nkratecurrency"))
+        .agg(F.min_by("jf_baserate", "jf_pk").alias("rate"))
+        .groupBy("jh_pk")
+        .agg(F.map_from_entries(F.collect_list(F.struct("currency", "rate"))).alias("first_rates"))
     )
+    return tables.jobs.join(first_rates, "jh_pk", "left").withColumnRenamed("jh_pk", "ah_jh")
+
+
+def job_rate() -> Column:
+    """The first rate of a line's job for the line's currency."""
+    return F.try_element_at("first_rates", "currency")
 
 
-def convert_lines(lines: DataFrame, job_rates: DataFrame, home_currency: Column) -> DataFrame:
-    """Add ``rate_status``, ``local_amount`` and ``base_rate`` from :func:`first_job_rates`.
+def convert_lines(lines: DataFrame, home_currency: Column) -> DataFrame:
+    """Add ``rate_status``, ``local_amount`` and ``base_rate`` to lines that carry their job's ``first_rates``.
 
     A foreign line's amount is divided by its job's rate. Without a usable rate the amount stays as it
     is, and the base rate reads 1, or 0 if that is what the job holds.
     """
-    rate, amount, status = F.col("jf_baserate"), F.col("al_lineamount"), F.col("rate_status")
-    rated = lookup(lines, job_rates, ["ah_jh", "currency"]).withColumn(
+    rate, amount, status = job_rate(), F.col("al_lineamount"), F.col("rate_status")
+    rated = lines.withColumn(
         "rate_status",
         F.when(F.col("currency") == home_currency, HOME)
-        .when(F.col("jf_pk").isNull(), "missing")
-        .when(rate.isNull(), "null_rate")
+        .when(rate != 0, CONVERTED)
         .when(rate == 0, "zero_rate")
-        .otherwise(CONVERTED),
+        .when(F.array_contains(F.map_keys("first_rates"), F.col("currency")), "null_rate")
+        .otherwise("missing"),
     )
     local_amount = F.when(status == CONVERTED, rounded_quotient(amount, rate, TOTAL.scale)).otherwise(amount)
     base_rate = F.coalesce(F.when(status != HOME, rate), F.lit(1).cast(RATE))
@@ -49,8 +63,8 @@ def convert_lines(lines: DataFrame, job_rates: DataFrame, home_currency: Column)
 def converted_lines(tables: Tables) -> DataFrame:
     """The lines of all documents with a job, converted with their own company's currency as home."""
     currencies = tables.companies.select(*named(ah_gc="gc_pk", home_currency="gc_rx_nklocalcurrency"))
-    documents = with_job(tables, lookup_code(tables.documents, currencies, "ah_gc"))
-    return convert_lines(lines_of(tables, documents), first_job_rates(tables), F.col("home_currency"))
+    documents = skew_join(lookup_code(tables.documents, currencies, "ah_gc"), rated_jobs(tables), "ah_jh")
+    return convert_lines(lines_of(tables, documents), F.col("home_currency"))
 
 
 def market_timeline(tables: Tables, rate_type: str = MARKET_RATE_TYPE) -> DataFrame:

@@ -31,7 +31,10 @@ def missed_charge_candidates(spark: SparkSession, source: Source) -> DataFrame:
     peers = ["consignor_pk", "js_transportmode"]
     # A shipment's list holds each charge group once, so it is no longer than the code table allows.
     billed = (
-        skew_join(_sold(tables), keyed_jobs(tables), "jr_jh")
+        _sold(tables)
+        .select("jr_jh", "charge_group")
+        .distinct()
+        .join(keyed_jobs(tables), "jr_jh")
         .groupBy("js_pk")
         .agg(F.collect_set("charge_group").alias("billed"))
     )

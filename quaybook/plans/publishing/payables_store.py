@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.ledger import payable_export_code
 from quaybook.operators.joins import lookup_code, skew_join
-from quaybook.operators.pruning import KeySet
 from quaybook.plans.ledger.export_codes import payable_codes
 from quaybook.plans.ledger.extracts import DEFAULT_COMPANY, PAYABLES, ROW_KEYS, extract_rows, select_documents
 from quaybook.plans.selection import CodeOrKey
@@ -39,8 +38,7 @@ class PayablesStore:
 
         Only the arrived documents are extracted, and only rows that differ are written, in a single commit.
         """
-        lines = KeySet(arrived, "ah_pk").prune(tables.lines, "al_ah")
-        fresh = self._extract(tables.replace(acc_transaction_header=arrived, acc_transaction_lines=lines))
+        fresh = self._extract(tables.replace(acc_transaction_header=arrived))
         stored, keys = self.rows().drop(ACTION), arrived.select("ah_pk")
         redone = _differences(skew_join(stored, keys, "ah_pk", "left_semi"), fresh)
         remapped = _remapped(skew_join(stored, keys, "ah_pk", "left_anti"), tables)

@@ -1,5 +1,6 @@
 """The parameters that narrow a report: company, organisation, period and shipments."""
 
+from collections.abc import Callable
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.dates import Moment, moment
 from quaybook.operators.joins import lookup_code
-from quaybook.operators.pruning import KeySet, SingleKey
+from quaybook.operators.pruning import keep, prune
 from quaybook.sources.tables import Tables
 
 CodeOrKey = str | int | None
@@ -55,7 +56,7 @@ def of_organisation(tables: Tables, rows: DataFrame, column: str, organisation:
     if organisation is None:
         return rows
     wanted = F.col("oh_code" if isinstance(organisation, str) else "oh_pk") == organisation
-    return KeySet(tables.organisations.where(wanted), "oh_pk").keep(rows, column)
+    return keep(rows, column, tables.organisations.where(wanted).select("oh_pk"))
 
 
 def in_period(rows: DataFrame, column: str, from_date: Moment | None, to_date: Moment | None) -> DataFrame:
@@ -72,16 +73,13 @@ def shipment_key(tables: Tables, shipment_no: str) -> int | None:
     return tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no).agg(F.min("js_pk")).first()[0]
 
 
-def _requested(shipments: int | DataFrame | None) -> KeySet | SingleKey:
+def of_shipments(rows: DataFrame, column: str, shipments: Shipments, narrow: Callable = keep) -> DataFrame:
+    """The rows whose ``column`` names a requested shipment. A single key is pushed down to the scan."""
+    if shipments is ALL_SHIPMENTS:
+        return rows
     if isinstance(shipments, DataFrame):
-        (key,) = shipments.columns
-        return KeySet(shipments, key)
-    return SingleKey(shipments)
-
-
-def of_shipments(rows: DataFrame, column: str, shipments: Shipments) -> DataFrame:
-    """The rows whose ``column`` names a requested shipment."""
-    return rows if shipments is ALL_SHIPMENTS else _requested(shipments).keep(rows, column)
+        return narrow(rows, column, shipments)
+    return rows.where(F.col(column) == F.lit(shipments))
 
 
 def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
@@ -92,17 +90,16 @@ def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
     """
     if shipments is ALL_SHIPMENTS:
         return tables
-    requested = _requested(shipments)
 
     def open_table(name: str) -> DataFrame:
         rows = tables[name]
         if name == "job_shipment":
-            return requested.keep(rows, "js_pk")
+            return of_shipments(rows, "js_pk", shipments)
         if name in _SHIPMENT_COLUMNS:
-            return requested.prune(rows, _SHIPMENT_COLUMNS[name])
+            return of_shipments(rows, _SHIPMENT_COLUMNS[name], shipments, prune)
         if name in _REACHED_THROUGH:
             column, through, *key_columns = _REACHED_THROUGH[name]
-            return KeySet(narrowed[through], *key_columns).prune(rows, column)
+            return prune(rows, column, narrowed[through].select(*key_columns))
         return rows
 
     narrowed = Tables(tables.spark, open_table)

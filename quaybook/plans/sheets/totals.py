@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.functions.money import TOTAL, total
-from quaybook.operators.joins import skew_join
+from quaybook.operators.joins import all_present, skew_join
 from quaybook.plans.sheets.charges import coded_charges, keyed_jobs
 from quaybook.sources.tables import Source, Tables, open_tables
 
@@ -32,15 +32,11 @@ def group_totals(tables: Tables, home_currency: str = SHEET_CURRENCY) -> DataFra
         "total_local_cost_amount_jpy": total("jr_localcostamt", ~cost_at_home),
         "total_os_sell_amount_jpy": total("jr_ossellamt", sell_at_home),
         "total_sell_local_amount_jpy": total("jr_localsellamt", ~sell_at_home),
-        "sell": F.sum("jr_localsellamt"),
-        "cost": F.sum("jr_localcostamt"),
+        "sell": F.sum("jr_localsellamt").cast(TOTAL),
+        "cost": F.sum("jr_localcostamt").cast(TOTAL),
     }
-    per_job = coded_charges(tables).groupBy("jr_jh", "charge_group").agg(*named(**splits))
-    per_shipment = (
-        skew_join(per_job, keyed_jobs(tables).where(F.col("js_pk").isNotNull()), "jr_jh")
-        .groupBy("js_pk", "charge_group")
-        .agg(*(F.sum(name).cast(TOTAL).alias(name) for name in splits))
-    )
+    charges = skew_join(coded_charges(tables), keyed_jobs(tables).where(all_present("js_pk")), "jr_jh")
+    per_shipment = charges.groupBy("js_pk", "charge_group").agg(*named(**splits))
     # The window sees one row per charge group, however many charges the shipment has.
     shipment = Window.partitionBy("js_pk")
     return per_shipment.withColumns(

@@ -27,7 +27,9 @@ class KeyedTable(VersionedTable):
         """The newest row of every key."""
         base, changes = self.manifest.folders[:1], self.manifest.folders[1:]
         rows = self.read(base)
-        if changes:
+        if len(changes) == 1:
+            rows = self._overlay(rows, self.read(changes))
+        elif changes:
             rows = self._overlay(rows, first_per_key(self.read(changes), self.keys, [F.desc(VERSION)]))
         return rows.drop(VERSION)
 
