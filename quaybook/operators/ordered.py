@@ -24,6 +24,11 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place the slices, each of which is one file, by their number. Hashing would pile several on one task."""
+    return sliced.repartitionById(len(sliced.inputFiles()), _SLICE)
+
+
 def _before(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -58,7 +63,7 @@ def running_sums(
         results[running] = F.col(running) + F.coalesce(earlier, F.lit(0))
         results[total] = F.coalesce(overall, total)
     summaries = sliced.groupBy(_SLICE, *keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    corrected = _with_corrections(sliced.withColumns(local), summaries, keys, corrections)
+    corrected = _with_corrections(_one_task_per_slice(sliced).withColumns(local), summaries, keys, corrections)
     return corrected.select(*rows.columns, *named(**results))
 
 
@@ -67,7 +72,7 @@ def preceding_max(
 ) -> DataFrame:
     """Add ``result``: the highest non-null ``value`` among the group's earlier rows."""
     sliced = _sliced(rows, keys, order)
-    local = sliced.withColumn(result, F.max(value).over(_before([_SLICE, *keys], order)))
+    local = _one_task_per_slice(sliced).withColumn(result, F.max(value).over(_before([_SLICE, *keys], order)))
     summaries = sliced.groupBy(_SLICE, *keys).agg(F.max(value).alias(value))
     earlier = {"_earlier": F.max(value).over(_before(keys, [_SLICE]))}
     corrected = _with_corrections(local, summaries, keys, earlier)

@@ -42,6 +42,13 @@ def make_tables(spark: SparkSession, **rows: list[dict]) -> Tables:
     return Tables(spark, lambda name: spark.createDataFrame(arrow_table(name, rows.get(name, [])), SCHEMAS[name]))
 
 
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of tuples, with columns given like ``id long, name string``."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as tuples, or as bare values for one column, sorted with nulls first."""
     tuples = sorted((tuple(row) for row in rows.select(*(columns or ["*"])).collect()), key=_nulls_first)
