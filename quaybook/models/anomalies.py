@@ -77,7 +77,8 @@ def unusual_payable_scores(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     invoices = tables.documents.where(is_invoice(PAYABLE))
     lags = invoices.withColumn("lag_days", days_between("ah_invoicedate", "ah_postdate").cast("double"))
-    scored = _with_departures(lags, CREDITOR, "lag_days", "timing").join(_line_signals(tables, invoices), "ah_pk", "left")
+    timed = _with_departures(lags, CREDITOR, "lag_days", "timing")
+    scored = timed.join(_line_signals(tables, invoices), "ah_pk", "left")
     signals = {name: _rounded(or_zero(name)) for name in SIGNALS}
     strongest = F.greatest(*(F.struct(*named(size=signal, name=F.lit(name))) for name, signal in signals.items()))
     return lookup(scored, tables.organisations.withColumnRenamed("oh_pk", "ah_oh"), "ah_oh").select(

@@ -10,7 +10,7 @@ from quaybook.functions.columns import is_true, named
 from quaybook.functions.dates import Moment, moment
 from quaybook.functions.ledger import PAYABLE, RECEIVABLE, in_ledger
 from quaybook.models.features import TRAINING_CUTOFF, classify_tokens, fit_token_classifier, words
-from quaybook.operators.joins import all_present, lookup, lookup_code, top_per_key
+from quaybook.operators.joins import all_present, lookup, top_per_key
 from quaybook.plans.ledger.documents import keyed_lines, lines_of
 from quaybook.plans.ledger.export_codes import export_codes
 from quaybook.sources.scratch import materialize, output_folder
@@ -18,6 +18,9 @@ from quaybook.sources.tables import Source, Tables, open_tables
 
 SUGGESTIONS = 3
 
+# Variants of a charge code, such as FRT1 and FRT-LCL, start with the same stem.
+STEM_LENGTH = 3
+
 
 def predict_charge_groups(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
     """Add ``predicted_group`` and ``confidence`` from ``al_desc``. ``PipelineModel.load`` reads a saved model."""
@@ -31,7 +34,7 @@ def charge_group_classifier(
     """Learn a line's charge group from its description, save the model, and score all lines it did not learn from."""
     tables = open_tables(spark, source)
     groups = tables.charge_codes.select(*named(al_ac="ac_pk", actual_group="ac_chargegroup"))
-    lines = lookup_code(lookup(keyed_lines(tables), tables.documents, "ah_pk"), groups, "al_ac")
+    lines = lookup(lookup(keyed_lines(tables), tables.documents, "ah_pk"), groups, "al_ac")
     is_training = all_present("actual_group") & (F.col("ah_invoicedate") < moment(cutoff))
     model = fit_token_classifier(lines.where(is_training).withColumn("tokens", words("al_desc")), "actual_group", 2**14)
     if model is not None:
@@ -52,10 +55,11 @@ def _code_evidence(tables: Tables) -> DataFrame:
     ledgers = F.explode(F.array(F.lit(PAYABLE), F.lit(RECEIVABLE)))
     listed = tables.charge_codes.select("ac_pk", ledgers, F.array(), F.lit(0))
     traits = F.array(
-        F.concat_ws(":", F.lit("group"), "ac_chargegroup"), F.concat_ws(":", F.lit("stem"), F.substring("ac_code", 1, 3))
+        F.concat_ws(":", F.lit("group"), "ac_chargegroup"),
+        F.concat_ws(":", F.lit("stem"), F.substring("ac_code", 1, STEM_LENGTH)),
     )
     kinds = used.union(listed).groupBy("al_ac", "ah_ledger", "tokens").agg(F.sum("lines").alias("lines"))
-    return lookup_code(kinds, export_codes(tables), "al_ac", "inner").withColumns(
+    return lookup(kinds, export_codes(tables), "al_ac", "inner").withColumns(
         {"tokens": F.concat("tokens", traits), "count": F.greatest("lines", F.lit(1))}
     )
 
@@ -91,5 +95,6 @@ def export_code_suggestions(spark: SparkSession, source: Source, suggestions: in
             "line_count": F.sum("lines").over(same_code),
         }
     )
-    ranked = top_per_key(tallied, ["ledger", "ac_pk"], [F.desc("vote_share"), "suggested_code"], suggestions, "position")
+    likeliest = [F.desc("vote_share"), "suggested_code"]
+    ranked = top_per_key(tallied, ["ledger", "ac_pk"], likeliest, suggestions, "position")
     return ranked.drop("votes", "lines")

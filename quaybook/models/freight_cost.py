@@ -73,7 +73,8 @@ def shipment_cost_estimate(
     shipments = tables.shipments.where(all_present("js_e_dep")).join(costs, "js_pk")
     shipments = materialize(shipments.select("js_pk", "js_e_dep", "actual_cost", *named(**features)))
     is_earlier = F.col("js_e_dep") < moment(cutoff)
-    training, later = shipments.where(is_earlier).withColumn("label", F.log("actual_cost")), shipments.where(~is_earlier)
+    training = shipments.where(is_earlier).withColumn("label", F.log("actual_cost"))
+    later = shipments.where(~is_earlier)
     if training.isEmpty():
         return later.select("js_pk", "actual_cost", F.lit(None).cast("double").alias("predicted_cost"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**10)

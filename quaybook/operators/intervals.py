@@ -42,8 +42,9 @@ def build_timeline(
     """
     tick = F.expr("INTERVAL 1 MICROSECOND")
     periods = periods.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
-    cuts = periods.select(key, F.explode(F.array(start, F.col(end) + tick)).alias("_from")).distinct()
-    stretches = cuts.withColumn("_to", F.lead("_from").over(Window.partitionBy(key).orderBy("_from")) - tick)
+    cuts = periods.select(key, F.explode(F.array(start, F.col(end) + tick)).alias("_from"))
+    next_cut = F.lead("_from").over(Window.partitionBy(key).orderBy("_from"))
+    stretches = cuts.withColumn("_to", next_cut - tick).where(F.col("_from") <= F.col("_to"))
     candidates = _by_cell(periods, key, start, end).join(
         broadcast_if_small(stretches), _covers(key, "_from", start, end)
     )

@@ -51,14 +51,9 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
-    """Add the columns of a table of any size to ``rows``; they are null where nothing matches."""
-    return skew_join(rows, table, on, "left")
-
-
-def lookup_code(rows: DataFrame, codes: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join a code table, without a shuffle as long as the files behind it are small."""
-    return rows.join(broadcast_if_small(codes), _names(on), how)
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Join a table with about one row per key: broadcast while the files behind it are small, else split by key."""
+    return skew_join(rows, broadcast_if_small(table), on, how)
 
 
 def join_children(parents: DataFrame, children: DataFrame, on: str, keys: DataFrame | None = None) -> DataFrame:
@@ -70,7 +65,7 @@ def join_children(parents: DataFrame, children: DataFrame, on: str, keys: DataFr
     """
     candidates = (parents if keys is None else keys).select(on)
     childless = candidates.join(children.select(on).distinct(), on, "left_anti")
-    return skew_join(children.unionByName(childless, allowMissingColumns=True), parents, on)
+    return lookup(children.unionByName(childless, allowMissingColumns=True), parents, on, "inner")
 
 
 def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:

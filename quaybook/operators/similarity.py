@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import ColumnOrName, named
-from quaybook.operators.joins import skew_join
+from quaybook.operators.joins import lookup, skew_join
 from quaybook.sources.scratch import materialize
 
 # Two texts become candidates when all MinHash values of one band agree. That happens to 99.6% of the pairs at
@@ -18,6 +18,9 @@ from quaybook.sources.scratch import materialize
 BANDS = 48
 HASHES_PER_BAND = 10
 
+# A bucket with more texts than this is split further before its texts are paired.
+CROWD = 64
+
 # A task pairs about this many members of a group with as many others.
 TILE_SIZE = 1000
 
@@ -41,7 +44,7 @@ def _band_keys(gram_hashes: pd.Series) -> pd.Series:
     return pd.Series(list(np.ascontiguousarray(keys.T).view(np.int64)))
 
 
-def _tiles(size: ColumnOrName, tile_size: int) -> Column:
+def _tiles(size: str, tile_size: int) -> Column:
     return F.ceil(F.col(size) / tile_size)
 
 
@@ -74,24 +77,51 @@ def _with_itself(sizes: DataFrame) -> DataFrame:
     return sizes.where(F.col("size") > 1).select(*sides)
 
 
-def _candidates(texts: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs of distinct texts, each known by its ``group``, that agree in at least one band."""
+def _shared(buckets: DataFrame) -> DataFrame:
+    return materialize(buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+
+
+def _rarest_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per ``member``: just so many of its rarest ``grams`` that every similar text has one of them among its own."""
+    grams = texts.select("member", F.explode(trigrams("text")).alias("gram"))
+    ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    may_differ = F.floor(F.count("*") * (1 - threshold).numerator / (1 - threshold).denominator)
+    ranked = skew_join(grams, grams.groupBy("gram").count(), "gram")
+    return ranked.groupBy("member").agg(F.slice(ordered, 1, may_differ.cast("int") + 1).alias("grams"))
+
+
+def _split_crowds(buckets: DataFrame, crowds: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split crowded buckets by rare grams, which separates texts that share only boilerplate and loses no pair."""
+    crowded = lookup(buckets, crowds, "group", "left_semi")
+    members = texts.withColumnRenamed("group", "member").join(crowded, "member", "left_semi")
+    by_gram = crowded.join(_rarest_grams(members, threshold), "member").withColumn("gram", F.explode("grams"))
+    split = by_gram.select("member", F.xxhash64("group", "gram").alias("group"))
+    return materialize(lookup(buckets, crowds, "group", "left_anti").unionByName(split))
+
+
+def _candidates(texts: DataFrame, threshold: Fraction, crowd: int, tile_size: int) -> DataFrame:
+    """The pairs of distinct texts, each known by its ``group``, that are worth measuring."""
     band_keys = F.pandas_udf(_band_keys, "array<bigint>")(F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
     buckets = materialize(texts.select(*named(member="group", group=F.explode(band_keys))))
-    shared = materialize(buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    pairs = _member_pairs(_with_itself(shared), _tiled(buckets, shared, tile_size), tile_size)
+    sizes = _shared(buckets)
+    if not (crowds := sizes.where(F.col("size") > crowd)).isEmpty():
+        buckets = _split_crowds(buckets, crowds, texts, threshold)
+        sizes = _shared(buckets)
+    pairs = _member_pairs(_with_itself(sizes), _tiled(buckets, sizes, tile_size), tile_size)
     return pairs.select(*named(left_group="low", right_group="high")).distinct()
 
 
-def similar_pairs(rows: DataFrame, key: str, text: str, threshold: Fraction, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs of keys, ``low`` below ``high``, whose texts have a trigram Jaccard ``similarity`` of at least ``threshold``.
+def similar_pairs(
+    rows: DataFrame, key: str, text: str, threshold: Fraction, crowd: int = CROWD, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Pairs of keys, ``low`` below ``high``, whose texts' trigram Jaccard ``similarity`` reaches ``threshold``.
 
     Copies of a text are searched as one and always pair up. Other pairs are found by MinHash banding, which is tuned
     for thresholds from 0.8 up, and are then measured exactly. Texts of under three characters take no part.
     """
     rows = rows.select(*named(member=key, text=text)).where(F.length("text") >= 3)
     texts = materialize(rows.groupBy("text").agg(*named(group=F.min("member"), size=F.count("*"))))
-    measured = _candidates(texts, tile_size)
+    measured = _candidates(texts, threshold, crowd, tile_size)
     for side in ("left", "right"):
         measured = skew_join(measured, texts.toDF(*(f"{side}_{name}" for name in texts.columns)), f"{side}_group")
     left, right = F.col("left_grams"), F.col("right_grams")

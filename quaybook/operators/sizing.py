@@ -1,17 +1,18 @@
-"""Size checks that decide whether a table may be broadcast."""
+"""The size of what a table reads, and whether that allows a broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads fits ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Only file sizes are consulted. An input of unknown size is not small.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads, from file listings alone. An unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= limit
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` reads fits ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

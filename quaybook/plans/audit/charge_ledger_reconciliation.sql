@@ -2,7 +2,8 @@ WITH claim AS (
     SELECT 'AP' AS side, jr_al_apline AS line_pk, count(*) AS charges, sum(jr_localcostamt) AS amount
     FROM job_charge WHERE jr_al_apline IS NOT NULL GROUP BY ALL
     UNION ALL
-    SELECT 'AR', jr_al_arline, count(*), sum(jr_localsellamt) FROM job_charge WHERE jr_al_arline IS NOT NULL GROUP BY ALL
+    SELECT 'AR', jr_al_arline, count(*), sum(jr_localsellamt)
+    FROM job_charge WHERE jr_al_arline IS NOT NULL GROUP BY ALL
 ), booking AS (
     SELECT side, al_pk AS line_pk, coalesce(if(side = 'AP', -al_lineamount, al_lineamount), 0) AS booked,
            ah_ledger = side AND ah_transactiontype = 'INV' AND ah_jh IS NOT NULL AS needs_charge

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import named
 from quaybook.functions.ledger import PAYABLE, UNMAPPED, in_ledger, payable_export_code
 from quaybook.functions.money import or_zero, total
-from quaybook.operators.joins import lookup_code, skew_join
+from quaybook.operators.joins import lookup, skew_join
 from quaybook.plans.ledger.documents import keyed_lines, with_job
 from quaybook.plans.ledger.export_codes import export_codes, matching_payable_rules, rule_precedence
 from quaybook.plans.ledger.extracts import in_an_extract
@@ -17,7 +17,7 @@ def unmapped_charge_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """Per company and ledger: the charge codes that make export rows fail, with the lines and money at stake."""
     tables = open_tables(spark, source)
     fails_payable, fails_receivable = payable_export_code() == UNMAPPED, F.col("ar_code").isNull()
-    suspects = lookup_code(keyed_lines(tables), export_codes(tables), "al_ac").where(fails_payable | fails_receivable)
+    suspects = lookup(keyed_lines(tables), export_codes(tables), "al_ac").where(fails_payable | fails_receivable)
     return (
         skew_join(suspects, with_job(tables, tables.documents.where(in_an_extract())), "ah_pk")
         .where(F.when(in_ledger(PAYABLE), fails_payable).otherwise(fails_receivable))

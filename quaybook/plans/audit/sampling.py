@@ -30,14 +30,16 @@ def monetary_unit_audit_sample(spark: SparkSession, source: Source, points: int
         .where(F.col("al_lineamount") != 0)
         .select("al_pk", "ah_gc", *named(amount=F.abs("al_lineamount"), block=F.shiftright("al_pk", BLOCK_BITS)))
     )
-    company_total = F.col("total_worth")
+
+    def points_up_to(position: Column) -> Column:
+        return whole_quotient(position * (2 * points) + F.col("total_worth"), F.col("total_worth") * 2).cast("int")
 
     def points_within(length: Column, end: Column) -> Column:
-        first, last = (whole_quotient(at * (2 * points) + company_total, company_total * 2) for at in (end - length, end))
-        return (last - first).cast("int")
+        return points_up_to(end) - points_up_to(end - length)
 
     block = ["ah_gc", "block"]
-    blocks = running_sums(population.groupBy(*block).agg(total("amount").alias("worth")), ["ah_gc"], ["block"], ["worth"])
+    blocks = population.groupBy(*block).agg(total("amount").alias("worth"))
+    blocks = running_sums(blocks, ["ah_gc"], ["block"], ["worth"])
     hit_blocks = materialize(blocks.where(points_within(F.col("worth"), F.col("running_worth")) > 0))
     within_block = F.sum("amount").over(Window.partitionBy(*block).orderBy("al_pk"))
     return (

@@ -67,7 +67,8 @@ def consol_freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("pool_size"),
     )
     weighed = F.col("pool_grams") > 0
-    part, whole = F.when(weighed, grams).otherwise(1), F.when(weighed, F.col("pool_grams")).otherwise(F.col("pool_size"))
+    part = F.when(weighed, grams).otherwise(1)
+    whole = F.when(weighed, F.col("pool_grams")).otherwise(F.col("pool_size"))
     shares = skew_join(members, pools, pool).withColumn(
         "share", truncated_quotient(F.col("pool_cost") * part, whole, 2).cast(TOTAL)
     )

@@ -1,5 +1,6 @@
 WITH invoice AS (
-    SELECT ah_oh, date_trunc('month', ah_invoicedate)::DATE AS month, min(month) OVER (PARTITION BY ah_oh) AS cohort_month
+    SELECT ah_oh, date_trunc('month', ah_invoicedate)::DATE AS month,
+           min(month) OVER (PARTITION BY ah_oh) AS cohort_month
     FROM acc_transaction_header
     WHERE ah_ledger = 'AR' AND ah_transactiontype = 'INV' AND ah_oh IS NOT NULL AND ah_invoicedate IS NOT NULL
 )

@@ -10,7 +10,7 @@ from quaybook.functions.columns import named
 from quaybook.functions.dates import days_between, moment, month_of
 from quaybook.functions.ledger import BOOK_CURRENCY, PAYABLE, RECEIVABLE, in_ledger
 from quaybook.functions.money import times_rate, total
-from quaybook.operators.joins import all_present, lookup, lookup_code, skew_join
+from quaybook.operators.joins import all_present, lookup, skew_join
 from quaybook.plans.audit.reconciliation import charge_sides
 from quaybook.plans.ledger.documents import lines_of, with_line_totals
 from quaybook.plans.ledger.rates import CONVERTED, add_market_rate, converted_lines, market_timeline
@@ -26,14 +26,14 @@ OLDEST_BAND = "over 90"
 
 def _documents_in_book_currency(tables: Tables) -> DataFrame:
     companies = tables.companies.where(F.col("gc_rx_nklocalcurrency") == BOOK_CURRENCY)
-    return lookup_code(tables.documents, companies.select(F.col("gc_pk").alias("ah_gc")), "ah_gc", "left_semi")
+    return lookup(tables.documents, companies.select(F.col("gc_pk").alias("ah_gc")), "ah_gc", "left_semi")
 
 
 def monthly_tax_return(spark: SparkSession, source: Source) -> DataFrame:
     """Net amounts and tax by month and exported tax code, for the companies that keep their books in ringgit."""
     tables = open_tables(spark, source)
     documents = _documents_in_book_currency(tables).where(in_ledger(PAYABLE, RECEIVABLE))
-    lines = lookup_code(lines_of(tables, documents), tables.tax_codes.withColumnRenamed("at_pk", "al_at"), "al_at")
+    lines = lookup(lines_of(tables, documents), tables.tax_codes.withColumnRenamed("at_pk", "al_at"), "al_at")
     tax_code = F.when(in_ledger(PAYABLE), rules.export_tax_code("at_code", rules.PAYABLE_TAX_CODES)).otherwise(
         rules.export_tax_code("at_code", rules.RECEIVABLE_TAX_CODES)
     )

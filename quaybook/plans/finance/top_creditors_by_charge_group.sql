@@ -1,5 +1,6 @@
 WITH creditor AS (
-    SELECT jr_gc, ac_chargegroup AS charge_group, oh_pk, oh_code, sum(jr_localcostamt) AS spend, count(*) AS charge_count
+    SELECT jr_gc, ac_chargegroup AS charge_group, oh_pk, oh_code,
+           sum(jr_localcostamt) AS spend, count(*) AS charge_count
     FROM job_charge
     JOIN org_header ON oh_pk = jr_oh_costaccount
     LEFT JOIN ref_code ON ref_kind = 'CHARGE' AND ref_pk = jr_ac

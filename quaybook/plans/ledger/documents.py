@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import named
 from quaybook.functions.ledger import PAYABLE, in_ledger, invoice_terms, payable_account, receivable_account
 from quaybook.functions.money import or_zero
-from quaybook.operators.joins import lookup, skew_join
+from quaybook.operators.joins import lookup
 from quaybook.sources.tables import Source, Tables, open_tables
 
 
@@ -17,12 +17,12 @@ def keyed_lines(tables: Tables) -> DataFrame:
 
 def lines_of(tables: Tables, documents: DataFrame) -> DataFrame:
     """The lines of the given documents, each with its document's columns."""
-    return skew_join(keyed_lines(tables), documents, "ah_pk")
+    return lookup(keyed_lines(tables), documents, "ah_pk", "inner")
 
 
 def with_job(tables: Tables, documents: DataFrame) -> DataFrame:
     """The documents that name an existing job, each with that job's columns."""
-    return skew_join(documents, tables.jobs.withColumnRenamed("jh_pk", "ah_jh"), "ah_jh")
+    return lookup(documents, tables.jobs.withColumnRenamed("jh_pk", "ah_jh"), "ah_jh", "inner")
 
 
 def with_line_totals(tables: Tables, documents: DataFrame, **totals: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.functions.ledger import payable_export_code, receivable_export_error
-from quaybook.operators.joins import first_per_key, lookup_code
+from quaybook.operators.joins import first_per_key, lookup
 from quaybook.operators.patterns import pattern_join
 from quaybook.sources.tables import Source, Tables, open_tables
 
@@ -25,25 +25,30 @@ def rule_precedence() -> list[Column]:
 
 def payable_codes(tables: Tables) -> DataFrame:
     """Every charge code, keyed by ``al_ac``, with the ``ap_code`` of its winning rule or null."""
-    winners = first_per_key(matching_payable_rules(tables), "ac_pk", rule_precedence()).select("ac_pk", "ap_code")
-    return lookup_code(tables.charge_codes, winners, "ac_pk").withColumnRenamed("ac_pk", "al_ac")
+    candidates = matching_payable_rules(tables).unionByName(tables.charge_codes, allowMissingColumns=True)
+    winners = first_per_key(candidates, "ac_pk", rule_precedence())
+    return winners.select(F.col("ac_pk").alias("al_ac"), "ac_code", "ac_chargegroup", "ap_code")
+
+
+def _with_receivable_code(tables: Tables, codes: DataFrame) -> DataFrame:
+    exact = tables.charge_map.groupBy(F.col("prefix").alias("ac_code")).agg(F.min("ar_code").alias("ar_code"))
+    return lookup(codes, exact, "ac_code")
 
 
 def receivable_codes(tables: Tables) -> DataFrame:
     """Every charge code, keyed by ``al_ac``, with the lowest ``ar_code`` of the rules that equal it."""
-    exact = tables.charge_map.groupBy(F.col("prefix").alias("ac_code")).agg(F.min("ar_code").alias("ar_code"))
-    return lookup_code(tables.charge_codes, exact, "ac_code").withColumnRenamed("ac_pk", "al_ac")
+    return _with_receivable_code(tables, tables.charge_codes.withColumnRenamed("ac_pk", "al_ac"))
 
 
 def export_codes(tables: Tables) -> DataFrame:
     """Every charge code, keyed by ``al_ac``, with both its ``ap_code`` and its ``ar_code``."""
-    return lookup_code(payable_codes(tables), receivable_codes(tables).select("al_ac", "ar_code"), "al_ac")
+    return _with_receivable_code(tables, payable_codes(tables))
 
 
 def ledger_line_export_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with the export code it would get as a payable and as a receivable."""
     tables = open_tables(spark, source)
-    return lookup_code(tables.lines, export_codes(tables), "al_ac").select(
+    return lookup(tables.lines, export_codes(tables), "al_ac").select(
         "al_pk",
         *named(
             charge_code="ac_code",

@@ -1,6 +1,6 @@
 """The payables and receivables extracts: one company's lines in the form its books import."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions import ledger as rules
-from quaybook.functions.columns import ColumnOrName, named
+from quaybook.functions.columns import ColumnOrName, named, unchanged
 from quaybook.functions.dates import Moment
-from quaybook.operators.joins import join_children, lookup, lookup_code, skew_join
+from quaybook.operators.joins import join_children, lookup
 from quaybook.operators.pruning import prune
 from quaybook.plans.ledger.documents import keyed_lines
 from quaybook.plans.ledger.export_codes import payable_codes, receivable_codes
@@ -26,14 +26,21 @@ ROW_KEYS = ("ah_pk", "al_pk")
 
 @dataclass(frozen=True)
 class Ledger:
-    """What sets one extract apart from the other."""
+    """What sets one extract apart from the other. ``dataclasses.replace`` adapts one to other books."""
 
     code: str
-    takes_document: Callable[[], Column]
+    document_type: str | None
     account: Callable[[], Column]
     charge_codes: Callable[[Tables], DataFrame]
+    tax_codes: Mapping[str, str]
     layout: Callable[[], dict[str, ColumnOrName]]
     failure_column: str
+    home_currency: str = rules.BOOK_CURRENCY
+
+    def takes_document(self) -> Column:
+        """Whether a document is of this ledger and, if the extract is limited to one, of its type."""
+        of_ledger = rules.in_ledger(self.code)
+        return of_ledger if self.document_type is None else of_ledger & rules.of_type(self.document_type)
 
 
 _LEADING_COLUMNS = {
@@ -57,10 +64,7 @@ def _payables_layout() -> dict[str, ColumnOrName]:
         "clean_customs_reg_no": "account",
         "charge_mapped_code": rules.payable_export_code(),
         "local_amount": F.abs("local_amount"),
-        "base_rate": "base_rate",
-        "invoice_terms": "invoice_terms",
-        "todays_rate": "todays_rate",
-        "mapped_tax_code": rules.export_tax_code("at_code", rules.PAYABLE_TAX_CODES),
+        **unchanged("base_rate", "invoice_terms", "todays_rate", "mapped_tax_code"),
     }
 
 
@@ -68,28 +72,27 @@ def _receivables_layout() -> dict[str, ColumnOrName]:
     return _LEADING_COLUMNS | {
         "charge_mapped_code_error": rules.receivable_export_error(),
         "charge_mapped_code": "ar_code",
-        "local_amount": "local_amount",
-        "base_rate": "base_rate",
+        **unchanged("local_amount", "base_rate"),
         "clean_customs_reg_no": "account",
-        "invoice_terms": "invoice_terms",
-        "todays_rate": "todays_rate",
-        "mapped_tax_code": rules.export_tax_code("at_code", rules.RECEIVABLE_TAX_CODES),
+        **unchanged("invoice_terms", "todays_rate", "mapped_tax_code"),
     }
 
 
 PAYABLES = Ledger(
     code=rules.PAYABLE,
-    takes_document=lambda: rules.in_ledger(rules.PAYABLE),
+    document_type=None,
     account=rules.payable_account,
     charge_codes=payable_codes,
+    tax_codes=rules.PAYABLE_TAX_CODES,
     layout=_payables_layout,
     failure_column="charge_mapped_code",
 )
 RECEIVABLES = Ledger(
     code=rules.RECEIVABLE,
-    takes_document=lambda: rules.is_invoice(rules.RECEIVABLE),
+    document_type=rules.INVOICE,
     account=rules.receivable_account,
     charge_codes=receivable_codes,
+    tax_codes=rules.RECEIVABLE_TAX_CODES,
     layout=_receivables_layout,
     failure_column="charge_mapped_code_error",
 )
@@ -110,7 +113,8 @@ class LineLookups(NamedTuple):
 
 def line_lookups(tables: Tables, ledger: Ledger) -> LineLookups:
     """The lookups of one ledger's extract."""
-    tax_codes = tables.tax_codes.withColumnRenamed("at_pk", "al_at")
+    exported = rules.export_tax_code("at_code", ledger.tax_codes)
+    tax_codes = tables.tax_codes.select("at_code", *named(al_at="at_pk", mapped_tax_code=exported))
     return LineLookups(market_timeline(tables), ledger.charge_codes(tables), tax_codes)
 
 
@@ -131,26 +135,22 @@ def describe_documents(tables: Tables, ledger: Ledger, documents: DataFrame) ->
     """Add job, job rates, account and terms once per document. Documents without a job drop out."""
     accounts = tables.organisations.select(*named(ah_oh="oh_pk", account=ledger.account()))
     documents = documents.withColumn("invoice_terms", rules.invoice_terms())
-    return lookup(skew_join(documents, rated_jobs(tables), "ah_jh"), accounts, "ah_oh")
+    return lookup(lookup(documents, rated_jobs(tables), "ah_jh", "inner"), accounts, "ah_oh")
 
 
-def format_lines(
-    lines: DataFrame, ledger: Ledger, lookups: LineLookups, home_currency: str = rules.BOOK_CURRENCY
-) -> DataFrame:
+def format_lines(lines: DataFrame, ledger: Ledger, lookups: LineLookups) -> DataFrame:
     """Turn the lines of described documents into extract rows, led by ``ROW_KEYS``."""
-    lines = convert_lines(lines, F.lit(home_currency))
-    lines = add_market_rate(lines, lookups.market_rates, home_currency)
-    lines = lookup_code(lookup_code(lines, lookups.charge_codes, "al_ac"), lookups.tax_codes, "al_at")
+    lines = convert_lines(lines, F.lit(ledger.home_currency))
+    lines = add_market_rate(lines, lookups.market_rates, ledger.home_currency)
+    lines = lookup(lookup(lines, lookups.charge_codes, "al_ac"), lookups.tax_codes, "al_at")
     return lines.select(*ROW_KEYS, *named(**ledger.layout()))
 
 
-def extract_rows(
-    tables: Tables, ledger: Ledger, documents: DataFrame, home_currency: str = rules.BOOK_CURRENCY
-) -> DataFrame:
+def extract_rows(tables: Tables, ledger: Ledger, documents: DataFrame) -> DataFrame:
     """The extract rows of the given documents, led by ``ROW_KEYS`` and in no order."""
     lines = prune(keyed_lines(tables), "ah_pk", documents.select("ah_pk"))
     lines = join_children(describe_documents(tables, ledger, documents), lines, "ah_pk", keys=documents)
-    return format_lines(lines, ledger, line_lookups(tables, ledger), home_currency)
+    return format_lines(lines, ledger, line_lookups(tables, ledger))
 
 
 def ledger_extract(
@@ -160,7 +160,6 @@ def ledger_extract(
     organisation: CodeOrKey = None,
     from_date: Moment | None = None,
     to_date: Moment | None = None,
-    home_currency: str = rules.BOOK_CURRENCY,
 ) -> DataFrame:
     """One row per line, or per document without lines, ordered by job number.
 
@@ -169,7 +168,7 @@ def ledger_extract(
     """
     documents = select_documents(tables, ledger, company, organisation, from_date, to_date)
     # Sorting on the keys as well lets a very large job spread over many partitions.
-    return extract_rows(tables, ledger, documents, home_currency).orderBy("job_num", *ROW_KEYS).drop(*ROW_KEYS)
+    return extract_rows(tables, ledger, documents).orderBy("job_num", *ROW_KEYS).drop(*ROW_KEYS)
 
 
 def ap_master_extract(

@@ -29,7 +29,8 @@ WITH RECURSIVE walk(rule_pk, ac_pk, pattern, rest) AS (
     )
 )
 SELECT rule_pk, ac_pk, ap_code,
-       row_number() OVER (PARTITION BY ac_pk ORDER BY length(prefix) DESC, prefix, ap_code NULLS LAST, rule_pk) = 1 AS wins
+       row_number() OVER (PARTITION BY ac_pk ORDER BY length(prefix) DESC, prefix, ap_code NULLS LAST, rule_pk) = 1
+           AS wins
 FROM walk
 JOIN ref_code ON ref_pk = rule_pk
 WHERE pattern = '' AND rest = ''

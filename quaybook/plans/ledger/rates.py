@@ -7,7 +7,7 @@ from quaybook.functions.columns import named
 from quaybook.functions.ledger import BOOK_CURRENCY
 from quaybook.functions.money import TOTAL, rounded_quotient
 from quaybook.operators.intervals import build_timeline, lookup_timeline
-from quaybook.operators.joins import all_present, lookup, lookup_code, skew_join
+from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.ledger.documents import keyed_lines, lines_of
 from quaybook.sources.schemas import RATE
 from quaybook.sources.tables import Source, Tables, open_tables
@@ -63,7 +63,7 @@ def convert_lines(lines: DataFrame, home_currency: Column) -> DataFrame:
 def converted_lines(tables: Tables) -> DataFrame:
     """The lines of all documents with a job, converted with their own company's currency as home."""
     currencies = tables.companies.select(*named(ah_gc="gc_pk", home_currency="gc_rx_nklocalcurrency"))
-    documents = skew_join(lookup_code(tables.documents, currencies, "ah_gc"), rated_jobs(tables), "ah_jh")
+    documents = lookup(lookup(tables.documents, currencies, "ah_gc"), rated_jobs(tables), "ah_jh", "inner")
     return convert_lines(lines_of(tables, documents), F.col("home_currency"))
 
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE link AS (
-    SELECT DISTINCT js_pk, jk_pk FROM job_con_ship_link JOIN job_shipment ON js_pk = jn_js JOIN job_consol ON jk_pk = jn_jk
+    SELECT DISTINCT js_pk, jk_pk
+    FROM job_con_ship_link JOIN job_shipment ON js_pk = jn_js JOIN job_consol ON jk_pk = jn_jk
 ), labelled(js_pk, cluster_id) USING KEY (js_pk) AS (
     SELECT js_pk, js_pk FROM job_shipment
     UNION ALL

@@ -27,7 +27,9 @@ OUTLIER_SPREADS = 3
 def described_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Charges whose cost is not the quantity times the unit price that their description states."""
     charges = open_tables(spark, source).charges.where((F.col("jr_oscostamt") != 0) & F.col("jr_desc").contains("@"))
-    numbers = named(quantity=first_number(described_quantity("jr_desc")), price=first_number(described_price("jr_desc")))
+    numbers = named(
+        quantity=first_number(described_quantity("jr_desc")), price=first_number(described_price("jr_desc"))
+    )
     described = F.round(F.col("quantity") * F.col("price"), TOTAL.scale)
     difference = F.abs("jr_oscostamt") - described
     # A generator keeps the optimizer from copying the text parsing into every place that uses the numbers.

@@ -1,22 +1,28 @@
 """An archive of printed sheets from which one shipment can be fetched without scanning the rest."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.functions.money import or_zero
-from quaybook.plans.selection import ALL_SHIPMENTS, Shipments, of_shipments
+from quaybook.operators.sizing import input_bytes
+from quaybook.plans.selection import ALL_SHIPMENTS, Key, Shipments, is_key, of_shipments
 from quaybook.plans.sheets.charge_sheet import charge_sheet
 from quaybook.plans.sheets.header import header_sheet
 from quaybook.plans.sheets.totals import GRAND_TOTALS
 from quaybook.plans.shipments.consols import DEFAULT_COUNTRY
+from quaybook.session import side_by_side
 from quaybook.sources.keyed import KeyedTable
 from quaybook.sources.scratch import output_folder
 from quaybook.sources.tables import Source, Tables, open_tables
-from quaybook.sources.versioned import VERSION, Draft, VersionedTable
+from quaybook.sources.versioned import VERSION, VersionedTable
 
 SHELF = "shelf"
 
+# There is a shelf for every so many bytes of charges, within these limits.
+BYTES_PER_SHELF = 2**28
+MIN_SHELVES, MAX_SHELVES = 8, 8192
+
 
 class SheetArchive:
     """Headers and charge sheets under ``root``, on shelves by a hash of the shipment's key.
@@ -30,32 +36,21 @@ class SheetArchive:
         self._charges = VersionedTable(spark, f"{root}/charges", [SHELF])
         self._index = KeyedTable(spark, f"{root}/index", ["js_pk"])
 
-    def publish(
-        self, tables: Tables, shipments: Shipments, country: str = DEFAULT_COUNTRY, shelves: int | None = None
-    ) -> None:
-        """Publish both reports of the shipments in place of all their earlier rows.
-
-        ``shelves`` defaults to the session's shuffle partitions and may differ from one publication to the next.
-        """
-        shelves = shelves or int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-        shelf = F.pmod(F.xxhash64("js_pk"), F.lit(shelves))
-        header_rows = header_sheet(tables, shipments, country).withColumn("js_pk", F.col("job_shipment_pk"))
-        headers = _shelve(self._headers, header_rows, shelf)
-        charges = _shelve(self._charges, charge_sheet(tables, shipments), shelf)
-
-        entries = _entries(self._headers, headers, "header").join(
-            _entries(self._charges, charges, "charge", *GRAND_TOTALS), "js_pk", "full"
-        )
-        everything = shipments is ALL_SHIPMENTS
-        if self._index.exists and not everything:
-            # A shipment that no longer has any row gets an empty entry over its old one.
-            entries = entries.join(of_shipments(self._index.current(), "js_pk", shipments).select("js_pk"), "js_pk", "full")
-        for table, draft in ((self._headers, headers), (self._charges, charges)):
-            table.commit(draft)
-        if everything:
+    def publish(self, tables: Tables, shipments: Shipments, country: str = DEFAULT_COUNTRY) -> None:
+        """Publish both reports of the shipments in place of all their earlier rows."""
+        shelves = min(max(input_bytes(tables.charges) // BYTES_PER_SHELF, MIN_SHELVES), MAX_SHELVES)
+        reports = {
+            self._headers: header_sheet(tables, shipments, country).withColumn("js_pk", F.col("job_shipment_pk")),
+            self._charges: charge_sheet(tables, shipments),
+        }
+        headers, charges = side_by_side(tables.spark, lambda table: _shelve(table, reports[table], shelves), reports)
+        entries = _entries(headers, "header").join(_entries(charges, "charge", *GRAND_TOTALS), "js_pk", "full")
+        if shipments is ALL_SHIPMENTS or not self._index.exists:
             self._index.replace(entries)
         else:
-            self._index.upsert(entries)
+            # A shipment that no longer has any row gets an empty entry over its old one.
+            earlier = of_shipments(self._index.current(), "js_pk", shipments).select("js_pk")
+            self._index.upsert(entries.join(earlier, "js_pk", "full"))
 
     def index(self) -> DataFrame:
         """One row per published shipment: its row counts, grand totals and whether both reports are there."""
@@ -65,9 +60,9 @@ class SheetArchive:
         published = self._index.current().where(has_header | has_charges)
         return published.select("js_pk", *counts, *GRAND_TOTALS, content.alias("content"))
 
-    def fetch(self, shipment: int) -> tuple[DataFrame, DataFrame]:
+    def fetch(self, shipment: Key) -> tuple[DataFrame, DataFrame]:
         """A shipment's header rows and charge rows, each read from one shelf."""
-        is_wanted = F.col("js_pk") == shipment
+        is_wanted = is_key("js_pk", shipment)
         entry = self._index.current().where(is_wanted).first()
 
         def read(table: VersionedTable, folder_column: str) -> DataFrame:
@@ -77,15 +72,19 @@ class SheetArchive:
         return read(self._headers, "header_folder"), read(self._charges, "charge_folder")
 
 
-def _shelve(table: VersionedTable, rows: DataFrame, shelf: Column) -> Draft:
-    """Files are sorted by shipment, so Parquet's statistics lead a reader to its rows within a shelf."""
-    return table.write_draft(rows.withColumn(SHELF, shelf).hint("rebalance", SHELF).sortWithinPartitions(SHELF, "js_pk"))
+def _shelve(table: VersionedTable, rows: DataFrame, shelves: int) -> DataFrame:
+    """Store the rows and read them back. Sorted files let Parquet's statistics lead to a shipment on its shelf."""
+    shelved = rows.withColumn(SHELF, F.pmod(F.xxhash64("js_pk"), shelves))
+    draft = table.write_draft(shelved.hint("rebalance", SHELF).sortWithinPartitions(SHELF, "js_pk"))
+    table.commit(draft)
+    return table.read_draft(draft)
 
 
-def _entries(table: VersionedTable, draft: Draft, report: str, *constants: str) -> DataFrame:
-    """Per shipment in the written files: its folder, its row count and columns that are the same on all its rows."""
-    folder = F.format_string(f"{VERSION}=%s/{SHELF}=%d", VERSION, SHELF).alias(f"{report}_folder")
-    return table.read_draft(draft).groupBy("js_pk", folder, *constants).agg(F.count("*").alias(f"{report}_rows"))
+def _entries(shelved: DataFrame, report: str, *constants: str) -> DataFrame:
+    """Per shipment: its folder, its row count and the columns that are the same on all its rows."""
+    folder = F.format_string(f"{VERSION}=%s/{SHELF}=%d", VERSION, SHELF)
+    counted = shelved.groupBy("js_pk", VERSION, SHELF, *constants).agg(F.count("*").alias(f"{report}_rows"))
+    return counted.withColumn(f"{report}_folder", folder).drop(VERSION, SHELF)
 
 
 def shipment_sheet_archive(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:

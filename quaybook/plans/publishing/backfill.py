@@ -32,7 +32,8 @@ class SheetBackfill:
         Files of a step that did not finish are in no manifest, so its months are simply written again.
         """
         departures = tables.shipments.select("js_pk", month_label("js_e_dep").alias(MONTH))
-        missing = sorted({row[MONTH] for row in departures.select(MONTH).distinct().collect()} - {*self.complete_months})
+        calendar = {row[MONTH] for row in departures.select(MONTH).distinct().collect()}
+        missing = sorted(calendar - self.complete_months.keys())
         if self._table.exists and not missing:
             return []
         due = [month for month in missing if before is None or month < before]

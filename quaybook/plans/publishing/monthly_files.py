@@ -11,6 +11,7 @@ from quaybook.functions.money import total
 from quaybook.plans.ledger import extracts
 from quaybook.plans.ledger.extracts import DEFAULT_COMPANY, PAYABLES, RECEIVABLES, ROW_KEYS, Ledger
 from quaybook.plans.selection import CodeOrKey
+from quaybook.session import side_by_side
 from quaybook.sources.formats import CSV
 from quaybook.sources.scratch import materialize, output_folder
 from quaybook.sources.tables import Source, Tables, open_tables
@@ -91,9 +92,10 @@ def ledger_export_monthly_files(
     """Write both extracts as monthly CSV files, holding back unmapped rows, and return the files' control totals."""
     tables = open_tables(spark, source)
     folder = output_folder(spark, folder, "export")
-    totals = []
-    for ledger in (PAYABLES, RECEIVABLES):
+
+    def write(ledger: Ledger) -> DataFrame:
         export = MonthlyExport(spark, folder, ledger)
         export.export(tables, company, months)
-        totals.append(control_totals(export.rows()).select(F.lit(ledger.code).alias("ledger"), "*"))
-    return DataFrame.union(*totals)
+        return control_totals(export.rows()).select(F.lit(ledger.code).alias("ledger"), "*")
+
+    return DataFrame.union(*side_by_side(spark, write, (PAYABLES, RECEIVABLES)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.ledger import payable_export_code
-from quaybook.operators.joins import lookup_code, skew_join
+from quaybook.operators.joins import lookup, skew_join
 from quaybook.plans.ledger.export_codes import payable_codes
 from quaybook.plans.ledger.extracts import DEFAULT_COMPANY, PAYABLES, ROW_KEYS, extract_rows, select_documents
 from quaybook.plans.selection import CodeOrKey
@@ -68,7 +68,7 @@ def _remapped(stored: DataFrame, tables: Tables) -> DataFrame:
     """The stored rows whose charge code now has another export code. That needs no table but the codes."""
     codes = payable_codes(tables).select(F.col("ac_code").alias("charge_code"), "ap_code").distinct()
     return (
-        lookup_code(stored, codes, "charge_code")
+        lookup(stored, codes, "charge_code")
         .where(F.col("charge_mapped_code") != payable_export_code())
         .withColumns({"charge_mapped_code": payable_export_code(), ACTION: F.lit(UPDATED)})
         .drop("ap_code")

@@ -2,16 +2,20 @@
 
 from collections.abc import Callable
 from enum import Enum
+from uuid import UUID
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.dates import Moment, moment
-from quaybook.operators.joins import lookup_code
+from quaybook.operators.joins import lookup
 from quaybook.operators.pruning import keep, prune
 from quaybook.sources.tables import Tables
 
-CodeOrKey = str | int | None
+Key = int | UUID
+"""A row's key. Tables that are keyed by UUIDs hold them as lower-case text."""
+
+CodeOrKey = str | Key | None
 """A company or organisation, given by its code (every row that has it) or by its key."""
 
 
@@ -23,7 +27,7 @@ class Every(Enum):
 
 ALL_SHIPMENTS = Every.SHIPMENT
 
-Shipments = int | DataFrame | Every | None
+Shipments = Key | DataFrame | Every | None
 """One shipment key, a one-column table of keys, or ``ALL_SHIPMENTS``. None selects nothing."""
 
 # Tables that point at a shipment, and the column that does.
@@ -43,19 +47,24 @@ _REACHED_THROUGH = {
 }
 
 
+def is_key(column: str, key: Key | None) -> Column:
+    """Whether the column holds the key. Nothing holds None."""
+    return F.col(column) == F.lit(str(key) if isinstance(key, UUID) else key)
+
+
 def of_company(tables: Tables, rows: DataFrame, column: str, company: CodeOrKey) -> DataFrame:
     """The rows whose ``column`` names the company; none if the company is None."""
     if not isinstance(company, str):
-        return rows.where(F.col(column) == F.lit(company))
+        return rows.where(is_key(column, company))
     keys = tables.companies.where(F.col("gc_code") == company).select(F.col("gc_pk").alias(column))
-    return lookup_code(rows, keys, column, "left_semi")
+    return lookup(rows, keys, column, "left_semi")
 
 
 def of_organisation(tables: Tables, rows: DataFrame, column: str, organisation: CodeOrKey) -> DataFrame:
     """The rows whose ``column`` names the organisation, which must exist; all if it is None."""
     if organisation is None:
         return rows
-    wanted = F.col("oh_code" if isinstance(organisation, str) else "oh_pk") == organisation
+    wanted = F.col("oh_code") == organisation if isinstance(organisation, str) else is_key("oh_pk", organisation)
     return keep(rows, column, tables.organisations.where(wanted).select("oh_pk"))
 
 
@@ -68,9 +77,10 @@ def in_period(rows: DataFrame, column: str, from_date: Moment | None, to_date: M
     return rows
 
 
-def shipment_key(tables: Tables, shipment_no: str) -> int | None:
+def shipment_key(tables: Tables, shipment_no: str) -> Key | None:
     """The key of the shipment with that number: the lowest if there are several, None if there is none."""
-    return tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no).agg(F.min("js_pk")).first()[0]
+    (key,) = tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no).agg(F.min("js_pk")).first()
+    return UUID(key) if isinstance(key, str) else key
 
 
 def of_shipments(rows: DataFrame, column: str, shipments: Shipments, narrow: Callable = keep) -> DataFrame:
@@ -79,7 +89,7 @@ def of_shipments(rows: DataFrame, column: str, shipments: Shipments, narrow: Cal
         return rows
     if isinstance(shipments, DataFrame):
         return narrow(rows, column, shipments)
-    return rows.where(F.col(column) == F.lit(shipments))
+    return rows.where(is_key(column, shipments))
 
 
 def for_shipments(tables: Tables, shipments: Shipments) -> Tables:

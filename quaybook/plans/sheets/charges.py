@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from quaybook.functions.columns import named
 from quaybook.functions.text import described_name, described_price, described_quantity
-from quaybook.operators.joins import lookup, lookup_code, skew_join
+from quaybook.operators.joins import lookup
 from quaybook.plans.ledger.documents import lines_of
 from quaybook.sources.tables import Source, Tables, open_tables
 
@@ -55,21 +55,20 @@ def keyed_jobs(tables: Tables) -> DataFrame:
     return tables.jobs.withColumnsRenamed({"jh_pk": "jr_jh", "jh_parentid": "js_pk"})
 
 
-def with_shipment(tables: Tables, charges: DataFrame, shipments: DataFrame | None = None) -> DataFrame:
+def with_shipment(tables: Tables, charges: DataFrame, shipments: DataFrame) -> DataFrame:
     """The rows whose ``jr_jh`` is a job of one of the shipments, with that job's and shipment's columns."""
-    jobs = skew_join(keyed_jobs(tables), tables.shipments if shipments is None else shipments, "js_pk")
-    return skew_join(charges, jobs, "jr_jh")
+    return lookup(charges, lookup(keyed_jobs(tables), shipments, "js_pk", "inner"), "jr_jh", "inner")
 
 
 def coded_charges(tables: Tables) -> DataFrame:
     """Every charge with its ``charge_code`` and ``charge_group``."""
     codes = tables.charge_codes.select(*named(jr_ac="ac_pk", charge_code="ac_code", charge_group="ac_chargegroup"))
-    return lookup_code(tables.charges, codes, "jr_ac")
+    return lookup(tables.charges, codes, "jr_ac")
 
 
 def with_company(tables: Tables, charges: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of the company that ``jr_gc`` names."""
-    return lookup_code(charges, tables.companies.withColumnRenamed("gc_pk", "jr_gc"), "jr_gc", how)
+    return lookup(charges, tables.companies.withColumnRenamed("gc_pk", "jr_gc"), "jr_gc", how)
 
 
 def described_charges(tables: Tables) -> DataFrame:
@@ -82,7 +81,7 @@ def described_charges(tables: Tables) -> DataFrame:
     for account, role in (("jr_oh_costaccount", "creditor"), ("jr_oh_sellaccount", "debtor")):
         charges = lookup(charges, parties.toDF(account, f"{role}_code", f"{role}_name"), account)
     for tax, side in (("jr_at_costgstrate", "cost"), ("jr_at_sellgstrate", "sell")):
-        charges = lookup_code(charges, tables.tax_codes.toDF(tax, f"{side}_tax_code"), tax)
+        charges = lookup(charges, tables.tax_codes.toDF(tax, f"{side}_tax_code"), tax)
     return with_company(tables, charges)
 
 

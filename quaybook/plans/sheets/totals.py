@@ -1,11 +1,11 @@
 """The subtotals per charge group and the grand totals of a shipment's sheet."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
-from quaybook.functions.money import TOTAL, total
-from quaybook.operators.joins import all_present, skew_join
+from quaybook.functions.money import total
+from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.sheets.charges import coded_charges, keyed_jobs
 from quaybook.sources.tables import Source, Tables, open_tables
 
@@ -15,11 +15,12 @@ SHEET_CURRENCY = "JPY"
 COST_TOTALS = ("total_os_cost_amount_jpy", "total_local_cost_amount_jpy", "cost_sub_total")
 SELL_TOTALS = ("total_os_sell_amount_jpy", "total_sell_local_amount_jpy", "sell_sub_total")
 GRAND_TOTALS = ("grand_total_sell", "grand_total_cost")
-TOTAL_COLUMNS = COST_TOTALS + SELL_TOTALS + GRAND_TOTALS
+SUBTOTALS = COST_TOTALS + SELL_TOTALS
+TOTAL_COLUMNS = SUBTOTALS + GRAND_TOTALS
 
 
-def group_totals(tables: Tables, home_currency: str = SHEET_CURRENCY) -> DataFrame:
-    """``TOTAL_COLUMNS`` per ``js_pk`` that a job names and ``charge_group``, with each charge once.
+def group_subtotals(tables: Tables, home_currency: str = SHEET_CURRENCY) -> DataFrame:
+    """The ``SUBTOTALS``, and all ``sell`` and ``cost``, per ``charge_group`` and ``js_pk`` that a job names.
 
     Each side is split into home and foreign currency, and a charge without a currency is in neither.
     The printed sheet is lopsided, and so is this: ``sell_sub_total`` covers all sales, but
@@ -27,31 +28,34 @@ def group_totals(tables: Tables, home_currency: str = SHEET_CURRENCY) -> DataFra
     """
     cost_at_home = F.col("jr_rx_nkcostcurrency") == home_currency
     sell_at_home = F.col("jr_rx_nksellcurrency") == home_currency
-    splits = {
-        "total_os_cost_amount_jpy": total("jr_oscostamt", cost_at_home),
-        "total_local_cost_amount_jpy": total("jr_localcostamt", ~cost_at_home),
-        "total_os_sell_amount_jpy": total("jr_ossellamt", sell_at_home),
-        "total_sell_local_amount_jpy": total("jr_localsellamt", ~sell_at_home),
-        "sell": F.sum("jr_localsellamt").cast(TOTAL),
-        "cost": F.sum("jr_localcostamt").cast(TOTAL),
-    }
-    charges = skew_join(coded_charges(tables), keyed_jobs(tables).where(all_present("js_pk")), "jr_jh")
-    per_shipment = charges.groupBy("js_pk", "charge_group").agg(*named(**splits))
-    # The window sees one row per charge group, however many charges the shipment has.
-    shipment = Window.partitionBy("js_pk")
-    return per_shipment.withColumns(
-        {
-            "cost_sub_total": F.col("total_os_cost_amount_jpy"),
-            "sell_sub_total": F.coalesce("sell", F.lit(0)),
-            "grand_total_sell": F.sum("sell").over(shipment),
-            "grand_total_cost": F.sum("cost").over(shipment),
-        }
-    ).select("js_pk", "charge_group", *TOTAL_COLUMNS)
-
-
-def charge_group_subtotals(
-    spark: SparkSession, source: Source, home_currency: str = SHEET_CURRENCY
-) -> DataFrame:
+    charges = lookup(coded_charges(tables), keyed_jobs(tables).where(all_present("js_pk")), "jr_jh", "inner")
+    return charges.groupBy("js_pk", "charge_group").agg(
+        *named(
+            total_os_cost_amount_jpy=total("jr_oscostamt", cost_at_home),
+            total_local_cost_amount_jpy=total("jr_localcostamt", ~cost_at_home),
+            cost_sub_total=total("jr_oscostamt", cost_at_home),
+            total_os_sell_amount_jpy=total("jr_ossellamt", sell_at_home),
+            total_sell_local_amount_jpy=total("jr_localsellamt", ~sell_at_home),
+            sell_sub_total=total("jr_localsellamt"),
+            sell=F.sum("jr_localsellamt"),
+            cost=F.sum("jr_localcostamt"),
+        )
+    )
+
+
+def grand_totals() -> dict[str, Column]:
+    """Aggregates over a shipment's :func:`group_subtotals`. Unlike a subtotal, each is null without any amount."""
+    return dict(zip(GRAND_TOTALS, (F.sum("sell"), F.sum("cost"))))
+
+
+def charge_group_subtotals(spark: SparkSession, source: Source, home_currency: str = SHEET_CURRENCY) -> DataFrame:
     """The sheet's subtotals and grand totals as numbers, per shipment and charge group."""
     tables = open_tables(spark, source)
-    return group_totals(tables, home_currency).join(tables.shipments, "js_pk", "left_semi")
+    # The window sees one row per charge group, however many charges the shipment has.
+    shipment = Window.partitionBy("js_pk")
+    return (
+        group_subtotals(tables, home_currency)
+        .join(tables.shipments.select("js_pk"), "js_pk")
+        .withColumns({name: amount.over(shipment) for name, amount in grand_totals().items()})
+        .select("js_pk", "charge_group", *TOTAL_COLUMNS)
+    )

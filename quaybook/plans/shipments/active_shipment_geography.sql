@@ -1,5 +1,6 @@
 WITH place AS (
-    SELECT port.rl_code, port.rl_portname, port.ref_pk AS rl_pk, country.rn_code, country.rn_desc, country.ref_pk AS rn_pk
+    SELECT port.rl_code, port.rl_portname, port.ref_pk AS rl_pk,
+           country.rn_code, country.rn_desc, country.ref_pk AS rn_pk
     FROM ref_code AS port
     LEFT JOIN ref_code AS country ON country.ref_kind = 'COUNTRY' AND country.rn_code = port.rl_rn_nkcountrycode
     WHERE port.ref_kind = 'PORT'

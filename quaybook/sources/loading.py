@@ -1,17 +1,15 @@
 """Taking the source tables into a store of their own, with checks."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
-from quaybook.functions.columns import named
+from quaybook.session import side_by_side
 from quaybook.sources.schemas import SCHEMAS, SourceError, primary_key
 from quaybook.sources.scratch import output_folder
 from quaybook.sources.tables import Source, Tables, open_tables
-from quaybook.sources.versioned import VERSION, VersionedTable
+from quaybook.sources.versioned import VERSION, Draft, VersionedTable
 
 
 def check_key(rows: DataFrame, table: str) -> None:
@@ -27,9 +25,10 @@ def check_key(rows: DataFrame, table: str) -> None:
 
 def column_completeness(rows: DataFrame, table: str) -> DataFrame:
     """One row per column with the table's row count and the column's null count."""
-    nulls = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in rows.columns))
-    return nulls.unpivot("row_count", rows.columns, "column_name", "filled").select(
-        *named(table_name=F.lit(table)), "column_name", "row_count", *named(null_count=F.col("row_count") - F.col("filled"))
+    filled = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in rows.columns))
+    null_count = (F.col("row_count") - F.col("filled")).alias("null_count")
+    return filled.unpivot("row_count", rows.columns, "column_name", "filled").select(
+        F.lit(table).alias("table_name"), "column_name", "row_count", null_count
     )
 
 
@@ -46,16 +45,12 @@ def load_source_tables(spark: SparkSession, source: Source, store: str | None =
     tables = open_tables(spark, source, check=True)
     store = output_folder(spark, store, "tables")
 
-    @inheritable_thread_target(spark)
-    def stage(name: str):
+    def stage(name: str) -> tuple[VersionedTable, Draft]:
         check_key(tables[name], name)
         target = VersionedTable(spark, f"{store}/{name}")
         return target, target.write_draft(tables[name])
 
-    # The tables load side by side, so that the small ones do not leave the cluster idle.
-    with ThreadPoolExecutor(len(SCHEMAS)) as pool:
-        staged = list(pool.map(stage, SCHEMAS))
-    for target, draft in staged:
+    for target, draft in side_by_side(spark, stage, SCHEMAS):
         target.commit(draft, replacing=target.manifest.folders)
     stored = stored_tables(spark, store)
     return reduce(DataFrame.union, (column_completeness(stored[name], name) for name in SCHEMAS))

@@ -207,10 +207,23 @@ def table_with(column: str) -> str:
     return next(table for table, schema in SCHEMAS.items() if column in schema.names)
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def _with_keys(data_type: DataType, key_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return _record(**{field.name: _with_keys(field.dataType, key_type) for field in data_type})
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_keys(data_type.elementType, key_type))
+    return key_type if data_type == KEY else data_type
+
+
+def declared_schema(table: str, key_type: DataType = KEY) -> StructType:
+    """The table's schema for a system whose keys have the given type, such as ``TEXT`` for UUIDs."""
+    return _with_keys(SCHEMAS[table], key_type)
+
+
+def conform(rows: DataFrame, table: str, key_type: DataType = KEY) -> DataFrame:
     """The declared columns of ``table`` in order; fails if one is missing or has another type."""
     found = {field.name.lower(): field.dataType.simpleString().lower() for field in rows.schema}
-    for field in SCHEMAS[table]:
+    for field in declared_schema(table, key_type):
         declared = field.dataType.simpleString()
         if field.name not in found:
             raise SourceError(f"{table}.{field.name} is missing")

@@ -8,8 +8,9 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from quaybook.sources.schemas import SCHEMAS, conform
+from quaybook.sources.schemas import KEY, SCHEMAS, conform, declared_schema
 
 
 def _table(name: str) -> property:
@@ -46,29 +47,36 @@ class Tables:
     ports = _code_table("PORT", "rl_pk", "rl_code", "rl_portname", "rl_rn_nkcountrycode")
     countries = _code_table("COUNTRY", "rn_pk", "rn_code", "rn_desc")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], folder: str | None = None):
         self.spark = spark
         self._open = cache(open_table)
+        self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str | PathLike, check: bool = False) -> Tables:
+    def from_folder(
+        cls, spark: SparkSession, folder: str | PathLike, check: bool = False, key_type: DataType = KEY
+    ) -> Tables:
         """Read ``<folder>/<table>.parquet``. With ``check``, the files' own schemas are verified."""
 
         def open_table(name: str) -> DataFrame:
-            path = f"{folder}/{name}.parquet"
             if check:
-                return conform(spark.read.parquet(path), name)
-            return spark.read.schema(SCHEMAS[name]).parquet(path)
+                return conform(spark.read.parquet(tables.path(name)), name, key_type)
+            return spark.read.schema(declared_schema(name, key_type)).parquet(tables.path(name))
 
-        return cls(spark, open_table)
+        tables = cls(spark, open_table, str(folder))
+        return tables
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
+    def from_catalog(cls, spark: SparkSession, database: str, key_type: DataType = KEY) -> Tables:
         """Read the catalog tables ``<database>.<table>``, verifying their schemas."""
-        return cls(spark, lambda name: conform(spark.table(f"{database}.{name}"), name))
+        return cls(spark, lambda name: conform(spark.table(f"{database}.{name}"), name, key_type))
+
+    def path(self, name: str) -> str | None:
+        """Where the table's files lie, if these tables are a plain folder."""
+        return self._folder and f"{self._folder}/{name}.parquet"
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, except that each named one is the given DataFrame."""

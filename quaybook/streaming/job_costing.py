@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.functions.columns import named
 from quaybook.functions.money import TOTAL, or_zero
-from quaybook.operators.joins import all_present, skew_join
+from quaybook.operators.joins import all_present, lookup, skew_join
 from quaybook.plans.sheets.charges import keyed_jobs
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, Tables, open_tables
@@ -33,20 +33,20 @@ def start_shipment_totals(tables: Tables, charges: DataFrame, deployment: Deploy
     is committed with those rows, so a batch that is repeated after a restart counts once.
     """
     jobs = keyed_jobs(tables).select("jr_jh", "js_pk")
-    jobs = materialize(skew_join(jobs, tables.shipments.select("js_pk"), "js_pk", "left_semi"))
+    jobs = materialize(lookup(jobs, tables.shipments.select("js_pk"), "js_pk", "left_semi"))
+    table = deployment.table(tables.spark, SHIPMENT_AND_COMPANY)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table = deployment.table(batch.sparkSession, SHIPMENT_AND_COMPANY)
         if batch_id <= table.manifest.notes.get("batch", -1):
             return
         per_job = batch.groupBy("jr_jh", "jr_gc").agg(
             *named(charge_count=F.count("*"), total_sell=F.sum("jr_localsellamt"), total_cost=F.sum("jr_localcostamt"))
         )
-        parts = per_job.join(jobs, "jr_jh")
+        totals = _added_up(per_job.join(jobs, "jr_jh"))
         if table.exists:
-            affected = skew_join(table.current(), parts, SHIPMENT_AND_COMPANY, "left_semi", match_nulls=True)
-            parts = parts.unionByName(affected, allowMissingColumns=True)
-        table.upsert(_added_up(parts), batch=batch_id)
+            stored = skew_join(table.current(), totals, SHIPMENT_AND_COMPANY, "left_semi", match_nulls=True)
+            totals = _added_up(totals.unionByName(stored))
+        table.upsert(totals, batch=batch_id)
 
     return deployment.start_batches(charges.select("jr_jh", "jr_gc", "jr_localsellamt", "jr_localcostamt"), add)
 

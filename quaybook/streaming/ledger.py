@@ -10,15 +10,14 @@ from quaybook.functions.columns import named
 from quaybook.functions.dates import day_of, days_between
 from quaybook.functions.ledger import CREDIT_NOTE, of_type
 from quaybook.functions.money import total
-from quaybook.operators.joins import all_present, skew_join
+from quaybook.operators.joins import all_present
 from quaybook.plans.audit.numbering import INVOICE_IDENTITY, numbered_payable_invoices
 from quaybook.plans.ledger import extracts
-from quaybook.plans.ledger.documents import keyed_lines
+from quaybook.plans.ledger.documents import lines_of
 from quaybook.plans.ledger.extracts import DEFAULT_COMPANY, RECEIVABLES, LineLookups
 from quaybook.plans.selection import CodeOrKey
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, Tables, open_tables
-from quaybook.sources.versioned import VERSION, VersionedTable
 from quaybook.streaming.runner import REPLAY_BATCHES, Deployment, replay
 
 LATE_POSTING_DAYS = 30
@@ -34,9 +33,10 @@ def start_receivables_export(
 
     The documents and lookups are prepared once from ``tables``, so a batch costs only its joins.
     """
-    documents = extracts.describe_documents(tables, RECEIVABLES, extracts.select_documents(tables, RECEIVABLES, company))
+    selected = extracts.select_documents(tables, RECEIVABLES, company)
+    documents = materialize(extracts.describe_documents(tables, RECEIVABLES, selected))
     lookups = LineLookups(*map(materialize, extracts.line_lookups(tables, RECEIVABLES)))
-    exported = skew_join(keyed_lines(tables.replace(acc_transaction_lines=lines)), materialize(documents), "ah_pk")
+    exported = lines_of(tables.replace(acc_transaction_lines=lines), documents)
     rows = extracts.format_lines(exported, RECEIVABLES, lookups).drop("ah_pk")
     return deployment.start(rows, lambda writer: writer.format("parquet").option("path", deployment.result))
 
@@ -46,8 +46,8 @@ def stream_ar_export(
 ) -> DataFrame:
     """Export a company's receivable invoice lines as they arrive, each exactly once."""
     tables = open_tables(spark, source)
-    deployment = replay(tables, partial(start_receivables_export, tables, company), "acc_transaction_lines", batches=batches)
-    return spark.read.parquet(deployment.result)
+    start = partial(start_receivables_export, tables, company)
+    return spark.read.parquet(replay(tables, start, "acc_transaction_lines", batches=batches).result)
 
 
 def start_posting_counts(documents: DataFrame, deployment: Deployment) -> StreamingQuery:
@@ -109,10 +109,10 @@ def start_duplicate_alerts(documents: DataFrame, deployment: Deployment) -> Stre
         .agg(*named(seen_ah_pk=F.min("ah_pk"), repeat_ah_pk=F.max("ah_pk")))
         .where(F.col("seen_ah_pk") != F.col("repeat_ah_pk"))
     )
+    log = deployment.table(documents.sparkSession, INVOICE_IDENTITY)
 
     def append_new(alerts: DataFrame, _: int) -> None:
-        log = VersionedTable(alerts.sparkSession, deployment.result)
-        log.append(alerts.join(log.read(), list(INVOICE_IDENTITY), "left_anti") if log.exists else alerts)
+        log.upsert(alerts.join(log.read(), list(INVOICE_IDENTITY), "left_anti") if log.exists else alerts)
 
     return deployment.start_batches(repeated, append_new)
 
@@ -120,4 +120,4 @@ def start_duplicate_alerts(documents: DataFrame, deployment: Deployment) -> Stre
 def stream_duplicate_invoice_alerts(spark: SparkSession, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Raise one alert for each creditor's invoice number that arrives a second time."""
     deployment = replay(open_tables(spark, source), start_duplicate_alerts, "acc_transaction_header", batches=batches)
-    return VersionedTable(spark, deployment.result).read().drop(VERSION)
+    return deployment.table(spark, INVOICE_IDENTITY).current()

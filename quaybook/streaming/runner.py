@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quaybook.sources import files
 from quaybook.sources.keyed import KeyedTable
 from quaybook.sources.schemas import SCHEMAS
 from quaybook.sources.scratch import output_folder, temporary_path
@@ -16,7 +15,7 @@ from quaybook.sources.tables import Tables
 
 REPLAY_BATCHES = 3
 
-# State that grows with the data belongs on disk, and only its changes in the checkpoint.
+# State that grows with the data belongs on disk, and only its changes in the checkpoint. The session may differ.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,8 +70,11 @@ class Deployment:
         """Start writing ``stream`` with the writer that ``sink`` sets up."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         writer = sink(stream.writeStream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _settings(stream.sparkSession, _STATE_STORE | sizing):
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_STORE.items()}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _settings(spark, settings):
             return writer.start()
 
     def start_batches(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -81,24 +83,32 @@ class Deployment:
 
     def start_upserts(self, aggregates: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Store the groups that each batch changed. They are whole figures, so storing them twice is harmless."""
-        return self.start_batches(aggregates, lambda rows, _: self.table(rows.sparkSession, keys).upsert(rows))
+        table = self.table(aggregates.sparkSession, keys)
+        return self.start_batches(aggregates, lambda rows, _: table.upsert(rows))
 
     def table(self, spark: SparkSession, keys: Sequence[str]) -> KeyedTable:
         """The stored result of a job that keeps one row per key."""
         return KeyedTable(spark, self.result, keys)
 
 
+def _as_files(tables: Tables, name: str, batches: int) -> tuple[str, int]:
+    """A folder that holds the table in several files, and their number. Only a table with too few is copied."""
+    folder, rows = tables.path(name), tables[name]
+    if folder is None or len(rows.inputFiles()) < max(batches, 2):
+        folder = temporary_path(tables.spark)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows = tables.spark.read.schema(rows.schema).parquet(folder)
+    return folder, len(rows.inputFiles())
+
+
 def replay(tables: Tables, start: Callable[..., StreamingQuery], *names: str, batches: int) -> Deployment:
     """Feed the named tables, each cut into about ``batches`` batches, to ``start(*streams, deployment)``."""
     spark = tables.spark
-    streams, file_count = [], 0
-    for name in names:
-        inbox = temporary_path(spark)
-        tables[name].write.option("maxRecordsPerFile", math.ceil(tables[name].count() / batches)).parquet(inbox)
-        written = len(files.matching(spark, inbox, "*.parquet"))
-        streams.append(read_arrivals(spark, inbox, name, math.ceil(written / batches)))
-        file_count += written
-    partitions = min(file_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    inboxes = {name: _as_files(tables, name, batches) for name in names}
+    streams = [
+        read_arrivals(spark, folder, name, math.ceil(files / batches)) for name, (folder, files) in inboxes.items()
+    ]
+    partitions = min(sum(files for _, files in inboxes.values()), int(spark.conf.get("spark.sql.shuffle.partitions")))
     deployment = Deployment(output_folder(spark, None, "stream"), state_partitions=partitions)
     start(*streams, deployment).awaitTermination()
     return deployment

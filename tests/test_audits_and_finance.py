@@ -115,7 +115,9 @@ def test_allocation_gives_the_leftover_to_the_heaviest(spark):
         spark,
         ref_code=[charge_code(30, "BAF", "FRT")],
         job_consol=[dict(jk_pk=1), dict(jk_pk=2)],
-        job_shipment=[shipment(key, js_actualweight=kg, js_unitofweight="KG") for key, (_, kg, _) in enumerate(members)],
+        job_shipment=[
+            shipment(key, js_actualweight=kg, js_unitofweight="KG") for key, (_, kg, _) in enumerate(members)
+        ],
         job_con_ship_link=[link(key, key, consol) for key, (consol, _, _) in enumerate(members)],
         job_header=[job(key, key) for key in range(len(members))],
         job_charge=[charge(cost, jr_jh=key, jr_ac=30) for key, (_, _, cost) in enumerate(members)],

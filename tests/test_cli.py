@@ -9,7 +9,8 @@ from tests.support import values
 
 def test_a_job_runs_with_options_and_writes_its_result(spark, data_folder, tmp_path):
     output = str(tmp_path / "top")
-    main(["top_creditors_by_charge_group", "--source", str(data_folder / "sf0.001"), "--set", "top=2", "--output", output])
+    source = str(data_folder / "sf0.001")
+    main(["top_creditors_by_charge_group", "--source", source, "--set", "top=2", "--output", output])
     assert set(values(spark.read.parquet(output), "position")) == {1, 2}
 
 

@@ -1,5 +1,6 @@
 """The ledger extracts on hand-computed cases."""
 
+import dataclasses
 from datetime import date
 from decimal import Decimal
 
@@ -15,7 +16,8 @@ from tests.support import make_tables, values
 
 
 def quote(start, expiry, rate, kind="BUY"):
-    return dict(re_rx_nkexcurrency="USD", re_exratetype=kind, re_startdate=start, re_expirydate=expiry, re_sellrate=rate)
+    period = dict(re_startdate=start, re_expirydate=expiry)
+    return dict(re_rx_nkexcurrency="USD", re_exratetype=kind, re_sellrate=rate, **period)
 
 
 def registration(key, number, kind="LSC"):
@@ -27,7 +29,12 @@ def books(spark):
     amounts = dict(al_lineamount=-100, al_osamount=-27, al_gstvat=-8, al_at=20, al_ac=30)
     return make_tables(
         spark,
-        ref_code=[COMPANY, dict(ref_pk=20, ref_kind="TAX", at_code="SVCEXT"), charge_code(30, "FRT1"), map_rule(40, "F%")],
+        ref_code=[
+            COMPANY,
+            dict(ref_pk=20, ref_kind="TAX", at_code="SVCEXT"),
+            charge_code(30, "FRT1"),
+            map_rule(40, "F%"),
+        ],
         job_header=[JOB],
         job_ex_rate=[job_rate(1, "USD", 4)],
         org_header=[dict(oh_pk=5, oh_code="ACME")],
@@ -73,9 +80,10 @@ def test_parameters(spark, books, options, numbers):
     assert values(ap_master_extract(spark, books, **options), "invoice_num") == numbers
 
 
-def test_lines_in_the_home_currency_are_not_converted(books):
-    rows = ledger_extract(books, PAYABLES, "MY1", organisation=5, home_currency="USD")
-    assert values(rows, "local_amount", "base_rate", "todays_rate") == [(100, 1, 1)]
+def test_other_books_have_their_own_home_currency_and_tax_codes(books):
+    dollars = dataclasses.replace(PAYABLES, home_currency="USD", tax_codes={"SVCEXT": "ZERO"})
+    rows = ledger_extract(books, dollars, "MY1", organisation=5)
+    assert values(rows, "local_amount", "base_rate", "todays_rate", "mapped_tax_code") == [(100, 1, 1, "ZERO")]
 
 
 def test_collation_check_finds_a_misspelt_ledger_and_nothing_once_folded(spark, books):
@@ -139,7 +147,8 @@ def test_the_longest_rule_wins_even_without_an_export_code(spark):
     codes = [charge_code(key, code) for key, code in enumerate(["FRT", "FRT1", "FRTX", "FR%", None])]
     rules = [map_rule(10, "FR%"), map_rule(11, "FRT"), map_rule(12, "FRT[0-9]") | {"ap_code": None}, map_rule(13, None)]
     lines = [line(key, 1, al_ac=key) for key in (0, 1, 2, 3, 4, 10)]
-    assert values(ledger_line_export_codes(spark, make_tables(spark, ref_code=codes + rules, acc_transaction_lines=lines))) == [
+    tables = make_tables(spark, ref_code=codes + rules, acc_transaction_lines=lines)
+    assert values(ledger_line_export_codes(spark, tables)) == [
         (0, "FRT", "AP-10", "AR-11", None),
         (1, "FRT1", "ERROR", None, "ERROR"),
         (2, "FRTX", "AP-10", None, "ERROR"),

@@ -35,13 +35,23 @@ def test_classifier_beats_the_commonest_group_and_can_be_reloaded(spark, data_fo
     assert values(predict_charge_groups(model, new_lines), "predicted_group") == ["BRK"]
 
 
-@pytest.mark.parametrize("cutoff, scored, answer", [("2024-07-01", [2, 3, 4], "FRT"), ("2020-01-01", [1, 2, 3, 4], None)])
+@pytest.mark.parametrize(
+    "cutoff, scored, answer", [("2024-07-01", [2, 3, 4], "FRT"), ("2020-01-01", [1, 2, 3, 4], None)]
+)
 def test_classifier_knows_only_its_training_groups(spark, cutoff, scored, answer):
     tables = make_tables(
         spark,
         ref_code=[charge_code(30, "FRT", "FRT"), charge_code(31, "CUS", "BRK")],
-        acc_transaction_header=[document(1, "AP", ah_invoicedate="2024-06-30"), document(2, "AP", ah_invoicedate="2024-07-01")],
-        acc_transaction_lines=[line(1, 1, al_ac=30), line(2, 2, al_ac=31, al_desc="x"), line(3, 1), line(4, None, al_ac=31)],
+        acc_transaction_header=[
+            document(1, "AP", ah_invoicedate="2024-06-30"),
+            document(2, "AP", ah_invoicedate="2024-07-01"),
+        ],
+        acc_transaction_lines=[
+            line(1, 1, al_ac=30),
+            line(2, 2, al_ac=31, al_desc="x"),
+            line(3, 1),
+            line(4, None, al_ac=31),
+        ],
     )
     predictions = charge_group_classifier(spark, tables, cutoff)
     assert values(predictions, "al_pk", "predicted_group") == [(key, answer) for key in scored]
@@ -126,7 +136,8 @@ def test_forecast_beats_last_years_counts(spark, data_folder):
     lanes = {key[:2] for key in counts if None not in key and key[2] < rows[0][2]}
     assert len(rows) == 13 * len(lanes) and {row[:2] for row in rows} == lanes
     assert all(actual == counts.get(tuple(key), 0) and forecast >= 0 for *key, actual, forecast in rows)
-    naive = sum((counts.get((*lane, week - pd.Timedelta(weeks=52)), 0) - actual) ** 2 for *lane, week, actual, _ in rows)
+    year = pd.Timedelta(weeks=52)
+    naive = sum((counts.get((*lane, week - year), 0) - actual) ** 2 for *lane, week, actual, _ in rows)
     assert sum((forecast - actual) ** 2 for *_, actual, forecast in rows) <= 0.8 * naive
 
 
@@ -142,18 +153,20 @@ def test_forecast_with_a_short_or_ancient_history(spark):
 
 def test_planted_anomalies_get_the_highest_scores_and_their_reasons(spark):
     chance = random.Random(3)
-    usual = [dict(amount=chance.uniform(90, 110), code=30, rate=chance.uniform(4.4, 4.5), posted=3) for _ in range(200)]
-    planted = {"amount": dict(amount=10000), "code": dict(code=31), "rate": dict(rate=45), "timing": dict(posted=200)}
+    usual = [dict(amount=chance.uniform(90, 110), code=30, rate=chance.uniform(4.4, 4.5), lag=3) for _ in range(200)]
+    planted = {"amount": dict(amount=10000), "code": dict(code=31), "rate": dict(rate=45), "timing": dict(lag=200)}
     invoices = list(enumerate([usual[0] | change for change in planted.values()] + usual))
     day = pd.Timestamp("2024-01-01")
     tables = make_tables(
         spark,
         job_header=[job(key, None) for key, _ in invoices],
         job_ex_rate=[job_rate(key, "USD", round(i["rate"], 4), jf_jh=key) for key, i in invoices],
-        acc_transaction_lines=[line(key, key, "USD", al_ac=i["code"], al_lineamount=-round(i["amount"])) for key, i in invoices],
+        acc_transaction_lines=[
+            line(key, key, "USD", al_ac=i["code"], al_lineamount=-round(i["amount"])) for key, i in invoices
+        ],
         acc_transaction_header=[document(999, "AP", ah_gc=None, ah_jh=None)]
         + [
-            document(key, "AP", ah_jh=key, ah_oh=5, ah_invoicedate=day, ah_postdate=day + pd.Timedelta(days=i["posted"]))
+            document(key, "AP", ah_jh=key, ah_oh=5, ah_invoicedate=day, ah_postdate=day + pd.Timedelta(days=i["lag"]))
             for key, i in invoices
         ],
     )
@@ -173,7 +186,8 @@ def test_hidden_export_codes_are_recovered(spark, data_folder):
     codes = tables["ref_code"].where(F.col("ref_kind") == "CHARGE")
     rule = dict(ref_pk=-F.col("ref_pk"), ref_kind=F.lit("MAP"), prefix=code, ap_code=family, ar_code=family)
     renamed = codes.withColumn("ac_code", F.when(hidden, "???").otherwise(code))
-    suggestions = export_code_suggestions(spark, tables.replace(ref_code=renamed.union(codes.where(~hidden).withColumns(rule))))
+    rules = codes.where(~hidden).withColumns(rule)
+    suggestions = export_code_suggestions(spark, tables.replace(ref_code=renamed.union(rules)))
     best = [row for row in suggestions.collect() if row.position == 1 and row.ac_pk in truth]
     assert len(best) == 2 * len(truth)
     used = [row.suggested_code == truth[row.ac_pk] for row in best if row.line_count >= 3]

@@ -82,7 +82,8 @@ def test_preceding_max_reaches_across_slices_without_a_value(skewed):
 
 def test_quantiles_are_exact(skewed):
     fractions = [Fraction(1, 4), Fraction(1, 2), Fraction(9, 10)]
-    found = value_distribution(skewed, ["key"], "amount").groupBy("key").agg(*(quantile("amount", f) for f in fractions))
+    distribution = value_distribution(skewed, ["key"], "amount")
+    found = distribution.groupBy("key").agg(*(quantile("amount", fraction) for fraction in fractions))
     rows = skewed.collect()
     assert found.count() == len({row.key for row in rows})
     for key, *quantiles in found.collect():
@@ -99,7 +100,8 @@ def test_asof_join(spark, chance):
         usable = [(t, event) for k, t, event in history if None not in (key, time, t) and k == key and t <= time]
         return max(usable)[1] if usable else None
 
-    rows, events = frame(spark, "k string, t int, id int", asking), frame(spark, "k string, t int, event string", history)
+    rows = frame(spark, "k string, t int, id int", asking)
+    events = frame(spark, "k string, t int, event string", history)
     assert values(asof_join(rows, events, ["k"], "t", "id"), "id", "event") == [(i, latest(k, t)) for k, t, i in asking]
 
 
@@ -109,13 +111,16 @@ def test_timeline_gives_the_first_covering_period(spark, chance):
 
     periods = [(chance.choice(["USD", "EUR", None]), some_time(), some_time(), i) for i in range(40)]
     periods += [("USD", None, some_time(), 90), ("USD", some_time(), None, 91)]
-    periods += [("AED", datetime(1900, 1, 1), datetime(1950, 1, 1), 92), ("AED", datetime(2024, 2, 1), datetime.max, 93)]
-    edges = {time + timedelta(microseconds=step) for _, *ends, _ in periods[:40] for time in ends for step in (-1, 0, 1)}
+    periods += [("AED", datetime(1900, 1, 1), datetime(1950, 1, 1), 92)]
+    periods += [("AED", datetime(2024, 2, 1), datetime.max, 93)]
+    bounds = {time for _, *ends, _ in periods[:40] for time in ends}
+    edges = {time + timedelta(microseconds=step) for time in bounds for step in (-1, 0, 1)}
     times = [*edges, None, datetime(1900, 1, 1), datetime(1960, 1, 1), datetime(2300, 1, 1), datetime.max]
     points = list(itertools.product(["USD", "EUR", "AED", "usd", None], times))
 
     def in_force(key, time):
-        covering = [i for k, start, end, i in periods if k and k == key and time and start and end and start <= time <= end]
+        usable = [(start, end, i) for k, start, end, i in periods if k == key and None not in (key, time, start, end)]
+        covering = [i for start, end, i in usable if start <= time <= end]
         return min(covering, default=None)
 
     table = frame(spark, "k string, start timestamp_ntz, end timestamp_ntz, id int", periods)
@@ -126,8 +131,8 @@ def test_timeline_gives_the_first_covering_period(spark, chance):
 
 
 def test_wildcard_patterns(spark):
-    texts = ["FRT", "FRT1", "FRTX9", "frt", "FRT ", "FRT\n", "", "C.O", "CXO", "A\\B", "5%", "5X", "-", "^", "]", "b", "🚢"]
     single = ["-", "]", "^", "b", "🚢"]
+    texts = ["FRT", "FRT1", "FRTX9", "frt", "FRT ", "FRT\n", "", "C.O", "CXO", "A\\B", "5%", "5X", *single]
     matches = {
         "FRT": ["FRT"],
         "FRT%": ["FRT", "FRT1", "FRTX9", "FRT ", "FRT\n"],
@@ -194,9 +199,11 @@ def test_page_rank_spreads_what_dead_ends_hold(spark):
     assert ranked == [pytest.approx(row) for row in [(1, 4, 0, even), (2, 0, 3, even + 0.15), (3, 0, 1, even + 0.05)]]
 
 
-def test_similar_pairs_against_all_pairs(spark, chance):
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_similar_pairs_against_all_pairs(spark, chance, crowd):
     stems = ["".join(chance.choices("ABCDEFGHIJKLMNOPÉ株🚢\n", k=chance.randint(25, 60))) for _ in range(25)]
     texts = [stem + ending for stem in stems for ending in ("", "X", "LTD", "INTERNATIONALHOLDINGS")]
+    texts += [f"GLOBALLOGISTICSHOLDINGS{chance.randrange(10**5)}" for _ in range(200)]
     texts += ["COPY"] * 30 + [stems[0]] * 9 + ["AAAA", "AAAAA", "AB", "AB", "", None]
     grams = [{text[i : i + 3] for i in range(len(text or "") - 2)} for text in texts]
     pairs = [(i, j) for i, j in itertools.combinations(range(len(texts)), 2) if grams[i] and grams[j]]
@@ -204,7 +211,7 @@ def test_similar_pairs_against_all_pairs(spark, chance):
     expected = {pair for pair in measured if pair[2] >= 0.8}
 
     rows = frame(spark, "id long, name string", list(enumerate(texts)))
-    found = values(similar_pairs(rows, "id", "name", Fraction(4, 5), tile_size=4))
+    found = values(similar_pairs(rows, "id", "name", Fraction(4, 5), crowd, tile_size=4))
     assert len(found) == len(set(found)) and set(found) <= expected
     missed = expected - set(found)
     assert all(texts[i] != texts[j] for i, j, _ in missed)

@@ -132,7 +132,7 @@ def test_publishing_a_shipment_again_replaces_all_its_rows(spark, tmp_path):
     earlier = state([shipment(1), shipment(2), shipment(3), shipment(4)], charged=(1, 1, 2))
     later = state([shipment(1, js_iscancelled=True), shipment(3, js_iscancelled=True)], charged=(1,))
     SheetArchive(spark, tmp_path).publish(earlier, ALL_SHIPMENTS)
-    SheetArchive(spark, tmp_path).publish(later, frame(spark, "key long", [(1,), (3,)]), shelves=3)
+    SheetArchive(spark, tmp_path).publish(later, frame(spark, "key long", [(1,), (3,)]))
 
     archive = SheetArchive(spark, tmp_path)
     assert values(archive.index()) == [

@@ -98,7 +98,7 @@ def test_main_transport_mixes_legs_but_the_first_vessel_does_not(spark):
         job_shipment=[shipment(1)],
         job_con_ship_link=[link(1, 1, 1)],
         job_consol=[dict(jk_pk=1, legs=legs, jk_oa_shippinglineaddress="a")],
-        org_header=[dict(oh_pk=2, oh_code="LATER", addresses=["a"]), dict(oh_pk=1, oh_code="FIRST", addresses=["a", "a"])],
+        org_header=[dict(oh_pk=key, oh_code=code, addresses=["a", "a"]) for key, code in ((2, "LATER"), (1, "FIRST"))],
     )
     columns = ("carrier", "vessel", "jw_etd")
     assert values(consol_main_transport(spark, tables), *columns) == [("FIRST", "ALPHA", datetime(2024, 1, 1))]
@@ -115,7 +115,8 @@ def test_invoice_fields_are_listed_in_name_order_with_repeats(spark):
         job_shipment=[shipment(1), shipment(2)],
         custom_addon_value=[dict(xv_parentid=key, xv_name=name, xv_data=data) for key, name, data in fields],
     )
-    assert values(shipment_custom_fields(spark, tables)) == [(1, None, None, "B, , 0, A, A"), (2, "z" * 20000, None, None)]
+    expected = [(1, None, None, "B, , 0, A, A"), (2, "z" * 20000, None, None)]
+    assert values(shipment_custom_fields(spark, tables)) == expected
 
 
 def test_no_other_party_steps_in_for_an_unknown_one(spark):

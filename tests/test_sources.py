@@ -56,7 +56,7 @@ def test_catalog_tables_are_read_in_their_declared_form(spark):
 def test_free_text_survives_a_dump(spark, tmp_path):
     # These awkward descriptions are made up for the test.
     texts = [None, "", " ", " outer ", 'a "quote"', '"', '""', "a,b", "back\\", '\\"', "\\N", "null", "#N/A", "\t"]
-    texts += ["a\nb", "a\rb", "a\r\nb", "\r", "\n", "end\r", "運賃 é 🚢", "﻿mark", "nul\0", "long " * 5000]
+    texts += ["a\nb", "a\rb", "a\r\nb", "\r", "\n", "end\r", "運賃 é 🚢", "\ufeffmark", "nul\0", "long " * 5000]
     rows = [line(key, 1, text, al_desc=text, al_lineamount="-999999999999999.9999") for key, text in enumerate(texts)]
     lines = make_tables(spark, acc_transaction_lines=rows).lines
     lines.coalesce(1).write.options(**CSV.write_options).csv(f"{tmp_path}/dump")

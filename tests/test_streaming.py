@@ -13,7 +13,7 @@ from quaybook.plain_sql import statement
 from quaybook.plans.audit.numbering import INVOICE_IDENTITY, duplicate_payable_invoices
 from quaybook.sources import files
 from quaybook.sources.versioned import VersionedTable
-from quaybook.streaming import job_costing, ledger
+from quaybook.streaming import job_costing, ledger, runner
 from quaybook.streaming.runner import Deployment, read_arrivals
 from tests.faults import fail_on_call
 from tests.rows import document
@@ -39,7 +39,12 @@ def catch_up(spark, start, inbox: Path, names, deployment: Deployment) -> None:
     [
         ("stream_daily_posting_counts", ledger.start_posting_counts, [DOCUMENTS], ledger.POSTING_DAY),
         ("stream_document_totals", ledger.start_document_totals, [DOCUMENTS, LINES], ledger.DOCUMENT),
-        ("stream_current_job_rates", job_costing.start_current_job_rates, ["job_ex_rate"], job_costing.JOB_AND_CURRENCY),
+        (
+            "stream_current_job_rates",
+            job_costing.start_current_job_rates,
+            ["job_ex_rate"],
+            job_costing.JOB_AND_CURRENCY,
+        ),
         ("stream_shipment_totals", job_costing.start_shipment_totals, ["job_charge"], job_costing.SHIPMENT_AND_COMPANY),
     ],
 )
@@ -93,6 +98,14 @@ def test_alerts_agree_with_the_batch_audit(spark, data_folder):
     assert all(seen != repeat and {seen, repeat} <= groups[tuple(key)] for *key, seen, repeat in alerts)
 
 
+def test_a_table_in_several_files_is_replayed_where_it_lies(spark, scrambled_folder, tmp_path, monkeypatch):
+    source = Tables.from_folder(spark, scrambled_folder)
+    source.job_rates.repartition(5).write.parquet(f"{tmp_path}/job_ex_rate.parquet")
+    monkeypatch.delattr(runner, "temporary_path")
+    rates = job_costing.stream_current_job_rates(spark, tmp_path)
+    assert_matches_sql(rates, connect(scrambled_folder), statement("stream_current_job_rates"))
+
+
 def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     deployment = Deployment(f"{tmp_path}/job", interval="100 milliseconds", state_partitions=1)
