@@ -10,6 +10,11 @@ from quaybook.functions.columns import ColumnOrName, as_column
 
 DESCRIBED_NUMBER = DecimalType(14, 4)
 
+_FIRST_NUMBER = r"""(?x) \A [^0-9]*+ (
+    (?: [0-9] ,*+ ){1,10}+                   # up to ten digits, with any commas among them
+    (?: \. [0-9]{1,4}+ | (?! \. [0-9] ) )    # up to four decimals, or none
+) (?! [0-9] )"""
+
 
 def ascii_upper(text: ColumnOrName) -> Column:
     """Upper-case ``a`` to ``z`` and leave every other character as it is. Most codes skip the slow rewrite."""
@@ -63,5 +68,5 @@ def first_number(text: ColumnOrName) -> Column:
 
     Null if there is none, or if it is written with more than ten digits before or four after the point.
     """
-    written = F.replace(F.regexp_extract(text, r"[0-9][0-9,]*(\.[0-9]+)?", 0), F.lit(","))
-    return F.regexp_substr(written, F.lit(r"\A[0-9]{1,10}(\.[0-9]{1,4})?\z")).cast(DESCRIBED_NUMBER)
+    written = F.get(F.regexp_extract_all(text, F.lit(_FIRST_NUMBER)), 0)
+    return F.replace(written, F.lit(",")).cast(DESCRIBED_NUMBER)

@@ -1,7 +1,5 @@
 """Scoring payable invoices by how far they depart from their creditor's habits."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,83 +7,87 @@ from quaybook.functions.columns import named
 from quaybook.functions.dates import days_between
 from quaybook.functions.ledger import PAYABLE, is_invoice
 from quaybook.functions.money import or_zero, total
-from quaybook.operators.joins import all_present, lookup
+from quaybook.operators.joins import lookup
 from quaybook.plans.ledger.documents import lines_of
 from quaybook.plans.ledger.rates import job_rate, rated_jobs
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, Tables, open_tables
 
 CREDITOR = ("ah_gc", "ah_oh")
+SIGNALS = ("amount", "code", "rate", "timing")
 
 # A habit needs this many other observations.
 MIN_PEERS = 4
 
-# The least spread of each measure, so that a perfectly regular creditor's small change is not an alarm.
-MIN_SPREADS = {"log_amount": 0.25, "log_rate": 0.02, "lag_days": 5.0}
+# The least spread of each measure, so that a small change by a perfectly regular creditor is no alarm.
+MIN_SPREADS = {"log_amount": 0.25, "log_rate": 0.02, "log_lag": 0.25}
 
-SIGNALS = ("amount", "code", "rate", "timing")
 
+def _with_habit(rows: DataFrame, observations: DataFrame, keys: list[str], measure: str, name: str) -> DataFrame:
+    """Add the count, sum and sum of squares of a measure among the observations with the row's keys."""
+    value = F.col(measure)
+    moments = F.struct(*named(count=F.count(value), sum=F.sum(value), squares=F.sum(value * value)))
+    return lookup(rows, observations.groupBy(*keys).agg(moments.alias(name)), keys)
 
-def _with_departures(rows: DataFrame, habit: Sequence[str], measure: str, result: str) -> DataFrame:
-    """Add ``result``: by how many standard deviations a row's ``measure`` differs from the habit's other rows.
 
-    The row is taken out of its habit's sums first, or an outlier would widen the spread that it is judged by.
+def _departure(measure: str, habit: str) -> Column:
+    """By how many standard deviations a row's measure differs from its habit; null if the habit is too thin.
+
+    The row is taken out of the habit first, or an outlier would widen the spread that it is judged by.
     """
-    value = F.col(measure)
-    sums = rows.groupBy(*habit).agg(*named(_n=F.count(value), _sum=F.sum(value), _squares=F.sum(value * value)))
-    peers = F.col("_n") - 1
-    mean = (F.col("_sum") - value) / peers
-    variance = F.greatest((F.col("_squares") - value * value) / peers - mean * mean, F.lit(MIN_SPREADS[measure] ** 2))
+    value, moments = F.col(measure), F.col(habit)
+    peers = moments["count"] - 1
+    mean = (moments["sum"] - value) / peers
+    variance = F.greatest((moments["squares"] - value * value) / peers - mean * mean, F.lit(MIN_SPREADS[measure] ** 2))
     # Few peers give an uncertain mean and spread, which widens the range that counts as usual.
-    departure = F.abs(value - mean) / F.sqrt(variance * (peers + 1) / (peers - 3))
-    return lookup(rows, sums, habit).select(*rows.columns, F.when(peers >= MIN_PEERS, departure).alias(result))
-
-
-def _code_surprises(lines: DataFrame) -> DataFrame:
-    """Per creditor and charge code: its rarity, on the scale of a normal deviation that is as unlikely."""
-    uses = lines.groupBy(*CREDITOR, "al_ac").count()
-    all_uses = lines.groupBy(*CREDITOR).agg(F.count("*").alias("all_lines"))
-    surprise = F.sqrt(2 * F.log(F.col("all_lines") / F.col("count")))
-    return lookup(uses, all_uses, CREDITOR).select(*CREDITOR, "al_ac", surprise.alias("code"))
+    return F.when(peers >= MIN_PEERS, F.abs(value - mean) / F.sqrt(variance * (peers + 1) / (peers - 3)))
 
 
 def _line_signals(tables: Tables, invoices: DataFrame) -> DataFrame:
     """Per invoice: its net amount, and the strongest departure among its lines in amount, charge code and rate."""
-    rated = lines_of(tables, lookup(invoices, rated_jobs(tables), "ah_jh"))
     logs = named(log_amount=F.log(F.abs("al_lineamount")), log_rate=F.log(job_rate()))
+    rated = lines_of(tables, lookup(invoices, rated_jobs(tables), "ah_jh"))
     lines = materialize(rated.select("ah_pk", *CREDITOR, "al_ac", "currency", "al_lineamount", *logs))
-    by_code = [*CREDITOR, "al_ac"]
-    amounts = lookup(_with_departures(lines, by_code, "log_amount", "amount"), _code_surprises(lines), by_code)
-    foreign = lines.where(all_present("log_rate")).drop("al_lineamount")
-    rates = _with_departures(foreign, [*CREDITOR, "currency"], "log_rate", "rate")
-    strongest = [F.max(signal).alias(signal) for signal in ("amount", "code", "rate")]
-    both = amounts.unionByName(rates, allowMissingColumns=True)
-    return both.groupBy("ah_pk").agg(total("al_lineamount").alias("net_amount"), *strongest)
 
-
-def _rounded(score: Column) -> Column:
-    return F.round(score, 3)
+    uses = lines.groupBy(*CREDITOR, "al_ac").agg(F.count("log_amount").alias("uses"))
+    judged = lookup(lines, uses.groupBy(*CREDITOR).agg(F.max("uses").alias("most_uses")), CREDITOR)
+    judged = _with_habit(judged, lines, [*CREDITOR, "al_ac"], "log_amount", "own_amounts")
+    judged = _with_habit(judged, lines, ["ah_gc", "al_ac"], "log_amount", "all_amounts")
+    judged = _with_habit(judged, lines, [*CREDITOR, "currency"], "log_rate", "own_rates")
+    # At z deviations a normal density is exp(z^2 / 2) times below its peak, which puts rarity on the same scale.
+    rarity = F.sqrt(2 * F.log(F.try_divide("most_uses", "own_amounts.count")))
+    amount = F.coalesce(_departure("log_amount", "own_amounts"), _departure("log_amount", "all_amounts"))
+    return judged.groupBy("ah_pk").agg(
+        total("al_lineamount").alias("net_amount"),
+        *named(amount=F.max(amount), code=F.max(rarity), rate=F.max(_departure("log_rate", "own_rates"))),
+    )
 
 
 def unusual_payable_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every payable invoice for review by how unlike its creditor's other invoices it is.
 
-    There are four signals, each in standard deviations and 0 where the creditor has no habit yet: a line's amount
-    for its charge code, the rarity of a charge code, a line's job rate for its currency, and the days from invoice
-    to posting. ``score`` is their root sum of squares, and ``main_reason`` names the strongest.
+    There are four signals, each in standard deviations and 0 where there is nothing to compare with: a line's amount
+    for its charge code (among all creditors if this one rarely bills it), the rarity of a charge code, a line's job
+    rate for its currency, and the time from invoice to posting. ``score`` is their root sum of squares, and
+    ``main_reason`` names the strongest.
     """
     tables = open_tables(spark, source)
-    invoices = tables.documents.where(is_invoice(PAYABLE))
-    lags = invoices.withColumn("lag_days", days_between("ah_invoicedate", "ah_postdate").cast("double"))
-    timed = _with_departures(lags, CREDITOR, "lag_days", "timing")
-    scored = timed.join(_line_signals(tables, invoices), "ah_pk", "left")
-    signals = {name: _rounded(or_zero(name)) for name in SIGNALS}
+    # The inverse hyperbolic sine of the lag in weeks is a logarithm that also takes zero and negative lags.
+    log_lag = F.asinh(days_between("ah_invoicedate", "ah_postdate") / 7)
+    invoices = tables.documents.where(is_invoice(PAYABLE)).withColumn("log_lag", log_lag)
+    timed = _with_habit(invoices, invoices, list(CREDITOR), "log_lag", "own_lags")
+    scored = (
+        lookup(timed, tables.organisations.withColumnRenamed("oh_pk", "ah_oh"), "ah_oh")
+        .withColumn("timing", _departure("log_lag", "own_lags"))
+        .join(_line_signals(tables, invoices), "ah_pk", "left")
+    )
+    signals = {name: F.round(or_zero(name), 3) for name in SIGNALS}
     strongest = F.greatest(*(F.struct(*named(size=signal, name=F.lit(name))) for name, signal in signals.items()))
-    return lookup(scored, tables.organisations.withColumnRenamed("oh_pk", "ah_oh"), "ah_oh").select(
+    return scored.select(
         "ah_pk",
         *CREDITOR,
         *named(creditor_code="oh_code", invoice_num="ah_transactionnum", net_amount=or_zero("net_amount")),
         *(signal.alias(f"{name}_score") for name, signal in signals.items()),
-        _rounded(F.sqrt(sum(signal * signal for signal in signals.values()))).alias("score"),
+        F.round(F.sqrt(sum(signal * signal for signal in signals.values())), 3).alias("score"),
         F.when(strongest["size"] > 0, strongest["name"]).alias("main_reason"),
     )

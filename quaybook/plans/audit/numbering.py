@@ -10,6 +10,7 @@ from quaybook.functions.text import has_digit, invoice_number_key
 from quaybook.operators.joins import all_present, lookup, skew_join
 from quaybook.operators.ordered import preceding_max
 from quaybook.plans.ledger.documents import keyed_lines
+from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, open_tables
 
 INVOICE_IDENTITY = ("ah_gc", "ah_oh", "number_key")
@@ -28,6 +29,7 @@ def duplicate_payable_invoices(spark: SparkSession, source: Source) -> DataFrame
     """Each later entry of a creditor's invoice, however its number was typed, beside the first posted."""
     tables = open_tables(spark, source)
     invoices = numbered_payable_invoices(tables.documents)
+    invoices = materialize(invoices.select("ah_pk", *INVOICE_IDENTITY, "ah_postdate"))
     posting_order = F.struct(F.col("ah_postdate").isNull(), "ah_postdate", "ah_pk")
     originals = (
         invoices.groupBy(*INVOICE_IDENTITY)

@@ -74,6 +74,8 @@ def test_first_number(spark):
         "-3 x 4": 3,
         "7, or 8": 7,
         "5.": 5,
+        "x\n1,,2,.5.7": Decimal("12.5"),
+        "12345678901.5 or 3": None,
         ".25": 25,
         "9,999,999,999.9999": Decimal("9999999999.9999"),
         "00000000001": None,
