@@ -32,6 +32,12 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
+def differs_materially(actual: Column, expected: Column) -> Column:
+    """Whether an amount is off by more than one unit of its currency and by more than one percent."""
+    difference = F.abs(actual - expected)
+    return (difference > 1) & (difference * 100 > F.abs(expected))
+
+
 def truncated_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """The exact quotient, cut toward zero after ``places`` decimals."""
     step = divisor * F.lit(Decimal(1).scaleb(-places))

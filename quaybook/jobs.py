@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quaybook.models import anomalies, coding, forecast, freight_cost, late_arrivals, segments
-from quaybook.plans.audit import integrity, mapping, numbering, rate_checks, reconciliation, sampling
+from quaybook.plans.audit import export_checks, integrity, mapping, numbering, rate_checks, reconciliation, sampling
 from quaybook.plans.finance import cash, costs, debtors, period_end, profit
 from quaybook.plans.ledger import collation, documents, export_codes, extracts, rates
 from quaybook.plans.network import clusters, trade
@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         cargo.daily_cargo_in_transit,
         consols.shipment_consol_routing,
         consols.consol_main_transport,
+        consols.mixed_transport_audit,
         custom_fields.shipment_custom_fields,
         custom_fields.commercial_invoice_reuse,
         geography.active_shipment_geography,
@@ -56,6 +57,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         archive.shipment_sheet_archive,
         backfill.charge_sheet_restartable_backfill,
         monthly_files.ledger_export_monthly_files,
+        export_checks.unsigned_payables_overstatement,
+        export_checks.missing_account_worklist,
+        export_checks.unbalanced_export_lines,
         integrity.orphan_reference_audit,
         integrity.ledger_extract_completeness,
         integrity.misleading_sheet_audit,
@@ -65,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         numbering.invoice_number_gaps,
         rate_checks.job_rate_conflicts,
         rate_checks.missing_rate_proposals,
+        rate_checks.ambiguous_market_rates,
         rate_checks.market_rate_gap_periods,
         reconciliation.charge_ledger_reconciliation,
         reconciliation.credit_note_matching,

@@ -12,7 +12,7 @@ from quaybook.operators.ordered import asof_join
 from quaybook.plans.ledger.documents import lines_of
 from quaybook.plans.ledger.rates import CONVERTED, HOME, add_market_rate, converted_lines, market_timeline
 from quaybook.sources.scratch import materialize
-from quaybook.sources.tables import Source, open_tables
+from quaybook.sources.tables import Source, Tables, open_tables
 
 
 def job_rate_conflicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,12 +61,38 @@ def missing_rate_proposals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _posted_foreign_lines(tables: Tables) -> DataFrame:
+    posted = tables.documents.where(all_present("ah_postdate"))
+    return lines_of(tables, posted).where(F.col("currency") != BOOK_CURRENCY)
+
+
+def ambiguous_market_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """The days on which lines were posted while a currency had quotes that disagree.
+
+    On these days the extracts' market rate depends on which of several quotes is preferred.
+    """
+    tables = open_tables(spark, source)
+    lines = _posted_foreign_lines(tables).select("currency", "ah_postdate", "al_osamount")
+    for name, order in (("lowest", F.asc_nulls_last), ("highest", F.desc_nulls_last)):
+        rated = add_market_rate(lines, market_timeline(tables, order("re_sellrate")))
+        lines = rated.select(*lines.columns, F.col("todays_rate").alias(name))
+    return (
+        lines.where(F.col("lowest") < F.col("highest"))
+        .groupBy("currency", day_of("ah_postdate").alias("post_day"))
+        .agg(
+            F.min("lowest").alias("lowest_rate"),
+            F.max("highest").alias("highest_rate"),
+            F.count("*").alias("line_count"),
+            total(F.abs("al_osamount")).alias("gross_amount"),
+        )
+    )
+
+
 def market_rate_gap_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Per currency: the unbroken runs of days on which posted lines got no market rate."""
     tables = open_tables(spark, source)
-    lines = lines_of(tables, tables.documents.where(all_present("ah_postdate")))
     gap_days = (
-        add_market_rate(lines.where(F.col("currency") != BOOK_CURRENCY), market_timeline(tables))
+        add_market_rate(_posted_foreign_lines(tables), market_timeline(tables))
         .where(F.col("todays_rate").isNull())
         .groupBy("currency", day_of("ah_postdate").alias("day"))
         .agg(*named(lines=F.count("*"), documents=F.count_distinct("ah_pk")))

@@ -67,12 +67,12 @@ def converted_lines(tables: Tables) -> DataFrame:
     return convert_lines(lines_of(tables, documents), F.col("home_currency"))
 
 
-def market_timeline(tables: Tables, rate_type: str = MARKET_RATE_TYPE) -> DataFrame:
-    """The quote in force at any time: the latest start, then the earliest expiry, then the lowest rate."""
+def market_timeline(tables: Tables, *priority: Column, rate_type: str = MARKET_RATE_TYPE) -> DataFrame:
+    """The quote in force at any time: by default the latest start, then the earliest expiry, then the lowest rate."""
     quotes = tables.market_rates.where(F.col("re_exratetype") == rate_type).select(
         F.col("re_rx_nkexcurrency").alias("currency"), "re_startdate", "re_expirydate", "re_sellrate"
     )
-    priority = [F.desc("re_startdate"), F.asc("re_expirydate"), F.asc_nulls_last("re_sellrate")]
+    priority = priority or (F.desc("re_startdate"), F.asc("re_expirydate"), F.asc_nulls_last("re_sellrate"))
     return build_timeline(quotes, "currency", "re_startdate", "re_expirydate", priority)
 
 

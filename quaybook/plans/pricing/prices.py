@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.functions.dates import month_of
-from quaybook.functions.money import TOTAL
+from quaybook.functions.money import TOTAL, differs_materially
 from quaybook.functions.text import described_price, described_quantity, first_number
 from quaybook.operators.joins import all_present, skew_join
 from quaybook.operators.ordered import quantile, value_distribution
@@ -16,10 +16,6 @@ from quaybook.sources.schemas import MONEY
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, open_tables
 
-# A cost must be off by more than both of these, in its own currency and in percent, to be reported.
-TOLERANCE = 1
-TOLERANCE_PERCENT = 1
-
 MIN_PEERS = 20
 OUTLIER_SPREADS = 3
 
@@ -31,11 +27,11 @@ def described_price_audit(spark: SparkSession, source: Source) -> DataFrame:
         quantity=first_number(described_quantity("jr_desc")), price=first_number(described_price("jr_desc"))
     )
     described = F.round(F.col("quantity") * F.col("price"), TOTAL.scale)
-    difference = F.abs("jr_oscostamt") - described
+    cost = F.abs("jr_oscostamt")
     # A generator keeps the optimizer from copying the text parsing into every place that uses the numbers.
     return (
         charges.select("jr_jh", "jr_desc", "jr_oscostamt", F.inline(F.array(F.struct(*numbers))))
-        .where((F.abs(difference) > TOLERANCE) & (F.abs(difference) * 100 > described * TOLERANCE_PERCENT))
+        .where(differs_materially(cost, described))
         .select(
             "jr_jh",
             "jr_desc",
@@ -43,7 +39,7 @@ def described_price_audit(spark: SparkSession, source: Source) -> DataFrame:
             F.col("quantity").cast(MONEY).alias("quantity_value"),
             F.col("price").cast(MONEY).alias("price_value"),
             described.cast(TOTAL).alias("described_amount"),
-            difference.cast(TOTAL).alias("difference"),
+            (cost - described).cast(TOTAL).alias("difference"),
         )
     )
 

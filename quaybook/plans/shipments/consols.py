@@ -1,6 +1,6 @@
 """The consols that shipments travel on, with their agents, carriers and transport."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named, yes_no
@@ -22,6 +22,13 @@ _LEG_FIELDS = {
     "jw_ata": "jw_ata",
 }
 
+# The fields that a reader of the header takes to describe one and the same leg.
+_READ_TOGETHER = {
+    "mixed_ports": ("jw_rl_nkloadport", "jw_rl_nkdiscport"),
+    "mixed_voyage": ("jw_vessel", "jw_voyageflight"),
+    "mixed_dates": ("jw_etd", "jw_eta"),
+}
+
 
 def all_links(tables: Tables) -> DataFrame:
     """Every link as ``jn_pk``, ``js_pk`` and ``jk_pk``, whether or not those two exist."""
@@ -91,3 +98,21 @@ def shipment_consol_routing(spark: SparkSession, source: Source) -> DataFrame:
 def consol_main_transport(spark: SparkSession, source: Source, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Every consol's carrier and the transport that takes it across the country's border."""
     return main_transport(open_tables(spark, source), country)
+
+
+def mixed_transport_audit(spark: SparkSession, source: Source, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Consols whose header pairs ports, a vessel and voyage, or planned dates that no single leg has."""
+    main = F.col("main")
+
+    def on_no_leg(fields: tuple[str, ...]) -> Column:
+        printed = F.array(*(F.array_min(main[field]) for field in fields))
+        return ~F.array_contains(F.transform(main, lambda leg: F.array(*(leg[field] for field in fields))), printed)
+
+    findings = {name: on_no_leg(fields) for name, fields in _READ_TOGETHER.items()}
+    return (
+        open_tables(spark, source)
+        .consols.withColumn("main", main_legs(country))
+        .where(F.size(main) > 1)
+        .select("jk_pk", *named(consol_id="jk_uniqueconsignref", main_leg_count=F.size(main), **findings))
+        .where(F.greatest(*findings))
+    )
