@@ -7,11 +7,9 @@ from collections.abc import Sequence
 
 from quaybook.jobs import JOBS
 from quaybook.session import build_session
-from quaybook.sources.formats import CSV, PARQUET
+from quaybook.sources.formats import CSV, PARQUET, writer
 from quaybook.sources.tables import Tables
 
-FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
-
 
 def _option(text: str) -> tuple[str, object]:
     """``name=value``, where the value is JSON if it can be read as such and text otherwise."""
@@ -38,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", help="catalog database that holds the source tables")
     parser.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
     parser.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
-    parser.add_argument("--format", choices=FORMATS, default=PARQUET.name)
+    parser.add_argument("--format", choices=(PARQUET, CSV), default=PARQUET)
     return parser
 
 
@@ -54,6 +52,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     result = job(spark, request.source or Tables.from_catalog(spark, request.database), **options)
     if request.output:
-        result.write.options(**FORMATS[request.format].write_options).save(request.output, request.format)
+        writer(result, request.format).save(request.output)
     else:
         result.show()

@@ -1,7 +1,7 @@
 """Exact decimal arithmetic and the display format of amounts.
 
-Spark rounds a product or quotient that would need more than 38 digits, and rounding that result
-again can move it by one unit. The functions here only ever round once.
+Spark rounds a product or quotient that would need more than 38 digits, and rounding that result again can move it by
+one unit. The functions here only ever round once.
 """
 
 from decimal import Decimal

@@ -1,8 +1,8 @@
 """Wildcard patterns held in a column, as in the charge code map.
 
-``%`` is any run of characters, ``_`` one character, ``[abc]`` or ``[a-c]`` one character in a set
-and ``[^...]`` one outside it. Everything else, backslash included, is literal. Spark's ``like``
-knows no sets, so a pattern is rewritten as a regular expression.
+``%`` is any run of characters, ``_`` one character, ``[abc]`` or ``[a-c]`` one character in a set and ``[^...]`` one
+outside it. Everything else, backslash included, is literal. Spark's ``like`` knows no sets, so a pattern is rewritten
+as a regular expression.
 """
 
 from pyspark.sql import Column

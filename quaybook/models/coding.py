@@ -72,8 +72,8 @@ def _ledger_suggestions(evidence: DataFrame, export_code: str) -> DataFrame:
 def export_code_suggestions(spark: SparkSession, source: Source, suggestions: int = SUGGESTIONS) -> DataFrame:
     """For each ledger's unmapped charge codes: the likeliest export codes, with their share of the vote.
 
-    A classifier learns export codes from the wording, amount, charge group and code stem of mapped lines. Every line
-    of an unmapped code then votes with its confidence. If nothing is mapped yet, the suggestion is null.
+    A classifier learns export codes from the wording, amount, charge group and code stem of mapped lines. Every line of
+    an unmapped code then votes with its confidence. If nothing is mapped yet, the suggestion is null.
     """
     evidence = materialize(_code_evidence(open_tables(spark, source)))
     ballots = reduce(

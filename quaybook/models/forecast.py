@@ -40,8 +40,8 @@ def _network_forecast(offset: int) -> Column:
 def lane_volume_forecast(spark: SparkSession, source: Source, first_week: date | str = "2024-09-30") -> DataFrame:
     """Forecast each lane's weekly shipments for the 13 weeks from the Monday ``first_week``, beside the actuals.
 
-    One lane's weeks are too noisy to show a season. So the whole network is forecast, and each lane gets its
-    recent share of that.
+    One lane's weeks are too noisy to show a season. So the whole network is forecast, and each lane gets its recent
+    share of that.
     """
     start = day_of(moment(first_week))
     weekly = materialize(

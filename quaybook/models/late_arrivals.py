@@ -34,8 +34,8 @@ def _fit(history: DataFrame, legs: int) -> LogisticRegressionModel:
 def late_arrival_risk(spark: SparkSession, source: Source, cutoff: Moment = TRAINING_CUTOFF) -> DataFrame:
     """For each leg planned to leave from ``cutoff`` on: the risk that it arrives more than a day late.
 
-    A logistic regression on carrier, mode and ports learns from the legs that had arrived by then. It iterates over
-    one weighted row per combination and outcome, not over the legs.
+    A logistic regression on carrier, mode and ports learns from the legs that had arrived by then. It iterates over one
+    weighted row per combination and outcome, not over the legs.
     """
     tables = open_tables(spark, source)
     legs = own_legs(with_carrier(tables, tables.consols)).where(all_present("jw_etd", "jw_eta"))

@@ -75,8 +75,8 @@ def with_components(
     """Add ``component``, a member's key that exactly the rows connected through ``memberships`` share.
 
     ``memberships`` has the columns ``member`` and ``link``. Each task contracts the edges that it holds, at most
-    ``edges_in_memory`` at a time, and the pieces form a smaller graph to which the same is done. The graph shrinks
-    by a constant factor per level, so the levels are logarithmic in the length of the longest chain.
+    ``edges_in_memory`` at a time, and the pieces form a smaller graph to which the same is done. The graph shrinks by a
+    constant factor per level, so the levels are logarithmic in the length of the longest chain.
     """
     labelled = _with_labels(rows.withColumn("label", F.col(member)), memberships, 0, edges_in_memory)
     return labelled.withColumnRenamed("label", "component")

@@ -15,8 +15,8 @@ from quaybook.sources.scratch import materialize
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``weight_out``, ``weight_in`` and ``score``, for edges with a ``weight``.
 
-    What nodes without outgoing edges hold is spread evenly. Scores always add up to 1, so that amount follows from
-    the total that was passed along edges.
+    What nodes without outgoing edges hold is spread evenly. Scores always add up to 1, so that amount follows from the
+    total that was passed along edges.
     """
     edges = materialize(edges)
     ends = F.array(
@@ -46,8 +46,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For every two different nodes with a path: its least ``length`` and the fewest ``hops`` that achieve it.
 
-    ``edges`` holds each pair once, with a positive ``length``. An iteration extends only the paths that the one
-    before improved, by one edge, and the search ends when none improves.
+    ``edges`` holds each pair once, with a positive ``length``. An iteration extends only the paths that the one before
+    improved, by one edge, and the search ends when none improves.
     """
     steps = edges.select(*named(target="source", next="target", step="length"))
     best = edges.select("source", "target", "length", *named(hops=F.lit(1), improved=F.lit(True)))

@@ -37,8 +37,8 @@ def build_timeline(
 ) -> DataFrame:
     """Cut each key's periods, both ends inclusive, into stretches that do not overlap.
 
-    Each stretch carries the columns of the first period by ``priority`` that covers it. There are at
-    most two stretches per period, plus one row per week that a stretch runs on.
+    Each stretch carries the columns of the first period by ``priority`` that covers it. There are at most two stretches
+    per period, plus one row per week that a stretch runs on.
     """
     tick = F.expr("INTERVAL 1 MICROSECOND")
     periods = periods.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
@@ -55,8 +55,8 @@ def build_timeline(
 def lookup_timeline(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> DataFrame:
     """Add the columns of the period in force for each row's ``key`` at its ``time``, or nulls.
 
-    At most one stretch matches, so ``rows`` are neither multiplied nor ranked, and they are not
-    shuffled as long as the periods are few enough to broadcast.
+    At most one stretch matches, so ``rows`` are neither multiplied nor ranked, and they are not shuffled as long as the
+    periods are few enough to broadcast.
     """
     joined = rows.join(broadcast_if_small(timeline), _covers(key, time, "_from", "_to"), "left")
     return joined.drop("_key", "_cell", "_from", "_to")

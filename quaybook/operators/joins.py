@@ -1,7 +1,7 @@
 """Equality joins for tables in which one key may hold a large share of all rows.
 
-Joins are on columns that have the same name on both sides. Where both sides have about one row per
-key, the plans use ``DataFrame.join`` directly, which lets Spark reuse a partitioning.
+Joins are on columns that have the same name on both sides. Where both sides have about one row per key, the plans use
+``DataFrame.join`` directly, which lets Spark reuse a partitioning.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import ColumnOrName
 from quaybook.operators.sizing import broadcast_if_small
 
-FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Split a partition once it is larger than a normal task's input, even if a later step then needs its own shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 Keys = str | Sequence[str]
 
@@ -28,18 +33,18 @@ def all_present(*columns: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
-def skew_join(
-    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", match_nulls: bool = False
-) -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", match_nulls: bool = False) -> DataFrame:
     """Join so that adaptive execution splits a hot key of ``left`` over many tasks, or of either side if inner.
 
-    Left to itself, Spark often does not. It splits only sides that come straight from a shuffle, which a table that
-    was just grouped by the key does not. So the right key is compared as ``greatest(key, key)``: the same value, under
-    a guise that nothing is partitioned by. It also gives up on all joins of a query if one split would cost a further
-    shuffle, so this turns ``FORCE_SKEW_SPLIT`` on unless the session has set it. Broadcasts are not affected.
+    Left to itself, Spark often does not. It splits only sides that come straight from a shuffle, which a table that was
+    just grouped by the key does not. So the right key is compared as ``greatest(key, key)``: the same value, under a
+    guise that nothing is partitioned by. It also gives up on all joins of a query if one split would cost a further
+    shuffle, so ``SKEW_SETTINGS`` are applied unless the session has its own. Broadcasts are not affected.
     """
     settings = left.sparkSession.conf
-    settings.set(FORCE_SKEW_SPLIT, settings.get(FORCE_SKEW_SPLIT, "true"))
+    for name, value in SKEW_SETTINGS.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
     keys = _names(on)
     twins = {key: f"_right_{key}" for key in keys}
     if not match_nulls:
@@ -59,9 +64,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
 def join_children(parents: DataFrame, children: DataFrame, on: str, keys: DataFrame | None = None) -> DataFrame:
     """One row per child of each parent, and one with null child columns for a childless parent.
 
-    Spark cannot split the right side of a left join, so a parent with very many children would end
-    up in one task. Blank children are added instead, which turns this into an inner join. ``keys``
-    may name a cheaper table that holds every parent's key once.
+    Spark cannot split the right side of a left join, so a parent with very many children would end up in one task.
+    Blank children are added instead, which turns this into an inner join. ``keys`` may name a cheaper table that holds
+    every parent's key once.
     """
     candidates = (parents if keys is None else keys).select(on)
     childless = candidates.join(children.select(on).distinct(), on, "left_anti")

@@ -1,9 +1,9 @@
 """Running totals, exact quantiles and as-of joins over groups that are too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are cut into evenly sized slices of
-their sort order, so a large group spans many. Each slice is scanned on its own and corrected by a
-summary of the group's other slices. A slice shares at most two groups with its neighbours, so the
-corrections are at most two rows per shuffle partition and can always be broadcast.
+A plain window sends a whole group to one task. Here the rows are cut into evenly sized slices of their sort order, so a
+large group spans many. Each slice is scanned on its own and corrected by a summary of the group's other slices. A slice
+shares at most two groups with its neighbours, so the corrections are at most two rows per shuffle partition and can
+always be broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -82,9 +82,9 @@ def preceding_max(
 def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
     """Add the other columns of the latest ``history`` row with the same keys at or before each row's time.
 
-    ``history`` holds one row per key and time. A null key or time matches nothing. The two sides are
-    merged in time order, so the work is their sum and not their product. ``row_id`` lets rows that
-    share a key and time spread over slices.
+    ``history`` holds one row per key and time. A null key or time matches nothing. The two sides are merged in time
+    order, so the work is their sum and not their product. ``row_id`` lets rows that share a key and time spread over
+    slices.
     """
     found = [name for name in history.columns if name not in (*keys, time)]
     events = history.where(all_present(*keys, time)).select(*keys, time, F.struct(time, *found).alias("_event"))

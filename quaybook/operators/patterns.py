@@ -11,8 +11,8 @@ ANCHOR_LENGTH = 3
 def pattern_join(rows: DataFrame, text: str, rules: DataFrame, pattern: str) -> DataFrame:
     """Pair each row with every rule whose ``pattern`` matches the whole of its ``text``.
 
-    A rule is filed under the first characters of its literal head, and a text looks only under its own
-    first characters. That makes this a hash join, which tries a rule only on texts that could match it.
+    A rule is filed under the first characters of its literal head, and a text looks only under its own first
+    characters. That makes this a hash join, which tries a rule only on texts that could match it.
     """
     filed = rules.withColumns(
         {"_anchor": F.substring(literal_head(pattern), 1, ANCHOR_LENGTH), "_regex": wildcard_regex(pattern)}

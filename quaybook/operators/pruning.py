@@ -19,8 +19,8 @@ def _word_and_bit(key: str) -> tuple[Column, Column]:
 def prune(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """At least the rows whose ``column`` holds a value from any column of ``keys``.
 
-    The keys are hashed into a bitmap of fixed size, which is safe to broadcast however many there are. A few keys
-    let almost no other row through, and very many let all through. A small table is not worth pruning.
+    The keys are hashed into a bitmap of fixed size, which is safe to broadcast however many there are. A few keys let
+    almost no other row through, and very many let all through. A small table is not worth pruning.
     """
     if is_small(rows):
         return rows

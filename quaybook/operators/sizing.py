@@ -18,7 +18,7 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast if the inputs are small, and leave the join to a shuffle otherwise.
 
-    For tables that are no larger than what they read. Spark's own estimate after a join is the product
-    of the two sides, and would send the facts through a shuffle for the sake of a few hundred codes.
+    For tables that are no larger than what they read. Spark's own estimate after a join is the product of the two
+    sides, and would send the facts through a shuffle for the sake of a few hundred codes.
     """
     return F.broadcast(rows) if is_small(rows) else rows

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, used to check the Spark plans.
 
-Each ``.sql`` file lies beside the job it describes. ``${name}`` in a file stands for the
-statement in ``name.sql``, so that a rule is written down once.
+Each ``.sql`` file lies beside the job it describes. ``${name}`` in a file stands for the statement in ``name.sql``, so
+that a rule is written down once.
 """
 
 from functools import cache

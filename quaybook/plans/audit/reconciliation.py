@@ -68,8 +68,8 @@ def charge_ledger_reconciliation(spark: SparkSession, source: Source) -> DataFra
 def credit_note_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Every credit note with the invoice that it most likely reverses.
 
-    That is the latest earlier invoice of the same ledger, company, job and organisation, preferring one of the
-    opposite amount. Each note asks twice in one as-of join: among invoices of that amount, and among all.
+    That is the latest earlier invoice of the same ledger, company, job and organisation, preferring one of the opposite
+    amount. Each note asks twice in one as-of join: among invoices of that amount, and among all.
     """
     tables = open_tables(spark, source)
     account = ["ah_jh", "ah_oh", "ah_gc", "ah_ledger"]

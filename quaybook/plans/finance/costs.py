@@ -49,8 +49,8 @@ def top_creditors_by_charge_group(spark: SparkSession, source: Source, top: int
 def consol_freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Each consol's freight cost, pooled per company and shared among its shipments by weight.
 
-    A shipment belongs to the consol of its first link. Shares are cut to whole cents and the heaviest shipment
-    takes what is left, so that a pool's allocations add up exactly. A weightless pool is shared equally.
+    A shipment belongs to the consol of its first link. Shares are cut to whole cents and the heaviest shipment takes
+    what is left, so that a pool's allocations add up exactly. A weightless pool is shared equally.
     """
     tables = open_tables(spark, source)
     pool = ["jk_pk", "jr_gc"]

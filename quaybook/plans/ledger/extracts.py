@@ -163,8 +163,8 @@ def ledger_extract(
 ) -> DataFrame:
     """One row per line, or per document without lines, ordered by job number.
 
-    A company of None gives no rows. The organisation and the dates, which bound the invoice date, are
-    optional. ``to_date`` admits the 24 hours that start at it, so a plain date includes its whole day.
+    A company of None gives no rows. The organisation and the dates, which bound the invoice date, are optional.
+    ``to_date`` admits the 24 hours that start at it, so a plain date includes its whole day.
     """
     documents = select_documents(tables, ledger, company, organisation, from_date, to_date)
     # Sorting on the keys as well lets a very large job spread over many partitions.

@@ -22,8 +22,8 @@ MARKET_RATE_TYPE = "BUY"
 def rated_jobs(tables: Tables) -> DataFrame:
     """The jobs, keyed by ``ah_jh``, each with ``first_rates``: a map from currency to its rate of the lowest key.
 
-    That rate counts even if a later one is more usable. The map has one entry per currency however many rates the
-    job holds. It travels with the job's documents, which saves their lines a shuffle of their own.
+    That rate counts even if a later one is more usable. The map has one entry per currency however many rates the job
+    holds. It travels with the job's documents, which saves their lines a shuffle of their own.
     """
     first_rates = (
         tables.job_rates.where(all_present("jf_rx_nkratecurrency"))
@@ -43,8 +43,8 @@ def job_rate() -> Column:
 def convert_lines(lines: DataFrame, home_currency: Column) -> DataFrame:
     """Add ``rate_status``, ``local_amount`` and ``base_rate`` to lines that carry their job's ``first_rates``.
 
-    A foreign line's amount is divided by its job's rate. Without a usable rate the amount stays as it
-    is, and the base rate reads 1, or 0 if that is what the job holds.
+    A foreign line's amount is divided by its job's rate. Without a usable rate the amount stays as it is, and the base
+    rate reads 1, or 0 if that is what the job holds.
     """
     rate, amount, status = job_rate(), F.col("al_lineamount"), F.col("rate_status")
     rated = lines.withColumn(

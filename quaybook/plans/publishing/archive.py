@@ -15,7 +15,7 @@ from quaybook.session import side_by_side
 from quaybook.sources.keyed import KeyedTable
 from quaybook.sources.scratch import output_folder
 from quaybook.sources.tables import Source, Tables, open_tables
-from quaybook.sources.versioned import VERSION, VersionedTable
+from quaybook.sources.versioned import VERSION, Draft, VersionedTable
 
 SHELF = "shelf"
 
@@ -27,8 +27,8 @@ MIN_SHELVES, MAX_SHELVES = 8, 8192
 class SheetArchive:
     """Headers and charge sheets under ``root``, on shelves by a hash of the shipment's key.
 
-    An index names the folders that hold each shipment's current rows. It is committed last, so a shipment's
-    header and charges are replaced together or not at all.
+    An index names the folders that hold each shipment's current rows. It is committed last, so a shipment's header and
+    charges are replaced together or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,10 +43,13 @@ class SheetArchive:
             self._headers: header_sheet(tables, shipments, country).withColumn("js_pk", F.col("job_shipment_pk")),
             self._charges: charge_sheet(tables, shipments),
         }
-        headers, charges = side_by_side(tables.spark, lambda table: _shelve(table, reports[table], shelves), reports)
+        drafts = side_by_side(tables.spark, lambda table: _shelve(table, reports[table], shelves), reports)
+        headers, charges = (table.read_draft(draft) for table, draft in zip(reports, drafts))
         entries = _entries(headers, "header").join(_entries(charges, "charge", *GRAND_TOTALS), "js_pk", "full")
         if shipments is ALL_SHIPMENTS or not self._index.exists:
             self._index.replace(entries)
+            for table, draft in zip(reports, drafts):
+                table.commit(draft, replacing=table.manifest.folders)
         else:
             # A shipment that no longer has any row gets an empty entry over its old one.
             earlier = of_shipments(self._index.current(), "js_pk", shipments).select("js_pk")
@@ -72,12 +75,12 @@ class SheetArchive:
         return read(self._headers, "header_folder"), read(self._charges, "charge_folder")
 
 
-def _shelve(table: VersionedTable, rows: DataFrame, shelves: int) -> DataFrame:
-    """Store the rows and read them back. Sorted files let Parquet's statistics lead to a shipment on its shelf."""
+def _shelve(table: VersionedTable, rows: DataFrame, shelves: int) -> Draft:
+    """Add the rows to the table. Sorted files let Parquet's statistics lead to a shipment on its shelf."""
     shelved = rows.withColumn(SHELF, F.pmod(F.xxhash64("js_pk"), shelves))
     draft = table.write_draft(shelved.hint("rebalance", SHELF).sortWithinPartitions(SHELF, "js_pk"))
     table.commit(draft)
-    return table.read_draft(draft)
+    return draft
 
 
 def _entries(shelved: DataFrame, report: str, *constants: str) -> DataFrame:

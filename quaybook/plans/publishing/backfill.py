@@ -57,8 +57,8 @@ def charge_sheet_restartable_backfill(
 ) -> DataFrame:
     """Backfill all charge sheets by departure month and return each month's counts.
 
-    The months before ``pause_before`` are written in a run of their own. A second run, which knows only what the
-    folder records, finds the rest.
+    The months before ``pause_before`` are written in a run of their own. A second run, which knows only what the folder
+    records, finds the rest.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, folder, "backfill")

@@ -49,9 +49,10 @@ class MonthlyExport:
     def export(self, tables: Tables, company: CodeOrKey, months: Collection[str] | None = None) -> None:
         """Write the given months, such as ``2024-07``, or all. Other months keep their files.
 
-        Rows with an unmapped charge code go to the rejects. The new files take over only once their control totals
-        have been read back and agree with the extract.
+        Rows with an unmapped charge code go to the rejects. The new files take over only once their control totals have
+        been read back and agree with the extract.
         """
+        months = [months] if isinstance(months, str) else months
         documents = extracts.select_documents(tables, self._ledger, company)
         if months is not None:
             documents = documents.where(month_label("ah_invoicedate").isin(*months))

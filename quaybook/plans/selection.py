@@ -95,8 +95,8 @@ def of_shipments(rows: DataFrame, column: str, shipments: Shipments, narrow: Cal
 def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
     """The tables with only the requested shipments. A key that is requested twice counts once.
 
-    The large tables are also pruned to the rows that those shipments lead to, so that a report on a few
-    shipments scans them but does not shuffle them.
+    The large tables are also pruned to the rows that those shipments lead to, so that a report on a few shipments scans
+    them but does not shuffle them.
     """
     if shipments is ALL_SHIPMENTS:
         return tables

@@ -60,10 +60,14 @@ def with_shipment(tables: Tables, charges: DataFrame, shipments: DataFrame) -> D
     return lookup(charges, lookup(keyed_jobs(tables), shipments, "js_pk", "inner"), "jr_jh", "inner")
 
 
+def _with_charge_code(tables: Tables, charges: DataFrame) -> DataFrame:
+    columns = named(jr_ac="ac_pk", charge_code="ac_code", charge_group="ac_chargegroup")
+    return lookup(charges, tables.charge_codes.select(*columns), "jr_ac")
+
+
 def coded_charges(tables: Tables) -> DataFrame:
     """Every charge with its ``charge_code`` and ``charge_group``."""
-    codes = tables.charge_codes.select(*named(jr_ac="ac_pk", charge_code="ac_code", charge_group="ac_chargegroup"))
-    return lookup(tables.charges, codes, "jr_ac")
+    return _with_charge_code(tables, tables.charges)
 
 
 def with_company(tables: Tables, charges: DataFrame, how: str = "left") -> DataFrame:
@@ -71,15 +75,21 @@ def with_company(tables: Tables, charges: DataFrame, how: str = "left") -> DataF
     return lookup(charges, tables.companies.withColumnRenamed("gc_pk", "jr_gc"), "jr_gc", how)
 
 
-def described_charges(tables: Tables) -> DataFrame:
-    """Every charge with its codes and company and, for each side, its document, party and tax code."""
+def accounted_charges(tables: Tables) -> DataFrame:
+    """Every charge with, for each side, the organisation and the number of the document it was posted to, if any."""
     numbers = lines_of(tables, tables.documents).select("al_pk", "ah_transactionnum")
     parties = tables.organisations.select("oh_pk", "oh_code", "oh_fullname")
-    charges = coded_charges(tables)
+    charges = tables.charges
     for line, ledger in (("jr_al_apline", "ap"), ("jr_al_arline", "ar")):
         charges = lookup(charges, numbers.toDF(line, f"{ledger}_transaction_num"), line)
     for account, role in (("jr_oh_costaccount", "creditor"), ("jr_oh_sellaccount", "debtor")):
         charges = lookup(charges, parties.toDF(account, f"{role}_code", f"{role}_name"), account)
+    return charges
+
+
+def with_codes(tables: Tables, charges: DataFrame) -> DataFrame:
+    """Add the charge code, both tax codes and the company. They need no shuffle, so they are best added last."""
+    charges = _with_charge_code(tables, charges)
     for tax, side in (("jr_at_costgstrate", "cost"), ("jr_at_sellgstrate", "sell")):
         charges = lookup(charges, tables.tax_codes.toDF(tax, f"{side}_tax_code"), tax)
     return with_company(tables, charges)
@@ -88,7 +98,7 @@ def described_charges(tables: Tables) -> DataFrame:
 def charge_parties_and_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Every charge with its creditor, debtor, tax codes and the documents that it was posted to."""
     tables = open_tables(spark, source)
-    charges = lookup(described_charges(tables), keyed_jobs(tables), "jr_jh")
+    charges = with_codes(tables, lookup(accounted_charges(tables), keyed_jobs(tables), "jr_jh"))
     return charges.select("jr_jh", *named(**CHARGE_COLUMNS, **COST_COLUMNS, **SELL_COLUMNS))
 
 

@@ -22,9 +22,9 @@ TOTAL_COLUMNS = SUBTOTALS + GRAND_TOTALS
 def group_subtotals(tables: Tables, home_currency: str = SHEET_CURRENCY) -> DataFrame:
     """The ``SUBTOTALS``, and all ``sell`` and ``cost``, per ``charge_group`` and ``js_pk`` that a job names.
 
-    Each side is split into home and foreign currency, and a charge without a currency is in neither.
-    The printed sheet is lopsided, and so is this: ``sell_sub_total`` covers all sales, but
-    ``cost_sub_total`` only the costs in the home currency.
+    Each side is split into home and foreign currency, and a charge without a currency is in neither. The printed sheet
+    is lopsided, and so is this: ``sell_sub_total`` covers all sales, but ``cost_sub_total`` only the costs in the home
+    currency.
     """
     cost_at_home = F.col("jr_rx_nkcostcurrency") == home_currency
     sell_at_home = F.col("jr_rx_nksellcurrency") == home_currency

@@ -28,8 +28,8 @@ def field_value(name: str) -> Column:
 def custom_fields(tables: Tables) -> DataFrame:
     """``remarks``, ``burden_code`` and the invoice list ``transaction_num`` per ``js_pk``.
 
-    Copies of a field are counted first. What is then gathered for a shipment is its distinct invoice
-    fields, which is never more than the list that it shows.
+    Copies of a field are counted first. What is then gathered for a shipment is its distinct invoice fields, which is
+    never more than the list that it shows.
     """
     wanted = _is_invoice_field() | F.col("xv_name").isin(REMARKS, BURDEN_CODE)
     fields = (

@@ -1,10 +1,9 @@
 """Distinct counts, percentiles and frequent values within a stated error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
-from quaybook.functions.money import TOTAL
 from quaybook.functions.shipping import CONSIGNOR, lane
 from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.ledger.documents import keyed_lines
@@ -25,12 +24,12 @@ FREQUENT_ONE_IN = 200
 
 def approx_lane_shipper_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct shippers per country lane, by quarter and over all time. The latter merges the quarters' sketches."""
-    is_shipper = F.filter("parties", lambda entry: (entry["role"] == CONSIGNOR) & entry["oh_code"].isNotNull())
+    shippers = F.filter("parties", lambda entry: (entry["role"] == CONSIGNOR) & entry["oh_code"].isNotNull())
     quarter = F.format_string("%04d-Q%d", F.year("js_e_dep"), F.quarter("js_e_dep"))
     quarterly = (
         open_tables(spark, source)
         .shipments.where(all_present("js_e_dep"))
-        .select(*named(**lane(), quarter=quarter), F.posexplode(is_shipper["oh_code"]).alias("index", "shipper"))
+        .select(*named(**lane(), quarter=quarter), F.posexplode(shippers["oh_code"]).alias("index", "shipper"))
         .groupBy(*lane(), "quarter")
         .agg(
             F.count_if(F.col("index") == 0).alias("shipments"),
@@ -54,10 +53,12 @@ def approx_line_amount_percentiles(spark: SparkSession, source: Source) -> DataF
     """
     amount = F.abs("al_osamount")
     sketched = F.percentile_approx(amount.cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    estimates = {
-        name: F.least(F.col("sketched")[index].cast(TOTAL), F.col("max_amount")).cast(MONEY)
-        for index, name in enumerate(PERCENTILES)
-    }
+    highest = F.col("max_amount")
+
+    def as_amount(estimate: Column) -> Column:
+        return F.when(estimate < highest.cast("double"), estimate.cast(MONEY)).otherwise(highest)
+
+    estimates = {name: as_amount(F.col("sketched")[index]) for index, name in enumerate(PERCENTILES)}
     return (
         keyed_lines(open_tables(spark, source))
         .where(all_present("al_osamount"))
@@ -70,8 +71,8 @@ def approx_line_amount_percentiles(spark: SparkSession, source: Source) -> DataF
 def approx_frequent_line_texts(spark: SparkSession, source: Source, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     """The descriptions on at least one line in ``one_in``: the candidates for standard wordings.
 
-    One pass with ``2 * one_in`` counters per task finds every text that can be that frequent. A second pass counts
-    just those, so the long tail of texts is never shuffled.
+    One pass with ``2 * one_in`` counters per task finds every text that can be that frequent. A second pass counts just
+    those, so the long tail of texts is never shuffled.
     """
     texts = open_tables(spark, source).lines.select("al_desc").where(all_present("al_desc"))
     heavy = texts.freqItems(["al_desc"], 1 / (2 * one_in)).toDF("texts")

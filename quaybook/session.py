@@ -6,11 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from quaybook.operators.joins import SKEW_SETTINGS
+
 SETTINGS = {
     # Adaptive execution splits the shuffle partition of a hot join key over many tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Hash instead of sorting when every partition of one join side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One sheet alone compiles more classes than the default cache of 100 holds.

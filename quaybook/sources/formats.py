@@ -1,16 +1,12 @@
-"""The file formats of stored tables, dumps and exports."""
+"""The file formats of stored tables, dumps and exports. In each, rows come back exactly as they were written."""
 
-from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-class Format(NamedTuple):
-    """A Spark data source with options under which rows come back exactly as they were written."""
-
-    name: str
-    write_options: dict
-    read_options: dict
-
+PARQUET = "parquet"
+CSV = "csv"
 
 # RFC 4180 quoting with line feeds between records. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
@@ -21,10 +17,23 @@ _CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Spark reads an empty field as nullValue and then turns every field equal to nullValue into null.
-# A value that no file holds is what keeps "" apart from null.
-CSV = Format("csv", _CSV_DIALECT, {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid4().hex})
 
-PARQUET = Format("parquet", {}, {})
+def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    """A writer of ``rows`` in the format."""
+    if file_format != CSV:
+        return rows.write.format(file_format)
+    # The CSV writer would spell a zero rate as 0E-9.
+    plain = {name: F.col(name).try_cast("string") for name, kind in rows.dtypes if kind.startswith("decimal")}
+    return rows.withColumns(plain).write.format(CSV).options(**_CSV_DIALECT)
+
+
+def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+    """A reader of files in the format."""
+    if file_format != CSV:
+        return spark.read.format(file_format)
+    # Spark reads an empty field as nullValue and then turns every field equal to nullValue into null. A value that no
+    # file holds is what keeps "" apart from null.
+    return spark.read.format(CSV).options(**_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex)

@@ -14,8 +14,8 @@ MAX_VERSIONS = 16
 class KeyedTable(VersionedTable):
     """One current row per key, where null is a key value like any other.
 
-    An upsert writes only the changed rows, so its cost follows the change and not the table. After
-    ``max_versions`` of them the changes are folded into a new base.
+    An upsert writes only the changed rows, so its cost follows the change and not the table. After ``max_versions`` of
+    them the changes are folded into a new base.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_versions: int = MAX_VERSIONS):

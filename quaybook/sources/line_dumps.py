@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quaybook.sources.formats import CSV
+from quaybook.sources import formats
 from quaybook.sources.schemas import KEY, MONEY, SCHEMAS, TEXT
 from quaybook.sources.versioned import VersionedTable
 
@@ -23,11 +23,11 @@ def _unreadable(data_type: DataType) -> Column:
 def read_line_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Every record in the folder's CSV files under the table's schema, with its ``status``.
 
-    The headings must be the table's columns. Fields are converted one by one, so a bad field becomes null and
-    leaves the others intact. A record that is not ``loaded`` also keeps its fields as written, in ``raw``.
+    The headings must be the table's columns. Fields are converted one by one, so a bad field becomes null and leaves
+    the others intact. A record that is not ``loaded`` also keeps its fields as written, in ``raw``.
     """
     as_text = StructType([StructField(name, TEXT) for name in (*LINES.names, _MALFORMED)])
-    options = {**CSV.read_options, "enforceSchema": False, "columnNameOfCorruptRecord": _MALFORMED}
+    reader = formats.reader(spark, formats.CSV).options(enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
     status = (
         F.when(F.col(_MALFORMED).isNotNull(), "wrong_field_count")
         .when(_unreadable(MONEY), "bad_amount")
@@ -35,7 +35,7 @@ def read_line_dump(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("al_ah").isNull(), "no_document_key")
         .otherwise(LOADED)
     )
-    records = spark.read.schema(as_text).options(**options).csv(str(folder)).withColumn("status", status)
+    records = reader.schema(as_text).load(str(folder)).withColumn("status", status)
     return records.select(
         *(F.col(field.name).try_cast(field.dataType) for field in LINES),
         "status",

@@ -1,8 +1,7 @@
 """Declared schemas of the twelve source tables.
 
-A column's two-letter prefix names its table: ``xx_pk`` is the table's key and ``xx_yy`` points at
-the table with prefix ``yy``. ``os`` amounts are in the charge's or line's own currency, the others
-in the company's.
+A column's two-letter prefix names its table: ``xx_pk`` is the table's key and ``xx_yy`` points at the table with prefix
+``yy``. ``os`` amounts are in the charge's or line's own currency, the others in the company's.
 """
 
 from pyspark.sql import DataFrame

@@ -1,8 +1,8 @@
 """Output tables that change in one step, on plain files.
 
-Spark writes each change to a new ``version=...`` folder. A small manifest, created last, lists the
-folders that make up the table. A job that stops midway therefore leaves the previous state
-readable, and nothing is ever overwritten or deleted.
+Spark writes each change to a new ``version=...`` folder. A small manifest, created last, lists the folders that make up
+the table. A job that stops midway therefore leaves the previous state readable, and nothing is ever overwritten or
+deleted.
 """
 
 import json
@@ -13,8 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quaybook.sources import files
-from quaybook.sources.formats import PARQUET, Format
+from quaybook.sources import files, formats
 
 VERSION = "version"
 
@@ -42,7 +41,7 @@ class VersionedTable:
     """A table under ``root`` as of the moment it was opened, with one writer at a time."""
 
     def __init__(
-        self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), file_format: Format = PARQUET
+        self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), file_format: str = formats.PARQUET
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -73,16 +72,14 @@ class VersionedTable:
 
     def _scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
         columns = StructType.fromJson(schema).add(VERSION, "string")
-        reader = self.spark.read.schema(columns).options(**self._format.read_options, basePath=self.root)
-        rows = reader.load([f"{self.root}/{folder}" for folder in folders], self._format.name)
-        return rows.select(*columns.names)
+        reader = formats.reader(self.spark, self._format).schema(columns).option("basePath", self.root)
+        return reader.load([f"{self.root}/{folder}" for folder in folders]).select(*columns.names)
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new version folder. Version names sort in the order of their commits."""
         version = f"v{self.manifest.number + 1:010d}-{uuid4().hex[:8]}"
         folder = f"{VERSION}={version}"
-        writer = rows.write.options(**self._format.write_options).partitionBy(*self._partition_by)
-        writer.save(f"{self.root}/{folder}", self._format.name)
+        formats.writer(rows, self._format).partitionBy(*self._partition_by).save(f"{self.root}/{folder}")
         pattern = "/".join([folder, *(f"{column}=*" for column in self._partition_by)])
         return Draft(version, rows.schema.jsonValue(), files.matching(self.spark, self.root, pattern))
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep exports, totals and alerts current as rows arrive.
 
-Each ``start_...`` function starts a query on any stream with a source table's columns. Its ``stream_...``
-counterpart replays the table at rest through that query and returns the stored result. No job has a watermark:
-postings come months late and all of them count.
+Each ``start_...`` function starts a query on any stream with a source table's columns. Its ``stream_...`` counterpart
+replays the table at rest through that query and returns the stored result. No job has a watermark: postings come months
+late and all of them count.
 """

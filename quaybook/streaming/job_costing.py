@@ -29,8 +29,8 @@ def _added_up(parts: DataFrame) -> DataFrame:
 def start_shipment_totals(tables: Tables, charges: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Keep a table of revenue and cost per ``SHIPMENT_AND_COMPANY``.
 
-    A batch is summed per job before it is joined, and is then added to the stored rows that it affects. Its number
-    is committed with those rows, so a batch that is repeated after a restart counts once.
+    A batch is summed per job before it is joined, and is then added to the stored rows that it affects. Its number is
+    committed with those rows, so a batch that is repeated after a restart counts once.
     """
     jobs = keyed_jobs(tables).select("jr_jh", "js_pk")
     jobs = materialize(lookup(jobs, tables.shipments.select("js_pk"), "js_pk", "left_semi"))

@@ -76,8 +76,8 @@ def stream_daily_posting_counts(spark: SparkSession, source: Source, batches: in
 def start_document_totals(documents: DataFrame, lines: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Keep a table of the totals of each ``DOCUMENT`` that has arrived and has lines.
 
-    Both streams feed one aggregation, so whichever side comes first waits as one row of state per document. A join
-    of the two streams would have to keep every line for good.
+    Both streams feed one aggregation, so whichever side comes first waits as one row of state per document. A join of
+    the two streams would have to keep every line for good.
     """
     events = documents.withColumn("has_arrived", F.lit(True)).unionByName(
         lines.withColumnRenamed("al_ah", "ah_pk").where(all_present("ah_pk")), allowMissingColumns=True

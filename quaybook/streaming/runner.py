@@ -53,8 +53,8 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 class Deployment:
     """Where a streaming job keeps its result and its progress, and how it runs.
 
-    With an ``interval`` such as ``1 minute`` the job keeps running. Without one it takes in what has arrived and
-    stops. Starting it again on the same ``folder`` resumes it. ``state_partitions`` is fixed by the first start.
+    With an ``interval`` such as ``1 minute`` the job keeps running. Without one it takes in what has arrived and stops.
+    Starting it again on the same ``folder`` resumes it. ``state_partitions`` is fixed by the first start.
     """
 
     folder: str

@@ -3,6 +3,7 @@
 import itertools
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
@@ -41,6 +42,13 @@ def test_percentiles(spark, folder):
             assert any(abs(position - fraction * count) <= 0.005 * count + 1 for position in positions)
 
 
+def test_percentiles_keep_every_digit_of_a_huge_maximum(spark):
+    amounts = [Decimal("999999999999999.9999"), Decimal("123456789012345.6789")]
+    lines = [line(key, 1, al_ac=key, al_osamount=-amount) for key, amount in enumerate(amounts)]
+    found = estimates.approx_line_amount_percentiles(spark, make_tables(spark, acc_transaction_lines=lines))
+    assert values(found, "p50") == sorted(amounts)
+
+
 def test_frequent_texts(spark, folder):
     exact = connect(folder).sql("""
         SELECT al_desc, count(*) FROM acc_transaction_lines WHERE al_desc IS NOT NULL GROUP BY al_desc

@@ -1,6 +1,7 @@
 """Loading tables, taking in dumps, and the stored tables that the jobs write."""
 
 import csv
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaybook import Tables
-from quaybook.sources.formats import CSV
+from quaybook.sources.formats import CSV, reader, writer
 from quaybook.sources.keyed import KeyedTable
 from quaybook.sources.line_dumps import LINES, LineIntake
 from quaybook.sources.loading import load_source_tables, stored_tables
@@ -59,7 +60,7 @@ def test_free_text_survives_a_dump(spark, tmp_path):
     texts += ["a\nb", "a\rb", "a\r\nb", "\r", "\n", "end\r", "運賃 é 🚢", "\ufeffmark", "nul\0", "long " * 5000]
     rows = [line(key, 1, text, al_desc=text, al_lineamount="-999999999999999.9999") for key, text in enumerate(texts)]
     lines = make_tables(spark, acc_transaction_lines=rows).lines
-    lines.coalesce(1).write.options(**CSV.write_options).csv(f"{tmp_path}/dump")
+    writer(lines.coalesce(1), CSV).save(f"{tmp_path}/dump")
     intake = LineIntake(spark, tmp_path / "lines")
     intake.ingest(tmp_path / "dump")
     assert_same_rows(intake.lines(), lines)
@@ -68,6 +69,15 @@ def test_free_text_survives_a_dump(spark, tmp_path):
         assert [record["al_desc"] for record in csv.DictReader(dump)] == [text or "" for text in texts]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_csv_has_plain_decimals_and_whole_times(spark, configure, tmp_path, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    rows = frame(spark, "rate decimal(18,9), time timestamp_ntz", [(Decimal(0), datetime(2024, 1, 2, 3, 4, 5, 6))])
+    writer(rows, CSV).save(f"{tmp_path}/out")
+    assert next(tmp_path.glob("out/*.csv")).read_text() == "rate,time\n0.000000000,2024-01-02 03:04:05.000006\n"
+    assert_same_rows(reader(spark, CSV).schema(rows.schema).load(f"{tmp_path}/out"), rows)
+
+
 def test_each_record_lands_once_in_the_table_or_in_quarantine(spark, tmp_path):
     # The broken records are made up for the test.
     records = ["1,9,,,USD,good,1.5,,", "2,,,,USD,both,#N/A,2,", "3,,,,USD,loose,1,,", "4,x,,,USD,key,1,,", "5,9,short"]
