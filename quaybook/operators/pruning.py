@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.operators.joins import skew_join
-from quaybook.operators.sizing import is_small
+from quaybook.operators.joins import lookup
+from quaybook.operators.sizing import is_small, measured
 
 # The size of the bitmap in 64-bit words: 4 MB, which stays selective up to about ten million keys.
 BITMAP_WORDS = 2**19
@@ -33,4 +33,5 @@ def prune(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 def keep(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Exactly the rows whose ``column`` holds a value from the one column of ``keys``."""
-    return skew_join(prune(rows, column, keys), keys.toDF(column).distinct(), column, "left_semi")
+    keys = measured(keys.toDF(column).distinct())
+    return lookup(rows if is_small(keys) else prune(rows, column, keys), keys, column, "left_semi")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.sources.scratch import materialize
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` reads, from file listings alone. An unknown size counts as huge."""
@@ -15,6 +17,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows with a size that the planner can trust: a selection from large inputs is stored to learn it.
+
+    Adaptive execution would find out too, but only after shuffling the other side of the join, perhaps on one key.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast if the inputs are small, and leave the join to a shuffle otherwise.
 

@@ -12,6 +12,7 @@ from quaybook.functions.columns import ColumnOrName, named, unchanged
 from quaybook.functions.dates import Moment
 from quaybook.operators.joins import join_children, lookup
 from quaybook.operators.pruning import prune
+from quaybook.operators.sizing import measured
 from quaybook.plans.ledger.documents import keyed_lines
 from quaybook.plans.ledger.export_codes import payable_codes, receivable_codes
 from quaybook.plans.ledger.rates import add_market_rate, convert_lines, market_timeline, rated_jobs
@@ -146,10 +147,14 @@ def format_lines(lines: DataFrame, ledger: Ledger, lookups: LineLookups) -> Data
     return lines.select(*ROW_KEYS, *named(**ledger.layout()))
 
 
-def extract_rows(tables: Tables, ledger: Ledger, documents: DataFrame) -> DataFrame:
-    """The extract rows of the given documents, led by ``ROW_KEYS`` and in no order."""
+def extract_rows(tables: Tables, ledger: Ledger, documents: DataFrame, few: bool = False) -> DataFrame:
+    """The extract rows of the given documents, led by ``ROW_KEYS`` and in no order.
+
+    Documents that are likely to be ``few`` are measured first, so that their lines need no shuffle if they are.
+    """
+    described = describe_documents(tables, ledger, documents)
     lines = prune(keyed_lines(tables), "ah_pk", documents.select("ah_pk"))
-    lines = join_children(describe_documents(tables, ledger, documents), lines, "ah_pk", keys=documents)
+    lines = join_children(measured(described) if few else described, lines, "ah_pk", keys=documents)
     return format_lines(lines, ledger, line_lookups(tables, ledger))
 
 
@@ -167,8 +172,9 @@ def ledger_extract(
     ``to_date`` admits the 24 hours that start at it, so a plain date includes its whole day.
     """
     documents = select_documents(tables, ledger, company, organisation, from_date, to_date)
+    rows = extract_rows(tables, ledger, documents, few=organisation is not None)
     # Sorting on the keys as well lets a very large job spread over many partitions.
-    return extract_rows(tables, ledger, documents).orderBy("job_num", *ROW_KEYS).drop(*ROW_KEYS)
+    return rows.orderBy("job_num", *ROW_KEYS).drop(*ROW_KEYS)
 
 
 def ap_master_extract(

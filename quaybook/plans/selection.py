@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.dates import Moment, moment
 from quaybook.operators.joins import lookup
 from quaybook.operators.pruning import keep, prune
+from quaybook.operators.sizing import measured
 from quaybook.sources.tables import Tables
 
 Key = int | UUID
@@ -89,7 +90,7 @@ def of_shipments(rows: DataFrame, column: str, shipments: Shipments, narrow: Cal
         return rows
     if isinstance(shipments, DataFrame):
         return narrow(rows, column, shipments)
-    return rows.where(is_key(column, shipments))
+    return measured(rows.where(is_key(column, shipments)))
 
 
 def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
@@ -100,6 +101,8 @@ def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
     """
     if shipments is ALL_SHIPMENTS:
         return tables
+    if isinstance(shipments, DataFrame):
+        shipments = measured(shipments)
 
     def open_table(name: str) -> DataFrame:
         rows = tables[name]

@@ -75,9 +75,13 @@ def with_company(tables: Tables, charges: DataFrame, how: str = "left") -> DataF
     return lookup(charges, tables.companies.withColumnRenamed("gc_pk", "jr_gc"), "jr_gc", how)
 
 
-def accounted_charges(tables: Tables) -> DataFrame:
-    """Every charge with, for each side, the organisation and the number of the document it was posted to, if any."""
-    numbers = lines_of(tables, tables.documents).select("al_pk", "ah_transactionnum")
+def document_numbers(tables: Tables) -> DataFrame:
+    """Each line's key with the number of its document."""
+    return lines_of(tables, tables.documents).select("al_pk", "ah_transactionnum")
+
+
+def accounted_charges(tables: Tables, numbers: DataFrame) -> DataFrame:
+    """Every charge with, for each side, its organisation and its line's entry in :func:`document_numbers`."""
     parties = tables.organisations.select("oh_pk", "oh_code", "oh_fullname")
     charges = tables.charges
     for line, ledger in (("jr_al_apline", "ap"), ("jr_al_arline", "ar")):
@@ -98,7 +102,8 @@ def with_codes(tables: Tables, charges: DataFrame) -> DataFrame:
 def charge_parties_and_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Every charge with its creditor, debtor, tax codes and the documents that it was posted to."""
     tables = open_tables(spark, source)
-    charges = with_codes(tables, lookup(accounted_charges(tables), keyed_jobs(tables), "jr_jh"))
+    charges = accounted_charges(tables, document_numbers(tables))
+    charges = with_codes(tables, lookup(charges, keyed_jobs(tables), "jr_jh"))
     return charges.select("jr_jh", *named(**CHARGE_COLUMNS, **COST_COLUMNS, **SELL_COLUMNS))
 
 

@@ -79,6 +79,16 @@ def test_no_task_gets_a_whole_hot_key(hot_tables, small_tasks, build):
     assert largest_task_share(build(hot_tables)) < 0.2
 
 
+def test_the_sheet_of_one_huge_shipment_stays_parallel(spark, hot_tables, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    tables = hot_tables.replace(
+        job_header=generated(spark, "job_header", ROWS, jh_pk="id", jh_parentid="id"),
+        acc_transaction_header=generated(spark, "acc_transaction_header", ROWS, ah_pk="id"),
+        job_charge=generated(spark, "job_charge", 2 * ROWS, jr_jh=hot(500), jr_al_apline=hot(500), jr_desc="id"),
+    )
+    assert largest_task_share(charge_sheet(tables, 0)) < 0.2
+
+
 def test_a_hot_consol_is_split(spark, small_tasks):
     tables = make_tables(spark).replace(
         job_shipment=generated(spark, "job_shipment", ROWS, js_pk="id"),
