@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _roots(edges: pd.DataFrame, level: int) -> pd.DataFrame:
     """Each node of some edges as ``link``, with one node of its component among them as ``member``.
 
-    Nodes compete in a hashed order that changes per level, so no arrangement of keys can slow the contraction.
+    Nodes compete in a hashed order that changes per level, so no arrangement of keys can slow the shrinking.
     """
     ends, nodes = pd.factorize(edges.to_numpy().ravel())
     by_rank = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)))
@@ -37,7 +37,7 @@ def _roots(edges: pd.DataFrame, level: int) -> pd.DataFrame:
     return pd.DataFrame({"member": nodes[by_rank][root], "link": nodes[by_rank]})
 
 
-def _contract(batches: Iterator[pd.DataFrame], level: int, limit: int) -> Iterator[pd.DataFrame]:
+def _merge_pieces(batches: Iterator[pd.DataFrame], level: int, limit: int) -> Iterator[pd.DataFrame]:
     held = []
     for batch in batches:
         held.append(batch)
@@ -62,7 +62,7 @@ def _with_labels(nodes: DataFrame, memberships: DataFrame, level: int, limit: in
         return nodes
     both_ways = edges.union(edges.select("hub", "member")).hint("rebalance", "member")
     schema = edges.toDF("member", "link").schema
-    pieces = materialize(both_ways.mapInPandas(partial(_contract, level=level, limit=limit), schema))
+    pieces = materialize(both_ways.mapInPandas(partial(_merge_pieces, level=level, limit=limit), schema))
     # A piece is now one node, and pieces that hold the same old node are linked by it.
     renamed = pieces.groupBy(F.col("link").alias("old")).agg(F.min("member").alias("label"))
     renamed = _with_labels(renamed, pieces, level + 1, limit).select(*named(label="old", new="label"))
@@ -74,9 +74,9 @@ def with_components(
 ) -> DataFrame:
     """Add ``component``, a member's key that exactly the rows connected through ``memberships`` share.
 
-    ``memberships`` has the columns ``member`` and ``link``. Each task contracts the edges that it holds, at most
-    ``edges_in_memory`` at a time, and the pieces form a smaller graph to which the same is done. The graph shrinks by a
-    constant factor per level, so the levels are logarithmic in the length of the longest chain.
+    ``memberships`` has the columns ``member`` and ``link``. Each task merges the edges that it holds into connected
+    pieces, at most ``edges_in_memory`` at a time. The pieces form a smaller graph to which the same is done. It shrinks
+    by a constant factor per level, so the levels are logarithmic in the size of the largest component.
     """
     labelled = _with_labels(rows.withColumn("label", F.col(member)), memberships, 0, edges_in_memory)
     return labelled.withColumnRenamed("label", "component")

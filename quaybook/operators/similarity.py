@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions.columns import ColumnOrName, named
+from quaybook.functions.columns import named
 from quaybook.operators.joins import lookup, skew_join
 from quaybook.sources.scratch import materialize
 
@@ -21,16 +21,17 @@ HASHES_PER_BAND = 10
 # A bucket with more texts than this is split further before its texts are paired.
 CROWD = 64
 
-# A task pairs about this many members of a group with as many others.
+# A task finds the partners of about this many members of a group.
 TILE_SIZE = 1000
 
 # The helper below travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def trigrams(text: ColumnOrName) -> Column:
-    """The distinct runs of three characters in the text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+def _trigrams(text: str) -> Column:
+    """The distinct runs of three characters in the whole text, as 64-bit hashes."""
+    runs = F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def _band_keys(gram_hashes: pd.Series) -> pd.Series:
@@ -83,7 +84,7 @@ def _shared(buckets: DataFrame) -> DataFrame:
 
 def _rarest_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Per ``member``: just so many of its rarest ``grams`` that every similar text has one of them among its own."""
-    grams = texts.select("member", F.explode(trigrams("text")).alias("gram"))
+    grams = texts.select("member", F.explode("grams").alias("gram"))
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     may_differ = F.floor(F.count("*") * (1 - threshold).numerator / (1 - threshold).denominator)
     ranked = skew_join(grams, grams.groupBy("gram").count(), "gram")
@@ -101,7 +102,7 @@ def _split_crowds(buckets: DataFrame, crowds: DataFrame, texts: DataFrame, thres
 
 def _candidates(texts: DataFrame, threshold: Fraction, crowd: int, tile_size: int) -> DataFrame:
     """The pairs of distinct texts, each known by its ``group``, that are worth measuring."""
-    band_keys = F.pandas_udf(_band_keys, "array<bigint>")(F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
+    band_keys = F.pandas_udf(_band_keys, "array<bigint>")("grams")
     buckets = materialize(texts.select(*named(member="group", group=F.explode(band_keys))))
     sizes = _shared(buckets)
     if not (crowds := sizes.where(F.col("size") > crowd)).isEmpty():
@@ -111,6 +112,16 @@ def _candidates(texts: DataFrame, threshold: Fraction, crowd: int, tile_size: in
     return pairs.select(*named(left_group="low", right_group="high")).distinct()
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose ``similarity`` reaches the threshold."""
+    for side in ("left", "right"):
+        pairs = lookup(pairs, texts.toDF(*(f"{side}_{name}" for name in texts.columns)), f"{side}_group", "inner")
+    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    sizes = F.size("left_grams") + F.size("right_grams")
+    reaches = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+    return pairs.where(reaches).withColumn("similarity", shared / (sizes - shared))
+
+
 def similar_pairs(
     rows: DataFrame, key: str, text: str, threshold: Fraction, crowd: int = CROWD, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -120,20 +131,11 @@ def similar_pairs(
     for thresholds from 0.8 up, and are then measured exactly. Texts of under three characters take no part.
     """
     rows = rows.select(*named(member=key, text=text)).where(F.length("text") >= 3)
-    texts = materialize(rows.groupBy("text").agg(*named(group=F.min("member"), size=F.count("*"))))
-    measured = _candidates(texts, threshold, crowd, tile_size)
-    for side in ("left", "right"):
-        measured = skew_join(measured, texts.toDF(*(f"{side}_{name}" for name in texts.columns)), f"{side}_group")
-    left, right = F.col("left_grams"), F.col("right_grams")
-    shared, either = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
-    grams = F.struct(*named(left_grams=trigrams("left_text"), right_grams=trigrams("right_text")))
-    copies = _with_itself(texts)
-    matches = (
-        measured.select(*copies.columns, F.inline(F.array(grams)))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select(*copies.columns, (shared / either).alias("similarity"))
-        .union(copies.withColumn("similarity", F.lit(1.0)))
-    )
+    texts = rows.groupBy("text").agg(*named(group=F.min("member"), size=F.count("*")))
+    texts = materialize(texts.withColumn("grams", _trigrams("text")))
+    copies = _with_itself(texts).withColumn("similarity", F.lit(1.0))
+    near = _similar(_candidates(texts, threshold, crowd, tile_size), texts, threshold)
+    matches = copies.union(near.select(*copies.columns))
     members = skew_join(rows, texts.select("text", "group"), "text").drop("text")
     pairs = _member_pairs(matches, _tiled(members, texts.select("group", "size"), tile_size), tile_size)
     return pairs.select("low", "high", "similarity")

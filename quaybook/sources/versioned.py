@@ -32,7 +32,6 @@ class Manifest:
 class Draft:
     """Rows that are written but not yet part of the table."""
 
-    version: str
     schema: dict
     folders: list[str]
 
@@ -77,11 +76,10 @@ class VersionedTable:
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new version folder. Version names sort in the order of their commits."""
-        version = f"v{self.manifest.number + 1:010d}-{uuid4().hex[:8]}"
-        folder = f"{VERSION}={version}"
+        folder = f"{VERSION}=v{self.manifest.number + 1:010d}-{uuid4().hex[:8]}"
         formats.writer(rows, self._format).partitionBy(*self._partition_by).save(f"{self.root}/{folder}")
         pattern = "/".join([folder, *(f"{column}=*" for column in self._partition_by)])
-        return Draft(version, rows.schema.jsonValue(), files.matching(self.spark, self.root, pattern))
+        return Draft(rows.schema.jsonValue(), files.matching(self.spark, self.root, pattern))
 
     def commit(self, draft: Draft, replacing: Iterable[str] = (), **notes: object) -> None:
         """Add the draft to the table, retire the ``replacing`` folders and update the notes."""

@@ -15,7 +15,8 @@ from quaybook.sources.tables import Tables
 
 REPLAY_BATCHES = 3
 
-# State that grows with the data belongs on disk, and only its changes in the checkpoint. The session may differ.
+# State that grows with the data belongs on disk, and only its changes in the checkpoint.
+# A session can override this.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,7 +28,8 @@ _STATE_STORE = {
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark skips a file whose modification time is a week behind the newest that it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))

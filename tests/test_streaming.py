@@ -1,6 +1,8 @@
 """The streaming jobs across restarts, repeated batches and any order of arrival."""
 
+import os
 import random
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -106,7 +108,7 @@ def test_a_table_in_several_files_is_replayed_where_it_lies(spark, scrambled_fol
     assert_matches_sql(rates, connect(scrambled_folder), statement("stream_current_job_rates"))
 
 
-def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+def test_a_running_job_picks_up_files_of_any_age_and_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     deployment = Deployment(f"{tmp_path}/job", interval="100 milliseconds", state_partitions=1)
     (tmp_path / "inbox").mkdir()
@@ -115,6 +117,7 @@ def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(spark, tm
         assert spark.conf.getAll == before
         for key, day in enumerate(["2024-12-31", "2020-01-01"]):
             pq.write_table(arrow_table(DOCUMENTS, [document(key, "AP", ah_invoicedate=day)]), tmp_path / "landing")
+            os.utime(tmp_path / "landing", (datetime.fromisoformat(day).timestamp(),) * 2)
             (tmp_path / "landing").rename(tmp_path / "inbox" / f"{key}.parquet")
             query.processAllAvailable()
     finally:
