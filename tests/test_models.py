@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quaybook import Tables
@@ -19,6 +20,12 @@ from tests.rows import COMPANY, charge, charge_code, document, job, job_rate, le
 from tests.support import connect, frame, make_tables, values
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_cannot_be_sent_to_tasks(spark):
+    """Once a session has observed a metric it is no longer serializable, and no model may rely on that."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
