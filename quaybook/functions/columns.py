@@ -16,6 +16,11 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 
 
+def computed_once(**columns: ColumnOrName) -> Column:
+    """Generator: the named columns, which the optimizer then cannot copy into every filter that uses them."""
+    return F.inline(F.array(F.struct(*named(**columns))))
+
+
 def unchanged(*names: str) -> dict[str, str]:
     """Entries of a layout for :func:`named` whose columns keep their names."""
     return {name: name for name in names}

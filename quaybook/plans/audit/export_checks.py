@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions import ledger as rules
-from quaybook.functions.columns import named
+from quaybook.functions.columns import computed_once, named
 from quaybook.functions.dates import month_of
 from quaybook.functions.ledger import PAYABLE, in_ledger
 from quaybook.functions.money import TOTAL, differs_materially, or_zero, rounded_quotient, total
@@ -71,7 +71,7 @@ def unbalanced_export_lines(spark: SparkSession, source: Source) -> DataFrame:
     gross = or_zero("al_lineamount") + or_zero("al_gstvat")
     rate = F.when(F.col("rate_status") == CONVERTED, F.col("base_rate"))
     expected = F.coalesce(rounded_quotient(gross, rate, TOTAL.scale), gross).cast(TOTAL)
-    totals = named(line_total=or_zero("al_osamount"), expected_total=expected)
-    return lines.select("al_pk", "ah_pk", "ah_gc", "currency", "rate_status", "base_rate", *totals).where(
+    totals = computed_once(line_total=or_zero("al_osamount"), expected_total=expected)
+    return lines.select("al_pk", "ah_pk", "ah_gc", "currency", "rate_status", "base_rate", totals).where(
         differs_materially(F.col("line_total"), F.col("expected_total"))
     )

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaybook.functions.columns import named
+from quaybook.functions.columns import computed_once, named
 from quaybook.functions.dates import month_of
 from quaybook.functions.money import TOTAL, differs_materially
 from quaybook.functions.text import described_price, described_quantity, first_number
@@ -23,14 +23,13 @@ OUTLIER_SPREADS = 3
 def described_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Charges whose cost is not the quantity times the unit price that their description states."""
     charges = open_tables(spark, source).charges.where((F.col("jr_oscostamt") != 0) & F.col("jr_desc").contains("@"))
-    numbers = named(
+    numbers = computed_once(
         quantity=first_number(described_quantity("jr_desc")), price=first_number(described_price("jr_desc"))
     )
     described = F.round(F.col("quantity") * F.col("price"), TOTAL.scale)
     cost = F.abs("jr_oscostamt")
-    # A generator keeps the optimizer from copying the text parsing into every place that uses the numbers.
     return (
-        charges.select("jr_jh", "jr_desc", "jr_oscostamt", F.inline(F.array(F.struct(*numbers))))
+        charges.select("jr_jh", "jr_desc", "jr_oscostamt", numbers)
         .where(differs_materially(cost, described))
         .select(
             "jr_jh",
