@@ -1,6 +1,6 @@
 """Freight-forwarding accounts on Spark: ledger extracts, shipment sheets, audits and analytics."""
 
-from quaybook.session import build_session
+from quaybook.session import build_session, prepare_session
 from quaybook.sources.tables import Tables
 
-__all__ = ["Tables", "build_session"]
+__all__ = ["Tables", "build_session", "prepare_session"]

@@ -1,5 +1,7 @@
 """Shorthands for naming and choosing columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def computed_once(**columns: ColumnOrName) -> Column:
     return F.inline(F.array(F.struct(*named(**columns))))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value evaluated once per row, however often and in whichever lambda it is used."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def unchanged(*names: str) -> dict[str, str]:
     """Entries of a layout for :func:`named` whose columns keep their names."""
     return {name: name for name in names}

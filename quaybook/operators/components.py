@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.operators.joins import lookup, skew_join
-from quaybook.sources.scratch import materialize
+from quaybook.sources.scratch import materialize, release
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -20,6 +20,16 @@ EDGES_IN_MEMORY = 2_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given as ``root``, after adding edges between the numbered nodes."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _roots(edges: pd.DataFrame, level: int) -> pd.DataFrame:
     """Each node of some edges as ``link``, with one node of its component among them as ``member``.
 
@@ -28,12 +38,7 @@ def _roots(edges: pd.DataFrame, level: int) -> pd.DataFrame:
     ends, nodes = pd.factorize(edges.to_numpy().ravel())
     by_rank = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)))
     left, right = np.argsort(by_rank)[ends].reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), left, right)
     return pd.DataFrame({"member": nodes[by_rank][root], "link": nodes[by_rank]})
 
 
@@ -63,6 +68,7 @@ def _with_labels(nodes: DataFrame, memberships: DataFrame, level: int, limit: in
     both_ways = edges.union(edges.select("hub", "member")).hint("rebalance", "member")
     schema = edges.toDF("member", "link").schema
     pieces = materialize(both_ways.mapInPandas(partial(_merge_pieces, level=level, limit=limit), schema))
+    release(edges)
     # A piece is now one node, and pieces that hold the same old node are linked by it.
     renamed = pieces.groupBy(F.col("link").alias("old")).agg(F.min("member").alias("label"))
     renamed = _with_labels(renamed, pieces, level + 1, limit).select(*named(label="old", new="label"))

@@ -14,13 +14,6 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import ColumnOrName
 from quaybook.operators.sizing import broadcast_if_small
 
-# Split a partition once it is larger than a normal task's input, even if a later step then needs its own shuffle.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-}
-
 Keys = str | Sequence[str]
 
 
@@ -39,12 +32,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", m
     Left to itself, Spark often does not. It splits only sides that come straight from a shuffle, which a table that was
     just grouped by the key does not. So the right key is compared as ``greatest(key, key)``: the same value, under a
     guise that nothing is partitioned by. It also gives up on all joins of a query if one split would cost a further
-    shuffle, so ``SKEW_SETTINGS`` are applied unless the session has its own. Broadcasts are not affected.
+    shuffle, unless the session comes from ``build_session`` or ``prepare_session``. Broadcasts are not affected.
     """
-    settings = left.sparkSession.conf
-    for name, value in SKEW_SETTINGS.items():
-        if settings.get(name, None) is None:
-            settings.set(name, value)
     keys = _names(on)
     twins = {key: f"_right_{key}" for key in keys}
     if not match_nulls:

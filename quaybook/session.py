@@ -6,7 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from quaybook.operators.joins import SKEW_SETTINGS
+# Split a partition once it is larger than a normal task's input, even if a later step then needs its own shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 SETTINGS = {
     # Adaptive execution splits the shuffle partition of a hot join key over many tasks.
@@ -32,6 +37,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere those of ``SKEW_SETTINGS`` that it leaves unset."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Collection) -> list:
     """``work(item)`` for all items at once, so that small or finishing Spark jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(len(items)) as pool:

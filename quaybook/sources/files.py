@@ -49,3 +49,9 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove, ahead of time, something that this application wrote into one of its own temporary folders."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)

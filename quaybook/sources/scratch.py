@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+from os import PathLike
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -10,19 +10,26 @@ from quaybook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_local_folder: str | None = None
 _session_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+_stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def set_local_folder(folder: str | PathLike | None) -> None:
+    """Name the folder for single-machine sessions that have no ``spark.checkpoint.dir``. Clusters never use it."""
+    global _local_folder
+    _local_folder = folder and str(folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = _local_folder
+    if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quaybook-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
@@ -45,4 +52,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = temporary_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_paths[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of :func:`materialize` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _stored_paths.pop(table, None):
+            files.remove_temporary(table.sparkSession, path)
