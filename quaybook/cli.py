@@ -5,9 +5,14 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
+from quaybook.functions.keys import natural_order
 from quaybook.jobs import JOBS
 from quaybook.session import build_session
 from quaybook.sources.formats import CSV, PARQUET, writer
+from quaybook.sources.schemas import KEY, TEXT
+from quaybook.sources.scratch import SHARED_FOLDER_SETTING
 from quaybook.sources.tables import Tables
 
 
@@ -35,11 +40,24 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", help="folder that holds one <table>.parquet per source table")
     source.add_argument("--database", help="catalog database that holds the source tables")
     parser.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
+    parser.add_argument("--text-order", action="store_true", help="rank GUID keys as text, not as SQL Server does")
+    parser.add_argument("--shared-folder", help=f"folder for intermediate results, if {SHARED_FOLDER_SETTING} is unset")
     parser.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     parser.add_argument("--format", choices=(PARQUET, CSV), default=PARQUET)
     return parser
 
 
+def _open_source(spark: SparkSession, request: argparse.Namespace) -> Tables:
+    """The tables, with integer or GUID keys as their code table has them."""
+    if request.source:
+        codes, opener = spark.read.parquet(f"{request.source}/ref_code.parquet"), Tables.from_folder
+    else:
+        codes, opener = spark.table(f"{request.database}.ref_code"), Tables.from_catalog
+    key_type = TEXT if codes.select("ref_pk").schema[0].dataType == TEXT else KEY
+    tables = opener(spark, request.source or request.database, key_type=key_type)
+    return tables.reopened(natural_order) if request.text_order else tables
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
     parser = _parser()
@@ -49,8 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if unknown := options.keys() - known:
         parser.error(f"{request.job} has no option {min(unknown)}; it takes: {', '.join(known) or 'none'}")
 
-    spark = build_session()
-    result = job(spark, request.source or Tables.from_catalog(spark, request.database), **options)
+    spark = build_session(settings=request.shared_folder and {SHARED_FOLDER_SETTING: request.shared_folder})
+    result = job(spark, _open_source(spark, request), **options)
     if request.output:
         writer(result, request.format).save(request.output)
     else:

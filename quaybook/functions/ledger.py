@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import ColumnOrName, as_column
+from quaybook.functions.keys import KeyOrder, natural_order
 from quaybook.functions.lists import first_entry
 
 PAYABLE = "AP"
@@ -82,6 +83,12 @@ def export_tax_code(code: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(code == ours, theirs) for ours, theirs in mapping.items()), code)
 
 
+def ledger_tax_code() -> Column:
+    """A line's ``at_code`` under the name that its document's ledger exports."""
+    payable, receivable = (export_tax_code("at_code", codes) for codes in (PAYABLE_TAX_CODES, RECEIVABLE_TAX_CODES))
+    return F.when(in_ledger(PAYABLE), payable).otherwise(receivable)
+
+
 def invoice_terms() -> Column:
     """A document's payment terms: ``CASH``, ``30 DAYS`` (`` DAYS`` without a number), or null."""
     term = F.col("ah_invoiceterm")
@@ -89,18 +96,18 @@ def invoice_terms() -> Column:
     return F.when(term == CASH_TERM, "CASH").when(term == DAYS_TERM, days)
 
 
-def _account_registration(mark: str) -> Column:
+def _account_registration(mark: str, key_order: KeyOrder) -> Column:
     def is_marked(entry: Column) -> Column:
         return (entry["ok_codetype"] == ACCOUNT_REGISTRATION) & entry["ok_customsregno"].contains(mark)
 
-    return first_entry("cus_codes", is_marked, "ok_pk", "ok_customsregno")["ok_customsregno"]
+    return first_entry("cus_codes", is_marked, "ok_pk", "ok_customsregno", key_order=key_order)["ok_customsregno"]
 
 
-def payable_account(mark: str = PAYABLE_ACCOUNT_MARK) -> Column:
+def payable_account(key_order: KeyOrder = natural_order, mark: str = PAYABLE_ACCOUNT_MARK) -> Column:
     """An organisation's account as a creditor: its first marked registration after the first pipe."""
-    return F.element_at(F.split(_account_registration(mark), r"\|", 2), -1)
+    return F.element_at(F.split(_account_registration(mark, key_order), r"\|", 2), -1)
 
 
-def receivable_account(mark: str = RECEIVABLE_ACCOUNT_MARK) -> Column:
+def receivable_account(key_order: KeyOrder = natural_order, mark: str = RECEIVABLE_ACCOUNT_MARK) -> Column:
     """An organisation's account as a debtor: its first marked registration up to the first pipe."""
-    return F.substring_index(_account_registration(mark), "|", 1)
+    return F.substring_index(_account_registration(mark, key_order), "|", 1)

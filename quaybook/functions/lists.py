@@ -6,18 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import ColumnOrName
+from quaybook.functions.keys import KeyOrder, natural_order
 
+Test = Callable[[Column], Column]
 
-def ordered_entries(entries: ColumnOrName, keep: Callable[[Column], Column], *order: str) -> Column:
-    """The entries that pass ``keep``, sorted by the ``order`` fields: nulls last, ties as listed."""
+
+def ordered_entries(entries: ColumnOrName, keep: Test, *order: str, key_order: KeyOrder = natural_order) -> Column:
+    """The entries that pass ``keep``, sorted by the ``order`` fields: nulls last, ties as listed.
+
+    The first field is the entry's key, and sorts by ``key_order``.
+    """
 
     def with_rank(entry: Column, position: Column) -> Column:
-        ranks = [F.struct(entry[name].isNull(), entry[name]) for name in order]
-        return F.struct(*ranks, position, entry.alias("entry"))
+        values = [key_order(entry[order[0]]), *(entry[name] for name in order[1:])]
+        return F.struct(*(F.struct(value.isNull(), value) for value in values), position, entry.alias("entry"))
 
     return F.sort_array(F.transform(F.filter(entries, keep), with_rank))["entry"]
 
 
-def first_entry(entries: ColumnOrName, keep: Callable[[Column], Column], *order: str) -> Column:
+def first_entry(entries: ColumnOrName, keep: Test, *order: str, key_order: KeyOrder = natural_order) -> Column:
     """The first of :func:`ordered_entries`, or null."""
-    return F.get(ordered_entries(entries, keep, *order), 0)
+    return F.get(ordered_entries(entries, keep, *order, key_order=key_order), 0)

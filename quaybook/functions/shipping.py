@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import ColumnOrName, as_column, is_true
+from quaybook.functions.keys import KeyOrder, natural_order
 from quaybook.functions.lists import first_entry, ordered_entries
 
 CONSIGNOR = "CRD"
@@ -27,9 +28,9 @@ def is_active() -> Column:
     return not_cancelled() & (F.col("js_iscfsregistered") | F.col("js_isforwardregistered") | open_booking)
 
 
-def party(role: str) -> Column:
+def party(role: str, key_order: KeyOrder = natural_order) -> Column:
     """A shipment's first entry for the role."""
-    return first_entry("parties", lambda entry: entry["role"] == role, "role_pk")
+    return first_entry("parties", lambda entry: entry["role"] == role, "role_pk", key_order=key_order)
 
 
 def port_country(port: ColumnOrName) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from quaybook.models import anomalies, coding, forecast, freight_cost, late_arrivals, segments
 from quaybook.plans.audit import export_checks, integrity, mapping, numbering, rate_checks, reconciliation, sampling
-from quaybook.plans.finance import cash, costs, debtors, period_end, profit
+from quaybook.plans.finance import cash, closing, costs, debtors, period_end, profit
 from quaybook.plans.ledger import collation, documents, export_codes, extracts, rates
 from quaybook.plans.network import clusters, trade
 from quaybook.plans.pricing import billing_patterns, prices
-from quaybook.plans.publishing import archive, backfill, monthly_files
+from quaybook.plans.publishing import archive, backfill, company_reports, monthly_files
 from quaybook.plans.sheets import charge_sheet, charges, header, rate_slots, totals
 from quaybook.plans.shipments import cargo, consols, custom_fields, geography, parties, schedules
 from quaybook.plans.sketches import estimates
@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         schedules.carrier_schedule_reliability,
         loading.load_source_tables,
         archive.shipment_sheet_archive,
+        company_reports.all_company_reports,
         backfill.charge_sheet_restartable_backfill,
         monthly_files.ledger_export_monthly_files,
         export_checks.unsigned_payables_overstatement,
@@ -81,6 +82,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         debtors.debtor_running_statement,
         debtors.debtor_revenue_concentration,
         debtors.debtor_cohort_retention,
+        closing.monthly_trial_balance,
+        closing.group_consolidated_result,
+        closing.accrual_roll_forward,
         period_end.monthly_tax_return,
         period_end.fx_rate_variance,
         period_end.unposted_charge_ageing,

@@ -1,6 +1,7 @@
 """Suggesting how to code ledger lines: their charge group, and export codes for unmapped charge codes."""
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,17 +14,30 @@ from quaybook.models.features import TRAINING_CUTOFF, classify_tokens, fit_token
 from quaybook.operators.joins import all_present, lookup, top_per_key
 from quaybook.plans.ledger.documents import keyed_lines, lines_of
 from quaybook.plans.ledger.export_codes import export_codes
+from quaybook.sources import files
 from quaybook.sources.scratch import materialize, output_folder
 from quaybook.sources.tables import Source, Tables, open_tables
 
 SUGGESTIONS = 3
 
-# Variants of a charge code, such as FRT1 and FRT-LCL, start with the same stem.
-STEM_LENGTH = 3
+
+def _save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Save under a fresh name, and then point the next numbered marker at it. Earlier models stay as they are."""
+    name, number = f"model-{uuid4().hex}", len(files.matching(spark, folder, "*.current")) + 1
+    model.save(f"{folder}/{name}")
+    files.create_text(spark, f"{folder}/{number:06d}.current", name)
+
+
+def load_charge_group_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model that :func:`charge_group_classifier` last saved in the folder."""
+    if not (markers := files.matching(spark, str(folder), "*.current")):
+        raise FileNotFoundError(f"no model in {folder}")
+    name = files.read_text(spark, f"{folder}/{markers[-1]}")
+    return PipelineModel.load(f"{folder}/{name}")
 
 
 def predict_charge_groups(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
-    """Add ``predicted_group`` and ``confidence`` from ``al_desc``. ``PipelineModel.load`` reads a saved model."""
+    """Add ``predicted_group`` and ``confidence`` from ``al_desc``."""
     scored = classify_tokens(model, lines.withColumn("tokens", words("al_desc")))
     return scored.withColumnRenamed("predicted", "predicted_group").drop("tokens")
 
@@ -38,7 +52,7 @@ def charge_group_classifier(
     is_training = all_present("actual_group") & (F.col("ah_invoicedate") < moment(cutoff))
     model = fit_token_classifier(lines.where(is_training).withColumn("tokens", words("al_desc")), "actual_group", 2**14)
     if model is not None:
-        model.save(output_folder(spark, model_folder, "charge-group-model"))
+        _save_model(spark, model, output_folder(spark, model_folder, "charge-group-model"))
     scored = predict_charge_groups(model, lines.where(~is_true(is_training)))
     return scored.select("al_pk", "actual_group", "predicted_group", "confidence")
 
@@ -54,9 +68,10 @@ def _code_evidence(tables: Tables) -> DataFrame:
     )
     ledgers = F.explode(F.array(F.lit(PAYABLE), F.lit(RECEIVABLE)))
     listed = tables.charge_codes.select("ac_pk", ledgers, F.array(), F.lit(0))
-    traits = F.array(
-        F.concat_ws(":", F.lit("group"), "ac_chargegroup"),
-        F.concat_ws(":", F.lit("stem"), F.substring("ac_code", 1, STEM_LENGTH)),
+    # Variants of a code, such as FRT1 and LCL-FRT, share runs of three characters.
+    runs = F.regexp_extract_all(F.concat_ws("", F.lit("^"), "ac_code", F.lit("$")), F.lit("(?s)(?=(...))."), 1)
+    traits = F.array_append(
+        F.transform(runs, lambda run: F.concat(F.lit("code:"), run)), F.concat_ws(":", F.lit("group"), "ac_chargegroup")
     )
     kinds = used.union(listed).groupBy("al_ac", "ah_ledger", "tokens").agg(F.sum("lines").alias("lines"))
     return lookup(kinds, export_codes(tables), "al_ac", "inner").withColumns(
@@ -72,7 +87,7 @@ def _ledger_suggestions(evidence: DataFrame, export_code: str) -> DataFrame:
 def export_code_suggestions(spark: SparkSession, source: Source, suggestions: int = SUGGESTIONS) -> DataFrame:
     """For each ledger's unmapped charge codes: the likeliest export codes, with their share of the vote.
 
-    A classifier learns export codes from the wording, amount, charge group and code stem of mapped lines. Every line of
+    A classifier learns export codes from the wording, amount, charge group and spelling of mapped lines. Every line of
     an unmapped code then votes with its confidence. If nothing is mapped yet, the suggestion is null.
     """
     evidence = materialize(_code_evidence(open_tables(spark, source)))

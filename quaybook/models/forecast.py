@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
@@ -16,25 +17,38 @@ from quaybook.sources.tables import Source, open_tables
 YEAR = 52
 QUARTER = 13
 
-# The level of a season is the mean of the weeks this close to it.
-SEASON_REACH = 6
+# The season is a sum of so many waves, of which the longest takes a year.
+SEASON_WAVES = 2
 
-# A week's weight in its lane's share halves with every so many weeks of age.
+# A week's weight halves with every so many weeks of age: in its lane's share, and in the season and trend.
 SHARE_HALF_LIFE = 39
+SHAPE_HALF_LIFE = 2 * YEAR
 
-# Year-on-year growth beyond this factor, up or down, means that last year is no guide.
-MAX_GROWTH = 2
+# Season and trend are drawn toward none as by so many shipments, so that a short history cannot exaggerate them.
+SHRINKAGE = 50
 
 
-def _network_forecast(offset: int) -> Column:
-    """Aggregate: all lanes' shipments in a coming week, as last year's season times this year's growth."""
+def _shape_terms(weeks: np.ndarray) -> np.ndarray:
+    """A trend that flattens out in the distant past, and the season's waves."""
+    angles = 2 * np.pi * np.outer(weeks / YEAR, np.arange(1, SEASON_WAVES + 1))
+    return np.column_stack([2.0 ** (weeks / SHAPE_HALF_LIFE), np.sin(angles), np.cos(angles)])
 
-    def weekly_mean(first: int, last: int) -> Column:
-        return or_zero(F.sum(F.when(F.col("week").between(first, last), F.col("count")))) / (last - first + 1)
 
-    growth = F.try_divide(weekly_mean(-2 * QUARTER, -1), weekly_mean(-2 * QUARTER - YEAR, -1 - YEAR))
-    season = weekly_mean(offset - YEAR - SEASON_REACH, offset - YEAR + SEASON_REACH)
-    return F.when(growth.between(1 / MAX_GROWTH, MAX_GROWTH), season * growth).otherwise(weekly_mean(-QUARTER, -1))
+def network_forecast(weeks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All lanes' shipments in the weeks 0 to 12, from their counts in the weeks before 0 that had any.
+
+    One weighted regression over the whole history gives the shape: season times trend. The level is the exponentially
+    smoothed count over the equally smoothed shape, in which weeks without shipments count as 0.
+    """
+    weights = counts * 2.0 ** (weeks / SHAPE_HALF_LIFE)
+    if not weights.sum():
+        return np.zeros(QUARTER)
+    terms = _shape_terms(weeks) - np.average(_shape_terms(weeks), axis=0, weights=weights)
+    weighted = terms.T * weights
+    effects = np.linalg.solve(weighted @ terms + SHRINKAGE * np.eye(terms.shape[1]), weighted @ np.log(counts))
+    past, fading = np.arange(weeks.min() - 10 * YEAR, 0), 1 - 1 / QUARTER
+    level = (counts @ fading**-weeks) / (np.exp(_shape_terms(past) @ effects) @ fading**-past)
+    return level * np.exp(_shape_terms(np.arange(QUARTER)) @ effects)
 
 
 def lane_volume_forecast(spark: SparkSession, source: Source, first_week: date | str = "2024-09-30") -> DataFrame:
@@ -52,7 +66,9 @@ def lane_volume_forecast(spark: SparkSession, source: Source, first_week: date |
     )
     history = weekly.where(F.col("week") < 0)
     weight = F.sum(F.col("count") * F.pow(2.0, F.col("week") / SHARE_HALF_LIFE))
-    all_weight, *network = history.agg(weight, *map(_network_forecast, range(QUARTER))).first()
+    # One row per calendar week, however many shipments there are.
+    weeks, counts = np.array(sorted(history.groupBy("week").sum("count").collect()), float).reshape(-1, 2).T
+    all_weight, network = float(counts @ 2.0 ** (weeks / SHARE_HALF_LIFE)), network_forecast(weeks, counts).tolist()
     return (
         history.groupBy(*lane())
         .agg((weight / (all_weight or 1.0)).alias("share"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import named
 from quaybook.functions.money import or_zero
 from quaybook.operators.joins import lookup, skew_join
-from quaybook.sources.scratch import materialize
+from quaybook.sources.scratch import materialize, release
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -34,12 +34,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     count = max(nodes.count(), 1)
     base, received = 1 / count, nodes.select("node", F.lit(0.0).alias("received")).where(F.lit(False))
     for _ in range(iterations):
+        earlier = received
         received = materialize(
             lookup(shares, received, "node")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum((or_zero("received") + base) * F.col("share")).alias("received"))
         )
+        release(earlier)
         base = received.select((1 - or_zero(F.sum("received"))) / count).scalar()
+    release(edges, shares)
     return nodes.join(received, "node", "left").withColumn("score", or_zero("received") + base).drop("received")
 
 
@@ -57,6 +60,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .where(F.col("source") != F.col("next"))
             .select("source", "next", F.col("length") + F.col("step"), F.col("hops") + 1, F.lit(True))
         )
+        earlier = best
         # Of two equal paths the known one sorts first, so only a strictly better one counts as improved.
         best = materialize(
             best.withColumn("improved", F.lit(False))
@@ -65,4 +69,5 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("length", "hops", "improved")).alias("path"))
             .select("source", "target", "path.*")
         )
+        release(earlier)
     return best.drop("improved")

@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import ColumnOrName
-from quaybook.operators.sizing import broadcast_if_small
+from quaybook.operators.sizing import broadcast_if_small, broadcast_limit
+
+# What one key takes in a broadcast, if it is as long as a GUID.
+_KEY_BYTES = 64
 
 Keys = str | Sequence[str]
 
@@ -50,6 +53,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return skew_join(rows, broadcast_if_small(table), on, how)
 
 
+def keep(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Exactly the rows whose ``column`` holds a value from any column of ``keys``.
+
+    One job finds the keys' range and number. The range reaches the scan of ``rows``, which skips the files and row
+    groups outside it. The number decides whether the keys may be broadcast, which saves the rest from a shuffle.
+    """
+    listed = F.array(*(F.col(name).cast(rows.schema[column].dataType) for name in keys.columns))
+    wanted = keys.select(F.explode(listed).alias(column))
+    lowest, highest, count = wanted.agg(F.min(column), F.max(column), F.count(column)).first()
+    wanted = F.broadcast(wanted) if count * _KEY_BYTES <= broadcast_limit(rows) else wanted.distinct()
+    return skew_join(rows.where(F.col(column).between(F.lit(lowest), F.lit(highest))), wanted, column, "left_semi")
+
+
 def join_children(parents: DataFrame, children: DataFrame, on: str, keys: DataFrame | None = None) -> DataFrame:
     """One row per child of each parent, and one with null child columns for a childless parent.
 

@@ -18,7 +18,7 @@ from quaybook.sources.scratch import materialize
 BANDS = 48
 HASHES_PER_BAND = 10
 
-# A bucket with more texts than this is split further before its texts are paired.
+# A bucket with more texts than this gives no pairs. Its texts are paired by their rarest grams instead.
 CROWD = 64
 
 # A task finds the partners of about this many members of a group.
@@ -82,22 +82,27 @@ def _shared(buckets: DataFrame) -> DataFrame:
     return materialize(buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
 
 
-def _rarest_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per ``member``: just so many of its rarest ``grams`` that every similar text has one of them among its own."""
-    grams = texts.select("member", F.explode("grams").alias("gram"))
-    ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    may_differ = F.floor(F.count("*") * (1 - threshold).numerator / (1 - threshold).denominator)
-    ranked = skew_join(grams, grams.groupBy("gram").count(), "gram")
-    return ranked.groupBy("member").agg(F.slice(ordered, 1, may_differ.cast("int") + 1).alias("grams"))
+def _at_least(count: Column, share: Fraction, whole: Column) -> Column:
+    return count * share.denominator >= whole * share.numerator
 
 
-def _split_crowds(buckets: DataFrame, crowds: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Split crowded buckets by rare grams, which separates texts that share only boilerplate and loses no pair."""
-    crowded = lookup(buckets, crowds, "group", "left_semi")
-    members = texts.withColumnRenamed("group", "member").join(crowded, "member", "left_semi")
-    by_gram = crowded.join(_rarest_grams(members, threshold), "member").withColumn("gram", F.explode("grams"))
-    split = by_gram.select("member", F.xxhash64("group", "gram").alias("group"))
-    return materialize(lookup(buckets, crowds, "group", "left_anti").unionByName(split))
+def _rare_gram_pairs(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a gram early enough, in the order from rare to common, to still reach the threshold.
+
+    From the first gram that two texts share, each must have enough ``left`` for their whole overlap. So the shorter one
+    is filed under its very rarest grams, and the longer one looks under a few more. Boilerplate comes last in that
+    order and pairs nothing, yet no similar pair is lost.
+    """
+    grams = texts.select("group", F.explode("grams").alias("gram"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "gram")), asc=False)["gram"]
+    ranked = skew_join(grams, grams.groupBy("gram").count(), "gram").groupBy("group").agg(commonest_first.alias("all"))
+    entries = ranked.select("group", F.size("all").alias("length"), F.posexplode("all").alias("left", "gram"))
+    left, length, overlap = F.col("left"), F.col("length"), threshold / (1 + threshold)
+    probes = materialize(entries.withColumn("left", left + 1).where(_at_least(left, threshold, length)))
+    filed = probes.where(_at_least(left, overlap, 2 * length)).toDF("other", "other_length", "other_left", "gram")
+    pairs = skew_join(probes, filed, "gram").where("other_length < length OR (other_length = length AND other < group)")
+    pairs = pairs.where(_at_least(F.least(left, "other_left"), overlap, length + F.col("other_length")))
+    return pairs.select(F.least("group", "other"), F.greatest("group", "other"))
 
 
 def _candidates(texts: DataFrame, threshold: Fraction, crowd: int, tile_size: int) -> DataFrame:
@@ -105,11 +110,16 @@ def _candidates(texts: DataFrame, threshold: Fraction, crowd: int, tile_size: in
     band_keys = F.pandas_udf(_band_keys, "array<bigint>")("grams")
     buckets = materialize(texts.select(*named(member="group", group=F.explode(band_keys))))
     sizes = _shared(buckets)
-    if not (crowds := sizes.where(F.col("size") > crowd)).isEmpty():
-        buckets = _split_crowds(buckets, crowds, texts, threshold)
-        sizes = _shared(buckets)
-    pairs = _member_pairs(_with_itself(sizes), _tiled(buckets, sizes, tile_size), tile_size)
-    return pairs.select(*named(left_group="low", right_group="high")).distinct()
+    small, crowds = sizes.where(F.col("size") <= crowd), sizes.where(F.col("size") > crowd)
+    pairs = _member_pairs(_with_itself(small), _tiled(buckets, small, tile_size), tile_size).select("low", "high")
+    if not crowds.isEmpty():
+        crowded = materialize(lookup(buckets, crowds, "group", "left_semi").select("member").distinct().toDF("group"))
+        # Among texts that are in any crowd the search by rare grams is complete, so their other buckets add nothing.
+        for side in ("low", "high"):
+            pairs = lookup(pairs, crowded.toDF(side).withColumn(f"{side}_crowded", F.lit(True)), side)
+        pairs = pairs.where("low_crowded IS NULL OR high_crowded IS NULL").select("low", "high")
+        pairs = pairs.union(_rare_gram_pairs(texts.join(crowded, "group", "left_semi"), threshold))
+    return pairs.toDF("left_group", "right_group").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:

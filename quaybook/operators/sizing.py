@@ -12,9 +12,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The bytes that ``spark.sql.autoBroadcastJoinThreshold`` allows in the session of ``rows``."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` reads fits ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= broadcast_limit(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from quaybook.functions import ledger as rules
 from quaybook.functions.columns import computed_once, named
 from quaybook.functions.dates import month_of
-from quaybook.functions.ledger import PAYABLE, in_ledger
+from quaybook.functions.ledger import BOOK_CURRENCY, PAYABLE, in_ledger
 from quaybook.functions.money import TOTAL, differs_materially, or_zero, rounded_quotient, total
 from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.ledger.documents import lines_of, with_job
-from quaybook.plans.ledger.extracts import in_an_extract
-from quaybook.plans.ledger.rates import CONVERTED, converted_lines
+from quaybook.plans.ledger.extracts import exportable_documents
+from quaybook.plans.ledger.rates import CONVERTED, convert_lines, rated_jobs
 from quaybook.sources.tables import Source, open_tables
 
 # A well-formed account starts with its ledger's number and holds no further pipe.
@@ -26,7 +26,7 @@ def unsigned_payables_overstatement(spark: SparkSession, source: Source) -> Data
     """
     tables = open_tables(spark, source)
     return (
-        lines_of(tables, with_job(tables, tables.documents.where(in_ledger(PAYABLE))))
+        lines_of(tables, with_job(tables, exportable_documents(tables).where(in_ledger(PAYABLE))))
         .groupBy("ah_gc", month_of("ah_invoicedate").alias("invoice_month"), "currency")
         .agg(
             F.count("*").alias("line_count"),
@@ -43,11 +43,12 @@ def missing_account_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """Per ledger: the organisations whose documents export without a usable account, and how many those are."""
     tables = open_tables(spark, source)
     exported = (
-        with_job(tables, tables.documents.where(in_an_extract()))
+        with_job(tables, exportable_documents(tables))
         .groupBy("ah_ledger", "ah_oh")
         .agg(*named(document_count=F.count("*"), last_invoice_date=F.max("ah_invoicedate")))
     )
-    account = F.when(in_ledger(PAYABLE), rules.payable_account()).otherwise(rules.receivable_account())
+    payable, receivable = rules.payable_account(tables.key_order), rules.receivable_account(tables.key_order)
+    account = F.when(in_ledger(PAYABLE), payable).otherwise(receivable)
     form = F.when(in_ledger(PAYABLE), PAYABLE_ACCOUNT_FORM).otherwise(RECEIVABLE_ACCOUNT_FORM)
     problem = (
         F.when(F.col("oh_pk").isNull(), "no_organisation")
@@ -61,13 +62,14 @@ def missing_account_worklist(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def unbalanced_export_lines(spark: SparkSession, source: Source) -> DataFrame:
+def unbalanced_export_lines(spark: SparkSession, source: Source, home_currency: str = BOOK_CURRENCY) -> DataFrame:
     """Exported lines whose total is not their net amount plus tax at the rate that the extract gives them.
 
     ``rate_status`` tells a missing rate from a wrong one, and from a mistyped amount in the home currency.
     """
     tables = open_tables(spark, source)
-    lines = converted_lines(tables.replace(acc_transaction_header=tables.documents.where(in_an_extract())))
+    documents = lookup(exportable_documents(tables), rated_jobs(tables), "ah_jh", "inner")
+    lines = convert_lines(lines_of(tables, documents), F.lit(home_currency))
     gross = or_zero("al_lineamount") + or_zero("al_gstvat")
     rate = F.when(F.col("rate_status") == CONVERTED, F.col("base_rate"))
     expected = F.coalesce(rounded_quotient(gross, rate, TOTAL.scale), gross).cast(TOTAL)

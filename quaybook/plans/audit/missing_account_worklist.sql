@@ -9,7 +9,7 @@ WITH exported AS (
     JOIN job_header ON jh_pk = ah_jh
     JOIN ${document_accounts_and_terms} USING (ah_pk)
     LEFT JOIN org_header ON oh_pk = ah_oh
-    WHERE ah_ledger = 'AP' OR (ah_ledger = 'AR' AND ah_transactiontype = 'INV')
+    WHERE (ah_ledger = 'AP' OR (ah_ledger = 'AR' AND ah_transactiontype = 'INV')) AND ah_gc IS NOT NULL
 )
 SELECT ah_ledger, ah_oh, count(*) AS document_count, max(ah_invoicedate) AS last_invoice_date, oh_code, account, problem
 FROM exported

@@ -5,10 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaybook.functions import ledger as rules
 from quaybook.functions.columns import named
 from quaybook.functions.dates import days_between, moment, month_of
-from quaybook.functions.ledger import BOOK_CURRENCY, PAYABLE, RECEIVABLE, in_ledger
+from quaybook.functions.ledger import BOOK_CURRENCY, PAYABLE, RECEIVABLE, in_ledger, ledger_tax_code
 from quaybook.functions.money import times_rate, total
 from quaybook.operators.joins import all_present, lookup, skew_join
 from quaybook.plans.audit.reconciliation import charge_sides
@@ -34,11 +33,8 @@ def monthly_tax_return(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     documents = _documents_in_book_currency(tables).where(in_ledger(PAYABLE, RECEIVABLE))
     lines = lookup(lines_of(tables, documents), tables.tax_codes.withColumnRenamed("at_pk", "al_at"), "al_at")
-    tax_code = F.when(in_ledger(PAYABLE), rules.export_tax_code("at_code", rules.PAYABLE_TAX_CODES)).otherwise(
-        rules.export_tax_code("at_code", rules.RECEIVABLE_TAX_CODES)
-    )
     return lines.groupBy(
-        "ah_gc", "ah_ledger", *named(invoice_month=month_of("ah_invoicedate"), mapped_tax_code=tax_code)
+        "ah_gc", "ah_ledger", *named(invoice_month=month_of("ah_invoicedate"), mapped_tax_code=ledger_tax_code())
     ).agg(*named(line_count=F.count("*"), net_amount=total("al_lineamount"), tax_amount=total("al_gstvat")))
 
 

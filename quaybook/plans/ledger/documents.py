@@ -31,14 +31,17 @@ def with_line_totals(tables: Tables, documents: DataFrame, **totals: Column) ->
     return documents.join(per_document, "ah_pk", "left").withColumns({name: or_zero(name) for name in totals})
 
 
+def ledger_accounts(tables: Tables) -> DataFrame:
+    """Each organisation, keyed by ``ah_oh``, with its ``payable_account`` and ``receivable_account``."""
+    accounts = payable_account(tables.key_order), receivable_account(tables.key_order)
+    return tables.organisations.select("oh_pk", *accounts).toDF("ah_oh", "payable_account", "receivable_account")
+
+
 def document_accounts_and_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Every document with its organisation's two ledger accounts and its payment terms."""
     tables = open_tables(spark, source)
-    accounts = tables.organisations.select(
-        *named(ah_oh="oh_pk", payable_account=payable_account(), receivable_account=receivable_account())
-    )
     documents = tables.documents.withColumn("invoice_terms", invoice_terms())
-    return lookup(documents, accounts, "ah_oh").select(
+    return lookup(documents, ledger_accounts(tables), "ah_oh").select(
         "ah_pk", "payable_account", "receivable_account", "invoice_terms"
     )
 

@@ -1,7 +1,7 @@
 """The payables and receivables extracts: one company's lines in the form its books import."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quaybook.functions import ledger as rules
 from quaybook.functions.columns import ColumnOrName, named, unchanged
 from quaybook.functions.dates import Moment
-from quaybook.operators.joins import join_children, lookup
-from quaybook.operators.pruning import prune
+from quaybook.functions.keys import KeyOrder
+from quaybook.operators.joins import all_present, join_children, keep, lookup
 from quaybook.operators.sizing import measured
 from quaybook.plans.ledger.documents import keyed_lines
 from quaybook.plans.ledger.export_codes import payable_codes, receivable_codes
@@ -31,7 +31,7 @@ class Ledger:
 
     code: str
     document_type: str | None
-    account: Callable[[], Column]
+    account: Callable[[KeyOrder], Column]
     charge_codes: Callable[[Tables], DataFrame]
     tax_codes: Mapping[str, str]
     layout: Callable[[], dict[str, ColumnOrName]]
@@ -104,6 +104,11 @@ def in_an_extract() -> Column:
     return PAYABLES.takes_document() | RECEIVABLES.takes_document()
 
 
+def exportable_documents(tables: Tables) -> DataFrame:
+    """The documents that some company's extract exports, provided that their job exists."""
+    return tables.documents.where(in_an_extract() & all_present("ah_gc"))
+
+
 class LineLookups(NamedTuple):
     """The tables that a line is looked up in, each already reduced to at most one match per line."""
 
@@ -134,7 +139,7 @@ def select_documents(
 
 def describe_documents(tables: Tables, ledger: Ledger, documents: DataFrame) -> DataFrame:
     """Add job, job rates, account and terms once per document. Documents without a job drop out."""
-    accounts = tables.organisations.select(*named(ah_oh="oh_pk", account=ledger.account()))
+    accounts = tables.organisations.select(*named(ah_oh="oh_pk", account=ledger.account(tables.key_order)))
     documents = documents.withColumn("invoice_terms", rules.invoice_terms())
     return lookup(lookup(documents, rated_jobs(tables), "ah_jh", "inner"), accounts, "ah_oh")
 
@@ -152,9 +157,10 @@ def extract_rows(tables: Tables, ledger: Ledger, documents: DataFrame, few: bool
 
     Documents that are likely to be ``few`` are measured first, so that their lines need no shuffle if they are.
     """
-    described = describe_documents(tables, ledger, documents)
-    lines = prune(keyed_lines(tables), "ah_pk", documents.select("ah_pk"))
-    lines = join_children(measured(described) if few else described, lines, "ah_pk", keys=documents)
+    described, lines = describe_documents(tables, ledger, documents), keyed_lines(tables)
+    if few:
+        described, lines = measured(described), keep(lines, "ah_pk", documents.select("ah_pk"))
+    lines = join_children(described, lines, "ah_pk", keys=documents)
     return format_lines(lines, ledger, line_lookups(tables, ledger))
 
 
@@ -184,9 +190,12 @@ def ap_master_extract(
     organisation: CodeOrKey = None,
     from_date: Moment | None = None,
     to_date: Moment | None = None,
+    home_currency: str = rules.BOOK_CURRENCY,
 ) -> DataFrame:
     """A company's payable lines of every document type, unsigned, with rates, terms and export codes."""
-    return ledger_extract(open_tables(spark, source), PAYABLES, company, organisation, from_date, to_date)
+    tables = open_tables(spark, source, company, organisation)
+    ledger = replace(PAYABLES, home_currency=home_currency)
+    return ledger_extract(tables, ledger, company, organisation, from_date, to_date)
 
 
 def ar_master_extract(
@@ -196,9 +205,12 @@ def ar_master_extract(
     organisation: CodeOrKey = None,
     from_date: Moment | None = None,
     to_date: Moment | None = None,
+    home_currency: str = rules.BOOK_CURRENCY,
 ) -> DataFrame:
     """A company's receivable invoice lines, signs kept, with rates, terms and export codes."""
-    return ledger_extract(open_tables(spark, source), RECEIVABLES, company, organisation, from_date, to_date)
+    tables = open_tables(spark, source, company, organisation)
+    ledger = replace(RECEIVABLES, home_currency=home_currency)
+    return ledger_extract(tables, ledger, company, organisation, from_date, to_date)
 
 
 def ar_extract_for_debtor_period(

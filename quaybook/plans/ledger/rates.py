@@ -28,7 +28,7 @@ def rated_jobs(tables: Tables) -> DataFrame:
     first_rates = (
         tables.job_rates.where(all_present("jf_rx_nkratecurrency"))
         .groupBy(*named(jh_pk="jf_jh", currency="jf_rx_nkratecurrency"))
-        .agg(F.min_by("jf_baserate", "jf_pk").alias("rate"))
+        .agg(F.min_by("jf_baserate", tables.key_order("jf_pk")).alias("rate"))
         .groupBy("jh_pk")
         .agg(F.map_from_entries(F.collect_list(F.struct("currency", "rate"))).alias("first_rates"))
     )

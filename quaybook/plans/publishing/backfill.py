@@ -4,32 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.dates import month_label
-from quaybook.plans.sheets.charge_sheet import charge_sheet
+from quaybook.operators.joins import lookup
+from quaybook.plans.sheets import charges as details
+from quaybook.plans.sheets.charge_sheet import sheet_columns, sheet_jobs
+from quaybook.plans.shipments.consols import all_links
 from quaybook.sources.scratch import output_folder
 from quaybook.sources.tables import Source, Tables, open_tables
-from quaybook.sources.versioned import VERSION, VersionedTable
+from quaybook.sources.versioned import VERSION, VersionedTable, partition_value
 
 MONTH = "departure_month"
 
-# Every step scans the source tables, and a stop loses at most the step that was under way.
-MONTHS_PER_STEP = 24
+
+def _stage(table: VersionedTable, months: list[str], rows: DataFrame) -> None:
+    """Store the rows of those months that the table does not hold yet."""
+    held = table.manifest.notes.get("months", [])
+    if (new := [month for month in months if month not in held]) or not table.exists:
+        table.append(rows.where(F.col(MONTH).isin(new)).hint("rebalance", MONTH), months=held + new)
+
+
+def _staged(table: VersionedTable, month: str | None) -> DataFrame:
+    folders = [folder for folder in table.manifest.folders if partition_value(folder, MONTH) == month]
+    return table.read(folders).drop(VERSION)
 
 
 class SheetBackfill:
-    """The charge sheets under ``root``, in a folder per departure month. Its manifest lists the complete months."""
+    """The charge sheets under ``root``, in a folder per departure month. Its manifest lists the complete months.
+
+    The source tables are read once, into inputs by month that are kept under ``root`` too. Each month is then built
+    from its own files and committed on its own, so a stop loses only the step that was under way.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._table = VersionedTable(spark, root, [MONTH])
+        self._jobs = VersionedTable(spark, f"{root}/inputs/jobs", [MONTH])
+        self._charges = VersionedTable(spark, f"{root}/inputs/charges", [MONTH])
 
     @property
     def complete_months(self) -> dict[str, int]:
         """Each month that is written, with the number of the run that wrote it."""
         return self._table.manifest.notes.get("months", {})
 
-    def run(self, tables: Tables, before: str | None = None, months_per_step: int = MONTHS_PER_STEP) -> list[str]:
+    def run(self, tables: Tables, before: str | None = None) -> list[str]:
         """Write the months that are missing, or only those ``before`` one like ``2024-01``, and return them.
 
-        Files of a step that did not finish are in no manifest, so its months are simply written again.
+        Files of a month that did not finish are in no manifest, so it is simply written again.
         """
         departures = tables.shipments.select("js_pk", month_label("js_e_dep").alias(MONTH))
         calendar = {row[MONTH] for row in departures.select(MONTH).distinct().collect()}
@@ -38,13 +56,16 @@ class SheetBackfill:
             return []
         due = [month for month in missing if before is None or month < before]
         run = self._table.manifest.notes.get("runs", 0) + 1
+        job_months = lookup(details.keyed_jobs(tables), departures, "js_pk", "inner").select("jr_jh", MONTH)
+        charges = details.accounted_charges(tables, details.document_numbers(tables))
+        _stage(self._jobs, missing, sheet_jobs(tables, all_links(tables)).withColumn(MONTH, month_label("js_e_dep")))
+        _stage(self._charges, missing, details.with_codes(tables, lookup(charges, job_months, "jr_jh", "inner")))
+        columns = [*sheet_columns(), F.lit(run).alias("written_in_run"), MONTH]
         # Even a run with nothing due takes one step, which records the run and the table's columns.
-        for start in range(0, max(len(due), 1), months_per_step):
-            months = due[start : start + months_per_step]
-            sheet = charge_sheet(tables, departures.where(F.col(MONTH).isin(months)).select("js_pk"))
-            rows = sheet.withColumns({"written_in_run": F.lit(run), MONTH: month_label("shipment_etd")})
-            done = self.complete_months | dict.fromkeys(months, run)
-            self._table.append(rows.hint("rebalance", MONTH), months=done, runs=run)
+        for month in due or [None]:
+            rows = lookup(_staged(self._charges, month), _staged(self._jobs, month).drop(MONTH), "jr_jh", "inner")
+            done = self.complete_months | ({month: run} if month else {})
+            self._table.append(rows.select(*columns), months=done, runs=run)
         return due
 
     def rows(self) -> DataFrame:

@@ -1,21 +1,26 @@
 """The extracts as monthly import files for the bookkeeping system."""
 
 from collections.abc import Collection
+from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaybook.functions.dates import month_label
+from quaybook.functions.keys import is_guid
 from quaybook.functions.ledger import UNMAPPED
 from quaybook.functions.money import total
 from quaybook.plans.ledger import extracts
 from quaybook.plans.ledger.extracts import DEFAULT_COMPANY, PAYABLES, RECEIVABLES, ROW_KEYS, Ledger
 from quaybook.plans.selection import CodeOrKey
 from quaybook.session import side_by_side
-from quaybook.sources.formats import CSV
-from quaybook.sources.scratch import materialize, output_folder
+from quaybook.sources import files
+from quaybook.sources.formats import CSV, reader, writer
+from quaybook.sources.scratch import materialize, output_folder, release
 from quaybook.sources.tables import Source, Tables, open_tables
-from quaybook.sources.versioned import VersionedTable, partition_value
+from quaybook.sources.versioned import partition_value
 
 SENT = "sent"
 REJECTS = "rejects"
@@ -40,47 +45,69 @@ def control_totals(rows: DataFrame) -> DataFrame:
 
 
 class MonthlyExport:
-    """One ledger's CSV files under ``root``: a folder per month of sent rows, and one per month of rejects."""
+    """One company's CSV files of one ledger, in ``<root>/<company>/<ledger>/outcome=.../invoice_month=...``.
 
-    def __init__(self, spark: SparkSession, root: str, ledger: Ledger):
-        self._ledger = ledger
-        self._files = VersionedTable(spark, f"{root}/{ledger.code}", _FOLDERS, CSV)
+    ``root`` holds only current, checked files, so an import may take whatever it lists there. Drafts and the files that
+    they replaced are kept beside it, in ``<root>.history``.
+    """
 
-    def export(self, tables: Tables, company: CodeOrKey, months: Collection[str] | None = None) -> None:
-        """Write the given months, such as ``2024-07``, or all. Other months keep their files.
+    def __init__(self, spark: SparkSession, root: str, ledger: Ledger, company: CodeOrKey):
+        self._spark, self._ledger, self._company = spark, ledger, company
+        name = quote(str(company).lower() if is_guid(company) else str(company), safe="")
+        self._published = f"{str(root).rstrip('/')}/{name}/{ledger.code}"
+        self._history = f"{str(root).rstrip('/')}.history/{name}/{ledger.code}"
 
-        Rows with an unmapped charge code go to the rejects. The new files take over only once their control totals have
-        been read back and agree with the extract.
+    def export(self, tables: Tables, months: Collection[str] | None = None) -> DataFrame:
+        """Write the given months, such as ``2024-07``, or all, and return the rows of all current files.
+
+        Other months keep their files, and rows with an unmapped charge code go to the rejects. The new files take over
+        only once their control totals have been read back and agree with the extract. A stop at that moment can leave
+        a month missing until it is exported again, but never doubled.
         """
         months = [months] if isinstance(months, str) else months
-        documents = extracts.select_documents(tables, self._ledger, company)
+        documents = extracts.select_documents(tables, self._ledger, self._company)
         if months is not None:
             documents = documents.where(month_label("ah_invoicedate").isin(*months))
         outcome = F.when(F.col(self._ledger.failure_column) == UNMAPPED, REJECTS).otherwise(SENT)
         rows = extracts.extract_rows(tables, self._ledger, documents).drop(*ROW_KEYS)
         rows = materialize(rows.withColumns({"outcome": outcome, "invoice_month": month_label("invoice_date")}))
 
-        # Rebalancing gives a small month one file and splits a large one over many.
-        draft = self._files.write_draft(rows.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, "job_num"))
-        both = control_totals(rows).union(control_totals(self._files.read_draft(draft)))
+        run = f"{self._history}/{uuid4().hex}"
+        _write_months(rows, f"{run}/draft")
+        both = control_totals(rows).union(control_totals(self._read(f"{run}/draft", rows.schema)))
         mismatch = both.groupBy(*both.columns).count().where(F.col("count") != 2).first()
+        release(rows)
         if mismatch is not None:
             raise ControlTotalError(f"{self._ledger.code} files of {mismatch['invoice_month']} differ from the extract")
-        current = self._files.manifest.folders
-        redone = [folder for folder in current if months is None or partition_value(folder, "invoice_month") in months]
-        self._files.commit(draft, replacing=redone)
+        for folder in self._month_folders(self._published):
+            if months is None or partition_value(folder, "invoice_month") in months:
+                files.move(self._spark, f"{self._published}/{folder}", f"{run}/replaced/{folder}")
+        for folder in self._month_folders(f"{run}/draft"):
+            files.move(self._spark, f"{run}/draft/{folder}", f"{self._published}/{folder}")
+        return self._read(self._published, rows.schema)
 
     def folders(self, outcome: str = SENT) -> dict[str, str]:
-        """The folder that holds each month's current files, for the import to pick up."""
+        """The folder of each month that has files with the outcome."""
         return {
-            partition_value(folder, "invoice_month"): f"{self._files.root}/{folder}"
-            for folder in self._files.manifest.folders
+            partition_value(folder, "invoice_month"): f"{self._published}/{folder}"
+            for folder in self._month_folders(self._published)
             if partition_value(folder, "outcome") == outcome
         }
 
-    def rows(self) -> DataFrame:
-        """The rows in the current files, with their ``outcome`` and ``invoice_month``."""
-        return self._files.read()
+    def _month_folders(self, tree: str) -> list[str]:
+        return files.matching(self._spark, tree, "/".join(f"{column}=*" for column in _FOLDERS))
+
+    def _read(self, tree: str, schema: StructType) -> DataFrame:
+        folders = [files.literal(f"{tree}/{folder}") for folder in self._month_folders(tree)]
+        if not folders:
+            return self._spark.createDataFrame([], schema)
+        return reader(self._spark, CSV).schema(schema).option("basePath", tree).load(folders)
+
+
+def _write_months(rows: DataFrame, tree: str) -> None:
+    """Rebalancing gives a small month one file and splits a large one over many."""
+    in_order = rows.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, "job_num")
+    writer(in_order, CSV).partitionBy(*_FOLDERS).save(tree)
 
 
 def ledger_export_monthly_files(
@@ -91,12 +118,11 @@ def ledger_export_monthly_files(
     months: Collection[str] | None = None,
 ) -> DataFrame:
     """Write both extracts as monthly CSV files, holding back unmapped rows, and return the files' control totals."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, company)
     folder = output_folder(spark, folder, "export")
 
     def write(ledger: Ledger) -> DataFrame:
-        export = MonthlyExport(spark, folder, ledger)
-        export.export(tables, company, months)
-        return control_totals(export.rows()).select(F.lit(ledger.code).alias("ledger"), "*")
+        written = MonthlyExport(spark, folder, ledger, company).export(tables, months)
+        return control_totals(written).select(F.lit(ledger.code).alias("ledger"), "*")
 
     return DataFrame.union(*side_by_side(spark, write, (PAYABLES, RECEIVABLES)))

@@ -1,6 +1,5 @@
 """The parameters that narrow a report: company, organisation, period and shipments."""
 
-from collections.abc import Callable
 from enum import Enum
 from uuid import UUID
 
@@ -8,16 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.dates import Moment, moment
-from quaybook.operators.joins import lookup
-from quaybook.operators.pruning import keep, prune
+from quaybook.functions.keys import is_guid
+from quaybook.operators.joins import keep, lookup
 from quaybook.operators.sizing import measured
 from quaybook.sources.tables import Tables
 
-Key = int | UUID
-"""A row's key. Tables that are keyed by UUIDs hold them as lower-case text."""
+Key = int | UUID | str
+"""A row's key. A GUID may be given as text in either case; the tables hold it in lower case."""
 
-CodeOrKey = str | Key | None
-"""A company or organisation, given by its code (every row that has it) or by its key."""
+CodeOrKey = Key | None
+"""A company or organisation, given by its key or by its code, which means every row that has it."""
 
 
 class Every(Enum):
@@ -31,8 +30,9 @@ ALL_SHIPMENTS = Every.SHIPMENT
 Shipments = Key | DataFrame | Every | None
 """One shipment key, a one-column table of keys, or ``ALL_SHIPMENTS``. None selects nothing."""
 
-# Tables that point at a shipment, and the column that does.
+# Tables that hold a shipment's key, and the column that does.
 _SHIPMENT_COLUMNS = {
+    "job_shipment": "js_pk",
     "job_header": "jh_parentid",
     "job_con_ship_link": "jn_js",
     "custom_addon_value": "xv_parentid",
@@ -47,15 +47,22 @@ _REACHED_THROUGH = {
     "acc_transaction_header": ("ah_pk", "acc_transaction_lines", "al_ah"),
 }
 
+# One shipment may own a large share of these tables, so its rows of them are read in place and never stored.
+_READ_IN_PLACE = ("job_charge", "acc_transaction_lines", "acc_transaction_header")
+
 
 def is_key(column: str, key: Key | None) -> Column:
     """Whether the column holds the key. Nothing holds None."""
-    return F.col(column) == F.lit(str(key) if isinstance(key, UUID) else key)
+    return F.col(column) == F.lit(str(key).lower() if is_guid(key) else key)
+
+
+def _is_code(value: CodeOrKey) -> bool:
+    return isinstance(value, str) and not is_guid(value)
 
 
 def of_company(tables: Tables, rows: DataFrame, column: str, company: CodeOrKey) -> DataFrame:
     """The rows whose ``column`` names the company; none if the company is None."""
-    if not isinstance(company, str):
+    if not _is_code(company):
         return rows.where(is_key(column, company))
     keys = tables.companies.where(F.col("gc_code") == company).select(F.col("gc_pk").alias(column))
     return lookup(rows, keys, column, "left_semi")
@@ -65,7 +72,7 @@ def of_organisation(tables: Tables, rows: DataFrame, column: str, organisation:
     """The rows whose ``column`` names the organisation, which must exist; all if it is None."""
     if organisation is None:
         return rows
-    wanted = F.col("oh_code") == organisation if isinstance(organisation, str) else is_key("oh_pk", organisation)
+    wanted = F.col("oh_code") == organisation if _is_code(organisation) else is_key("oh_pk", organisation)
     return keep(rows, column, tables.organisations.where(wanted).select("oh_pk"))
 
 
@@ -80,24 +87,22 @@ def in_period(rows: DataFrame, column: str, from_date: Moment | None, to_date: M
 
 def shipment_key(tables: Tables, shipment_no: str) -> Key | None:
     """The key of the shipment with that number: the lowest if there are several, None if there is none."""
-    (key,) = tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no).agg(F.min("js_pk")).first()
-    return UUID(key) if isinstance(key, str) else key
+    numbered = tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no)
+    return numbered.agg(F.min_by("js_pk", tables.key_order("js_pk"))).first()[0]
 
 
-def of_shipments(rows: DataFrame, column: str, shipments: Shipments, narrow: Callable = keep) -> DataFrame:
-    """The rows whose ``column`` names a requested shipment. A single key is pushed down to the scan."""
+def of_shipments(rows: DataFrame, column: str, shipments: Shipments) -> DataFrame:
+    """The rows whose ``column`` names a requested shipment. The key, or the keys' range, is pushed down to the scan."""
     if shipments is ALL_SHIPMENTS:
         return rows
-    if isinstance(shipments, DataFrame):
-        return narrow(rows, column, shipments)
-    return measured(rows.where(is_key(column, shipments)))
+    return keep(rows, column, shipments) if isinstance(shipments, DataFrame) else rows.where(is_key(column, shipments))
 
 
 def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
-    """The tables with only the requested shipments. A key that is requested twice counts once.
+    """The tables with exactly the requested shipments and the rows that they lead to. A repeated key counts once.
 
-    The large tables are also pruned to the rows that those shipments lead to, so that a report on a few shipments scans
-    them but does not shuffle them.
+    Each large table is scanned within the range of its wanted keys, and is not shuffled while those are few. Opening
+    one therefore runs a small job. Organisations and codes stay whole.
     """
     if shipments is ALL_SHIPMENTS:
         return tables
@@ -105,15 +110,18 @@ def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
         shipments = measured(shipments)
 
     def open_table(name: str) -> DataFrame:
-        rows = tables[name]
-        if name == "job_shipment":
-            return of_shipments(rows, "js_pk", shipments)
         if name in _SHIPMENT_COLUMNS:
-            return of_shipments(rows, _SHIPMENT_COLUMNS[name], shipments, prune)
+            return measured(of_shipments(tables[name], _SHIPMENT_COLUMNS[name], shipments))
         if name in _REACHED_THROUGH:
             column, through, *key_columns = _REACHED_THROUGH[name]
-            return prune(rows, column, narrowed[through].select(*key_columns))
-        return rows
+            rows = keep(tables[name], column, narrowed[through].select(*key_columns))
+            return rows if name in _READ_IN_PLACE else measured(rows)
+        return tables[name]
 
-    narrowed = Tables(tables.spark, open_table)
+    narrowed = Tables(tables.spark, open_table, key_order=tables.key_order, narrowed=True)
     return narrowed
+
+
+def named_by(tables: Tables, rows: DataFrame, column: str, references: DataFrame) -> DataFrame:
+    """Of a lookup table, what narrowed tables can need: the rows whose ``column`` is among the ``references``."""
+    return lookup(rows, measured(references.toDF(column).distinct()), column, "left_semi") if tables.narrowed else rows

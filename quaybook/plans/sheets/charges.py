@@ -6,6 +6,7 @@ from quaybook.functions.columns import named
 from quaybook.functions.text import described_name, described_price, described_quantity
 from quaybook.operators.joins import lookup
 from quaybook.plans.ledger.documents import lines_of
+from quaybook.plans.selection import named_by
 from quaybook.sources.tables import Source, Tables, open_tables
 
 CHARGE_COLUMNS = {
@@ -87,7 +88,8 @@ def accounted_charges(tables: Tables, numbers: DataFrame) -> DataFrame:
     for line, ledger in (("jr_al_apline", "ap"), ("jr_al_arline", "ar")):
         charges = lookup(charges, numbers.toDF(line, f"{ledger}_transaction_num"), line)
     for account, role in (("jr_oh_costaccount", "creditor"), ("jr_oh_sellaccount", "debtor")):
-        charges = lookup(charges, parties.toDF(account, f"{role}_code", f"{role}_name"), account)
+        needed = named_by(tables, parties, "oh_pk", tables.charges.select(account))
+        charges = lookup(charges, needed.toDF(account, f"{role}_code", f"{role}_name"), account)
     return charges
 
 

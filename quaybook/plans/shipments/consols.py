@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named, yes_no
-from quaybook.functions.shipping import itinerary, main_legs
+from quaybook.functions.shipping import CONSOL_LEG, itinerary, main_legs
 from quaybook.operators.joins import join_children, lookup
 from quaybook.plans.shipments.parties import with_address_owner, with_carrier
 from quaybook.sources.tables import Source, Tables, open_tables
@@ -27,6 +27,7 @@ _READ_TOGETHER = {
     "mixed_ports": ("jw_rl_nkloadport", "jw_rl_nkdiscport"),
     "mixed_voyage": ("jw_vessel", "jw_voyageflight"),
     "mixed_dates": ("jw_etd", "jw_eta"),
+    "mixed_actual_dates": ("jw_atd", "jw_ata"),
 }
 
 
@@ -37,7 +38,8 @@ def all_links(tables: Tables) -> DataFrame:
 
 def first_links(tables: Tables) -> DataFrame:
     """Each shipment's link with the lowest key, even if it names no consol."""
-    return all_links(tables).groupBy("js_pk").agg(*named(jn_pk=F.min("jn_pk"), jk_pk=F.min_by("jk_pk", "jn_pk")))
+    rank = tables.key_order("jn_pk")
+    return all_links(tables).groupBy("js_pk").agg(*named(jn_pk=F.min_by("jn_pk", rank), jk_pk=F.min_by("jk_pk", rank)))
 
 
 def distinct_links(tables: Tables) -> DataFrame:
@@ -45,9 +47,22 @@ def distinct_links(tables: Tables) -> DataFrame:
     return all_links(tables).drop("jn_pk").distinct()
 
 
-def consol_routing(tables: Tables) -> DataFrame:
-    """Per ``jk_pk``: the consol's numbers and modes, its two agents, and its first leg's vessel."""
-    consols = tables.consols.withColumn("first_leg", F.get(itinerary(), 0))
+def first_leg_columns() -> dict[str, Column]:
+    """The ``vessel`` and ``voyage`` of a consol's first leg."""
+    first = F.get(itinerary(), 0)
+    return {"vessel": first["jw_vessel"], "voyage": first["jw_voyageflight"]}
+
+
+def consol_routing(tables: Tables, first_legs: DataFrame | None = None) -> DataFrame:
+    """Per ``jk_pk``: the consol's numbers and modes, its two agents, and its first leg's vessel.
+
+    ``first_legs`` takes the place of the consols' own lists of legs.
+    """
+    if first_legs is None:
+        consols = tables.consols.withColumns(first_leg_columns())
+    else:
+        own = first_legs.where(F.col("parent_type") == CONSOL_LEG).select("jk_pk", "vessel", "voyage")
+        consols = lookup(tables.consols, own, "jk_pk")
     consols = with_address_owner(tables, consols, "jk_oa_receivingforwarderaddress", "receiving_agent")
     consols = with_address_owner(tables, consols, "jk_oa_sendingforwarderaddress", "sending_agent")
     return consols.select(
@@ -60,20 +75,25 @@ def consol_routing(tables: Tables) -> DataFrame:
             consol_transport_mode="jk_transportmode",
             receiving_agent_code="receiving_agent",
             sending_agent_code="sending_agent",
-            vessel="first_leg.jw_vessel",
-            voyage="first_leg.jw_voyageflight",
         ),
+        "vessel",
+        "voyage",
     )
 
 
-def main_transport(tables: Tables, country: str | None) -> DataFrame:
+def main_transport(tables: Tables, country: str | None, legs: DataFrame | None = None) -> DataFrame:
     """Per ``job_consol_pk``: the carrier, and the lowest value of each field among the main legs.
 
-    Each field is taken on its own, so the vessel and the departure may come from different legs.
+    Each field is taken on its own, so the vessel and the departure may come from different legs. ``legs`` may
+    hold the main legs, one to a row, in place of those that cross the border of ``country``.
     """
-    consols = tables.consols.withColumn("main", main_legs(country))
-    lowest = {name: F.array_min(F.col("main")[field]) for name, field in _LEG_FIELDS.items()}
-    return with_carrier(tables, consols.withColumns(lowest)).select(
+    if legs is None:
+        lowest = {name: F.array_min(F.col("main")[field]) for name, field in _LEG_FIELDS.items()}
+        consols = tables.consols.withColumn("main", main_legs(country)).withColumns(lowest)
+    else:
+        lowest = {name: F.min(field) for name, field in _LEG_FIELDS.items()}
+        consols = lookup(tables.consols, legs.groupBy("jk_pk").agg(*named(**lowest)), "jk_pk")
+    return with_carrier(tables, consols).select(
         *named(
             job_consol_pk="jk_pk",
             consol_id="jk_uniqueconsignref",
@@ -101,18 +121,21 @@ def consol_main_transport(spark: SparkSession, source: Source, country: str = DE
 
 
 def mixed_transport_audit(spark: SparkSession, source: Source, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Consols whose header pairs ports, a vessel and voyage, or planned dates that no single leg has."""
+    """Consols whose header prints ports, vessel, voyage and dates that no single leg has all together.
+
+    The flags tell which pairs are mixed in themselves. If none is, whole pairs come from different legs.
+    """
     main = F.col("main")
 
     def on_no_leg(fields: tuple[str, ...]) -> Column:
-        printed = F.array(*(F.array_min(main[field]) for field in fields))
-        return ~F.array_contains(F.transform(main, lambda leg: F.array(*(leg[field] for field in fields))), printed)
+        printed = F.struct(*(F.array_min(main[field]).alias(field) for field in fields))
+        own = F.transform(main, lambda leg: F.struct(*(leg[field].alias(field) for field in fields)))
+        return ~F.array_contains(own, printed)
 
     findings = {name: on_no_leg(fields) for name, fields in _READ_TOGETHER.items()}
     return (
         open_tables(spark, source)
         .consols.withColumn("main", main_legs(country))
-        .where(F.size(main) > 1)
+        .where((F.size(main) > 1) & on_no_leg(tuple(_LEG_FIELDS.values())))
         .select("jk_pk", *named(consol_id="jk_uniqueconsignref", main_leg_count=F.size(main), **findings))
-        .where(F.greatest(*findings))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import named
 from quaybook.functions.shipping import CONSIGNEE, CONSIGNOR, party
 from quaybook.operators.joins import first_per_key, lookup
+from quaybook.plans.selection import named_by
 from quaybook.sources.tables import Source, Tables, open_tables
 
 
@@ -14,10 +15,12 @@ def with_party(tables: Tables, shipments: DataFrame, role: str, name: str) -> Da
 
     Only the role's first entry counts. A code that several organisations share means the lowest key.
     """
-    owners = first_per_key(tables.organisations, "oh_code", ["oh_pk"]).select(
+    code = party(role, tables.key_order)["oh_code"]
+    candidates = named_by(tables, tables.organisations, "oh_code", tables.shipments.select(code))
+    owners = first_per_key(candidates, "oh_code", [tables.key_order("oh_pk")]).select(
         *named(_party="oh_code", **{name: "oh_code", f"{name}_full_name": "oh_fullname", f"{name}_pk": "oh_pk"})
     )
-    return lookup(shipments.withColumn("_party", party(role)["oh_code"]), owners, "_party").drop("_party")
+    return lookup(shipments.withColumn("_party", code), owners, "_party").drop("_party")
 
 
 def with_consignor(tables: Tables, shipments: DataFrame) -> DataFrame:
@@ -27,14 +30,15 @@ def with_consignor(tables: Tables, shipments: DataFrame) -> DataFrame:
 
 def with_parties(tables: Tables, shipments: DataFrame) -> DataFrame:
     """Add the consignor, the consignee and the consignor's contact, who made the booking."""
-    shipments = shipments.withColumn("shipment_booked_by", party(CONSIGNOR)["contact"])
+    shipments = shipments.withColumn("shipment_booked_by", party(CONSIGNOR, tables.key_order)["contact"])
     return with_party(tables, with_consignor(tables, shipments), CONSIGNEE, "consignee")
 
 
 def with_address_owner(tables: Tables, rows: DataFrame, address: str, name: str) -> DataFrame:
-    """Add ``<name>`` (the code) and ``<name>_pk`` of the first organisation that lists the address."""
+    """Add ``<name>`` (the code) and ``<name>_pk`` of the first organisation that lists a consol's address."""
     listed = tables.organisations.select(F.explode("addresses").alias("address"), "oh_pk", "oh_code")
-    owners = first_per_key(listed, "address", ["oh_pk"]).toDF(address, f"{name}_pk", name)
+    listed = named_by(tables, listed, "address", tables.consols.select(address))
+    owners = first_per_key(listed, "address", [tables.key_order("oh_pk")]).toDF(address, f"{name}_pk", name)
     return lookup(rows, owners, address)
 
 

@@ -1,5 +1,7 @@
 """Distinct counts, percentiles and frequent values within a stated error."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from quaybook.sources.tables import Source, open_tables
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB per group.
 REGISTER_BITS = 14
 
-# A percentile's rank is off by at most the group's size divided by the accuracy.
+# A KLL sketch of this size keeps a percentile's rank within about 0.1% of the group's size.
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-PERCENTILE_ACCURACY = 1000
+PERCENTILE_SKETCH_SIZE = 4000
+
+# An unsigned amount is below 10^19 of its smallest unit, so it fits a signed 64-bit integer once it is shifted.
+_UNIT, _SHIFT = Decimal(1).scaleb(-MONEY.scale), Decimal(5 * 10**18)
 
 # A text is frequent on one line in this many.
 FREQUENT_ONE_IN = 200
@@ -49,16 +54,15 @@ def approx_lane_shipper_counts(spark: SparkSession, source: Source) -> DataFrame
 def approx_line_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and high line amounts per charge code and currency, as price benchmarks.
 
-    The sketch holds doubles, so an estimate is one of the group's amounts to fifteen significant digits.
+    The sketch holds amounts as whole numbers, so every estimate is exactly one of its group's amounts.
     """
     amount = F.abs("al_osamount")
-    sketched = F.percentile_approx(amount.cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    highest = F.col("max_amount")
+    sketched = F.kll_sketch_agg_bigint((amount * 10**MONEY.scale - _SHIFT).cast("bigint"), PERCENTILE_SKETCH_SIZE)
 
-    def as_amount(estimate: Column) -> Column:
-        return F.when(estimate < highest.cast("double"), estimate.cast(MONEY)).otherwise(highest)
+    def estimate(fraction: float) -> Column:
+        return ((F.kll_sketch_get_quantile_bigint("sketched", F.lit(fraction)) + _SHIFT) * _UNIT).cast(MONEY)
 
-    estimates = {name: as_amount(F.col("sketched")[index]) for index, name in enumerate(PERCENTILES)}
+    estimates = {name: estimate(fraction) for name, fraction in PERCENTILES.items()}
     return (
         keyed_lines(open_tables(spark, source))
         .where(all_present("al_osamount"))

@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+JOBS_AT_ONCE = 12
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -46,7 +48,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Collection) -> list:
-    """``work(item)`` for all items at once, so that small or finishing Spark jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    """``work(item)`` for several items at once, so that small or finishing jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

@@ -10,10 +10,34 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder an unused path on the same file system."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern such as ``month=*``."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    file_system, location = _resolve(spark, f"{literal}/{pattern}")
+    file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import first_per_key, skew_join
+from quaybook.sources import files
 from quaybook.sources.versioned import VERSION, VersionedTable
 
 MAX_VERSIONS = 16
@@ -14,8 +15,9 @@ MAX_VERSIONS = 16
 class KeyedTable(VersionedTable):
     """One current row per key, where null is a key value like any other.
 
-    An upsert writes only the changed rows, so its cost follows the change and not the table. After ``max_versions`` of
-    them the changes are folded into a new base.
+    An upsert writes only the changed rows, so its cost follows the change and not the table. Beyond ``max_versions``,
+    the newest versions are folded into one. An older version joins them only once they add up to half its size, so
+    small changes never rewrite a large table, and a row is rewritten a logarithmic number of times.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_versions: int = MAX_VERSIONS):
@@ -35,11 +37,16 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Store ``rows``, which hold each key at most once, in place of the rows with their keys."""
-        if len(self.manifest.folders) < self._max_versions:
-            self.append(rows, **notes)
-        else:
-            changes = self.read_draft(self.write_draft(rows)).drop(VERSION)
-            self.replace(self._overlay(self.current(), changes), **notes)
+        self.append(rows, **notes)
+        if len(self.manifest.folders) > self._max_versions:
+            self._fold_newest()
+
+    def _fold_newest(self) -> None:
+        sizes = [files.size(self.spark, f"{self.root}/{folder}") for folder in self.manifest.folders]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 2)
+        folders = self.manifest.folders[first:]
+        newest = first_per_key(self.read(folders), self.keys, [F.desc(VERSION)]).drop(VERSION)
+        self.commit(self.write_draft(newest), replacing=folders)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = skew_join(older, newer.select(*self.keys), self.keys, "left_anti", match_nulls=True)

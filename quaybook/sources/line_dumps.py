@@ -4,58 +4,85 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quaybook.sources import formats
-from quaybook.sources.schemas import KEY, MONEY, SCHEMAS, TEXT
+from quaybook.sources import files, formats
+from quaybook.sources.schemas import KEY, MONEY, SCHEMAS, TEXT, SourceError
 from quaybook.sources.versioned import VersionedTable
 
 LINES = SCHEMAS["acc_transaction_lines"]
 LOADED = "loaded"
 
+_HEADINGS = "headings"
 _MALFORMED = "malformed_record"
 
 
+def _converted(field: StructField) -> Column:
+    """The field's value, or null if its text is no such value. An amount must fit without rounding."""
+    text = F.col(field.name)
+    value = text.try_cast(field.dataType)
+    if field.dataType != MONEY:
+        return value
+    return F.when((value == text.try_cast("decimal(38,23)")) & ~text.rlike(r"\.\d{23,}[1-9]"), value)
+
+
 def _unreadable(data_type: DataType) -> Column:
     """Whether any field of that type holds text that is no such value."""
-    fields = [F.col(field.name) for field in LINES if field.dataType == data_type]
-    return F.greatest(*(field.isNotNull() & field.try_cast(data_type).isNull() for field in fields))
+    fields = [field for field in LINES if field.dataType == data_type]
+    return F.greatest(*(F.col(field.name).isNotNull() & _converted(field).isNull() for field in fields))
 
 
-def read_line_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record in the folder's CSV files under the table's schema, with its ``status``.
+def read_line_dump(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every record of the CSV files under the table's schema, with its ``dump_file`` and ``status``.
 
-    The headings must be the table's columns. Fields are converted one by one, so a bad field becomes null and leaves
-    the others intact. A record that is not ``loaded`` also keeps its fields as written, in ``raw``.
+    Fields are converted one by one, so a bad field becomes null and leaves the others intact. A record that is not
+    ``loaded`` also keeps its fields as written, in ``raw``. A record of the table's column names is ``headings``.
     """
     as_text = StructType([StructField(name, TEXT) for name in (*LINES.names, _MALFORMED)])
-    reader = formats.reader(spark, formats.CSV).options(enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
+    reader = formats.reader(spark, formats.CSV).options(header=False, columnNameOfCorruptRecord=_MALFORMED)
+    # Records are split at line feeds, so a CRLF file leaves a carriage return, and any quotes, on the last amount.
+    last = LINES.names[-1]
+    ending = F.nullif(F.regexp_replace(last, r'\A("?)(.*)\1\r\z', "$2"), F.lit(""))
     status = (
-        F.when(F.col(_MALFORMED).isNotNull(), "wrong_field_count")
+        F.when(F.concat_ws(",", *LINES.names).rlike(f"(?i)^\ufeff?{','.join(LINES.names)}$"), _HEADINGS)
+        .when(F.col(_MALFORMED).isNotNull(), "wrong_field_count")
         .when(_unreadable(MONEY), "bad_amount")
         .when(_unreadable(KEY) | F.col("al_pk").isNull(), "bad_key")
         .when(F.col("al_ah").isNull(), "no_document_key")
         .otherwise(LOADED)
     )
-    records = reader.schema(as_text).load(str(folder)).withColumn("status", status)
-    return records.select(
-        *(F.col(field.name).try_cast(field.dataType) for field in LINES),
+    records = reader.schema(as_text).load([*map(files.literal, paths)])
+    records = records.withColumns({"dump_file": F.col("_metadata.file_path"), last: ending})
+    return records.withColumn("status", status).select(
+        *(_converted(field).alias(field.name) for field in LINES),
+        "dump_file",
         "status",
         F.when(F.col("status") != LOADED, F.struct(*as_text.names)).alias("raw"),
     )
 
 
 class LineIntake:
-    """The lines table and its quarantine folder under ``root``, which always change together."""
+    """The lines table, its quarantine folder and the list of files taken in under ``root``, which change together."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = VersionedTable(spark, root, partition_by=["area"])
 
     def ingest(self, dump_folder: str) -> None:
-        """Add a dump's records in one pass over its files. A folder that was taken in before is skipped."""
-        taken = self._store.manifest.notes.get("dumps", [])
-        if str(dump_folder) not in taken:
-            area = F.when(F.col("status") == LOADED, "lines").otherwise("quarantine")
-            records = read_line_dump(self._store.spark, dump_folder).withColumn("area", area)
-            self._store.append(records, dumps=[*taken, str(dump_folder)])
+        """Add, in one pass, the records of the folder's files that were not taken in before, however it is spelt.
+
+        Nothing is added if a file lacks the table's headings.
+        """
+        spark, area, status = self._store.spark, F.col("area"), F.col("status")
+        listed = spark.read.format("binaryFile").load(str(dump_folder))
+        listed = listed.select("path", F.col("_metadata.file_path").alias("dump_file"))
+        if self._store.exists:
+            listed = listed.join(self._store.read().where(area == _HEADINGS), "dump_file", "left_anti")
+        if not (paths := [row["path"] for row in listed.collect()]):
+            return
+        chosen = F.when(status == LOADED, "lines").when(status == _HEADINGS, _HEADINGS).otherwise("quarantine")
+        draft = self._store.write_draft(read_line_dump(spark, paths).withColumn("area", chosen))
+        headed = self._store.read_draft(draft).groupBy("dump_file").agg(F.bool_or(area == _HEADINGS).alias("headed"))
+        if offender := headed.where("NOT headed").first():
+            raise SourceError(f"{offender['dump_file']} lacks the headings {','.join(LINES.names)}")
+        self._store.commit(draft)
 
     def lines(self) -> DataFrame:
         """The lines that were loaded."""
@@ -67,4 +94,4 @@ class LineIntake:
 
     def records(self) -> DataFrame:
         """Every record that was taken in, with its ``status``."""
-        return self._store.read().select(*LINES.names, "status")
+        return self._store.read().where(F.col("area") != _HEADINGS).select(*LINES.names, "status")

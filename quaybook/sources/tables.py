@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from quaybook.sources.schemas import KEY, SCHEMAS, conform, declared_schema
+from quaybook.functions.keys import KeyOrder, guid_order, is_guid, natural_order
+from quaybook.sources.schemas import KEY, SCHEMAS, TEXT, conform, declared_schema
 
 
 def _table(name: str) -> property:
@@ -25,8 +26,16 @@ def _code_table(kind: str, key: str, *columns: str) -> property:
     return property(read, doc=f"The ``{kind}`` rows of ``ref_code``, keyed by ``{key}``.")
 
 
+def _usual_order(key_type: DataType) -> KeyOrder:
+    return guid_order if key_type == TEXT else natural_order
+
+
 class Tables:
-    """The twelve source tables, each opened on first use under its declared schema."""
+    """The twelve source tables, each opened on first use under its declared schema.
+
+    ``key_order`` decides which of several rates, links, roles or registrations is the first or the last. ``narrowed``
+    tables hold only what some shipments lead to.
+    """
 
     lines = _table("acc_transaction_lines")
     documents = _table("acc_transaction_header")
@@ -47,8 +56,17 @@ class Tables:
     ports = _code_table("PORT", "rl_pk", "rl_code", "rl_portname", "rl_rn_nkcountrycode")
     countries = _code_table("COUNTRY", "rn_pk", "rn_code", "rn_desc")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], folder: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        folder: str | None = None,
+        key_order: KeyOrder = natural_order,
+        narrowed: bool = False,
+    ):
         self.spark = spark
+        self.key_order = key_order
+        self.narrowed = narrowed
         self._open = cache(open_table)
         self._folder = folder
 
@@ -66,13 +84,21 @@ class Tables:
                 return conform(spark.read.parquet(tables.path(name)), name, key_type)
             return spark.read.schema(declared_schema(name, key_type)).parquet(tables.path(name))
 
-        tables = cls(spark, open_table, str(folder))
+        tables = cls(spark, open_table, str(folder), _usual_order(key_type))
         return tables
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, key_type: DataType = KEY) -> Tables:
         """Read the catalog tables ``<database>.<table>``, verifying their schemas."""
-        return cls(spark, lambda name: conform(spark.table(f"{database}.{name}"), name, key_type))
+
+        def open_table(name: str) -> DataFrame:
+            return conform(spark.table(f"{database}.{name}"), name, key_type)
+
+        return cls(spark, open_table, key_order=_usual_order(key_type))
+
+    def reopened(self, key_order: KeyOrder | None = None) -> Tables:
+        """The same tables with their files listed anew, and with another ``key_order`` if one is given."""
+        return Tables(self.spark, self._open.__wrapped__, self._folder, key_order or self.key_order, self.narrowed)
 
     def path(self, name: str) -> str | None:
         """Where the table's files lie, if these tables are a plain folder."""
@@ -83,13 +109,19 @@ class Tables:
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise KeyError(f"not source tables: {', '.join(unknown)}")
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
+
+        def open_table(name: str) -> DataFrame:
+            return frames[name] if name in frames else self[name]
+
+        return Tables(self.spark, open_table, key_order=self.key_order, narrowed=self.narrowed)
 
 
 Source = str | PathLike | Tables
 """What a job reads: a folder of Parquet tables, or tables that are already open."""
 
 
-def open_tables(spark: SparkSession, source: Source, check: bool = False) -> Tables:
-    """Resolve a job's ``source`` argument."""
-    return source if isinstance(source, Tables) else Tables.from_folder(spark, source, check)
+def open_tables(spark: SparkSession, source: Source, *keys: object, check: bool = False) -> Tables:
+    """Resolve a job's ``source`` argument. A folder is keyed by GUIDs if one of the job's ``keys`` is a GUID."""
+    if isinstance(source, Tables):
+        return source
+    return Tables.from_folder(spark, source, check, TEXT if any(map(is_guid, keys)) else KEY)

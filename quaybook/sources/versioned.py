@@ -6,6 +6,7 @@ deleted.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -48,11 +49,21 @@ class VersionedTable:
         self._format = file_format
         self.manifest = self._newest_manifest()
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_manifests/{number:010d}.json"
+
     def _newest_manifest(self) -> Manifest:
-        names = files.matching(self.spark, self.root, "_manifests/*.json")
-        if not names:
+        """Manifests are numbered without gaps, so a search finds the last one without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        if not (newest := bisect_left(range(1, bound), True, key=is_missing)):
             return Manifest()
-        return Manifest(**json.loads(files.read_text(self.spark, f"{self.root}/{names[-1]}")))
+        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(newest))))
 
     @property
     def exists(self) -> bool:
@@ -88,8 +99,7 @@ class VersionedTable:
         manifest = Manifest(
             self.manifest.number + 1, draft.schema, kept + draft.folders, {**self.manifest.notes, **notes}
         )
-        path = f"{self.root}/_manifests/{manifest.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        files.create_text(self.spark, self._manifest_path(manifest.number), json.dumps(asdict(manifest)))
         self.manifest = manifest
 
     def append(self, rows: DataFrame, **notes: object) -> None:

@@ -8,54 +8,67 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.functions.columns import named
 from quaybook.functions.money import TOTAL, or_zero
-from quaybook.operators.joins import all_present, lookup, skew_join
+from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.sheets.charges import keyed_jobs
-from quaybook.sources.scratch import materialize
+from quaybook.sources.keyed import KeyedTable
+from quaybook.sources.scratch import materialize, release
 from quaybook.sources.tables import Source, Tables, open_tables
 from quaybook.streaming.runner import REPLAY_BATCHES, Deployment, replay
 
 SHIPMENT_AND_COMPANY = ("js_pk", "jr_gc")
 JOB_AND_CURRENCY = ("jf_jh", "currency")
+_JOB_AND_COMPANY = ("jr_jh", "jr_gc")
 
 
-def _added_up(parts: DataFrame) -> DataFrame:
-    totals = parts.groupBy(*SHIPMENT_AND_COMPANY).agg(
+def _added_up(parts: DataFrame, *keys: str) -> DataFrame:
+    totals = parts.groupBy(*keys).agg(
         F.sum("charge_count").alias("charge_count"),
         *(F.sum(name).cast(TOTAL).alias(name) for name in ("total_sell", "total_cost")),
     )
     return totals.withColumn("profit", or_zero("total_sell") - or_zero("total_cost"))
 
 
+def _shipped_jobs(tables: Tables) -> DataFrame:
+    return lookup(keyed_jobs(tables).select("jr_jh", "js_pk"), tables.shipments.select("js_pk"), "js_pk", "left_semi")
+
+
 def start_shipment_totals(tables: Tables, charges: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Keep a table of revenue and cost per ``SHIPMENT_AND_COMPANY``.
 
-    A batch is summed per job before it is joined, and is then added to the stored rows that it affects. Its number is
-    committed with those rows, so a batch that is repeated after a restart counts once.
+    The running totals are stream state, so a batch reads nothing of the stored table and writes only the rows that it
+    changes. Charges whose job or shipment was unknown at the start are totalled per job in a waiting table, from which
+    :func:`current_shipment_totals` counts them as soon as both exist.
     """
-    jobs = keyed_jobs(tables).select("jr_jh", "js_pk")
-    jobs = materialize(lookup(jobs, tables.shipments.select("js_pk"), "js_pk", "left_semi"))
     table = deployment.table(tables.spark, SHIPMENT_AND_COMPANY)
+    waiting = KeyedTable(tables.spark, deployment.waiting, _JOB_AND_COMPANY)
+    figures = named(charge_count=F.lit(1), total_sell="jr_localsellamt", total_cost="jr_localcostamt")
+    parts = charges.where(all_present("jr_jh")).select(*_JOB_AND_COMPANY, *figures)
+    parts = lookup(parts, materialize(_shipped_jobs(tables)), "jr_jh")
+    parts = parts.withColumn("jr_jh", F.when(F.col("js_pk").isNull(), F.col("jr_jh")))
+
+    def store(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch)
+        table.upsert(changed.where(all_present("js_pk")).drop("jr_jh"))
+        waiting.upsert(changed.where(all_present("jr_jh")).drop("js_pk"))
+        release(changed)
+
+    return deployment.start_batches(_added_up(parts, *SHIPMENT_AND_COMPANY, "jr_jh"), store)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.manifest.notes.get("batch", -1):
-            return
-        per_job = batch.groupBy("jr_jh", "jr_gc").agg(
-            *named(charge_count=F.count("*"), total_sell=F.sum("jr_localsellamt"), total_cost=F.sum("jr_localcostamt"))
-        )
-        totals = _added_up(per_job.join(jobs, "jr_jh"))
-        if table.exists:
-            stored = skew_join(table.current(), totals, SHIPMENT_AND_COMPANY, "left_semi", match_nulls=True)
-            totals = _added_up(totals.unionByName(stored))
-        table.upsert(totals, batch=batch_id)
 
-    return deployment.start_batches(charges.select("jr_jh", "jr_gc", "jr_localsellamt", "jr_localcostamt"), add)
+def current_shipment_totals(tables: Tables, deployment: Deployment) -> DataFrame:
+    """The stored totals, together with those of the waiting charges whose job and shipment ``tables`` now hold."""
+    totals = deployment.table(tables.spark, SHIPMENT_AND_COMPANY).current()
+    if not (waiting := KeyedTable(tables.spark, deployment.waiting, _JOB_AND_COMPANY)).exists:
+        return totals
+    placed = waiting.current().join(_shipped_jobs(tables), "jr_jh").drop("jr_jh")
+    return _added_up(totals.unionByName(placed), *SHIPMENT_AND_COMPANY)
 
 
 def stream_shipment_totals(spark: SparkSession, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Keep each shipment's revenue and cost up to date as charges arrive."""
     tables = open_tables(spark, source)
     deployment = replay(tables, partial(start_shipment_totals, tables), "job_charge", batches=batches)
-    return deployment.table(spark, SHIPMENT_AND_COMPANY).current()
+    return current_shipment_totals(tables, deployment)
 
 
 def start_current_job_rates(rates: DataFrame, deployment: Deployment) -> StreamingQuery:

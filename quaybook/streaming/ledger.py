@@ -1,6 +1,8 @@
 """Streams of ledger documents and lines."""
 
+import time
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +12,84 @@ from quaybook.functions.columns import named
 from quaybook.functions.dates import day_of, days_between
 from quaybook.functions.ledger import CREDIT_NOTE, of_type
 from quaybook.functions.money import total
-from quaybook.operators.joins import all_present
+from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.audit.numbering import INVOICE_IDENTITY, numbered_payable_invoices
 from quaybook.plans.ledger import extracts
 from quaybook.plans.ledger.documents import lines_of
 from quaybook.plans.ledger.extracts import DEFAULT_COMPANY, RECEIVABLES, LineLookups
 from quaybook.plans.selection import CodeOrKey
-from quaybook.sources.scratch import materialize
+from quaybook.sources import files
+from quaybook.sources.scratch import materialize, release
 from quaybook.sources.tables import Source, Tables, open_tables
+from quaybook.sources.versioned import VERSION, VersionedTable
 from quaybook.streaming.runner import REPLAY_BATCHES, Deployment, replay
 
 LATE_POSTING_DAYS = 30
+REFRESH_SECONDS = 900
 
 POSTING_DAY = ("ah_gc", "ah_ledger", "invoice_day")
 DOCUMENT = ("ah_pk",)
 
 
+class _ReceivablesExport:
+    """Exports each batch to a folder of its own, and holds back the lines whose document or job is not there yet."""
+
+    def __init__(self, tables: Tables, company: CodeOrKey, deployment: Deployment, refresh_seconds: float):
+        self._tables, self._company, self._deployment = tables, company, deployment
+        self._refresh_seconds, self._stale_at = refresh_seconds, 0.0
+        self._waiting = VersionedTable(tables.spark, deployment.waiting)
+        self._prepared: list[DataFrame] = []
+
+    def _refresh(self) -> None:
+        tables = self._tables.reopened()
+        selected = extracts.select_documents(tables, RECEIVABLES, self._company)
+        documents = materialize(extracts.describe_documents(tables, RECEIVABLES, selected))
+        others = tables.documents.select("ah_pk").join(selected.select("ah_pk"), "ah_pk", "left_anti")
+        decided = materialize(others.union(documents.select("ah_pk")).toDF("al_ah"))
+        release(*self._prepared)
+        self._prepared = [documents, decided, *map(materialize, extracts.line_lookups(tables, RECEIVABLES))]
+        self._stale_at = time.monotonic() + self._refresh_seconds
+
+    def _stage(self, lines: DataFrame, number: int) -> None:
+        retried = []
+        if time.monotonic() >= self._stale_at:
+            self._refresh()
+            if retried := self._waiting.manifest.folders:
+                lines = lines.unionByName(self._waiting.read().drop(VERSION))
+        documents, decided, *lookups = self._prepared
+        exported = lines_of(self._tables.replace(acc_transaction_lines=lines), documents)
+        draft = f"{self._deployment.folder}/drafts/{uuid4().hex}"
+        extracts.format_lines(exported, RECEIVABLES, LineLookups(*lookups)).drop("ah_pk").write.parquet(draft)
+        undecided = lookup(lines.where(all_present("al_ah")), decided, "al_ah", "left_anti")
+        self._waiting.commit(self._waiting.write_draft(undecided), retried, batch=number, export=draft)
+
+    def __call__(self, lines: DataFrame, number: int) -> None:
+        """The batch's number and draft are committed with the waiting lines, so a repeated batch only finishes."""
+        if number > self._waiting.manifest.notes.get("batch", -1):
+            self._stage(lines, number)
+        if not files.exists(self._tables.spark, target := f"{self._deployment.result}/batch={number}"):
+            files.move(self._tables.spark, self._waiting.manifest.notes["export"], target)
+
+
 def start_receivables_export(
-    tables: Tables, company: CodeOrKey, lines: DataFrame, deployment: Deployment
+    tables: Tables,
+    company: CodeOrKey,
+    lines: DataFrame,
+    deployment: Deployment,
+    refresh_seconds: float = REFRESH_SECONDS,
 ) -> StreamingQuery:
     """Append the receivables extract's row for each arriving line to a folder, exactly once.
 
-    The documents and lookups are prepared once from ``tables``, so a batch costs only its joins.
+    The documents and lookups are prepared from ``tables`` for the first batch, and again for the first one after every
+    ``refresh_seconds``; other batches cost only their joins. A line that comes before its document or job waits, and is
+    tried again with each such refresh.
     """
-    selected = extracts.select_documents(tables, RECEIVABLES, company)
-    documents = materialize(extracts.describe_documents(tables, RECEIVABLES, selected))
-    lookups = LineLookups(*map(materialize, extracts.line_lookups(tables, RECEIVABLES)))
-    exported = lines_of(tables.replace(acc_transaction_lines=lines), documents)
-    rows = extracts.format_lines(exported, RECEIVABLES, lookups).drop("ah_pk")
-    return deployment.start(rows, lambda writer: writer.format("parquet").option("path", deployment.result))
+    return deployment.start_batches(lines, _ReceivablesExport(tables, company, deployment, refresh_seconds))
+
+
+def exported_receivables(spark: SparkSession, deployment: Deployment) -> DataFrame:
+    """The rows that :func:`start_receivables_export` has exported so far."""
+    return spark.read.parquet(deployment.result).drop("batch")
 
 
 def stream_ar_export(
@@ -47,7 +98,7 @@ def stream_ar_export(
     """Export a company's receivable invoice lines as they arrive, each exactly once."""
     tables = open_tables(spark, source)
     start = partial(start_receivables_export, tables, company)
-    return spark.read.parquet(replay(tables, start, "acc_transaction_lines", batches=batches).result)
+    return exported_receivables(spark, replay(tables, start, "acc_transaction_lines", batches=batches))
 
 
 def start_posting_counts(documents: DataFrame, deployment: Deployment) -> StreamingQuery:
@@ -100,21 +151,15 @@ def stream_document_totals(spark: SparkSession, source: Source, batches: int = R
 def start_duplicate_alerts(documents: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Append an alert to a log in the batch that brings a creditor's invoice number for the second time.
 
-    The state per number is its lowest and highest document, which tasks reduce before they shuffle. The log itself
-    remembers what was raised, so neither a third document nor a repeated batch raises it again.
+    The state per number is a few figures that tasks reduce before they shuffle. Among them is the sum of its documents'
+    batch times, which tells whether all but one came in the latest batch. So the log is never read.
     """
-    repeated = (
-        numbered_payable_invoices(documents)
-        .groupBy(*INVOICE_IDENTITY)
-        .agg(*named(seen_ah_pk=F.min("ah_pk"), repeat_ah_pk=F.max("ah_pk")))
-        .where(F.col("seen_ah_pk") != F.col("repeat_ah_pk"))
-    )
-    log = deployment.table(documents.sparkSession, INVOICE_IDENTITY)
-
-    def append_new(alerts: DataFrame, _: int) -> None:
-        log.upsert(alerts.join(log.read(), list(INVOICE_IDENTITY), "left_anti") if log.exists else alerts)
-
-    return deployment.start_batches(repeated, append_new)
+    stamped = numbered_payable_invoices(documents).withColumn("came", F.unix_millis(F.current_timestamp()))
+    came = F.col("came").cast("decimal(18,0)")
+    revealed = (F.count("*") > 1) & (F.sum(came) == F.min(came) + (F.count("*") - 1) * F.max(came))
+    figures = named(seen_ah_pk=F.min("ah_pk"), repeat_ah_pk=F.max("ah_pk"), revealed=revealed)
+    alerts = stamped.groupBy(*INVOICE_IDENTITY).agg(*figures).where("revealed").drop("revealed")
+    return deployment.start_upserts(alerts, INVOICE_IDENTITY)
 
 
 def stream_duplicate_invoice_alerts(spark: SparkSession, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -56,7 +56,8 @@ class Deployment:
     """Where a streaming job keeps its result and its progress, and how it runs.
 
     With an ``interval`` such as ``1 minute`` the job keeps running. Without one it takes in what has arrived and stops.
-    Starting it again on the same ``folder`` resumes it. ``state_partitions`` is fixed by the first start.
+    Starting it again on the same ``folder`` resumes it. ``state_partitions``, by default the session's shuffle
+    partitions, is fixed by the first start.
     """
 
     folder: str
@@ -68,6 +69,11 @@ class Deployment:
         """The folder of the job's output."""
         return f"{self.folder}/result"
 
+    @property
+    def waiting(self) -> str:
+        """The folder of what arrived before the row that it belongs to."""
+        return f"{self.folder}/waiting"
+
     def start(self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
         """Start writing ``stream`` with the writer that ``sink`` sets up."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
@@ -98,7 +104,7 @@ def _as_files(tables: Tables, name: str, batches: int) -> tuple[str, int]:
     folder, rows = tables.path(name), tables[name]
     if folder is None or len(rows.inputFiles()) < max(batches, 2):
         folder = temporary_path(tables.spark)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows.repartition(max(batches, tables.spark.sparkContext.defaultParallelism)).write.parquet(folder)
         rows = tables.spark.read.schema(rows.schema).parquet(folder)
     return folder, len(rows.inputFiles())
 
@@ -110,7 +116,6 @@ def replay(tables: Tables, start: Callable[..., StreamingQuery], *names: str, ba
     streams = [
         read_arrivals(spark, folder, name, math.ceil(files / batches)) for name, (folder, files) in inboxes.items()
     ]
-    partitions = min(sum(files for _, files in inboxes.values()), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    deployment = Deployment(output_folder(spark, None, "stream"), state_partitions=partitions)
+    deployment = Deployment(output_folder(spark, None, "stream"))
     start(*streams, deployment).awaitTermination()
     return deployment

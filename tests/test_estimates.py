@@ -49,6 +49,13 @@ def test_percentiles_keep_every_digit_of_a_huge_maximum(spark):
     assert values(found, "p50") == sorted(amounts)
 
 
+def test_a_percentile_of_huge_amounts_is_one_of_them(spark):
+    amounts = [*map(Decimal, ("1234567890123.4567", "2234567890123.4569", "9234567890123.4561"))]
+    lines = [line(key, 1, al_osamount=amount) for key, amount in enumerate(amounts)]
+    found = estimates.approx_line_amount_percentiles(spark, make_tables(spark, acc_transaction_lines=lines))
+    assert values(found, "p50", "p90") == [(amounts[1], amounts[2])]
+
+
 def test_frequent_texts(spark, folder):
     exact = connect(folder).sql("""
         SELECT al_desc, count(*) FROM acc_transaction_lines WHERE al_desc IS NOT NULL GROUP BY al_desc

@@ -5,17 +5,22 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quaybook import Tables
 from quaybook.models.anomalies import unusual_payable_scores
-from quaybook.models.coding import charge_group_classifier, export_code_suggestions, predict_charge_groups
-from quaybook.models.forecast import lane_volume_forecast
+from quaybook.models.coding import (
+    charge_group_classifier,
+    export_code_suggestions,
+    load_charge_group_model,
+    predict_charge_groups,
+)
+from quaybook.models.forecast import lane_volume_forecast, network_forecast
 from quaybook.models.freight_cost import shipment_cost_estimate
 from quaybook.models.late_arrivals import late_arrival_risk
 from quaybook.models.segments import HABITS, debtor_segments
+from quaybook.plans.ledger.export_codes import export_codes
 from tests.rows import COMPANY, charge, charge_code, document, job, job_rate, leg, line, map_rule, shipment
 from tests.support import connect, frame, make_tables, values
 
@@ -31,14 +36,16 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_classifier_beats_the_commonest_group_and_can_be_reloaded(spark, data_folder, tmp_path):
+def test_classifier_beats_the_commonest_group_and_can_be_retrained(spark, data_folder, tmp_path):
+    charge_group_classifier(spark, data_folder / "sf0.001", cutoff="2023-02-01", model_folder=tmp_path / "model")
     scored = charge_group_classifier(spark, data_folder / "sf0.01", model_folder=tmp_path / "model").toPandas()
     assert scored.predicted_group.notna().all() and scored.confidence.between(0, 1).all()
     known = scored[scored.actual_group.notna()]
     assert (known.predicted_group != known.actual_group).sum() <= (known.actual_group != "FRT").sum() / 3
 
     new_lines = frame(spark, "al_desc string", [("Customs clearance - 2 @ 40/ENTRY",)])
-    model = PipelineModel.load(str(tmp_path / "model"))
+    assert len(list(tmp_path.glob("model/model-*"))) == 2
+    model = load_charge_group_model(spark, tmp_path / "model")
     assert values(predict_charge_groups(model, new_lines), "predicted_group") == ["BRK"]
 
 
@@ -155,7 +162,22 @@ def test_forecast_with_a_short_or_ancient_history(spark):
         for key, (origin, day) in enumerate(departures)
     ]
     forecast = lane_volume_forecast(spark, make_tables(spark, job_shipment=shipments))
-    assert values(forecast, "origin_country", "forecast") == [("JP", pytest.approx(0))] * 13 + [("MY", 2)] * 13
+    expected = [("JP", pytest.approx(0))] * 13 + [("MY", pytest.approx(2))] * 13
+    assert values(forecast, "origin_country", "forecast") == expected
+
+
+def test_one_more_shipment_barely_moves_the_forecast_at_any_growth():
+    weeks = np.arange(-156.0, 0)
+    for recent in range(5, 100):
+        counts = np.where(weeks < -26, 20.0, recent)
+        more = counts + (weeks == -3)
+        assert network_forecast(weeks, more) == pytest.approx(network_forecast(weeks, counts), rel=0.02)
+
+
+def test_a_season_from_years_ago_still_counts():
+    weeks = np.arange(-208.0, 0)
+    peaked = np.where((weeks % 52 < 13) & (weeks < -104), 900.0, 300.0)
+    assert network_forecast(weeks, peaked).mean() > 1.1 * network_forecast(weeks, np.full(208, 300.0)).mean()
 
 
 def test_planted_anomalies_get_the_highest_scores_and_their_reasons(spark):
@@ -201,6 +223,24 @@ def test_hidden_export_codes_are_recovered(spark, data_folder):
     assert len(used) > 40 and np.mean(used) >= 0.9
 
 
+def test_rules_withheld_from_a_real_map_are_recovered(spark, data_folder):
+    """The sample's second map shares export codes among charge codes. A third of those codes lose their rules."""
+    tables = Tables.from_folder(spark, data_folder / "sf0.01")
+    codes = tables["ref_code"].where(F.col("ref_kind") == "CHARGE")
+
+    def with_rules(rules):
+        as_map = rules.toDF("ref_pk", "prefix", "ap_code", "ar_code").withColumn("ref_kind", F.lit("MAP"))
+        return tables.replace(ref_code=codes.unionByName(as_map, allowMissingColumns=True))
+
+    supplied = spark.read.parquet(str(data_folder / "sf0.01" / "ref_export_map.parquet"))
+    mapped = values(export_codes(with_rules(supplied)), "al_ac", "ac_code", "ap_code", "ar_code")
+    withheld = {(ledger, row[0]): code for row in mapped[::3] for ledger, code in zip(("AP", "AR"), row[2:]) if code}
+    known = frame(spark, "key long, code string, ap string, ar string", mapped[1::3] + mapped[2::3])
+    best = values(export_code_suggestions(spark, with_rules(known), 1), "ledger", "ac_pk", "suggested_code")
+    hits = [code == withheld[ledger, key] for ledger, key, code in best if (ledger, key) in withheld]
+    assert len(hits) > 50 and np.mean(hits) >= 0.75
+
+
 def test_suggestions_for_an_unused_code_and_for_a_ledger_without_rules(spark):
     codes = [charge_code(1, "FRT", "FRT"), charge_code(2, "CUS", "BRK"), charge_code(3, "EDI", "BRK")]
     rules = [map_rule(40, "F%"), map_rule(41, "C%")]

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quaybook.operators import similarity
 from quaybook.operators.components import with_components
 from quaybook.operators.graphs import page_rank, shortest_paths
 from quaybook.operators.intervals import build_timeline, lookup_timeline
-from quaybook.operators.joins import join_children, skew_join
+from quaybook.operators.joins import join_children, keep, skew_join
 from quaybook.operators.ordered import asof_join, preceding_max, quantile, running_sums, value_distribution
 from quaybook.operators.patterns import pattern_join
-from quaybook.operators.pruning import keep, prune
 from quaybook.operators.similarity import similar_pairs
 from quaybook.operators.sizing import is_small
 from tests.support import frame, values
@@ -53,12 +53,15 @@ def test_join_children_is_a_left_join(spark):
     assert values(join_children(parents, children, "k"), "k", "p", "c") == values(parents.join(children, "k", "left"))
 
 
-def test_pruning_keeps_every_wanted_row_and_few_others(spark):
+@pytest.mark.parametrize("broadcast_limit", [-1, "1m"])
+def test_keep_gives_exactly_the_wanted_rows(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rows = spark.range(-5000, 5000)
     wanted = frame(spark, "a int, b long", [(-7, None), (-7, 12), (None, 99999)])
-    assert {-7, 12} <= set(kept := values(prune(rows, "id", wanted), "id")) and len(kept) < 5
-    assert prune(rows, "id", rows).count() == 10000
+    assert values(keep(rows, "id", wanted), "id") == [-7, 12]
+    assert keep(rows, "id", rows).count() == 10000
     assert values(keep(rows, "id", wanted.select("a")), "id") == [-7]
+    assert keep(rows, "id", wanted.limit(0)).isEmpty()
 
 
 def test_smallness_follows_the_broadcast_threshold(spark, configure):
@@ -216,3 +219,19 @@ def test_similar_pairs_against_all_pairs(spark, chance, crowd):
     missed = expected - set(found)
     assert all(texts[i] != texts[j] for i, j, _ in missed)
     assert len(missed) <= 0.05 * sum(texts[i] != texts[j] for i, j, _ in expected)
+
+
+def test_a_shared_suffix_makes_few_candidates_and_loses_no_pair(spark, chance, monkeypatch):
+    # The firms are made up for the test.
+    stems = {"".join(chance.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=7)) for _ in range(8000)}
+    names = [f"{stem}INTERNATIONALFREIGHTFORWARDINGSDNBHD" for stem in sorted(stems)]
+    measure, candidates = similarity._similar, []
+    monkeypatch.setattr(similarity, "_similar", lambda *given: candidates.append(given[0].count()) or measure(*given))
+    rows = frame(spark, "id long, name string", list(enumerate(names)))
+    found = set(values(similar_pairs(rows, "id", "name", Fraction(4, 5)), "low", "high"))
+    assert candidates[0] < 0.01 * math.comb(len(names), 2)
+
+    grams = [{name[i : i + 3] for i in range(len(name) - 2)} for name in names]
+    some = itertools.combinations(range(0, len(names), 6), 2)
+    expected = {(i, j) for i, j in some if 9 * len(grams[i] & grams[j]) >= 4 * (len(grams[i]) + len(grams[j]))}
+    assert expected and expected <= found

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quaybook import Tables
 from quaybook.plans.ledger.extracts import PAYABLES, ap_master_extract
+from quaybook.plans.publishing import monthly_files
 from quaybook.plans.publishing.archive import SheetArchive
 from quaybook.plans.publishing.backfill import SheetBackfill
 from quaybook.plans.publishing.monthly_files import REJECTS, ControlTotalError, MonthlyExport
@@ -16,7 +17,6 @@ from quaybook.plans.selection import ALL_SHIPMENTS
 from quaybook.plans.sheets.charge_sheet import charge_sheet
 from quaybook.plans.sheets.header import header_sheet
 from quaybook.sources import files
-from quaybook.sources.versioned import VersionedTable
 from tests.faults import Stopped, fail_on_call
 from tests.rows import COMPANY, JOB, charge, charge_code, document, job, line, map_rule, shipment
 from tests.support import assert_same_rows, frame, make_tables, values
@@ -34,10 +34,10 @@ def books(spark, rules, lines, documents=(1, 2, 3)):
 
 
 def test_export_files_hold_exactly_the_extract_in_job_order(spark, scrambled_folder, tmp_path):
-    export = MonthlyExport(spark, tmp_path, PAYABLES)
-    export.export(Tables.from_folder(spark, scrambled_folder), "MY1")
+    export = MonthlyExport(spark, tmp_path / "out", PAYABLES, "MY1")
+    written = export.export(Tables.from_folder(spark, scrambled_folder))
     extract = ap_master_extract(spark, scrambled_folder)
-    assert_same_rows(export.rows().select(*extract.columns), extract)
+    assert_same_rows(written.select(*extract.columns), extract)
     assert len(export.folders()) > 12
     for folder in export.folders().values():
         (path,) = Path(folder).glob("*.csv")
@@ -50,27 +50,37 @@ def test_export_files_hold_exactly_the_extract_in_job_order(spark, scrambled_fol
 
 def test_exporting_a_month_again_replaces_its_files_and_rejects_only(spark, tmp_path):
     lines = [(1, 1, 30), (2, 1, 31), (3, 2, 30), (4, 2, 31)]
-    first = MonthlyExport(spark, tmp_path, PAYABLES)
-    first.export(books(spark, [map_rule(40, "FRT")], lines), "MY1")
-    again = MonthlyExport(spark, tmp_path, PAYABLES)
-    again.export(books(spark, [map_rule(40, "%")], lines), "MY1", months=["2024-01"])
-    assert values(again.rows(), "invoice_month", "outcome", "local_amount") == [
+    export = MonthlyExport(spark, tmp_path / "out", PAYABLES, "MY1")
+    export.export(books(spark, [map_rule(40, "FRT")], lines))
+    february = set(Path(export.folders()["2024-02"]).iterdir())
+    written = export.export(books(spark, [map_rule(40, "%")], lines), months=["2024-01"])
+    assert values(written, "invoice_month", "outcome", "local_amount") == [
         ("2024-01", "sent", 1),
         ("2024-01", "sent", 2),
         ("2024-02", "rejects", 4),
         ("2024-02", "sent", 3),
         ("unknown", "rejects", None),
     ]
-    assert again.folders()["2024-02"] == first.folders()["2024-02"]
-    assert "2024-01" not in again.folders(REJECTS)
+    assert set(Path(export.folders()["2024-02"]).iterdir()) == february
+    assert "2024-01" not in export.folders(REJECTS)
+    assert listed_amounts(tmp_path / "out") == ["", "1.0000", "2.0000", "3.0000", "4.0000"]
 
 
-def test_files_that_do_not_add_up_are_not_published(spark, tmp_path, monkeypatch):
-    write_draft = VersionedTable.write_draft
-    monkeypatch.setattr(VersionedTable, "write_draft", lambda table, rows: write_draft(table, rows.limit(1)))
+def listed_amounts(root: Path) -> list[str]:
+    """What an import finds by listing the files."""
+    return sorted(row["local_amount"] for path in root.rglob("*.csv") for row in csv.DictReader(path.open()))
+
+
+def test_a_listing_stays_true_after_a_rerun_another_company_and_a_failed_check(spark, tmp_path, monkeypatch):
+    tables, root = books(spark, [map_rule(40, "FRT")], [(1, 1, 30), (2, 2, 31)], documents=(1, 2)), tmp_path / "out"
+    for company in ("MY1", "MY1", "MY2"):
+        MonthlyExport(spark, root, PAYABLES, company).export(tables)
+        assert listed_amounts(root) == ["1.0000", "2.0000"]
+    published, write = set(root.rglob("*")), monthly_files._write_months
+    monkeypatch.setattr(monthly_files, "_write_months", lambda rows, tree: write(rows.limit(1), tree))
     with pytest.raises(ControlTotalError):
-        MonthlyExport(spark, tmp_path, PAYABLES).export(books(spark, [], []), "MY1")
-    assert MonthlyExport(spark, tmp_path, PAYABLES).folders(REJECTS) == {}
+        MonthlyExport(spark, root, PAYABLES, "MY1").export(tables)
+    assert set(root.rglob("*")) == published
 
 
 def test_a_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatch):
@@ -107,9 +117,10 @@ def test_a_backfill_resumes_after_a_half_written_step(spark, tmp_path, monkeypat
         job_header=[job(key, key) for key in range(4)],
         job_charge=[charge(5, jr_jh=key) for key in (0, 1, 2, 2, 3)],
     )
-    fail_on_call(monkeypatch, files, "create_text", 2)
+    # Two commits stage the inputs, and two more each complete a month.
+    fail_on_call(monkeypatch, files, "create_text", 5)
     with pytest.raises(Stopped):
-        SheetBackfill(spark, tmp_path).run(tables, months_per_step=2)
+        SheetBackfill(spark, tmp_path).run(tables)
     first_files = set(SheetBackfill(spark, tmp_path).rows().inputFiles())
 
     backfill = SheetBackfill(spark, tmp_path)

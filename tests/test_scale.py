@@ -11,10 +11,13 @@ from quaybook.operators.ordered import running_sums
 from quaybook.plans.ledger.export_codes import ledger_line_export_codes
 from quaybook.plans.ledger.extracts import PAYABLES, ar_extract_for_debtor_period, extract_rows, ledger_extract
 from quaybook.plans.ledger.rates import converted_lines
-from quaybook.plans.selection import ALL_SHIPMENTS
+from quaybook.plans.selection import ALL_SHIPMENTS, for_shipments
 from quaybook.plans.sheets.charge_sheet import charge_sheet
+from quaybook.plans.sheets.header import header_sheet
 from quaybook.plans.shipments.consols import shipment_consol_routing
-from quaybook.sources.schemas import SCHEMAS
+from quaybook.plans.shipments.parties import with_parties
+from quaybook.session import SKEW_SETTINGS
+from quaybook.sources.schemas import SCHEMAS, table_with
 from tests.rows import COMPANY
 from tests.support import make_tables
 
@@ -117,13 +120,48 @@ def test_extract_parameters_reach_the_scans(spark, data_folder):
     assert "EqualTo(oh_code,KEYACCT)" in read["org_header"] and "addresses" not in read["org_header"]
 
 
+def travelled_shipment(tables: Tables) -> int:
+    """A shipment with a consol and a posted charge, so that its sheet needs every table."""
+    posted = tables.charges.join(tables.lines, F.expr("jr_al_apline = al_pk AND al_ah IS NOT NULL"))
+    linked = tables.jobs.join(tables.links, F.expr("jh_parentid = jn_js AND jn_jk IS NOT NULL"))
+    return linked.join(posted, F.expr("jh_pk = jr_jh")).agg(F.min("jn_js")).first()[0]
+
+
 def test_a_single_shipment_reaches_the_scans(spark, data_folder):
-    read = scans(charge_sheet(Tables.from_folder(spark, data_folder / "sf0.001"), 42))
+    tables = Tables.from_folder(spark, data_folder / "sf0.001")
+    read = scans(charge_sheet(tables, key := travelled_shipment(tables)))
     for table, column in (("job_shipment", "js_pk"), ("job_header", "jh_parentid"), ("job_con_ship_link", "jn_js")):
-        assert f"EqualTo({column},42)" in read[table]
+        assert f"EqualTo({column},{key})" in read[table]
     assert "js_goodsdescription" not in read["job_shipment"] and "al_desc" not in read["acc_transaction_lines"]
 
 
+def test_key_bounds_of_a_single_shipment_reach_the_large_scans(spark, data_folder):
+    tables = Tables.from_folder(spark, data_folder / "sf0.001")
+    key = travelled_shipment(tables)
+    sheet, header = charge_sheet(tables, key), header_sheet(tables, key, "JP")
+    read = scans(sheet) | {"job_ex_rate": scans(header)["job_ex_rate"]}
+    for column in ("jr_jh", "jf_jh", "al_pk", "ah_pk"):
+        assert all(f"{bound}ThanOrEqual({column}," in read[table_with(column)] for bound in ("Greater", "Less"))
+    own_jobs = tables.jobs.where(F.col("jh_parentid") == key).select(F.col("jh_pk").alias("jr_jh"))
+    assert for_shipments(tables, key).charges.count() == tables.charges.join(own_jobs, "jr_jh").count()
+
+
+def test_organisations_are_narrowed_before_they_are_ranked(spark, data_folder):
+    tables = for_shipments(Tables.from_folder(spark, data_folder / "sf0.001"), 42)
+    plan = with_parties(tables, tables.shipments)._jdf.queryExecution().optimizedPlan().toString()
+    rankings = plan.split("Window [")[1:]
+    assert len(rankings) == 2 and all("Join LeftSemi" in below for below in rankings)
+
+
+def test_building_a_job_leaves_the_session_as_it_was(spark, data_folder, configure):
+    configure(SKEW_SETTINGS)
+    for name in SKEW_SETTINGS:
+        spark.conf.unset(name)
+    before = spark.conf.getAll
+    ledger_line_export_codes(spark, data_folder / "sf0.001")
+    assert spark.conf.getAll == before
+
+
 def test_code_tables_are_broadcast_only_while_they_are_small(spark, data_folder, configure):
     def plan():
         return ledger_line_export_codes(spark, data_folder / "sf0.001")._jdf.queryExecution().executedPlan().toString()

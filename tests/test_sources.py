@@ -15,7 +15,7 @@ from quaybook.sources.keyed import KeyedTable
 from quaybook.sources.line_dumps import LINES, LineIntake
 from quaybook.sources.loading import load_source_tables, stored_tables
 from quaybook.sources.schemas import SCHEMAS, SourceError
-from quaybook.sources.scratch import materialize, shared_folder
+from quaybook.sources.scratch import materialize, release, shared_folder
 from quaybook.sources.versioned import VersionedTable
 from tests.rows import JOB, line
 from tests.support import assert_same_rows, frame, make_tables, values
@@ -95,6 +95,37 @@ def test_each_record_lands_once_in_the_table_or_in_quarantine(spark, tmp_path):
     ]
 
 
+def test_a_late_file_loads_once_however_its_folder_is_spelt(spark, tmp_path):
+    dump, intake = tmp_path / "a dump", LineIntake(spark, tmp_path / "lines")
+    dump.mkdir()
+    for key, spelling in enumerate([f"{dump}/", f"file:{tmp_path}/./a dump"]):
+        (dump / f"part [{key}].csv").write_text(f"{','.join(LINES.names)}\n{key},9,,,USD,text,1,,\n")
+        intake.ingest(dump)
+        intake.ingest(spelling)
+    assert values(intake.records(), "al_pk", "status") == [(0, "loaded"), (1, "loaded")]
+
+    (dump / "other.csv").write_text(f"{','.join(reversed(LINES.names))}\n,,1,text,USD,,,9,2\n")
+    with pytest.raises(SourceError, match="other.csv lacks the headings"):
+        intake.ingest(dump)
+    assert intake.records().count() == 2
+
+
+def test_crlf_loads_and_amounts_are_never_rounded(spark, tmp_path):
+    # The records are made up for the test.
+    records = ['1,9,,,USD,"a\r\nb\r",1.50000,,2', "2,9,,,USD,x,1.23456,,", '3,9,,,USD,y,1E-4,,"7"']
+    (tmp_path / "dump").mkdir()
+    content = "\r\n".join([",".join(LINES.names), *records, "4,9,,,USD,z,1E-5,,", ""])
+    (tmp_path / "dump" / "lines.csv").write_bytes(content.encode("utf-8-sig"))
+    intake = LineIntake(spark, tmp_path / "lines")
+    intake.ingest(tmp_path / "dump")
+    assert values(intake.records(), "al_pk", "al_desc", "al_lineamount", "al_gstvat", "status") == [
+        (1, "a\r\nb\r", Decimal("1.5"), 2, "loaded"),
+        (2, "x", None, None, "bad_amount"),
+        (3, "y", Decimal("0.0001"), 7, "loaded"),
+        (4, "z", None, None, "bad_amount"),
+    ]
+
+
 def test_a_draft_is_invisible_until_committed(spark, tmp_path):
     root = tmp_path / "a table"
     table = VersionedTable(spark, root)
@@ -125,6 +156,24 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path)
         assert len(table.manifest.folders) <= 3
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_versions=3)
+    table.upsert(spark.range(50_000).withColumn("value", F.xxhash64("id")))
+    base = table.manifest.folders[0]
+    for step in range(7):
+        table.upsert(frame(spark, "id long, value long", [(step % 3, step)]))
+    assert table.manifest.folders[0] == base and len(table.manifest.folders) <= 3
+    assert values(KeyedTable(spark, tmp_path, ["id"]).current().where("id < 3")) == [(0, 6), (1, 4), (2, 5)]
+
+
+def test_only_intermediate_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own, stored = spark.read.parquet(f"{tmp_path}/own"), materialize(spark.range(3))
+    release(own, stored)
+    assert own.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in stored.inputFiles())
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert values(stored, "id") == [0, 1, 2]

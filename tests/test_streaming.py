@@ -18,8 +18,8 @@ from quaybook.sources.versioned import VersionedTable
 from quaybook.streaming import job_costing, ledger, runner
 from quaybook.streaming.runner import Deployment, read_arrivals
 from tests.faults import fail_on_call
-from tests.rows import document
-from tests.support import arrow_table, assert_matches_sql, connect, values
+from tests.rows import COMPANY, JOB, charge, document, line, shipment
+from tests.support import arrow_table, assert_matches_sql, connect, make_tables, values
 
 DOCUMENTS, LINES = "acc_transaction_header", "acc_transaction_lines"
 
@@ -76,7 +76,43 @@ def test_export_repeats_no_line_when_a_batch_is_run_again(spark, scrambled_folde
         record.unlink()
     deliver_half(scrambled_folder, tmp_path, LINES, 1)
     catch_up(spark, start, tmp_path, [LINES], deployment)
-    assert_matches_sql(spark.read.parquet(deployment.result), connect(scrambled_folder), statement("stream_ar_export"))
+    exported = ledger.exported_receivables(spark, deployment)
+    assert_matches_sql(exported, connect(scrambled_folder), statement("stream_ar_export"))
+
+
+def test_a_running_export_holds_a_line_until_its_document_arrives(spark, tmp_path):
+    documents = [document(1, "AR"), document(2, "AP")]
+
+    def open_table(name):
+        return make_tables(spark, ref_code=[COMPANY], job_header=[JOB], acc_transaction_header=documents)[name]
+
+    def deliver(*lines):
+        pq.write_table(arrow_table(LINES, list(lines)), tmp_path / "landing")
+        (tmp_path / "landing").rename(tmp_path / "inbox" / f"{lines[0]['al_pk']}.parquet")
+        query.processAllAvailable()
+        return values(ledger.exported_receivables(spark, deployment), "al_pk")
+
+    (tmp_path / "inbox").mkdir()
+    deployment = Deployment(f"{tmp_path}/job", interval="100 milliseconds")
+    arrivals = read_arrivals(spark, tmp_path / "inbox", LINES)
+    query = ledger.start_receivables_export(Tables(spark, open_table), "MY1", arrivals, deployment, refresh_seconds=0)
+    try:
+        assert deliver(line(1, 1), line(2, 2), line(3, 3), line(4, 4)) == [1]
+        documents.append(document(3, "AR"))
+        assert deliver(line(5, 1)) == [1, 3, 5]
+    finally:
+        query.stop()
+    assert values(VersionedTable(spark, deployment.waiting).read(), "al_pk") == [4]
+
+
+def test_charges_that_come_before_their_job_count_once_it_exists(spark, tmp_path):
+    (tmp_path / "job_charge").mkdir()
+    deployment = Deployment(f"{tmp_path}/job", state_partitions=1)
+    for step, jobs in enumerate([[], [JOB]]):
+        tables = make_tables(spark, job_shipment=[shipment(1)], job_header=jobs)
+        pq.write_table(arrow_table("job_charge", [charge(5 + step)]), tmp_path / "job_charge" / f"{step}.parquet")
+        catch_up(spark, partial(job_costing.start_shipment_totals, tables), tmp_path, ["job_charge"], deployment)
+    assert values(job_costing.current_shipment_totals(tables, deployment)) == [(1, 100, 2, 11, 11, 0)]
 
 
 def test_one_alert_is_raised_in_the_batch_that_reveals_it(spark, tmp_path):

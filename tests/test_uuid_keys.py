@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quaybook import Tables
+from quaybook.cli import main
+from quaybook.functions.keys import guid_order
 from quaybook.plans.ledger.extracts import PAYABLES, RECEIVABLES, ledger_extract
 from quaybook.plans.selection import shipment_key
 from quaybook.plans.sheets.charge_sheet import STANDING_SHIPMENT, charge_sheet
 from quaybook.plans.sheets.header import header_sheet
 from quaybook.sources.schemas import KEY, SCHEMAS, TEXT, declared_schema
-from tests.support import assert_same_rows
+from tests.rows import COMPANY, JOB, charge, document, job_rate, line, shipment
+from tests.support import arrow_table, assert_same_rows, frame, values
 
 
 def with_uuids(value, data_type):
@@ -48,3 +51,49 @@ def test_sheets(both, report, option):
     keys = [name for name in expected.columns if name.endswith("_pk")]
     assert not found.isEmpty()
     assert_same_rows(found.drop(*keys), expected.drop(*keys))
+
+
+def test_guids_sort_by_their_last_group_first(spark):
+    # Each has one byte set, from the least significant to the most.
+    guids = [str(UUID(int=1 << 8 * (15 - at))) for at in (0, 1, 2, 3, 4, 5, 6, 7, 9, 8, 15, 14, 13, 12, 11, 10)]
+    ordered = frame(spark, "key string", [(guid,) for guid in sorted(guids)]).orderBy(guid_order("key"))
+    assert [row.key for row in ordered.collect()] == guids
+
+
+@pytest.fixture(scope="module")
+def guid_folder(tmp_path_factory):
+    """One yen line and one dollar line. Of the two dollar rates, the one that is first as a GUID is last as text."""
+    tables = dict(
+        ref_code=[COMPANY | dict(ref_pk=0xABC)],
+        job_shipment=[shipment(0xDEF)],
+        job_header=[JOB | dict(jh_parentid=0xDEF)],
+        job_charge=[charge(7, "SGD", jr_gc=0xABC)],
+        job_ex_rate=[job_rate(2, "USD", 4), job_rate(2**62, "USD", 5)],
+        acc_transaction_header=[document(1, "AP", ah_gc=0xABC), document(2, "AR", ah_gc=0xABC)],
+        acc_transaction_lines=[line(n, n // 2, "JPY" if n % 2 else "USD", al_lineamount=20) for n in range(2, 6)],
+    )
+    folder = tmp_path_factory.mktemp("guids")
+    for name, schema in SCHEMAS.items():
+        rows = [with_uuids(row, schema) for row in arrow_table(name, tables.get(name, [])).to_pylist()]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(declared_schema(name, TEXT)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return folder
+
+
+OF_COMPANY = f"--set company={str(UUID(int=0xABC)).upper()}"
+OF_SHIPMENT = f"--set shipments={str(UUID(int=0xDEF)).upper()} --set home_currency=SGD"
+RATES = "local_amount todays_rate"
+
+
+@pytest.mark.parametrize(
+    "command, columns, expected",
+    [
+        (f"ap_master_extract {OF_COMPANY} --set home_currency=JPY", RATES, [(4, None), (20, 1)]),
+        (f"ar_master_extract {OF_COMPANY} --set home_currency=JPY --text-order", RATES, [(5, None), (20, 1)]),
+        (f"shipment_charge_sheet {OF_COMPANY} {OF_SHIPMENT}", "cost_sub_total", ["7.00"]),
+        (f"shipment_header_sheet {OF_SHIPMENT}", "base_rate1_display", ["USD : SGD 4.00"]),
+    ],
+)
+def test_the_command_line_takes_guids_and_a_home_currency(spark, guid_folder, tmp_path, command, columns, expected):
+    main([*command.split(), "--source", str(guid_folder), "--output", f"{tmp_path}/out"])
+    assert values(spark.read.parquet(f"{tmp_path}/out"), *columns.split()) == expected
