@@ -64,7 +64,7 @@ def state_maps(machine: TokenTransducer, first: int, chunks: np.ndarray) -> np.n
 
 
 def prefix_scan(following: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compose each map with all before it. Row ``i`` sends the entry ``j`` to ``following[i, j]`` at ``counts[i, j]``."""
+    """Compose each map with all before it. Map ``i`` sends entry ``j`` to ``following[i, j]`` at ``counts[i, j]``."""
     following, counts, distance = following.copy(), counts.copy(), 1
     while distance < len(following):
         through = following[:-distance]

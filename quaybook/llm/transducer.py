@@ -51,7 +51,7 @@ class _Splitter:
         return self._kinds[char]
 
     def step(self, run: str, held: str, char: str, output: list[str]) -> tuple[str, str]:
-        """Read a character or a ``_BREAK``, and output both. ``run`` is the open piece's kind; ``held`` is undecided."""
+        """Read a character or a ``_BREAK``. ``run`` is the kind of the open piece, and ``held`` is undecided input."""
         kind = self._kind(char) if char else None
         if held in _OPEN_CONTRACTIONS:
             if held + char in CONTRACTIONS:
