@@ -61,6 +61,20 @@ class FenwickMax:
         return value
 
 
+def without_surplus(matches: Sequence[Match], min_words: int) -> list[Match]:
+    """The shorter matches, and of those with ``min_words`` or more the fewest that cover the same words of the text.
+
+    Periodic text matches its source at every shift, and each of those would be aligned to remove the same words again.
+    """
+    cover = []
+    for match in sorted((match for match in matches if match.length >= min_words), key=lambda m: (m.start, -m.length)):
+        if not cover or match.end > cover[-1].end:
+            if len(cover) > 1 and match.start <= cover[-2].end:
+                cover.pop()
+            cover.append(match)
+    return cover + [match for match in matches if match.length < min_words]
+
+
 def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     """The score of the best chain that ends in each match, and the match before it there, or -1.
 

@@ -94,7 +94,7 @@ def _long_seeds(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataF
     stretches = merge_spans(window_starts).withColumns(
         {"start": F.greatest("start", F.lit(0)), "end": F.col("end") + rule.window - 1}
     )
-    stretches = stretches.where(F.col("end") - F.col("start") >= rule.min_words)
+    stretches = stored(stretches.where(F.col("end") - F.col("start") >= rule.min_words))
     excerpts = stretches.join(_word_lists(texts, stretches.select(*DOC_KEY)), DOC_KEY)
     excerpts = excerpts.select(*DOC_KEY, "start", _excerpt("words", F.col("start"), F.col("end")).alias("text"))
     return stored(map_texts(excerpts, partial(_seeds, length=rule.min_words, window=rule.min_words), _SEEDS))
@@ -103,10 +103,12 @@ def _long_seeds(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataF
 def _matches(seeds: DataFrame) -> DataFrame:
     """Each occurrence of a seed with the seed's first occurrence, if that is in another document."""
     firsts = seeds.groupBy("seed").agg(*named(first=F.min(F.struct(*DOC_KEY, "start")), holders=F.count("*")))
-    firsts = firsts.where("holders > 1").select("seed", "first.*").toDF("seed", *_SOURCE_KEY, "source_start")
+    firsts = stored(firsts.where("holders > 1").select("seed", "first.*").toDF("seed", *_SOURCE_KEY, "source_start"))
     matches = skew_join(seeds, firsts, "seed").where("doc != source_doc OR tag != source_tag")
     shift = F.col("source_start") - F.col("start")
-    return stored(matches.select(*DOC_KEY, *_SOURCE_KEY, shift.alias("shift"), "start", "length"))
+    matches = stored(matches.select(*DOC_KEY, *_SOURCE_KEY, shift.alias("shift"), "start", "length"))
+    release(firsts)
+    return matches
 
 
 def _chains(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -124,7 +126,7 @@ def _chains(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
 
     rows, found = [], []
     for low, high in pairwise([*run_starts(*(column[firsts] for column in pair)), len(firsts)]):
-        for chain in chaining.chains(merged[low:high], rule.max_gap):
+        for chain in chaining.chains(chaining.without_surplus(merged[low:high], rule.min_words), rule.max_gap):
             # Beyond its outermost seeds, a passage goes on for less than a window on each side.
             if chain[-1].end - chain[0].start + 2 * rule.window >= rule.min_words:
                 rows.append(firsts[low])

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaybook.llm import jobs
-from quaybook.llm.chaining import GAP_COST, Match, align, chain_scores, chains, edit_distance
+from quaybook.llm.chaining import GAP_COST, Match, align, chain_scores, chains, edit_distance, without_surplus
 from quaybook.llm.corpus import read_documents
 from quaybook.llm.passages import dedup_passages
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words
@@ -47,6 +47,16 @@ def test_chains_are_collinear_and_use_every_match(matches):
         assert 0 <= after.start - before.end <= 10 and 0 <= after.source_start - before.source_end <= 10
 
 
+@settings(deadline=None)
+@given(MATCHES)
+def test_surplus_matches_cover_nothing_new(matches):
+    def covered(some):
+        return {at for match in some if match.length >= 6 for at in range(match.start, match.end)}
+
+    assert covered(without_surplus(matches, 6)) == covered(matches)
+    assert len(without_surplus([Match(start, 0, 50) for start in range(101)], 50)) == 3
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12))
 def test_edit_distance(left, right):
@@ -79,7 +89,8 @@ def test_planted_passages_and_odd_rows(spark, as_if_large):
         *ODD_ROWS,
     ]
     results = dedup_passages(corpus(spark, rows)).collect()
-    changed = {row.doc_id: (row.text, row.n_removed_words, *map(tuple, row.passages)) for row in results if row.passages}
+    cut = [row for row in results if row.passages]
+    changed = {row.doc_id: (row.text, row.n_removed_words, *map(tuple, row.passages)) for row in cut}
     assert changed == {
         2: (" before\nafter", 120, (1, 121, 30, 150, 1.0, 1)),
         3: ("x y z", 119, (2, 121, 30, 150, 114 / 120, 1)),
