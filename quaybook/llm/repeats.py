@@ -9,7 +9,7 @@ count. Those at its edges all differ; their buckets are split by longer and long
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,22 +86,23 @@ def _candidate_fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
     return stored(map_texts(stretches, partial(_fragments, min_bytes=min_bytes), _FRAGMENTS))
 
 
-def _refined(fragments: DataFrame, width: int, min_bytes: int) -> DataFrame:
-    """Cut fragments into bands of ``width`` suffixes by their distance to the minimizer, in finer buckets.
+def _refined(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut the fragments that have a ``width`` into bands of so many suffixes by their distance to the minimizer.
 
     Equal suffixes lie at the same distance. So they fall in the same band, and agree in all bytes that the band's
-    suffixes have in common, which name the new bucket. With a width of one, those are all bytes.
+    suffixes have in common, which name its finer bucket. With a width of one, those are all bytes.
     """
-    text, lead = F.col("text"), F.col("lead")
+    text, lead, width = F.col("text"), F.col("lead"), F.col("width")
     last = F.length(text) - min_bytes
     bands = F.sequence(((lead - last) / width).cast("int"), (lead / width).cast("int"))
     top = lead - F.col("band") * width
     low, high = F.greatest(top - width + 1, F.lit(0)), F.least(top, last)
-    return fragments.withColumn("band", F.explode(bands)).select(
+    finer = F.xxhash64("bucket", "band", _between(text, top, top + min_bytes - width + 1))
+    return fragments.withColumn("band", F.explode_outer(bands)).select(
         *DOC_KEY,
         *named(
             start=F.col("start") + low,
-            bucket=F.xxhash64("bucket", "band", _between(text, top, top + min_bytes - width + 1)),
+            bucket=F.when(width.isNull(), F.col("bucket")).otherwise(finer),
             lead=lead - low,
             text=_between(text, low, high + min_bytes),
         ),
@@ -109,19 +110,23 @@ def _refined(fragments: DataFrame, width: int, min_bytes: int) -> DataFrame:
 
 
 def _in_small_buckets(fragments: DataFrame, min_bytes: int, limit: int) -> DataFrame:
-    """The same suffixes, in buckets of at most ``limit`` different fragments."""
-    width, settled = 1, []
-    while width * _FAN_OUT < min_bytes - _gram(min_bytes):
+    """The same suffixes, in buckets whose different fragments have no more of them than ``limit`` whole fragments.
+
+    The stored ``fragments`` are released if others take their place.
+    """
+    held = whole = min_bytes - _gram(min_bytes) + 1
+    width = 1
+    while width * _FAN_OUT < whole - 1:
         width *= _FAN_OUT
     while width:
         variety = fragments.groupBy("bucket").agg(F.count_distinct(F.xxhash64("text")).alias("variety"))
-        crowded = stored(variety.where(F.col("variety") > limit).select("bucket"))
-        if crowded.isEmpty():
+        crowded = variety.where(F.col("variety") * held > limit * whole).select("bucket", F.lit(width).alias("width"))
+        if (crowded := stored(crowded)).isEmpty():
             break
-        settled.append(lookup(fragments, crowded, "bucket", "left_anti"))
-        fragments = stored(_refined(lookup(fragments, crowded, "bucket", "left_semi"), width, min_bytes))
-        width //= _FAN_OUT
-    return reduce(DataFrame.unionByName, settled, fragments)
+        fragments, coarser = stored(_refined(lookup(fragments, crowded, "bucket"), min_bytes)), fragments
+        release(coarser)
+        held, width = width, width // _FAN_OUT
+    return fragments
 
 
 def _covers(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -172,9 +177,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, bucket_fragments:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
-    candidates = _candidate_fragments(texts, min_bytes)
-    spans = _span_lists(_repeated_spans(_in_small_buckets(candidates, min_bytes, bucket_fragments), min_bytes))
-    release(candidates)
+    fragments = _in_small_buckets(_candidate_fragments(texts, min_bytes), min_bytes, bucket_fragments)
+    spans = _span_lists(_repeated_spans(fragments, min_bytes))
+    release(fragments)
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     marked = texts.join(spans, DOC_KEY, "left").withColumn("spans", F.coalesce("spans", no_spans))
     kept = let(F.col("text"), lambda text: _without(text, F.col("spans")))

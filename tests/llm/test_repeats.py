@@ -25,8 +25,8 @@ REPETITIVE = st.lists(st.sampled_from([b"a", b"\xff", b"\x00", b"ab" * 9, b"a" *
 @given(REPETITIVE, st.integers(1, 60), st.sampled_from([0, 8, 16]))
 def test_suffixes_are_sorted_to_the_depth(data, depth, shallow_depth):
     depth = min(depth, len(data))
-    count = len(data) - depth + 1
-    order, tied = sort_suffixes(np.frombuffer(data, np.uint8), np.arange(count), np.array([count]), depth, shallow_depth)
+    count, symbols = len(data) - depth + 1, np.frombuffer(data, np.uint8)
+    order, tied = sort_suffixes(symbols, np.arange(count), np.array([count]), depth, shallow_depth)
     prefixes = [data[at : at + depth] for at in order]
     assert sorted(order) == list(range(count)) and prefixes == sorted(prefixes)
     assert tied.tolist() == [False, *(before == after for before, after in pairwise(prefixes))]
@@ -61,7 +61,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 def test_job_equals_brute_force_with_odd_rows(spark, as_if_large, tmp_path):
     shared = prose(1, 90).replace("é", "e")
-    rows = [(1, f"x{shared[:200]}é"), (2, f"y{shared[:200]}è"), (3, f"1{shared[300:499]}2"), (4, f"3{shared[300:499]}4")]
+    rows = [(1, f"x{shared[:200]}é"), (2, f"y{shared[:200]}è")]
+    rows += [(3, f"1{shared[300:499]}2"), (4, f"3{shared[300:499]}4")]
     rows += [(5, "a" * 200), (6, "b" * 201), (7, "c d " * 20_000), (8, shared[:100]), (9, shared[100:200]), *ODD_ROWS]
     rows += [(number, f"{prose(number, 25)} {prose(2, 50)} {prose(-number * 999, 25)}") for number in range(100, 500)]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
@@ -81,7 +82,9 @@ def test_split_buckets_are_small_and_lose_nothing(spark):
 
     texts = keyed_texts(corpus(spark, rows)).withColumn("text", F.col("text").cast("binary"))
     fragments = repeats._in_small_buckets(repeats._candidate_fragments(texts, 31), 31, 2)
-    assert fragments.select("bucket", "text").distinct().groupBy("bucket").count().where("count > 2").isEmpty()
+    suffixes = fragments.select("bucket", "text").distinct().groupBy("bucket").agg(F.sum(F.length("text") - 30))
+    # A whole fragment has up to 16 suffixes.
+    assert max(count for _, count in suffixes.collect()) <= 2 * 16
 
 
 def test_empty_table(spark):
