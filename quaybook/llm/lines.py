@@ -28,7 +28,7 @@ _FIRST_BLOCKS, _LATER_BLOCKS = 2, 16
 
 def _lines(texts: DataFrame) -> DataFrame:
     numbered = texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return numbered.where(F.col("line").rlike(WORD))
+    return numbered.where(F.col("line").rlike(WORD)).withColumn("digest", F.unhex(F.sha2("line", 256)).substr(1, 16))
 
 
 def _between(text: Column, start: Column, end: Column) -> Column:
@@ -89,15 +89,21 @@ def _as_cores(lines: DataFrame) -> DataFrame:
     return lines.select("digest", *named(key=F.lit(0).cast("long"), core="line"))
 
 
-def _suspects(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+def _suspects(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The place and text of each distinct line that is short or agrees with another line outside some blocks."""
-    halves = _without_blocks(_as_cores(lines), _FIRST_BLOCKS * max_edits, max_edits)
+    halves = _without_blocks(_as_cores(_lines(texts)), _FIRST_BLOCKS * max_edits, max_edits)
     halves = stored(halves.select("digest", "key"))
     short = firsts.where(F.col("size") <= _SHORT + max_edits).select("digest")
     places = firsts.join(_shared(halves, ["key"]).select("digest").union(short).distinct(), "digest", "left_semi")
-    suspects = stored(lines.join(places.select(*_PLACE), _PLACE, "left_semi").distinct())
+    wanted = stored(places.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("line_no", "digest")).alias("wanted")))
     release(halves)
-    return suspects
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda entry: entry.withField("line", lines[entry["line_no"]]))
+
+    # The wanted lines grow with the corpus, so they take the same shuffled join at every size.
+    found = texts.join(wanted.hint("merge"), DOC_KEY)
+    return stored(found.select(*DOC_KEY, F.inline(let(F.split("text", "\n"), picked))).distinct())
 
 
 def _within(left: Column, right: Column, edits: int) -> Column:
@@ -106,8 +112,8 @@ def _within(left: Column, right: Column, edits: int) -> Column:
         return left == right
 
     def edited_at(place: Column) -> Column:
-        skips = ((1, 1), (1, 0), (0, 1))
-        return reduce(or_, (_within(F.substr(left, place + a), F.substr(right, place + b), edits - 1) for a, b in skips))
+        rests = ((F.substr(left, place + a), F.substr(right, place + b)) for a, b in ((1, 1), (1, 0), (0, 1)))
+        return reduce(or_, (_within(*pair, edits - 1) for pair in rests))
 
     agreement = F.zip_with(F.split(left, ""), F.split(right, ""), lambda one, other: one.eqNullSafe(other))
     return (left == right) | let(F.array_position(agreement, False).cast("int"), edited_at)
@@ -141,11 +147,10 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     if not 0 <= max_edits <= 2:
         raise ValueError("max_edits must be 0, 1 or 2")
     texts = keyed_texts(documents)
-    lines = _lines(texts).withColumn("digest", F.unhex(F.sha2("line", 256)).substr(1, 16))
-    places = stored(lines.select(*_PLACE, "digest", F.length("line").alias("size")))
+    places = stored(_lines(texts).select(*_PLACE, "digest", F.length("line").alias("size")))
     staying = stored(first_per_key(places, "digest", _PLACE))
     if max_edits:
-        staying = staying.join(_near_repeats(_suspects(lines, staying, max_edits), max_edits), "digest", "left_anti")
+        staying = staying.join(_near_repeats(_suspects(texts, staying, max_edits), max_edits), "digest", "left_anti")
     going = places.join(staying, _PLACE, "left_anti")
     going = stored(going.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
