@@ -31,7 +31,8 @@ def exact_dedup(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every text without its passages of 50 words or more that are at least 80% like one of an earlier document."""
-    return passages.dedup_passages(read_documents(spark, folder))
+    cleaned = passages.dedup_passages(read_documents(spark, folder))
+    return cleaned.withColumn("source_ids", F.sort_array(F.array_distinct("passages.source_id")))
 
 
 def suffix_array_dedup(spark: SparkSession, folder: Folder) -> DataFrame:
