@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
+from quaybook.operators.joins import first_per_key, lookup
 from quaybook.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -59,15 +60,27 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*doc_key(), *named(doc_id=F.col("doc_id").cast("long"), text=whole_text()))
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """The result of :func:`keyed_texts` with each document once, so that work per document is bounded by its text.
+
+    The keys alone are counted first, which spares the rows that occur once from being grouped by their texts.
+    """
+    repeated = stored(texts.groupBy(*DOC_KEY).count().where("count > 1").select(*DOC_KEY))
+    if repeated.isEmpty():
+        return texts
+    once_each = stored(lookup(texts, repeated, DOC_KEY, "left_semi").distinct())
+    return lookup(texts, repeated, DOC_KEY, "left_anti").unionByName(once_each)
+
+
 def one_row_each(documents: DataFrame, chosen: DataFrame, key: Sequence[Column]) -> DataFrame:
     """Add ``row``, a struct of all columns of one matching document, to each row of ``chosen``.
 
-    ``key`` computes, from a document, non-null columns that are unique in ``chosen``.
+    ``key`` computes, from a document, non-null columns that are unique in ``chosen``. Each task keeps one row per key
+    before the shuffle, so a row with any number of repeats makes no task hot.
     """
     rows = documents.select(*key, F.struct("*").alias("row"))
     names = rows.columns[:-1]
-    copy = F.row_number().over(Window.partitionBy(*names).orderBy(names[0]))
-    return rows.join(chosen, names).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    return first_per_key(rows, names, names[:1]).join(chosen, names)
 
 
 def merge_spans(spans: DataFrame, reach: int = 0) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import named
 from quaybook.llm import chaining
 from quaybook.llm.batches import bounds_of, map_groups, map_texts, run_starts
-from quaybook.llm.corpus import DOC_KEY, keyed_texts, merge_spans, stored, words_of
+from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, merge_spans, stored, words_of
 from quaybook.llm.minimizers import minimizers
 from quaybook.operators.joins import skew_join
 from quaybook.sources.scratch import release
@@ -190,7 +190,8 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     its half-open range of words, the range in the source, their ``similarity`` and the ``source_id``. A null text is
     empty, repeated rows are one document, an empty table gives no rows, and other columns are ignored.
     """
-    texts = keyed_texts(documents)
+    rows = keyed_texts(documents)
+    texts = distinct_texts(rows)
     short = _shared_seeds(texts, rule)
     long = _long_seeds(texts, short, rule)
     matches = _matches(short.unionByName(long))
@@ -199,5 +200,5 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     order = [*_SOURCE_KEY, "shift", "start"]
     chains = stored(map_groups(matches, DOC_KEY, partial(_chains, rule=rule), _CHAINS, order))
     release(matches)
-    chained = texts.join(_with_sources(chains, texts, rule), DOC_KEY, "left").select("doc_id", "text", "chains")
+    chained = skew_join(rows, _with_sources(chains, texts, rule), DOC_KEY, "left").select("doc_id", "text", "chains")
     return map_texts(chained, partial(_cut_all, rule=rule), _RESULT).withColumn("text", F.col("text").cast("string"))
