@@ -55,6 +55,15 @@ class PassageRule:
         if not 1 <= self.seed_words <= self.window <= self.min_words:
             raise ValueError("expected 1 <= seed_words <= window <= min_words")
 
+    @property
+    def min_chain_words(self) -> int:
+        """How far a chain must reach to be aligned.
+
+        An exact passage goes on for less than a window beyond its outermost seeds. Edits can destroy the seeds near its
+        ends, so two seeds that do not overlap are always enough.
+        """
+        return min(self.min_words - 2 * self.window, 2 * self.seed_words)
+
 
 def _seeds(batch: pa.RecordBatch, length: int, window: int) -> Iterator[pa.RecordBatch]:
     """The minimizers of texts that begin at the word ``start`` of their documents."""
@@ -127,8 +136,7 @@ def _chains(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
     rows, found = [], []
     for low, high in pairwise([*run_starts(*(column[firsts] for column in pair)), len(firsts)]):
         for chain in chaining.chains(chaining.without_surplus(merged[low:high], rule.min_words), rule.max_gap):
-            # Beyond its outermost seeds, a passage goes on for less than a window on each side.
-            if chain[-1].end - chain[0].start + 2 * rule.window >= rule.min_words:
+            if chain[-1].end - chain[0].start >= rule.min_chain_words:
                 rows.append(firsts[low])
                 found.append(chain)
     keys = batch.select([*DOC_KEY, *_SOURCE_KEY]).take(np.array(rows, np.int64))

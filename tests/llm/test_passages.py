@@ -1,12 +1,13 @@
 """Passage deduplication: chaining and alignment against plain dynamic programs, and planted passages."""
 
+import random
 from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaybook.llm import jobs
+from quaybook.llm import jobs, passages
 from quaybook.llm.chaining import GAP_COST, Match, align, chain_scores, chains, edit_distance, without_surplus
 from quaybook.llm.corpus import read_documents
 from quaybook.llm.passages import dedup_passages
@@ -102,6 +103,39 @@ def test_planted_passages_and_odd_rows(spark, as_if_large):
     assert sorted((row[:4] for row in results if not row.passages), key=repr) == sorted(untouched, key=repr)
 
 
+def edited(passage: list[str], edits: int, seed: int) -> list[str]:
+    """The passage with words replaced, put in or left out at random places."""
+    chance, result = random.Random(seed), list(passage)
+    for at in sorted(chance.sample(range(len(passage)), edits), reverse=True):
+        result[at : at + 1] = chance.choice([[f"new{at}"], [f"new{at}", passage[at]], []])
+    return result
+
+
+def test_recall_of_edited_passages(spark):
+    edits, rows = {number: (3, 5, 10, 15)[number % 4] for number in range(400)}, []
+    for number, count in edits.items():
+        passage = words(prose(number, 100))
+        for doc_id, middle in ((number, passage), (1000 + number, edited(passage, count, number))):
+            rows.append((doc_id, " ".join([prose(2000 + doc_id, 40), *middle, prose(4000 + doc_id, 40)])))
+    cut = dedup_passages(corpus(spark, rows)).where("n_removed_words > 0").collect()
+    assert all(passage.source_id == row.doc_id - 1000 for row in cut for passage in row.passages)
+    recall = {count: sum(edits[row.doc_id - 1000] == count for row in cut) / 100 for count in set(edits.values())}
+    assert recall[3] == recall[5] == 1 and min(recall.values()) >= 0.9, recall
+
+
+def test_a_repeated_row_is_chained_once(spark, as_if_large, monkeypatch):
+    largest, map_groups = [], passages.map_groups
+
+    def watched(matches, keys, *rest):
+        largest.append(matches.groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return map_groups(matches, keys, *rest)
+
+    monkeypatch.setattr(passages, "map_groups", watched)
+    results = dedup_passages(corpus(spark, [(1, prose(1, 60)), *[(None, prose(1, 60))] * 500])).collect()
+    assert sorted(row.n_removed_words for row in results) == [0, *[60] * 500]
+    assert largest[0] <= 2 * 60
+
+
 def test_job_removes_every_exact_repeat_and_only_similar_text(spark, data_folder):
     folder = data_folder / "sf0.001"
     texts = {row.doc_id: row.text.encode().lower().split() for row in read_documents(spark, folder).collect()}
