@@ -7,13 +7,15 @@ from quaybook.functions.columns import named
 from quaybook.functions.dates import days_between
 from quaybook.functions.ledger import PAYABLE, is_invoice
 from quaybook.functions.money import or_zero, total
-from quaybook.operators.joins import lookup
+from quaybook.operators.joins import lookup, skew_join
+from quaybook.operators.sizing import broadcast_if_small, measured
 from quaybook.plans.ledger.documents import lines_of
 from quaybook.plans.ledger.rates import job_rate, rated_jobs
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, Tables, open_tables
 
 CREDITOR = ("ah_gc", "ah_oh")
+LINE_KIND = (*CREDITOR, "al_ac", "currency")
 SIGNALS = ("amount", "code", "rate", "timing")
 
 # A habit needs this many other observations.
@@ -43,17 +45,22 @@ def _departure(measure: str, habit: str) -> Column:
     return F.when(peers >= MIN_PEERS, F.abs(value - mean) / F.sqrt(variance * (peers + 1) / (peers - 3)))
 
 
+def _line_habits(lines: DataFrame) -> DataFrame:
+    """All habits that a line is judged by, in one row per ``LINE_KIND``, so that the lines take a single join."""
+    uses = lines.groupBy(*CREDITOR, "al_ac").agg(F.count("log_amount").alias("uses"))
+    kinds = lines.select(*LINE_KIND).distinct()
+    habits = lookup(kinds, uses.groupBy(*CREDITOR).agg(F.max("uses").alias("most_uses")), CREDITOR)
+    habits = _with_habit(habits, lines, [*CREDITOR, "al_ac"], "log_amount", "own_amounts")
+    habits = _with_habit(habits, lines, ["ah_gc", "al_ac"], "log_amount", "all_amounts")
+    return _with_habit(habits, lines, [*CREDITOR, "currency"], "log_rate", "own_rates")
+
+
 def _line_signals(tables: Tables, invoices: DataFrame) -> DataFrame:
     """Per invoice: its net amount, and the strongest departure among its lines in amount, charge code and rate."""
     logs = named(log_amount=F.log(F.abs("al_lineamount")), log_rate=F.log(job_rate()))
     rated = lines_of(tables, lookup(invoices, rated_jobs(tables), "ah_jh"))
     lines = materialize(rated.select("ah_pk", *CREDITOR, "al_ac", "currency", "al_lineamount", *logs))
-
-    uses = lines.groupBy(*CREDITOR, "al_ac").agg(F.count("log_amount").alias("uses"))
-    judged = lookup(lines, uses.groupBy(*CREDITOR).agg(F.max("uses").alias("most_uses")), CREDITOR)
-    judged = _with_habit(judged, lines, [*CREDITOR, "al_ac"], "log_amount", "own_amounts")
-    judged = _with_habit(judged, lines, ["ah_gc", "al_ac"], "log_amount", "all_amounts")
-    judged = _with_habit(judged, lines, [*CREDITOR, "currency"], "log_rate", "own_rates")
+    judged = skew_join(lines, broadcast_if_small(measured(_line_habits(lines))), LINE_KIND, match_nulls=True)
     # At z deviations a normal density is exp(z^2 / 2) times below its peak, which puts rarity on the same scale.
     rarity = F.sqrt(2 * F.log(F.try_divide("most_uses", "own_amounts.count")))
     amount = F.coalesce(_departure("log_amount", "own_amounts"), _departure("log_amount", "all_amounts"))
