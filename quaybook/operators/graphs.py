@@ -50,24 +50,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """For every two different nodes with a path: its least ``length`` and the fewest ``hops`` that achieve it.
 
     ``edges`` holds each pair once, with a positive ``length``. An iteration extends only the paths that the one before
-    improved, by one edge, and the search ends when none improves.
+    improved, by one edge, and stores only those that beat all known ones. The search ends when none does.
     """
     steps = edges.select(*named(target="source", next="target", step="length"))
-    best = edges.select("source", "target", "length", *named(hops=F.lit(1), improved=F.lit(True)))
-    while not (frontier := best.where(F.col("improved"))).isEmpty():
-        extended = (
+    known = frontier = edges.select("source", "target", F.struct("length", F.lit(1).alias("hops")).alias("path"))
+    longer = F.struct(*named(length=F.col("path.length") + F.col("step"), hops=F.col("path.hops") + 1))
+    beaten = [F.col("source") == F.col("start"), F.col("target") == F.col("end"), F.col("rival") <= F.col("path")]
+    while not frontier.isEmpty():
+        offers = (
             skew_join(frontier, steps, "target")
             .where(F.col("source") != F.col("next"))
-            .select("source", "next", F.col("length") + F.col("step"), F.col("hops") + 1, F.lit(True))
+            .groupBy("source", F.col("next").alias("target"))
+            .agg(F.min(longer).alias("path"))
         )
-        earlier = best
-        # Of two equal paths the known one sorts first, so only a strictly better one counts as improved.
-        best = materialize(
-            best.withColumn("improved", F.lit(False))
-            .union(extended)
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("length", "hops", "improved")).alias("path"))
-            .select("source", "target", "path.*")
-        )
-        release(earlier)
-    return best.drop("improved")
+        frontier = materialize(offers.join(known.toDF("start", "end", "rival"), beaten, "left_anti"))
+        known = known.union(frontier)
+    return known.groupBy("source", "target").agg(F.min("path").alias("path")).select("source", "target", "path.*")
