@@ -20,6 +20,11 @@ def is_guid(value: object) -> bool:
     return isinstance(value, UUID | str) and bool(_GUID.fullmatch(str(value)))
 
 
+def guid_or_null(text: ColumnOrName) -> Column:
+    """The text if it is a hyphenated GUID, in either case."""
+    return F.when(as_column(text).rlike(rf"(?i)\A{_GUID.pattern}\z"), as_column(text))
+
+
 def natural_order(key: ColumnOrName) -> Column:
     """Numbers by value, and text by code point."""
     return as_column(key)

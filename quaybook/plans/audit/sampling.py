@@ -9,6 +9,7 @@ from quaybook.functions.money import TOTAL, total, whole_quotient
 from quaybook.operators.joins import all_present, skew_join
 from quaybook.operators.ordered import running_sums
 from quaybook.plans.ledger.documents import lines_of
+from quaybook.sources.schemas import KEY
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Source, open_tables
 
@@ -22,14 +23,17 @@ def monetary_unit_audit_sample(spark: SparkSession, source: Source, points: int
     """A sample of each company's payable lines in which every unit of money is equally likely to be drawn.
 
     The lines are laid end to end in key order, and the midpoints of ``points`` equal stretches pick them. Sums over
-    blocks of keys locate the points first, so only the lines of a few blocks are ever sorted.
+    blocks of integer keys locate the points first, so only the lines of a few blocks are ever sorted. GUIDs lie too far
+    apart for that, and each is a block of its own.
     """
     tables = open_tables(spark, source)
-    population = materialize(
+    lines = (
         lines_of(tables, tables.documents.where(in_ledger(PAYABLE) & all_present("ah_gc")))
         .where(F.col("al_lineamount") != 0)
-        .select("al_pk", "ah_gc", *named(amount=F.abs("al_lineamount"), block=F.shiftright("al_pk", BLOCK_BITS)))
+        .select("al_pk", "ah_gc", *named(amount=F.abs("al_lineamount"), rank=tables.key_order("al_pk")))
     )
+    numbered = lines.schema["rank"].dataType == KEY
+    population = materialize(lines.withColumn("block", F.shiftright("rank", BLOCK_BITS) if numbered else F.col("rank")))
 
     def points_up_to(position: Column) -> Column:
         return whole_quotient(position * (2 * points) + F.col("total_worth"), F.col("total_worth") * 2).cast("int")
@@ -41,7 +45,7 @@ def monetary_unit_audit_sample(spark: SparkSession, source: Source, points: int
     blocks = population.groupBy(*block).agg(total("amount").alias("worth"))
     blocks = running_sums(blocks, ["ah_gc"], ["block"], ["worth"])
     hit_blocks = materialize(blocks.where(points_within(F.col("worth"), F.col("running_worth")) > 0))
-    within_block = F.sum("amount").over(Window.partitionBy(*block).orderBy("al_pk"))
+    within_block = F.sum("amount").over(Window.partitionBy(*block).orderBy("rank"))
     return (
         skew_join(population, hit_blocks, block)
         .withColumn("running_amount", F.col("running_worth") - F.col("worth") + within_block)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from quaybook.functions.keys import guid_or_null
 from quaybook.sources import files, formats
 from quaybook.sources.schemas import KEY, MONEY, SCHEMAS, TEXT, SourceError
 from quaybook.sources.versioned import VersionedTable
@@ -15,22 +16,24 @@ _HEADINGS = "headings"
 _MALFORMED = "malformed_record"
 
 
-def _converted(field: StructField) -> Column:
+def _converted(field: StructField, key_type: DataType) -> Column:
     """The field's value, or null if its text is no such value. An amount must fit without rounding."""
     text = F.col(field.name)
+    if field.dataType == KEY and key_type == TEXT:
+        return guid_or_null(text)
     value = text.try_cast(field.dataType)
     if field.dataType != MONEY:
         return value
     return F.when((value == text.try_cast("decimal(38,23)")) & ~text.rlike(r"\.\d{23,}[1-9]"), value)
 
 
-def _unreadable(data_type: DataType) -> Column:
+def _unreadable(data_type: DataType, key_type: DataType) -> Column:
     """Whether any field of that type holds text that is no such value."""
     fields = [field for field in LINES if field.dataType == data_type]
-    return F.greatest(*(F.col(field.name).isNotNull() & _converted(field).isNull() for field in fields))
+    return F.greatest(*(F.col(field.name).isNotNull() & _converted(field, key_type).isNull() for field in fields))
 
 
-def read_line_dump(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_line_dump(spark: SparkSession, paths: list[str], key_type: DataType = KEY) -> DataFrame:
     """Every record of the CSV files under the table's schema, with its ``dump_file`` and ``status``.
 
     Fields are converted one by one, so a bad field becomes null and leaves the others intact. A record that is not
@@ -44,15 +47,15 @@ def read_line_dump(spark: SparkSession, paths: list[str]) -> DataFrame:
     status = (
         F.when(F.concat_ws(",", *LINES.names).rlike(f"(?i)^\ufeff?{','.join(LINES.names)}$"), _HEADINGS)
         .when(F.col(_MALFORMED).isNotNull(), "wrong_field_count")
-        .when(_unreadable(MONEY), "bad_amount")
-        .when(_unreadable(KEY) | F.col("al_pk").isNull(), "bad_key")
+        .when(_unreadable(MONEY, key_type), "bad_amount")
+        .when(_unreadable(KEY, key_type) | F.col("al_pk").isNull(), "bad_key")
         .when(F.col("al_ah").isNull(), "no_document_key")
         .otherwise(LOADED)
     )
     records = reader.schema(as_text).load([*map(files.literal, paths)])
     records = records.withColumns({"dump_file": F.col("_metadata.file_path"), last: ending})
     return records.withColumn("status", status).select(
-        *(_converted(field).alias(field.name) for field in LINES),
+        *(_converted(field, key_type).alias(field.name) for field in LINES),
         "dump_file",
         "status",
         F.when(F.col("status") != LOADED, F.struct(*as_text.names)).alias("raw"),
@@ -60,9 +63,13 @@ def read_line_dump(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 class LineIntake:
-    """The lines table, its quarantine folder and the list of files taken in under ``root``, which change together."""
+    """The lines table, its quarantine folder and the list of files taken in under ``root``, which change together.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Keys are integers, or GUIDs if ``key_type`` is the string type.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key_type: DataType = KEY):
+        self._key_type = key_type
         self._store = VersionedTable(spark, root, partition_by=["area"])
 
     def ingest(self, dump_folder: str) -> None:
@@ -78,7 +85,7 @@ class LineIntake:
         if not (paths := [row["path"] for row in listed.collect()]):
             return
         chosen = F.when(status == LOADED, "lines").when(status == _HEADINGS, _HEADINGS).otherwise("quarantine")
-        draft = self._store.write_draft(read_line_dump(spark, paths).withColumn("area", chosen))
+        draft = self._store.write_draft(read_line_dump(spark, paths, self._key_type).withColumn("area", chosen))
         headed = self._store.read_draft(draft).groupBy("dump_file").agg(F.bool_or(area == _HEADINGS).alias("headed"))
         if offender := headed.where("NOT headed").first():
             raise SourceError(f"{offender['dump_file']} lacks the headings {','.join(LINES.names)}")

@@ -100,6 +100,10 @@ class Tables:
         """The same tables with their files listed anew, and with another ``key_order`` if one is given."""
         return Tables(self.spark, self._open.__wrapped__, self._folder, key_order or self.key_order, self.narrowed)
 
+    def key_type(self, name: str) -> DataType:
+        """The type of the table's keys."""
+        return next((self[name].schema[field.name].dataType for field in SCHEMAS[name] if field.dataType == KEY), KEY)
+
     def path(self, name: str) -> str | None:
         """Where the table's files lie, if these tables are a plain folder."""
         return self._folder and f"{self._folder}/{name}.parquet"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.functions.columns import named
+from quaybook.functions.keys import KeyOrder, natural_order
 from quaybook.functions.money import TOTAL, or_zero
 from quaybook.operators.joins import all_present, lookup
 from quaybook.plans.sheets.charges import keyed_jobs
@@ -71,17 +72,20 @@ def stream_shipment_totals(spark: SparkSession, source: Source, batches: int = R
     return current_shipment_totals(tables, deployment)
 
 
-def start_current_job_rates(rates: DataFrame, deployment: Deployment) -> StreamingQuery:
-    """Keep a table of the first and the last rate per ``JOB_AND_CURRENCY``. Keys decide, not arrival."""
+def start_current_job_rates(
+    rates: DataFrame, deployment: Deployment, key_order: KeyOrder = natural_order
+) -> StreamingQuery:
+    """Keep a table of the first and the last rate per ``JOB_AND_CURRENCY``. ``key_order`` decides, not arrival."""
+    rank = key_order("jf_pk")
     current = (
         rates.where(all_present("jf_jh"))
         .withColumnRenamed("jf_rx_nkratecurrency", "currency")
         .groupBy(*JOB_AND_CURRENCY)
         .agg(
-            F.min("jf_pk").alias("first_jf_pk"),
-            F.min_by("jf_baserate", "jf_pk").alias("first_rate"),
-            F.max("jf_pk").alias("last_jf_pk"),
-            F.max_by("jf_baserate", "jf_pk").alias("last_rate"),
+            F.min_by("jf_pk", rank).alias("first_jf_pk"),
+            F.min_by("jf_baserate", rank).alias("first_rate"),
+            F.max_by("jf_pk", rank).alias("last_jf_pk"),
+            F.max_by("jf_baserate", rank).alias("last_rate"),
             F.count("*").alias("rate_rows"),
         )
     )
@@ -90,5 +94,6 @@ def start_current_job_rates(rates: DataFrame, deployment: Deployment) -> Streami
 
 def stream_current_job_rates(spark: SparkSession, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Keep, per job and currency, the rate that the extracts use and the rate that the header shows."""
-    deployment = replay(open_tables(spark, source), start_current_job_rates, "job_ex_rate", batches=batches)
-    return deployment.table(spark, JOB_AND_CURRENCY).current()
+    tables = open_tables(spark, source)
+    start = partial(start_current_job_rates, key_order=tables.key_order)
+    return replay(tables, start, "job_ex_rate", batches=batches).table(spark, JOB_AND_CURRENCY).current()

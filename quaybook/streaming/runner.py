@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DataType
 
 from quaybook.sources.keyed import KeyedTable
-from quaybook.sources.schemas import SCHEMAS
+from quaybook.sources.schemas import KEY, declared_schema
 from quaybook.sources.scratch import output_folder, temporary_path
 from quaybook.sources.tables import Tables
 
@@ -26,10 +27,12 @@ _STATE_STORE = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, key_type: DataType = KEY
+) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``."""
     # By default Spark skips a file whose modification time is a week behind the newest that it has seen.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(declared_schema(table, key_type)).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
@@ -114,7 +117,8 @@ def replay(tables: Tables, start: Callable[..., StreamingQuery], *names: str, ba
     spark = tables.spark
     inboxes = {name: _as_files(tables, name, batches) for name in names}
     streams = [
-        read_arrivals(spark, folder, name, math.ceil(files / batches)) for name, (folder, files) in inboxes.items()
+        read_arrivals(spark, folder, name, math.ceil(files / batches), tables.key_type(name))
+        for name, (folder, files) in inboxes.items()
     ]
     deployment = Deployment(output_folder(spark, None, "stream"))
     start(*streams, deployment).awaitTermination()

@@ -1,4 +1,4 @@
-"""The four reports on tables that are keyed by UUIDs."""
+"""The reports, streams, audit sample and intake on tables that are keyed by UUIDs."""
 
 from uuid import UUID
 
@@ -10,11 +10,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quaybook import Tables
 from quaybook.cli import main
 from quaybook.functions.keys import guid_order
+from quaybook.plans.audit.sampling import monetary_unit_audit_sample
 from quaybook.plans.ledger.extracts import PAYABLES, RECEIVABLES, ledger_extract
 from quaybook.plans.selection import shipment_key
 from quaybook.plans.sheets.charge_sheet import STANDING_SHIPMENT, charge_sheet
 from quaybook.plans.sheets.header import header_sheet
+from quaybook.sources.line_dumps import LINES, LineIntake
 from quaybook.sources.schemas import KEY, SCHEMAS, TEXT, declared_schema
+from quaybook.streaming import ledger as ledger_streams
+from quaybook.streaming.job_costing import stream_current_job_rates, stream_shipment_totals
 from tests.rows import COMPANY, JOB, charge, document, job_rate, line, shipment
 from tests.support import arrow_table, assert_same_rows, frame, values
 
@@ -53,6 +57,36 @@ def test_sheets(both, report, option):
     assert_same_rows(found.drop(*keys), expected.drop(*keys))
 
 
+@pytest.mark.parametrize(
+    "job, keys",
+    [
+        (monetary_unit_audit_sample, "al_pk ah_gc"),
+        (stream_shipment_totals, "js_pk jr_gc"),
+        (stream_current_job_rates, "jf_jh first_jf_pk last_jf_pk"),
+        (ledger_streams.stream_document_totals, "ah_pk"),
+        (ledger_streams.stream_daily_posting_counts, "ah_gc"),
+        (ledger_streams.stream_ar_export, "al_pk"),
+        (ledger_streams.stream_duplicate_invoice_alerts, "ah_gc ah_oh seen_ah_pk repeat_ah_pk"),
+    ],
+)
+def test_other_jobs_differ_only_in_their_keys(spark, both, job, keys):
+    expected, found = (job(spark, tables).drop(*keys.split()) for tables in both)
+    assert not found.isEmpty()
+    assert_same_rows(found, expected)
+
+
+def test_the_intake_loads_guids_and_holds_back_other_keys(spark, tmp_path):
+    guid = str(UUID(int=0xABC))
+    records = [dict(al_pk=guid, al_ah=guid.upper()), dict(al_pk="7", al_ah=guid), dict(al_pk=guid, al_ah=guid[:-1])]
+    rows = [LINES.names, *([record.get(name, "") for name in LINES.names] for record in records)]
+    (dump := tmp_path / "dump").mkdir()
+    (dump / "lines.csv").write_text("".join(",".join(row) + "\n" for row in rows))
+    intake = LineIntake(spark, str(tmp_path / "intake"), TEXT)
+    intake.ingest(str(dump))
+    assert values(intake.lines(), "al_pk", "al_ah") == [(guid, guid.upper())]
+    assert values(intake.quarantine(), "status") == ["bad_key", "bad_key"]
+
+
 def test_guids_sort_by_their_last_group_first(spark):
     # Each has one byte set, from the least significant to the most.
     guids = [str(UUID(int=1 << 8 * (15 - at))) for at in (0, 1, 2, 3, 4, 5, 6, 7, 9, 8, 15, 14, 13, 12, 11, 10)]
@@ -80,6 +114,11 @@ def guid_folder(tmp_path_factory):
     return folder
 
 
+def test_streamed_rates_follow_the_order_of_guids(spark, guid_folder):
+    rates = stream_current_job_rates(spark, Tables.from_folder(spark, guid_folder, key_type=TEXT))
+    assert values(rates, "first_rate", "last_rate") == [(5, 4)]
+
+
 OF_COMPANY = f"--set company={str(UUID(int=0xABC)).upper()}"
 OF_SHIPMENT = f"--set shipments={str(UUID(int=0xDEF)).upper()} --set home_currency=SGD"
 RATES = "local_amount todays_rate"
