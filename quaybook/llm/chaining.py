@@ -138,12 +138,12 @@ def edit_distance(left: Sequence, right: Sequence) -> int:
 
 def _extension(left: Sequence, right: Sequence) -> tuple[int, int, int]:
     """The lengths and edits of the best-scoring alignment of two prefixes. It gives up once the score has fallen."""
-    best_score, best = 0, (0, 0, 0)
+    best_score, best, shorter = 0, (0, 0, 0), min(len(left), len(right))
     for edits, front in enumerate(_wavefronts(left, right)):
         aligned, _, lead = max((min(reach, reach + lead), -abs(lead), lead) for lead, reach in front.items())
         if (score := aligned - _EDIT_COST * edits) > best_score:
             best_score, best = score, (front[lead], front[lead] + lead, edits)
-        if score < best_score - _GIVE_UP:
+        if score < best_score - _GIVE_UP or shorter - _EDIT_COST * (edits + 1) <= best_score:
             return best
 
 

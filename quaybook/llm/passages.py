@@ -5,6 +5,7 @@
    common the seed is.
 3. The earliest holder of a short seed may be a document that has nothing else of the passage. So stretches in which all
    seeds are shared give a long seed at every word as well. Those find every exact repeat of the minimum length.
+   Neighbouring long seeds travel as one bundle, which is only undone where documents begin to differ.
 4. The matches of a document with each source are chained, and the chains are aligned with the source's words.
 """
 
@@ -16,19 +17,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.llm import chaining
-from quaybook.llm.batches import bounds_of, map_groups, map_texts, run_starts
+from quaybook.llm.batches import bounds_of, map_groups, map_texts, ranges, run_starts
 from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, merge_spans, stored, words_of
-from quaybook.llm.minimizers import minimizers
+from quaybook.llm.minimizers import Minimizers, gram_hashes, minimizers
 from quaybook.operators.joins import skew_join
 from quaybook.sources.scratch import release
 
+_IS_BLANK = np.array([bytes([value]).isspace() for value in range(256)])
 _SOURCE_KEY = ["source_doc", "source_tag"]
 _SEEDS = "doc long, tag long, start int, length int, seed long"
+_SEED_COLUMNS = [*DOC_KEY, "start", "length", "seed"]
+_BUNDLES = "doc long, tag long, start int, core long, members array<long>"
 _CHAINS = "doc long, tag long, source_doc long, source_tag long, matches array<array<int>>"
 _RESULT = """doc_id long, text binary, n_words long, n_removed_words long,
     passages array<struct<start int, end int, source_start int, source_end int, similarity double, source_id long>>"""
@@ -65,25 +69,54 @@ class PassageRule:
         return min(self.min_words - 2 * self.window, 2 * self.seed_words)
 
 
-def _seeds(batch: pa.RecordBatch, length: int, window: int) -> Iterator[pa.RecordBatch]:
-    """The minimizers of texts that begin at the word ``start`` of their documents."""
+def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word of the texts, laid end to end, and the texts' bounds."""
     texts = batch["text"].cast(pa.binary()).to_pylist()
     words = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64) for text in texts]
-    for found in minimizers(np.concatenate(words), bounds_of([*map(len, words)]), length, window):
-        columns = {name: batch[name].to_numpy()[found.row] for name in (*DOC_KEY, "start")}
-        columns["start"] += found.position
-        yield pa.record_batch(columns | {"length": np.full(len(found.row), length, np.int32), "seed": found.gram_hash})
+    return np.concatenate(words), bounds_of([*map(len, words)])
+
+
+def _placed(batch: pa.RecordBatch, rows: np.ndarray, positions: np.ndarray) -> dict[str, np.ndarray]:
+    """The document and ``start`` of positions in texts that begin at the word ``start`` of their documents."""
+    columns = {name: batch[name].to_numpy()[rows] for name in (*DOC_KEY, "start")}
+    columns["start"] += positions
+    return columns
+
+
+def _short_seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    for found in minimizers(*_word_hashes(batch), rule.seed_words, rule.window):
+        seeds = {"length": np.full(len(found.row), rule.seed_words, np.int32), "seed": found.gram_hash}
+        yield pa.record_batch(_placed(batch, found.row, found.position) | seeds)
+
+
+def _bundles(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The long seeds at every word, as ``members`` of runs that have the same minimizer for their ``core``."""
+    words, bounds = _word_hashes(batch)
+    if not (parts := [*minimizers(words, bounds, (min_words + 1) // 2, min_words)]):
+        return
+    found = Minimizers(*map(np.concatenate, zip(*parts)))
+    # Runs that came in two halves are united, so that bundles do not depend on where a text lies in its batch.
+    runs = run_starts(found.row, found.position)
+    rows, positions, sizes = found.row[runs], found.first_window[runs], np.add.reduceat(found.windows, runs)
+    seeds = gram_hashes(words, min_words)[ranges(bounds[rows] + positions, sizes)].view(np.int64)
+    members = pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), seeds)
+    yield pa.record_batch(_placed(batch, rows, positions) | {"core": found.gram_hash[runs], "members": members})
+
+
+def _in_several_documents(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that more than one document holds."""
+    rows, holder = stored(rows), F.xxhash64(*DOC_KEY)
+    counted = rows.groupBy(column).agg((F.min(holder) != F.max(holder)).alias("shared"))
+    values = stored(counted.where("shared").select(column))
+    shared = stored(skew_join(rows, values, column, "left_semi"))
+    release(rows, values)
+    return shared
 
 
 def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The occurrences of the short seeds that more than one document holds."""
     whole = texts.select(*DOC_KEY, "text", F.lit(0).alias("start"))
-    seeds = stored(map_texts(whole, partial(_seeds, length=rule.seed_words, window=rule.window), _SEEDS))
-    holder = F.xxhash64(*DOC_KEY)
-    counted = seeds.groupBy("seed").agg((F.min(holder) != F.max(holder)).alias("shared"))
-    shared = stored(skew_join(seeds, stored(counted.where("shared").select("seed")), "seed", "left_semi"))
-    release(seeds)
-    return shared
+    return _in_several_documents(map_texts(whole, partial(_short_seeds, rule=rule), _SEEDS), "seed")
 
 
 def _excerpt(words: str, start: Column, end: Column) -> Column:
@@ -92,12 +125,12 @@ def _excerpt(words: str, start: Column, end: Column) -> Column:
 
 def _word_lists(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``words`` of each document that ``wanted`` names."""
-    chosen = texts.join(wanted.distinct(), DOC_KEY, "left_semi").distinct()
+    chosen = texts.join(wanted.distinct(), DOC_KEY, "left_semi")
     return chosen.select(*DOC_KEY, "doc_id", words_of(F.col("text")).alias("words"))
 
 
-def _long_seeds(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every run of ``min_words`` words in which each window holds a shared seed."""
+def _bundled_seeds(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """Every run of ``min_words`` words in which each window holds a shared seed. A bundle is itself a longer seed."""
     slack = rule.window - rule.seed_words
     window_starts = shared.select(*DOC_KEY, *named(start=F.col("start") - slack, end=F.col("start") + 1))
     stretches = merge_spans(window_starts).withColumns(
@@ -106,7 +139,22 @@ def _long_seeds(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataF
     stretches = stored(stretches.where(F.col("end") - F.col("start") >= rule.min_words))
     excerpts = stretches.join(_word_lists(texts, stretches.select(*DOC_KEY)), DOC_KEY)
     excerpts = excerpts.select(*DOC_KEY, "start", _excerpt("words", F.col("start"), F.col("end")).alias("text"))
-    return stored(map_texts(excerpts, partial(_seeds, length=rule.min_words, window=rule.min_words), _SEEDS))
+    bundles = map_texts(excerpts, partial(_bundles, min_words=rule.min_words), _BUNDLES)
+    as_seed = {"length": F.size("members") + rule.min_words - 1, "seed": F.xxhash64("members")}
+    return stored(bundles.withColumns(as_seed))
+
+
+def _single_seeds(bundles: DataFrame, rule: PassageRule) -> DataFrame:
+    """The long seeds that can give a match which whole bundles do not give.
+
+    A bundle that an earlier document has is matched whole, and is not the first to hold any of its seeds. Of the other
+    bundles, only those that share their core with another document's can have a seed in common with it.
+    """
+    turn = F.rank().over(Window.partitionBy("seed").orderBy(*DOC_KEY))
+    unmatched = bundles.withColumn("turn", turn).where("turn = 1").select(*DOC_KEY, "start", "core", "members")
+    members = _in_several_documents(unmatched, "core").select("*", F.posexplode("members").alias("skip", "seed"))
+    placed = members.withColumns({"start": F.col("start") + F.col("skip"), "length": F.lit(rule.min_words)})
+    return placed.select(*_SEED_COLUMNS)
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
@@ -134,7 +182,9 @@ def _chains(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
     merged = [*map(chaining.Match, start[firsts].tolist(), (start + shift)[firsts].tolist(), lengths.tolist())]
 
     rows, found = [], []
-    for low, high in pairwise([*run_starts(*(column[firsts] for column in pair)), len(firsts)]):
+    for low, high in pairwise([*run_starts(*(column[firsts] for column in pair)).tolist(), len(firsts)]):
+        if high == low + 1 and merged[low].length < rule.min_chain_words:
+            continue
         for chain in chaining.chains(chaining.without_surplus(merged[low:high], rule.min_words), rule.max_gap):
             if chain[-1].end - chain[0].start >= rule.min_chain_words:
                 rows.append(firsts[low])
@@ -162,16 +212,22 @@ def _aligned(words: list[bytes], chain: dict, rule: PassageRule) -> Iterator[tup
         yield *placed, chain["source_id"]
 
 
+def _precedence(passage: tuple) -> tuple:
+    """Of passages that start together, the longest comes first, then the most similar, then the earliest source's."""
+    start, end, source_start, source_end, similarity, source_id = passage
+    return start, -end, -similarity, source_id is None, source_id, source_start, source_end
+
+
 def _cut(text: bytes, chains: list[dict] | None, rule: PassageRule) -> tuple[bytes, int, int, list[tuple]]:
     """The remaining text, the numbers of all and of removed words, and the passages that no other one contains."""
     words = text.lower().split()
     found = [passage for chain in chains or () for passage in _aligned(words, chain, rule)]
     if not found:
         return text, len(words), 0, []
-    blank = np.isin(np.frombuffer(b" " + text, np.uint8), list(b" \t\n\v\f\r"))
+    blank = _IS_BLANK[np.frombuffer(b" " + text, np.uint8)]
     offsets = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
     pieces, passages, done, removed = [text[: offsets[0]]], [], 0, 0
-    for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], -passage[4], repr(passage))):
+    for passage in sorted(found, key=_precedence):
         start, end = max(passage[0], done), passage[1]
         if end > done:
             pieces.append(text[offsets[done] : offsets[start]])
@@ -201,9 +257,9 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     rows = keyed_texts(documents)
     texts = distinct_texts(rows)
     short = _shared_seeds(texts, rule)
-    long = _long_seeds(texts, short, rule)
-    matches = _matches(short.unionByName(long))
-    release(short, long)
+    bundles = _bundled_seeds(texts, short, rule)
+    matches = _matches(short.unionByName(bundles.select(*_SEED_COLUMNS)).unionByName(_single_seeds(bundles, rule)))
+    release(short, bundles)
     # A document has at most two matches per word, so a group is no larger than its text.
     order = [*_SOURCE_KEY, "shift", "start"]
     chains = stored(map_groups(matches, DOC_KEY, partial(_chains, rule=rule), _CHAINS, order))

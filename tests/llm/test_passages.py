@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from quaybook.llm import jobs, passages
 from quaybook.llm.chaining import GAP_COST, Match, align, chain_scores, chains, edit_distance, without_surplus
 from quaybook.llm.corpus import read_documents
-from quaybook.llm.passages import dedup_passages
+from quaybook.llm.passages import PassageRule, dedup_passages
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words
 
 MATCHES = st.lists(st.builds(Match, st.integers(0, 90), st.integers(0, 90), st.integers(1, 12)), max_size=25)
@@ -136,6 +136,26 @@ def test_a_repeated_row_is_chained_once(spark, as_if_large, monkeypatch):
     assert largest[0] <= 2 * 60
 
 
+def test_overlapping_quotations_lose_no_exact_repeat(spark):
+    chance, rule = random.Random(7), PassageRule(min_words=20, min_similarity=1, seed_words=2, window=8)
+    blocks = [prose(seed, chance.randint(1, 14)) for seed in range(9)]
+    rows = [(number, " ".join(chance.choices(blocks, k=10))) for number in range(200)]
+    seen = set()
+    for row, (_, text) in zip(dedup_passages(corpus(spark, rows), rule).orderBy("doc_id").collect(), rows, strict=True):
+        grams = [*zip(*(words(text)[skip:] for skip in range(20)))]
+        covered = {at for passage in row.passages for at in range(passage.start, passage.end)}
+        assert covered == {at + skip for at, gram in enumerate(grams) if gram in seen for skip in range(20)}
+        seen.update(grams)
+
+
+def test_copies_are_matched_by_far_fewer_seeds_than_words(spark, monkeypatch):
+    counts, matches = [], passages._matches
+    monkeypatch.setattr(passages, "_matches", lambda seeds: counts.append(seeds.count()) or matches(seeds))
+    results = dedup_passages(corpus(spark, [(number, prose(number // 2, 5000)) for number in range(40)])).collect()
+    assert sorted((row.doc_id, row.n_removed_words) for row in results) == [(n, n % 2 * 5000) for n in range(40)]
+    assert counts[0] < 40 * 5000 / 4
+
+
 def test_job_removes_every_exact_repeat_and_only_similar_text(spark, data_folder):
     folder = data_folder / "sf0.001"
     texts = {row.doc_id: row.text.encode().lower().split() for row in read_documents(spark, folder).collect()}
