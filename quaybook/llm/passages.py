@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
@@ -25,7 +25,7 @@ from quaybook.llm import chaining
 from quaybook.llm.batches import bounds_of, map_groups, map_texts, ranges, run_starts
 from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, merge_spans, stored, words_of
 from quaybook.llm.minimizers import Minimizers, gram_hashes, minimizers
-from quaybook.operators.joins import skew_join
+from quaybook.operators.joins import first_per_key, skew_join
 from quaybook.sources.scratch import release
 
 _IS_BLANK = np.array([bytes([value]).isspace() for value in range(256)])
@@ -150,8 +150,8 @@ def _single_seeds(bundles: DataFrame, rule: PassageRule) -> DataFrame:
     A bundle that an earlier document has is matched whole, and is not the first to hold any of its seeds. Of the other
     bundles, only those that share their core with another document's can have a seed in common with it.
     """
-    turn = F.rank().over(Window.partitionBy("seed").orderBy(*DOC_KEY))
-    unmatched = bundles.withColumn("turn", turn).where("turn = 1").select(*DOC_KEY, "start", "core", "members")
+    holders = first_per_key(bundles.select("seed", *DOC_KEY), "seed", DOC_KEY)
+    unmatched = skew_join(bundles, holders, holders.columns, "left_semi").select(*DOC_KEY, "start", "core", "members")
     members = _in_several_documents(unmatched, "core").select("*", F.posexplode("members").alias("skip", "seed"))
     placed = members.withColumns({"start": F.col("start") + F.col("skip"), "length": F.lit(rule.min_words)})
     return placed.select(*_SEED_COLUMNS)
