@@ -10,7 +10,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 GAP_COST = 0.125
-_EDIT_COST, _GIVE_UP = 3, 9
+EDIT_COST, _GIVE_UP = 3, 9
 
 
 class Match(NamedTuple):
@@ -141,9 +141,9 @@ def _extension(left: Sequence, right: Sequence) -> tuple[int, int, int]:
     best_score, best, shorter = 0, (0, 0, 0), min(len(left), len(right))
     for edits, front in enumerate(_wavefronts(left, right)):
         aligned, _, lead = max((min(reach, reach + lead), -abs(lead), lead) for lead, reach in front.items())
-        if (score := aligned - _EDIT_COST * edits) > best_score:
+        if (score := aligned - EDIT_COST * edits) > best_score:
             best_score, best = score, (front[lead], front[lead] + lead, edits)
-        if score < best_score - _GIVE_UP or shorter - _EDIT_COST * (edits + 1) <= best_score:
+        if score < best_score - _GIVE_UP or shorter - EDIT_COST * (edits + 1) <= best_score:
             return best
 
 

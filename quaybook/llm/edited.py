@@ -1,0 +1,181 @@
+"""The exhaustive search for edited passages among the words that no known passage covers.
+
+1. Every gram of ``sure_words`` words is a seed. No passage can be edited so densely that it keeps none.
+2. A seed with an uncovered word is *open*. It is compared with its earliest holder, by the words around both.
+3. Two texts that share a run of words meet at its first open seed only, where they differ in the word ``before``.
+4. The holders of a common seed are dealt into blocks, and each pair of blocks is a *cell* for one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+from typing import TYPE_CHECKING
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaybook.functions.columns import named
+from quaybook.llm import anchored, chaining
+from quaybook.llm.batches import bounds_of, map_groups, map_texts, ranges, run_starts
+from quaybook.llm.corpus import DOC_KEY, stored
+from quaybook.llm.minimizers import gram_hashes
+from quaybook.operators.joins import first_per_key, skew_join
+from quaybook.sources.scratch import release
+
+if TYPE_CHECKING:
+    from quaybook.llm.passages import PassageRule
+
+PASSAGE = pa.struct(
+    dict.fromkeys(chaining.Passage._fields, pa.int32()) | {"similarity": pa.float64(), "source_id": pa.int64()}
+)
+PASSAGES = "array<struct<start int, end int, source_start int, source_end int, similarity double, source_id long>>"
+FOUND = f"doc long, tag long, passages {PASSAGES}"
+
+BLOCK_HOLDERS = 2000
+_ROWS_AT_ONCE, _PAIRS_AT_ONCE, _PAIR_BITS = 2000, 1000, 13
+_SEEDS = "doc long, tag long, start int, seed long, before int, open boolean"
+_CONTEXTS = f"{_SEEDS}, doc_id long, context binary"
+_BEYOND_SOURCE, _BEYOND_TEXT = 0, 1
+
+
+def word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word of the texts, laid end to end, and the texts' bounds."""
+    texts = batch["text"].cast(pa.binary()).to_pylist()
+    words = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64) for text in texts]
+    return np.concatenate(words), bounds_of([*map(len, words)])
+
+
+def _seeds_at(
+    batch: pa.RecordBatch, words: np.ndarray, bounds: np.ndarray, rows: np.ndarray, at: np.ndarray, rule: PassageRule
+) -> pa.RecordBatch:
+    """The seeds at some of the words. Where no open seed precedes an open one, its ``before`` is the document's own."""
+    known, gram = batch["passages"].flatten(), rule.sure_words
+    origins = bounds[pc.list_parent_indices(batch["passages"]).to_numpy()]
+    start, end = (known.field(name).to_numpy() for name in ("start", "end"))
+    uncovered = np.repeat(np.diff(bounds) >= rule.min_words, np.diff(bounds))
+    uncovered[ranges(origins + start, end - start)] = False
+    so_far, positions = bounds_of(uncovered), (at - bounds[rows]).astype(np.int32)
+    is_open = so_far[gram:] > so_far[:-gram]
+    doc, tag = (batch[name].to_numpy()[rows] for name in DOC_KEY)
+    leads = (positions == 0) | (is_open[at] & ~is_open[at - 1])
+    before = np.where(leads, doc ^ tag, words[at - 1].view(np.int64)).astype(np.int32)
+    seed = gram_hashes(words, gram)[at].view(np.int64)
+    return pa.record_batch(dict(doc=doc, tag=tag, start=positions, seed=seed, before=before, open=is_open[at]))
+
+
+def _all_seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    words, bounds = word_hashes(batch)
+    counts = np.maximum(np.diff(bounds) - rule.sure_words + 1, 0)
+    yield _seeds_at(batch, words, bounds, np.repeat(np.arange(len(batch)), counts), ranges(bounds[:-1], counts), rule)
+
+
+def _contexts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The seeds at each text's ``starts``, with a ``context`` of 32 bits for every word within reach."""
+    words, bounds = word_hashes(batch)
+    rows, width = pc.list_parent_indices(batch["starts"]).to_numpy(), 2 * rule.reach + rule.sure_words
+    at = bounds[rows] + batch["starts"].flatten().to_numpy()
+    seeds = _seeds_at(batch, words, bounds, rows, at, rule).append_column("doc_id", batch["doc_id"].take(rows))
+    symbols = np.maximum(words.astype(np.uint32), _BEYOND_TEXT + 1)
+    windows = sliding_window_view(np.insert(symbols, np.repeat(bounds, rule.reach), _BEYOND_SOURCE), width)
+    for low in range(0, len(rows), _ROWS_AT_ONCE):
+        part = slice(low, low + _ROWS_AT_ONCE)
+        chosen = windows[at[part] + rows[part] * rule.reach]
+        packed = pa.Array.from_buffers(pa.binary(4 * width), len(chosen), [None, pa.py_buffer(chosen.tobytes())])
+        yield seeds[part].append_column("context", packed.cast(pa.binary()))
+
+
+def _candidates(batch: pa.RecordBatch, contexts: np.ndarray, rule: PassageRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of open seeds, and of the earlier holders that share enough word pairs. A seed's holders come together."""
+    cell, doc, tag, before = (batch[name].to_numpy() for name in ("cell", *DOC_KEY, "before"))
+    runs = run_starts(cell), run_starts(cell, doc, tag)
+    first, own = (np.repeat(starts, np.diff(starts, append=len(batch))) for starts in runs)
+    pairs = ((contexts[:, :-1] * np.uint32(0x9E3779B1) + contexts[:, 1:]) >> (32 - _PAIR_BITS)).astype(np.intp)
+    pairs[(contexts[:, :-1] == _BEYOND_SOURCE) | (contexts[:, 1:] == _BEYOND_SOURCE)] = -1
+    holds = np.zeros((2**_PAIR_BITS + 1, len(batch)), np.uint8)
+    holds[pairs, np.arange(len(batch))[:, None]] = 1
+    holds[-1] = 0
+    least = int((2 * rule.min_similarity - 1) * rule.min_words - 1)
+    counter = np.min_scalar_type(pairs.shape[1])
+    rows = np.flatnonzero(batch["open"].to_numpy(zero_copy_only=False) & (first < own))
+    found, held = [], 0
+    for row, low, high in zip(rows.tolist(), first[rows].tolist(), (first[rows] + 1).tolist()):
+        shared = holds[pairs[row], low:high]
+        holders = ((shared.sum(0, counter) >= least) & (before[low:high] != before[row])).nonzero()[0]
+        if len(holders):
+            holders = holders[anchored.share_enough_pairs(shared[:, holders], rule.min_words, rule.min_similarity)]
+            found.append((np.full(len(holders), row), low + holders))
+            held += len(holders)
+        if held >= _PAIRS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, held = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def _search(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """A passage for each open seed that lies in one, from the holder that goes on longest with the same words.
+
+    That passage covers the run which the seed begins with any other holder, so the others need not be aligned.
+    """
+    contexts = np.frombuffer(b"".join(batch["context"].to_pylist()), np.uint32).reshape(len(batch), -1)
+    texts, seed = np.maximum(contexts, _BEYOND_TEXT), chaining.Match(rule.reach, rule.reach, rule.sure_words)
+    origins, ids = (batch["start"].to_numpy() - rule.reach).tolist(), batch["doc_id"].to_pylist()
+    found, limits = {}, (rule.min_words, rule.min_similarity)
+    for rows, holders in _candidates(batch, contexts, rule):
+        words, sources = texts[rows], contexts[holders]
+        run = np.logical_and.accumulate((words == sources)[:, rule.reach :], 1).sum(1)
+        order = np.lexsort((holders, -run))
+        order = order[(anchored.may_align(words, sources, rule.reach, *limits) & (run >= seed.length))[order]]
+        for row, holder in zip(rows[order].tolist(), holders[order].tolist()):
+            if row in found:
+                continue
+            if passage := anchored.passage_through(texts[row].tolist(), contexts[holder].tolist(), seed, *limits):
+                places = (at + origins[owner] for at, owner in zip(passage, (row, row, holder, holder)))
+                found[row] = [(*places, passage.similarity, ids[holder])]
+    keys = batch.select(DOC_KEY).take(np.array([*found], np.int64))
+    yield keys.append_column("passages", pa.array([*found.values()], pa.list_(PASSAGE)))
+
+
+def _meeting_places(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document the ``starts`` of the seeds at which texts may meet, apart for seeds that are ``common``."""
+    seeds = map_texts(texts, partial(_all_seeds, rule=rule), _SEEDS)
+    meets = (F.min("before") != F.max("before")) & (F.min("doc") <= F.max(F.when(F.col("open"), F.col("doc"))))
+    counted = seeds.groupBy("seed").agg(*named(meets=meets, common=F.count("*") > BLOCK_HOLDERS))
+    wanted = stored(counted.where("meets").select("seed", "common"))
+    chosen = skew_join(seeds.select(*DOC_KEY, "start", "seed"), wanted, "seed")
+    places = stored(chosen.groupBy(*DOC_KEY, "common").agg(F.collect_list("start").alias("starts")))
+    release(wanted)
+    return places
+
+
+def _in_cells(common: DataFrame) -> DataFrame:
+    """Each holder once per block of its seed, so that any two holders share a ``cell`` of bounded size."""
+    counts = common.groupBy("seed").agg(F.ceil(F.count("*") / BLOCK_HOLDERS).alias("blocks"))
+    dealt = skew_join(common, counts, "seed").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own = F.pmod(F.xxhash64(*DOC_KEY, "start"), F.col("blocks"))
+    cell = F.xxhash64("seed", F.least(own, "other"), F.greatest(own, "other"))
+    return dealt.withColumn("cell", cell).drop("blocks", "other")
+
+
+def edited_passages(texts: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """Rows of ``DOC_KEY`` and ``passages`` through the seeds that the ``known`` passages do not cover."""
+    marked = stored(texts.join(known, DOC_KEY, "left"))
+    places = _meeting_places(marked, rule)
+    rare, common = (
+        map_texts(marked.join(places.where(kind), DOC_KEY), partial(_contexts, rule=rule), _CONTEXTS)
+        for kind in ("NOT common", "common")
+    )
+    # Among holders that seek nothing themselves, the earliest stands for all with the same context.
+    seeker = F.when(F.col("open"), F.struct(*DOC_KEY, "start"))
+    common = first_per_key(common.withColumn("seeker", seeker), ["seed", "context", "seeker"], [*DOC_KEY, "start"])
+    common = stored(common.drop("seeker"))
+    cells = rare.withColumn("cell", F.col("seed")).unionByName(_in_cells(common))
+    found = stored(map_groups(cells, ["cell"], partial(_search, rule=rule), FOUND, [*DOC_KEY, "start"], _ROWS_AT_ONCE))
+    release(marked, places, common)
+    return found

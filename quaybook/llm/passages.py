@@ -7,8 +7,10 @@
    seeds are shared give a long seed at every word as well. Those find every exact repeat of the minimum length.
    Neighbouring long seeds travel as one bundle, which is only undone where documents begin to differ.
 4. The matches of a document with each source are chained, and the chains are aligned with the source's words.
+5. That settles most copied text cheaply. The words that it leaves go to the exhaustive search of :mod:`.edited`.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +18,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from quaybook.functions.columns import named
 from quaybook.llm import chaining
 from quaybook.llm.batches import bounds_of, map_groups, map_texts, ranges, run_starts
 from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, merge_spans, stored, words_of
+from quaybook.llm.edited import FOUND, PASSAGE, PASSAGES, edited_passages, word_hashes
 from quaybook.llm.minimizers import Minimizers, gram_hashes, minimizers
 from quaybook.operators.joins import first_per_key, skew_join
 from quaybook.sources.scratch import release
@@ -34,19 +36,15 @@ _SEEDS = "doc long, tag long, start int, length int, seed long"
 _SEED_COLUMNS = [*DOC_KEY, "start", "length", "seed"]
 _BUNDLES = "doc long, tag long, start int, core long, members array<long>"
 _CHAINS = "doc long, tag long, source_doc long, source_tag long, matches array<array<int>>"
-_RESULT = """doc_id long, text binary, n_words long, n_removed_words long,
-    passages array<struct<start int, end int, source_start int, source_end int, similarity double, source_id long>>"""
-_PASSAGE = pa.struct(
-    dict.fromkeys(chaining.Passage._fields, pa.int32()) | {"similarity": pa.float64(), "source_id": pa.int64()}
-)
+_RESULT = f"doc_id long, text binary, n_words long, n_removed_words long, passages {PASSAGES}"
 
 
 @dataclass(frozen=True)
 class PassageRule:
     """What counts as a repeated passage, and how densely to look for one. All lengths are in words.
 
-    ``min_similarity`` is one minus the word edits over the length. Every ``window`` words hold a seed of ``seed_words``
-    words, and a chain may skip up to ``max_gap`` words between two matches.
+    ``min_similarity`` is one minus the word edits over the length. In the first, sparse search, every ``window`` words
+    hold a seed of ``seed_words`` words, and a chain may skip up to ``max_gap`` words between two matches.
     """
 
     min_words: int = 50
@@ -61,19 +59,23 @@ class PassageRule:
 
     @property
     def min_chain_words(self) -> int:
-        """How far a chain must reach to be aligned.
+        """How far a chain must reach to be aligned in the sparse search. Shorter ones are left to the exhaustive one.
 
         An exact passage goes on for less than a window beyond its outermost seeds. Edits can destroy the seeds near its
         ends, so two seeds that do not overlap are always enough.
         """
         return min(self.min_words - 2 * self.window, 2 * self.seed_words)
 
+    @property
+    def sure_words(self) -> int:
+        """How many words in a row every passage keeps: e edits part its unedited words into at most e + 1 runs."""
+        unedited = self.min_similarity * self.min_words
+        return max(math.ceil(round(unedited / (self.min_words - unedited + 1), 9)), 1)
 
-def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word of the texts, laid end to end, and the texts' bounds."""
-    texts = batch["text"].cast(pa.binary()).to_pylist()
-    words = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64) for text in texts]
-    return np.concatenate(words), bounds_of([*map(len, words)])
+    @property
+    def reach(self) -> int:
+        """How far the exhaustive search aligns on either side of a seed. Longer passages are found in parts."""
+        return 2 * self.min_words
 
 
 def _placed(batch: pa.RecordBatch, rows: np.ndarray, positions: np.ndarray) -> dict[str, np.ndarray]:
@@ -84,14 +86,14 @@ def _placed(batch: pa.RecordBatch, rows: np.ndarray, positions: np.ndarray) -> d
 
 
 def _short_seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    for found in minimizers(*_word_hashes(batch), rule.seed_words, rule.window):
+    for found in minimizers(*word_hashes(batch), rule.seed_words, rule.window):
         seeds = {"length": np.full(len(found.row), rule.seed_words, np.int32), "seed": found.gram_hash}
         yield pa.record_batch(_placed(batch, found.row, found.position) | seeds)
 
 
 def _bundles(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     """The long seeds at every word, as ``members`` of runs that have the same minimizer for their ``core``."""
-    words, bounds = _word_hashes(batch)
+    words, bounds = word_hashes(batch)
     if not (parts := [*minimizers(words, bounds, (min_words + 1) // 2, min_words)]):
         return
     found = Minimizers(*map(np.concatenate, zip(*parts)))
@@ -212,16 +214,25 @@ def _aligned(words: list[bytes], chain: dict, rule: PassageRule) -> Iterator[tup
         yield *placed, chain["source_id"]
 
 
+def _align_all(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    texts = (text.lower().split() for text in batch["text"].cast(pa.binary()).to_pylist())
+    found = [
+        [passage for chain in chains for passage in _aligned(words, chain, rule)]
+        for words, chains in zip(texts, batch["chains"].to_pylist())
+    ]
+    yield batch.select(DOC_KEY).append_column("passages", pa.array(found, pa.list_(PASSAGE)))
+
+
 def _precedence(passage: tuple) -> tuple:
     """Of passages that start together, the longest comes first, then the most similar, then the earliest source's."""
     start, end, source_start, source_end, similarity, source_id = passage
     return start, -end, -similarity, source_id is None, source_id, source_start, source_end
 
 
-def _cut(text: bytes, chains: list[dict] | None, rule: PassageRule) -> tuple[bytes, int, int, list[tuple]]:
+def _cut(text: bytes, repeated: list[dict] | None) -> tuple[bytes, int, int, list[tuple]]:
     """The remaining text, the numbers of all and of removed words, and the passages that no other one contains."""
     words = text.lower().split()
-    found = [passage for chain in chains or () for passage in _aligned(words, chain, rule)]
+    found = [tuple(passage.values()) for passage in repeated or ()]
     if not found:
         return text, len(words), 0, []
     blank = _IS_BLANK[np.frombuffer(b" " + text, np.uint8)]
@@ -236,9 +247,9 @@ def _cut(text: bytes, chains: list[dict] | None, rule: PassageRule) -> tuple[byt
     return b"".join([*pieces, text[offsets[done] :]]), len(words), removed, passages
 
 
-def _cut_all(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    results = map(partial(_cut, rule=rule), batch["text"].cast(pa.binary()).to_pylist(), batch["chains"].to_pylist())
-    types = {"text": pa.binary(), "n_words": pa.int64(), "n_removed_words": pa.int64(), "passages": pa.list_(_PASSAGE)}
+def _cut_all(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    results = map(_cut, batch["text"].cast(pa.binary()).to_pylist(), batch["passages"].to_pylist())
+    types = {"text": pa.binary(), "n_words": pa.int64(), "n_removed_words": pa.int64(), "passages": pa.list_(PASSAGE)}
     columns = {name: pa.array(values, kind) for (name, kind), values in zip(types.items(), zip(*results))}
     yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
@@ -247,8 +258,9 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     """Remove from each document the passages that align with a passage of an earlier document.
 
     Words are compared with A-Z in lower case. Every run of ``min_words`` words that an earlier document has is removed.
-    Edited copies are found if seeds survive between the edits, which becomes certain as the edits get sparse. The
-    earliest holder keeps its passage, and repeats within one document are left alone.
+    An edited passage begins and ends with words that its source has too. One of up to twice ``min_words`` is found
+    wherever its edits lie if its source holds its seeds first, and a longer one by its chain or in such parts. Ends that
+    are mostly edits may stay. The earliest holder keeps its passage, and repeats within one document are left alone.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed_words`` and the ``passages``, each with
     its half-open range of words, the range in the source, their ``similarity`` and the ``source_id``. A null text is
@@ -264,5 +276,10 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     order = [*_SOURCE_KEY, "shift", "start"]
     chains = stored(map_groups(matches, DOC_KEY, partial(_chains, rule=rule), _CHAINS, order))
     release(matches)
-    chained = skew_join(rows, _with_sources(chains, texts, rule), DOC_KEY, "left").select("doc_id", "text", "chains")
-    return map_texts(chained, partial(_cut_all, rule=rule), _RESULT).withColumn("text", F.col("text").cast("string"))
+    chained = texts.join(_with_sources(chains, texts, rule), DOC_KEY)
+    known = stored(map_texts(chained, partial(_align_all, rule=rule), FOUND))
+    release(chains)
+    found = known.unionByName(edited_passages(texts, known, rule))
+    found = found.groupBy(*DOC_KEY).agg(F.flatten(F.collect_set("passages")).alias("passages"))
+    marked = skew_join(rows, found, DOC_KEY, "left").select("doc_id", "text", "passages")
+    return map_texts(marked, _cut_all, _RESULT).withColumn("text", F.col("text").cast("string"))
