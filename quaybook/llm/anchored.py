@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from quaybook.llm.batches import run_starts
 from quaybook.llm.chaining import EDIT_COST, Match, Passage
 
 ROUNDING = 1e-3
@@ -34,15 +35,22 @@ def _ends(words: Sequence, source: Sequence) -> np.ndarray:
     return np.array(ends).reshape(-1, 3)
 
 
+def _best_ends(words: Sequence, source: Sequence, min_similarity: float) -> np.ndarray:
+    """Per length in the text, the ends with the most edits to spare if the text, or the source, is the longer one."""
+    ends, best = _ends(words, source), []
+    length, source_length, edits = ends.T
+    for cost in edits, edits - (1 - min_similarity) * source_length:
+        order = np.lexsort((-source_length, cost, length))
+        best.append(order[run_starts(length[order])])
+    return ends[np.union1d(*best)]
+
+
 def passage_through(
     words: Sequence, source: Sequence, seed: Match, min_words: int, min_similarity: float
 ) -> Passage | None:
     """The best-scoring passage through ``seed`` that is long and similar enough, and has equal words at both ends."""
-    back = _ends(words[: seed.start][::-1], source[: seed.source_start][::-1])
-    on = _ends(words[seed.end :], source[seed.source_end :])
-    spare_back, spare_on = ((1 - min_similarity) * ends[:, :2].max(1) - ends[:, 2] for ends in (back, on))
-    least = -(1 - min_similarity) * seed.length - ROUNDING
-    back, on = back[spare_back + spare_on.max() >= least], on[spare_on + spare_back.max() >= least]
+    back = _best_ends(words[: seed.start][::-1], source[: seed.source_start][::-1], min_similarity)
+    on = _best_ends(words[seed.end :], source[seed.source_end :], min_similarity)
     length, source_length, edits = back.T[:, :, None] + (on + [seed.length, seed.length, 0]).T[:, None, :]
     longer = np.maximum(length, source_length)
     similarity = (longer - edits) / longer
@@ -68,12 +76,14 @@ def share_enough_pairs(shared: np.ndarray, min_words: int, min_similarity: float
     return (surplus[pairs:] - lowest).max(0) >= share - 1 - ROUNDING
 
 
-def _fewest_edits(words: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """For texts in columns, the fewest edits among their :func:`_ends`: by length in the text, and in the source."""
+def _spare_edits(words: np.ndarray, sources: np.ndarray, min_similarity: float) -> np.ndarray:
+    """For texts in columns, the edits that both kinds of their :func:`_best_ends` have to spare."""
     size, backwards = len(words), sources[::-1].copy()
-    fewest = np.full((2, size + 1, words.shape[1]), _NEVER, np.int16)
-    fewest[:, 0] = 0
-    older, old, new = (np.full_like(fewest[0], total) for total in range(3))
+    allowed = ((1 - min_similarity) * np.arange(size + 1)[:, None]).astype(np.float32)
+    fewest = np.full((size + 1, words.shape[1]), _NEVER, np.int16)
+    fewest[0] = 0
+    spare = -fewest.astype(np.float32)
+    older, old, new = (np.full_like(fewest, total) for total in range(3))
     for total in range(2, 2 * size + 1):
         low, high = max(1, total - size), min(size, total - 1) + 1
         differs = words[low - 1 : high - 1] != backwards[size - total + low : size - total + high]
@@ -82,18 +92,17 @@ def _fewest_edits(words: np.ndarray, sources: np.ndarray) -> np.ndarray:
         np.minimum(edits, older[low - 1 : high - 1] + differs, out=edits)
         new[0] = new[total : total + 1] = total
         ending = edits + differs * np.int16(_NEVER)
-        for best in fewest[0, low:high], fewest[1, total - low : total - high : -1]:
-            np.minimum(best, ending, out=best)
+        np.minimum(fewest[low:high], ending, out=fewest[low:high])
+        np.maximum(spare[low:high], allowed[total - low : total - high : -1] - ending, out=spare[low:high])
         older, old, new = old, new, older
-    return fewest
+    return np.stack([allowed - fewest, spare])
 
 
 def may_align(words: np.ndarray, sources: np.ndarray, reach: int, min_words: int, min_similarity: float) -> np.ndarray:
     """For many rows of a seed between ``reach`` words: false only where :func:`passage_through` finds nothing."""
-    back = _fewest_edits(words[:, reach - 1 :: -1].T.copy(), sources[:, reach - 1 :: -1].T)
-    on = _fewest_edits(words[:, -reach:].T.copy(), sources[:, -reach:].T)
-    seed_words, lengths = words.shape[1] - 2 * reach, np.arange(reach + 1)
-    allowed = ((1 - min_similarity) * lengths[:, None]).astype(np.float32)
-    spare_from = np.maximum.accumulate((allowed - on)[:, ::-1], 1)[:, ::-1]
-    spare = allowed - back + spare_from[:, np.maximum(min_words - seed_words - lengths, 0)]
+    back = _spare_edits(words[:, reach - 1 :: -1].T.copy(), sources[:, reach - 1 :: -1].T, min_similarity)
+    on = _spare_edits(words[:, -reach:].T.copy(), sources[:, -reach:].T, min_similarity)
+    seed_words = words.shape[1] - 2 * reach
+    on_at_least = np.maximum.accumulate(on[:, ::-1], 1)[:, ::-1]
+    spare = back + on_at_least[:, np.maximum(min_words - seed_words - np.arange(reach + 1), 0)]
     return spare.max((0, 1)) >= -(1 - min_similarity) * seed_words - ROUNDING

@@ -1,15 +1,20 @@
 """The exhaustive search for edited passages among the words that no known passage covers.
 
 1. Every gram of ``sure_words`` words is a seed. No passage can be edited so densely that it keeps none.
-2. A seed with an uncovered word is *open*. It is compared with its earliest holder, by the words around both.
+2. A seed in no known passage is *open*. It is compared with all its earlier holders, by the words around both.
 3. Two texts that share a run of words meet at its first open seed only, where they differ in the word ``before``.
 4. The holders of a common seed are dealt into blocks, and each pair of blocks is a *cell* for one task.
+
+There are as many seeds as words, so each *slice* of texts sends one packed tally of them to each bucket of seeds. Both
+the tallies and the comparisons are worked off in parts, which bounds the disk that their shuffles take.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -39,8 +44,13 @@ FOUND = f"doc long, tag long, passages {PASSAGES}"
 
 BLOCK_HOLDERS = 2000
 _ROWS_AT_ONCE, _PAIRS_AT_ONCE, _PAIR_BITS = 2000, 1000, 13
-_SEEDS = "doc long, tag long, start int, seed long, before int, open boolean"
-_CONTEXTS = f"{_SEEDS}, doc_id long, context binary"
+_BUCKET_WORDS, _LEAST_PART_WORDS, _PACKS_AT_ONCE = 500_000, 50_000_000, 64
+_HASHED = f"{FOUND}, doc_id long, text binary, slice long, n_words long"
+_PLACES = f"{FOUND}, doc_id long, text binary, rare array<int>, common array<int>"
+_TALLIES = "bucket long, slice long, tally binary"
+_WANTED = "slice long, rare binary, common binary"
+_CONTEXTS = "doc long, tag long, start int, seed long, before int, open boolean, doc_id long, context binary"
+_NO_DOC, _MIXED = np.iinfo(np.int64).min, 0
 _BEYOND_SOURCE, _BEYOND_TEXT = 0, 1
 
 
@@ -51,43 +61,137 @@ def word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(words), bounds_of([*map(len, words)])
 
 
-def _seeds_at(
-    batch: pa.RecordBatch, words: np.ndarray, bounds: np.ndarray, rows: np.ndarray, at: np.ndarray, rule: PassageRule
-) -> pa.RecordBatch:
-    """The seeds at some of the words. Where no open seed precedes an open one, its ``before`` is the document's own."""
-    known, gram = batch["passages"].flatten(), rule.sure_words
-    origins = bounds[pc.list_parent_indices(batch["passages"]).to_numpy()]
-    start, end = (known.field(name).to_numpy() for name in ("start", "end"))
-    uncovered = np.repeat(np.diff(bounds) >= rule.min_words, np.diff(bounds))
-    uncovered[ranges(origins + start, end - start)] = False
-    so_far, positions = bounds_of(uncovered), (at - bounds[rows]).astype(np.int32)
-    is_open = so_far[gram:] > so_far[:-gram]
-    doc, tag = (batch[name].to_numpy()[rows] for name in DOC_KEY)
-    leads = (positions == 0) | (is_open[at] & ~is_open[at - 1])
-    before = np.where(leads, doc ^ tag, words[at - 1].view(np.int64)).astype(np.int32)
-    seed = gram_hashes(words, gram)[at].view(np.int64)
-    return pa.record_batch(dict(doc=doc, tag=tag, start=positions, seed=seed, before=before, open=is_open[at]))
-
-
-def _all_seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _hashed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows as one ``slice``, with 32 bits for each word as their ``text``."""
     words, bounds = word_hashes(batch)
-    counts = np.maximum(np.diff(bounds) - rule.sure_words + 1, 0)
-    yield _seeds_at(batch, words, bounds, np.repeat(np.arange(len(batch)), counts), ranges(bounds[:-1], counts), rule)
+    symbols = np.maximum(words.astype(np.uint32), _BEYOND_TEXT + 1)
+    texts = pa.array([symbols[low:high].tobytes() for low, high in pairwise(bounds)], pa.binary())
+    name = np.full(len(batch), batch["doc"][0].as_py() ^ batch["tag"][0].as_py(), np.int64)
+    kept = {column: batch[column] for column in (*DOC_KEY, "passages", "doc_id")}
+    yield pa.record_batch(kept | {"text": texts, "slice": name, "n_words": np.diff(bounds)})
 
 
-def _contexts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The seeds at each text's ``starts``, with a ``context`` of 32 bits for every word within reach."""
-    words, bounds = word_hashes(batch)
-    rows, width = pc.list_parent_indices(batch["starts"]).to_numpy(), 2 * rule.reach + rule.sure_words
-    at = bounds[rows] + batch["starts"].flatten().to_numpy()
-    seeds = _seeds_at(batch, words, bounds, rows, at, rule).append_column("doc_id", batch["doc_id"].take(rows))
-    symbols = np.maximum(words.astype(np.uint32), _BEYOND_TEXT + 1)
-    windows = sliding_window_view(np.insert(symbols, np.repeat(bounds, rule.reach), _BEYOND_SOURCE), width)
+def _unpacked(values: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(values.drop_null().to_pylist()), kind)
+
+
+class _Texts:
+    """Rows of :func:`_hashed` laid end to end. A seed is named by the place ``at`` which it begins."""
+
+    def __init__(self, batch: pa.RecordBatch, rule: PassageRule):
+        self._batch, self._rule = batch, rule
+        self.words = _unpacked(batch["text"], np.uint32)
+        self.bounds = bounds_of(pc.binary_length(batch["text"]).to_numpy() // self.words.itemsize)
+        self.seeds = gram_hashes(self.words, rule.sure_words).view(np.int64)
+
+    def everywhere(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and places of all seeds."""
+        counts = np.maximum(np.diff(self.bounds) - self._rule.sure_words + 1, 0)
+        return np.repeat(np.arange(len(counts)), counts), ranges(self.bounds[:-1], counts)
+
+    def described(self, rows: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+        """The columns of some seeds. Where no open seed precedes an open one, its ``before`` is the document's own."""
+        passages, gram, lengths = self._batch["passages"], self._rule.sure_words, np.diff(self.bounds)
+        start, end = (passages.flatten().field(name).to_numpy() for name in ("start", "end"))
+        is_open = np.repeat(lengths >= self._rule.min_words, lengths)
+        is_open[ranges(self.bounds[pc.list_parent_indices(passages)] + start, end - start - gram + 1)] = False
+        doc, tag = (self._batch[name].to_numpy()[rows] for name in DOC_KEY)
+        positions = (at - self.bounds[rows]).astype(np.int32)
+        leads = (positions == 0) | (is_open[at] & ~is_open[at - 1])
+        before = np.where(leads, doc ^ tag, self.words[at - 1]).astype(np.int32)
+        return dict(doc=doc, tag=tag, start=positions, seed=self.seeds[at], before=before, open=is_open[at])
+
+
+def _short_keys(seeds: np.ndarray, buckets: int) -> np.ndarray:
+    """A seed's bucket above 32 of its bits. Seeds that share a key only cause needless comparisons."""
+    return ((seeds >> 32) % buckets) << 32 | seeds & 0xFFFFFFFF
+
+
+def _added_up(
+    keys: np.ndarray, before: np.ndarray, count: np.ndarray, first: np.ndarray, last_open: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One entry of each key, and its tally: the word before if all agree, the count, the first and last open holder."""
+    order = np.argsort(keys)
+    runs = run_starts(keys[order])
+
+    def total(how: np.ufunc, column: np.ndarray) -> np.ndarray:
+        return how.reduceat(column[order], runs, dtype=column.dtype)
+
+    lowest = total(np.minimum, before)
+    agreed = np.where(lowest == total(np.maximum, before), lowest, _MIXED)
+    return order[runs], [agreed, total(np.add, count), total(np.minimum, first), total(np.maximum, last_open)]
+
+
+def _tallies(batch: pa.RecordBatch, rule: PassageRule, buckets: int, half: int) -> Iterator[pa.RecordBatch]:
+    """Each slice's tallies for every second bucket. They are packed by column and in text order, to compress well."""
+    names = batch["slice"].to_numpy()
+    for low, high in pairwise([*run_starts(names), len(batch)]):
+        texts = _Texts(batch[low:high], rule)
+        rows, at = texts.everywhere()
+        keys = _short_keys(texts.seeds[at], buckets)
+        if not len(chosen := np.flatnonzero(keys >> 32 & 1 == half)):
+            continue
+        keys, seeds = keys[chosen], texts.described(rows[chosen], at[chosen])
+        seekers = np.where(seeds["open"], seeds["doc"], _NO_DOC)
+        entries, tally = _added_up(keys, seeds["before"], np.ones(len(keys), np.int32), seeds["doc"], seekers)
+        order = np.argsort(keys[entries] >> 32 << 32 | entries)
+        keys = keys[entries[order]]
+        columns, runs = [keys.astype(np.uint32), *(column[order] for column in tally)], run_starts(keys >> 32)
+        packs = [b"".join(column[start:end] for column in columns) for start, end in pairwise([*runs, len(keys)])]
+        yield pa.record_batch({"bucket": keys[runs] >> 32, "slice": np.full(len(runs), names[low]), "tally": packs})
+
+
+def _tally_columns(pack: bytes) -> tuple[np.ndarray, ...]:
+    """A pack holds three columns of 32 bits and two of 64."""
+    values = np.frombuffer(pack, np.uint32).reshape(7, -1)
+    return *values[:3], *values[3:].reshape(2, -1).view(np.int64)
+
+
+def _wanted(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """For each slice, the keys of its seeds at which two texts may meet."""
+    buckets, names = batch["bucket"].to_numpy(), batch["slice"].to_numpy()
+    for low, high in pairwise([*run_starts(buckets), len(batch)]):
+        packs = [*map(_tally_columns, batch["tally"][low:high].to_pylist())]
+        keys, *tally = map(np.concatenate, zip(*packs))
+        entries, (before, count, first, last_open) = _added_up(keys, *tally)
+        meets, bounds = (before == _MIXED) & (first <= last_open), bounds_of([len(pack[0]) for pack in packs])
+        columns = {"slice": names[low:high]}
+        for kind, chosen in ("rare", count <= BLOCK_HOLDERS), ("common", count > BLOCK_HOLDERS):
+            at = np.flatnonzero(pc.is_in(keys, pa.array(keys[entries[meets & chosen]])))
+            parts = np.split(buckets[low] << 32 | keys[at], np.searchsorted(at, bounds[1:-1]))
+            columns[kind] = [part.tobytes() for part in parts]
+        yield pa.record_batch(columns)
+
+
+def _places(batch: pa.RecordBatch, rule: PassageRule, buckets: int) -> Iterator[pa.RecordBatch]:
+    """From the texts of slices and their wanted keys: each text with the positions of those seeds."""
+    held = batch.filter(batch["text"].is_valid())
+    texts = _Texts(held, rule)
+    rows, at = texts.everywhere()
+    keys = _short_keys(texts.seeds[at], buckets)
+    columns = {name: held[name] for name in (*DOC_KEY, "passages", "doc_id", "text")}
+    for kind in "rare", "common":
+        chosen = np.flatnonzero(pc.is_in(keys, pa.array(_unpacked(batch[kind], np.int64))))
+        offsets = np.searchsorted(rows[chosen], np.arange(len(held) + 1)).astype(np.int32)
+        columns[kind] = pa.ListArray.from_arrays(offsets, (at[chosen] - texts.bounds[rows[chosen]]).astype(np.int32))
+    yield pa.record_batch(columns)
+
+
+def _contexts(batch: pa.RecordBatch, rule: PassageRule, kind: str, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """One part of the seeds whose positions the column ``kind`` lists, with the words within reach as ``context``."""
+    texts, width = _Texts(batch, rule), 2 * rule.reach + rule.sure_words
+    rows = pc.list_parent_indices(batch[kind]).to_numpy()
+    at = texts.bounds[rows] + batch[kind].flatten().to_numpy()
+    in_part = texts.seeds[at] % parts == part
+    rows, at = rows[in_part], at[in_part]
+    seeds = pa.record_batch(texts.described(rows, at) | {"doc_id": batch["doc_id"].take(rows)})
+    padded = np.full(len(texts.words) + len(texts.bounds) * rule.reach, _BEYOND_SOURCE, np.uint32)
+    padded[ranges(texts.bounds[:-1] + rule.reach * np.arange(1, len(batch) + 1), np.diff(texts.bounds))] = texts.words
     for low in range(0, len(rows), _ROWS_AT_ONCE):
-        part = slice(low, low + _ROWS_AT_ONCE)
-        chosen = windows[at[part] + rows[part] * rule.reach]
+        some = slice(low, low + _ROWS_AT_ONCE)
+        chosen = sliding_window_view(padded, width)[at[some] + rows[some] * rule.reach]
         packed = pa.Array.from_buffers(pa.binary(4 * width), len(chosen), [None, pa.py_buffer(chosen.tobytes())])
-        yield seeds[part].append_column("context", packed.cast(pa.binary()))
+        yield seeds[some].append_column("context", packed.cast(pa.binary()))
 
 
 def _candidates(batch: pa.RecordBatch, contexts: np.ndarray, rule: PassageRule) -> Iterator[tuple[np.ndarray, ...]]:
@@ -104,10 +208,10 @@ def _candidates(batch: pa.RecordBatch, contexts: np.ndarray, rule: PassageRule)
     counter = np.min_scalar_type(pairs.shape[1])
     rows = np.flatnonzero(batch["open"].to_numpy(zero_copy_only=False) & (first < own))
     found, held = [], 0
-    for row, low, high in zip(rows.tolist(), first[rows].tolist(), (first[rows] + 1).tolist()):
+    for row, low, high in zip(rows.tolist(), first[rows].tolist(), own[rows].tolist()):
         shared = holds[pairs[row], low:high]
         holders = ((shared.sum(0, counter) >= least) & (before[low:high] != before[row])).nonzero()[0]
-        if len(holders):
+        if len(holders) and len(holders := holders[holds[pairs[low + holders], row].sum(1) >= least]):
             holders = holders[anchored.share_enough_pairs(shared[:, holders], rule.min_words, rule.min_similarity)]
             found.append((np.full(len(holders), row), low + holders))
             held += len(holders)
@@ -123,34 +227,38 @@ def _search(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
 
     That passage covers the run which the seed begins with any other holder, so the others need not be aligned.
     """
-    contexts = np.frombuffer(b"".join(batch["context"].to_pylist()), np.uint32).reshape(len(batch), -1)
+    contexts = _unpacked(batch["context"], np.uint32).reshape(len(batch), -1)
     texts, seed = np.maximum(contexts, _BEYOND_TEXT), chaining.Match(rule.reach, rule.reach, rule.sure_words)
     origins, ids = (batch["start"].to_numpy() - rule.reach).tolist(), batch["doc_id"].to_pylist()
-    found, limits = {}, (rule.min_words, rule.min_similarity)
+    documents = [*zip(*(batch[name].to_pylist() for name in DOC_KEY))]
+    found, latest, limits = {}, {}, (rule.min_words, rule.min_similarity)
     for rows, holders in _candidates(batch, contexts, rule):
         words, sources = texts[rows], contexts[holders]
         run = np.logical_and.accumulate((words == sources)[:, rule.reach :], 1).sum(1)
         order = np.lexsort((holders, -run))
         order = order[(anchored.may_align(words, sources, rule.reach, *limits) & (run >= seed.length))[order]]
-        for row, holder in zip(rows[order].tolist(), holders[order].tolist()):
-            if row in found:
+        for row, holder, length in zip(rows[order].tolist(), holders[order].tolist(), run[order].tolist()):
+            start, end = latest.get(documents[row], (0, 0))
+            if row in found or start <= origins[row] + rule.reach <= end - length:
                 continue
             if passage := anchored.passage_through(texts[row].tolist(), contexts[holder].tolist(), seed, *limits):
                 places = (at + origins[owner] for at, owner in zip(passage, (row, row, holder, holder)))
                 found[row] = [(*places, passage.similarity, ids[holder])]
+                latest[documents[row]] = found[row][0][:2]
     keys = batch.select(DOC_KEY).take(np.array([*found], np.int64))
     yield keys.append_column("passages", pa.array([*found.values()], pa.list_(PASSAGE)))
 
 
-def _meeting_places(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document the ``starts`` of the seeds at which texts may meet, apart for seeds that are ``common``."""
-    seeds = map_texts(texts, partial(_all_seeds, rule=rule), _SEEDS)
-    meets = (F.min("before") != F.max("before")) & (F.min("doc") <= F.max(F.when(F.col("open"), F.col("doc"))))
-    counted = seeds.groupBy("seed").agg(*named(meets=meets, common=F.count("*") > BLOCK_HOLDERS))
-    wanted = stored(counted.where("meets").select("seed", "common"))
-    chosen = skew_join(seeds.select(*DOC_KEY, "start", "seed"), wanted, "seed")
-    places = stored(chosen.groupBy(*DOC_KEY, "common").agg(F.collect_list("start").alias("starts")))
-    release(wanted)
+def _meeting_places(hashed: DataFrame, words: int, rule: PassageRule) -> DataFrame:
+    """The texts with the positions of the ``rare`` and the ``common`` seeds at which they may meet another."""
+    buckets, wanted = words // _BUCKET_WORDS + 1, []
+    for half in range(min(buckets, 2)):
+        tallies = map_texts(hashed, partial(_tallies, rule=rule, buckets=buckets, half=half), _TALLIES)
+        wanted.append(stored(map_groups(tallies, ["bucket"], _wanted, _WANTED, size=_PACKS_AT_ONCE)))
+    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wanted, hashed)
+    work = partial(_places, rule=rule, buckets=buckets)
+    places = stored(map_groups(both, ["slice"], work, _PLACES, size=_PACKS_AT_ONCE))
+    release(*wanted)
     return places
 
 
@@ -163,19 +271,29 @@ def _in_cells(common: DataFrame) -> DataFrame:
     return dealt.withColumn("cell", cell).drop("blocks", "other")
 
 
-def edited_passages(texts: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
-    """Rows of ``DOC_KEY`` and ``passages`` through the seeds that the ``known`` passages do not cover."""
-    marked = stored(texts.join(known, DOC_KEY, "left"))
-    places = _meeting_places(marked, rule)
-    rare, common = (
-        map_texts(marked.join(places.where(kind), DOC_KEY), partial(_contexts, rule=rule), _CONTEXTS)
-        for kind in ("NOT common", "common")
-    )
-    # Among holders that seek nothing themselves, the earliest stands for all with the same context.
-    seeker = F.when(F.col("open"), F.struct(*DOC_KEY, "start"))
-    common = first_per_key(common.withColumn("seeker", seeker), ["seed", "context", "seeker"], [*DOC_KEY, "start"])
-    common = stored(common.drop("seeker"))
-    cells = rare.withColumn("cell", F.col("seed")).unionByName(_in_cells(common))
-    found = stored(map_groups(cells, ["cell"], partial(_search, rule=rule), FOUND, [*DOC_KEY, "start"], _ROWS_AT_ONCE))
-    release(marked, places, common)
-    return found
+def with_edited_passages(texts: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``known`` rows of ``DOC_KEY`` and ``passages``, and further ones through the seeds that those leave open."""
+    hashed = stored(map_texts(texts.join(known, DOC_KEY, "left"), _hashed, _HASHED))
+    words = hashed.agg(F.sum("n_words")).first()[0] or 0
+    places = _meeting_places(hashed, words, rule)
+    release(hashed)
+
+    def contexts(kind: str, part: int = 0, parts: int = 1) -> DataFrame:
+        work = partial(_contexts, rule=rule, kind=kind, part=part, parts=parts)
+        return map_texts(places.where(F.size(kind) > 0), work, _CONTEXTS)
+
+    def search(cells: DataFrame) -> DataFrame:
+        work = partial(_search, rule=rule)
+        return stored(map_groups(cells, ["cell"], work, FOUND, [*DOC_KEY, "start"], _ROWS_AT_ONCE))
+
+    n_rare, n_common = places.agg(F.sum(F.size("rare")), F.sum(F.size("common"))).first()
+    parts = math.ceil((n_rare or 0) * 2 * rule.reach / max(3 * words, _LEAST_PART_WORDS))
+    found = [search(contexts("rare", part, parts).withColumn("cell", F.col("seed"))) for part in range(parts)]
+    if n_common:
+        # Among holders that seek nothing themselves, the earliest stands for all with the same context.
+        common = contexts("common").withColumn("seeker", F.when(F.col("open"), F.struct(*DOC_KEY, "start")))
+        common = stored(first_per_key(common, ["seed", "context", "seeker"], [*DOC_KEY, "start"]).drop("seeker"))
+        found.append(search(_in_cells(common)))
+        release(common)
+    release(places)
+    return reduce(DataFrame.unionByName, found, known)

@@ -25,7 +25,7 @@ from quaybook.functions.columns import named
 from quaybook.llm import chaining
 from quaybook.llm.batches import bounds_of, map_groups, map_texts, ranges, run_starts
 from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, merge_spans, stored, words_of
-from quaybook.llm.edited import FOUND, PASSAGE, PASSAGES, edited_passages, word_hashes
+from quaybook.llm.edited import FOUND, PASSAGE, PASSAGES, with_edited_passages, word_hashes
 from quaybook.llm.minimizers import Minimizers, gram_hashes, minimizers
 from quaybook.operators.joins import first_per_key, skew_join
 from quaybook.sources.scratch import release
@@ -259,7 +259,7 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
 
     Words are compared with A-Z in lower case. Every run of ``min_words`` words that an earlier document has is removed.
     An edited passage begins and ends with words that its source has too. One of up to twice ``min_words`` is found
-    wherever its edits lie if its source holds its seeds first, and a longer one by its chain or in such parts. Ends that
+    wherever its edits lie and whoever else holds parts of it, and a longer one by its chain or in such parts. Ends that
     are mostly edits may stay. The earliest holder keeps its passage, and repeats within one document are left alone.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed_words`` and the ``passages``, each with
@@ -279,7 +279,7 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     chained = texts.join(_with_sources(chains, texts, rule), DOC_KEY)
     known = stored(map_texts(chained, partial(_align_all, rule=rule), FOUND))
     release(chains)
-    found = known.unionByName(edited_passages(texts, known, rule))
+    found = with_edited_passages(texts, known, rule)
     found = found.groupBy(*DOC_KEY).agg(F.flatten(F.collect_set("passages")).alias("passages"))
     marked = skew_join(rows, found, DOC_KEY, "left").select("doc_id", "text", "passages")
     return map_texts(marked, _cut_all, _RESULT).withColumn("text", F.col("text").cast("string"))

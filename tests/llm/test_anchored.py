@@ -25,6 +25,10 @@ def test_a_passage_is_found_exactly_when_there_is_one():
         if expected:
             shared = np.array([[pair in pairwise(source)] for pair in pairwise(text)], np.uint8)
             assert share_enough_pairs(shared, 7, 0.7)[0]
-            assert may_align(np.array([text]), np.array([source]), 6, 7, 0.7)[0]
+        assert may_align(np.array([text]), np.array([source]), 6, 7, 0.7)[0] == bool(expected)
         outcomes.add(bool(expected))
     assert outcomes == {True, False}
+
+
+def test_periodic_text_aligns_as_a_whole():
+    assert passage_through([7] * 204, [7] * 204, Match(100, 100, 4), 50, 0.8) == (0, 204, 0, 204, 1.0)

@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+from quaybook.llm import edited
 from quaybook.llm.passages import dedup_passages
 from tests.llm.corpora import corpus, prose, words
 
@@ -16,7 +17,10 @@ def edited_at(passage: list[str], places: list[int], kinds: str, seed: int) -> l
     return result
 
 
-def test_short_passages_are_found_wherever_their_edits_lie(spark):
+def test_short_passages_are_found_wherever_their_edits_lie(spark, monkeypatch):
+    # Several buckets and parts, as a large corpus has them.
+    monkeypatch.setattr(edited, "_BUCKET_WORDS", 5000)
+    monkeypatch.setattr(edited, "_LEAST_PART_WORDS", 1)
     rows, expected = [], {}
     cases = product((50, 55, 60), (10, 15, 20), (True, False), ("r", "rid"), range(8))
     for number, (length, percent, evenly, kinds, _) in enumerate(cases):
@@ -37,3 +41,19 @@ def test_one_edit_too_many_is_no_passage(spark):
     copies = [edited_at(passage, [*range(2, 50, 5), *more], "r", len(more)) for more in ([3], [])]
     results = dedup_passages(corpus(spark, [*enumerate(map(" ".join, [passage, *copies]))])).orderBy("doc_id")
     assert [row.n_removed_words for row in results.collect()] == [0, 0, 50]
+
+
+def test_holders_of_parts_do_not_hide_the_source(spark, as_if_large):
+    passage = words(prose(1, 60))
+    texts = [passage[:40], passage[20:], passage, edited_at(passage, [30], "r", 0)]
+    cut = dedup_passages(corpus(spark, [*enumerate(map(" ".join, texts), 1)])).where("n_removed_words > 0").collect()
+    assert [(row.doc_id, row.text, *map(tuple, row.passages)) for row in cut] == [(4, "", (0, 60, 0, 60, 59 / 60, 3))]
+
+
+def test_the_source_is_found_among_thousands_of_holders(spark, as_if_large):
+    passage = words(prose(1, 60))
+    parts = [passage[:24], passage[18:42], passage[36:]]
+    rows = [(number, f"a{number} {' '.join(parts[number % 3])} b{number}") for number in range(6300)]
+    rows += [(7000, " ".join(passage)), (None, " ".join(edited_at(passage, [30], "r", 0)))]
+    cut = dedup_passages(corpus(spark, rows)).where("n_removed_words > 0").collect()
+    assert [(row.doc_id, *map(tuple, row.passages)) for row in cut] == [(None, (0, 60, 0, 60, 59 / 60, 7000))]
