@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
-from quaybook.llm import exact, licenses, lines, mixing, packing, passages, quality, repeats, simhash, tokens
+from quaybook.llm import (
+    collocations,
+    exact,
+    licenses,
+    lines,
+    merkle,
+    mixing,
+    packing,
+    passages,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    tokens,
+)
 from quaybook.llm.corpus import read_documents, tokenizer_file
+from quaybook.sources.scratch import output_folder
 
 Folder = str | PathLike
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+TRAINING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
@@ -81,3 +97,21 @@ def source_mixing(spark: SparkSession, folder: Folder) -> DataFrame:
 def license_scan(spark: SparkSession, folder: Folder) -> DataFrame:
     """For every document, the licences that it declares."""
     return licenses.scan_licenses(read_documents(spark, folder))
+
+
+def token_binary_output(
+    spark: SparkSession, folder: Folder, output: Folder | None = None, tokenizers: Folder | None = None
+) -> DataFrame:
+    """Write every document's token ids to binary shards, and report each document's place as the files hold it."""
+    tokenizer, output = tokenizer_file(TRAINING_TOKENIZER, tokenizers), output_folder(spark, output, "tokens")
+    return token_files.write_token_files(read_documents(spark, folder), tokenizer, output).documents()
+
+
+def merkle_manifest(spark: SparkSession, folder: Folder) -> DataFrame:
+    """For every document, its leaf, the roots of its source and of the corpus, and the proof that leads there."""
+    return merkle.build_manifest(read_documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each language's 2000 most strongly bound phrases of 2 to 5 words that occur at least 100 times."""
+    return collocations.mine_collocations(read_documents(spark, folder))
