@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 from quaybook.functions.keys import natural_order
 from quaybook.jobs import JOBS
 from quaybook.session import build_session
+from quaybook.sources.flat import from_flat_catalog, from_flat_folder
 from quaybook.sources.formats import CSV, PARQUET, writer
+from quaybook.sources.ledger_store import LedgerStore
 from quaybook.sources.schemas import KEY, TEXT
 from quaybook.sources.scratch import SHARED_FOLDER_SETTING
+from quaybook.sources.shipment_store import ShipmentStore
 from quaybook.sources.tables import Tables
 
+NESTED, FLAT = "nested", "flat"
+STORES = {"shipment-store": ShipmentStore, "ledger-store": LedgerStore}
+
 
 def _option(text: str) -> tuple[str, object]:
     """``name=value``, where the value is JSON if it can be read as such and text otherwise."""
@@ -39,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder that holds one <table>.parquet per source table")
     source.add_argument("--database", help="catalog database that holds the source tables")
+    parser.add_argument("--layout", choices=(NESTED, FLAT, *STORES), default=NESTED, help="how the source is laid out")
     parser.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
     parser.add_argument("--text-order", action="store_true", help="rank GUID keys as text, not as SQL Server does")
     parser.add_argument("--shared-folder", help=f"folder for intermediate results, if {SHARED_FOLDER_SETTING} is unset")
@@ -47,14 +54,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open_source(spark: SparkSession, request: argparse.Namespace) -> Tables:
+def _open_nested(spark: SparkSession, request: argparse.Namespace) -> Tables:
     """The tables, with integer or GUID keys as their code table has them."""
     if request.source:
         codes, opener = spark.read.parquet(f"{request.source}/ref_code.parquet"), Tables.from_folder
     else:
         codes, opener = spark.table(f"{request.database}.ref_code"), Tables.from_catalog
     key_type = TEXT if codes.select("ref_pk").schema[0].dataType == TEXT else KEY
-    tables = opener(spark, request.source or request.database, key_type=key_type)
+    return opener(spark, request.source or request.database, key_type=key_type)
+
+
+def _open_source(spark: SparkSession, request: argparse.Namespace) -> Tables:
+    if request.layout in STORES:
+        tables = STORES[request.layout](spark, request.source)
+    elif request.layout == FLAT:
+        tables = (from_flat_folder if request.source else from_flat_catalog)(spark, request.source or request.database)
+    else:
+        tables = _open_nested(spark, request)
     return tables.reopened(natural_order) if request.text_order else tables
 
 
@@ -66,6 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     known = list(inspect.signature(job).parameters)[2:]
     if unknown := options.keys() - known:
         parser.error(f"{request.job} has no option {min(unknown)}; it takes: {', '.join(known) or 'none'}")
+    if request.layout in STORES and not request.source:
+        parser.error("a store is a folder; name it with --source")
 
     spark = build_session(settings=request.shared_folder and {SHARED_FOLDER_SETTING: request.shared_folder})
     result = job(spark, _open_source(spark, request), **options)

@@ -54,10 +54,10 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def times_rate(amount: Column, rate: Column, places: int) -> Column:
+def times_rate(amount: Column, rate: Column, places: int, rate_type: DecimalType = RATE) -> Column:
     """The exact product with an exchange rate, rounded to ``places`` with halves away from zero."""
-    shift = F.lit(Decimal(10**RATE.scale))
-    whole_rate = (rate * shift).cast(DecimalType(RATE.precision, 0))
+    shift = F.lit(Decimal(10**rate_type.scale))
+    whole_rate = (rate * shift).cast(DecimalType(rate_type.precision, 0))
     return F.round(amount * whole_rate, places - RATE.scale) / shift
 
 

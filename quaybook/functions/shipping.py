@@ -63,12 +63,17 @@ def itinerary() -> Column:
     return ordered_entries("legs", is_own_leg, "leg_order")
 
 
-def main_legs(country: str | None) -> Column:
-    """A consol's own legs that cross the country's border, or all of them if none does."""
+def crosses_border(leg: Column, country: str | Column | None) -> Column:
+    """Whether exactly one end of a leg lies in the country."""
 
     def inside(port: Column) -> Column:
         return is_true(port.startswith(F.lit(country)))
 
+    return inside(leg["jw_rl_nkloadport"]) != inside(leg["jw_rl_nkdiscport"])
+
+
+def main_legs(country: str | Column | None) -> Column:
+    """A consol's own legs that cross the country's border, or all of them if none does."""
     own = F.filter("legs", is_own_leg)
-    crossing = F.filter(own, lambda leg: inside(leg["jw_rl_nkloadport"]) != inside(leg["jw_rl_nkdiscport"]))
+    crossing = F.filter(own, lambda leg: crosses_border(leg, country))
     return F.when(F.size(crossing) > 0, crossing).otherwise(own)

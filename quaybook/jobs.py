@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 
 from quaybook.models import anomalies, coding, forecast, freight_cost, late_arrivals, segments
 from quaybook.plans.audit import export_checks, integrity, mapping, numbering, rate_checks, reconciliation, sampling
-from quaybook.plans.finance import cash, closing, costs, debtors, period_end, profit
+from quaybook.plans.finance import cash, closing, costs, debtors, period_end, profit, revaluation
 from quaybook.plans.ledger import collation, documents, export_codes, extracts, rates
 from quaybook.plans.network import clusters, trade
 from quaybook.plans.pricing import billing_patterns, prices
-from quaybook.plans.publishing import archive, backfill, company_reports, monthly_files
+from quaybook.plans.publishing import (
+    archive,
+    backfill,
+    company_reports,
+    ledger_periods,
+    monthly_files,
+    report_set,
+    restatement,
+    shipment_lookup,
+)
 from quaybook.plans.sheets import charge_sheet, charges, header, rate_slots, totals
 from quaybook.plans.shipments import cargo, consols, custom_fields, geography, parties, schedules
 from quaybook.plans.sketches import estimates
@@ -58,6 +67,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         company_reports.all_company_reports,
         backfill.charge_sheet_restartable_backfill,
         monthly_files.ledger_export_monthly_files,
+        shipment_lookup.shipment_lookup_store,
+        shipment_lookup.charge_sheet_from_store,
+        shipment_lookup.header_sheet_from_store,
+        ledger_periods.ledger_period_store,
+        ledger_periods.ap_extract_from_store,
+        ledger_periods.ar_period_extract_from_store,
+        report_set.four_report_set,
+        restatement.export_restatement,
         export_checks.unsigned_payables_overstatement,
         export_checks.missing_account_worklist,
         export_checks.unbalanced_export_lines,
@@ -85,6 +102,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         closing.monthly_trial_balance,
         closing.group_consolidated_result,
         closing.accrual_roll_forward,
+        revaluation.foreign_accrual_revaluation,
         period_end.monthly_tax_return,
         period_end.fx_rate_variance,
         period_end.unposted_charge_ageing,

@@ -126,7 +126,7 @@ def accrual_roll_forward(spark: SparkSession, source: Source, folder: str | None
     return months.select(*keys, "month", "opening", "accrued", "released", "closing", open_jobs.alias("open_jobs"))
 
 
-def _monthly_rates(tables: Tables, months: DataFrame) -> DataFrame:
+def monthly_rates(tables: Tables, months: DataFrame) -> DataFrame:
     """Per ``currency`` and ``post_month``: the mean and the last of the usable market rates at the days' starts."""
     days = F.explode(F.sequence("post_month", F.last_day("post_month")).cast("array<timestamp_ntz>"))
     rated = add_market_rate(months.withColumn("ah_postdate", days), market_timeline(tables), BOOK_CURRENCY)
@@ -156,7 +156,7 @@ def group_consolidated_result(spark: SparkSession, source: Source) -> DataFrame:
         "cost": times_rate(-bought, average, 2),
         "translation_difference": times_rate(sold + bought, (F.col("closing_rate") - average).cast(RATE), 2),
     }
-    companies = lookup(booked, _monthly_rates(tables, booked.select(*period).distinct()), period).select(
+    companies = lookup(booked, monthly_rates(tables, booked.select(*period).distinct()), period).select(
         *keys,
         "average_rate",
         "closing_rate",

@@ -11,12 +11,14 @@ from quaybook.functions import ledger as rules
 from quaybook.functions.columns import ColumnOrName, named, unchanged
 from quaybook.functions.dates import Moment
 from quaybook.functions.keys import KeyOrder
-from quaybook.operators.joins import all_present, join_children, keep, lookup
+from quaybook.operators.joins import all_present, first_per_key, join_children, keep, lookup
 from quaybook.operators.sizing import measured
 from quaybook.plans.ledger.documents import keyed_lines
 from quaybook.plans.ledger.export_codes import payable_codes, receivable_codes
 from quaybook.plans.ledger.rates import add_market_rate, convert_lines, market_timeline, rated_jobs
-from quaybook.plans.selection import CodeOrKey, in_period, of_company, of_organisation
+from quaybook.plans.selection import CodeOrKey, in_period, is_named, of_company, of_organisation
+from quaybook.sources.ledger_store import DOCUMENTS, LedgerStore
+from quaybook.sources.schemas import REGISTRATION
 from quaybook.sources.tables import Source, Tables, open_tables
 
 DEFAULT_COMPANY = "MY1"
@@ -36,7 +38,7 @@ class Ledger:
     tax_codes: Mapping[str, str]
     layout: Callable[[], dict[str, ColumnOrName]]
     failure_column: str
-    home_currency: str = rules.BOOK_CURRENCY
+    home_currency: str | Column = rules.BOOK_CURRENCY
 
     def takes_document(self) -> Column:
         """Whether a document is of this ledger and, if the extract is limited to one, of its type."""
@@ -137,11 +139,21 @@ def select_documents(
     return of_organisation(tables, of_company(tables, documents, "ah_gc", company), "ah_oh", organisation)
 
 
+def _accounts(tables: Tables, ledger: Ledger) -> DataFrame:
+    """The ``account`` of each ``ah_oh``. Registrations that are a table of their own are tried one by one."""
+    account = named(ah_oh="oh_pk", account=ledger.account(tables.key_order))
+    if (registrations := tables.index("cus_codes")) is None:
+        return tables.organisations.select(*account)
+    tried = registrations.withColumn("cus_codes", F.array(F.struct(*REGISTRATION.names))).select("*", *account)
+    order = [tables.key_order("ok_pk").asc_nulls_last(), "ok_customsregno"]
+    firsts = first_per_key(tried.where(all_present("account")), "oh_pk", order)
+    return firsts.join(tables.organisations.select("oh_pk"), "oh_pk", "left_semi").select("ah_oh", "account")
+
+
 def describe_documents(tables: Tables, ledger: Ledger, documents: DataFrame) -> DataFrame:
     """Add job, job rates, account and terms once per document. Documents without a job drop out."""
-    accounts = tables.organisations.select(*named(ah_oh="oh_pk", account=ledger.account(tables.key_order)))
     documents = documents.withColumn("invoice_terms", rules.invoice_terms())
-    return lookup(lookup(documents, rated_jobs(tables), "ah_jh", "inner"), accounts, "ah_oh")
+    return lookup(lookup(documents, rated_jobs(tables), "ah_jh", "inner"), _accounts(tables, ledger), "ah_oh")
 
 
 def format_lines(lines: DataFrame, ledger: Ledger, lookups: LineLookups) -> DataFrame:
@@ -164,6 +176,29 @@ def extract_rows(tables: Tables, ledger: Ledger, documents: DataFrame, few: bool
     return format_lines(lines, ledger, line_lookups(tables, ledger))
 
 
+def stored_extract_rows(
+    store: LedgerStore,
+    ledger: Ledger,
+    company: CodeOrKey,
+    organisation: CodeOrKey = None,
+    from_date: Moment | None = None,
+    to_date: Moment | None = None,
+) -> DataFrame:
+    """The rows of :func:`extract_rows` from a store: from the wanted partitions only, and without shuffling them."""
+    # Companies are a code table, which does not grow with the books.
+    companies = [row["gc_pk"] for row in store.companies.where(is_named("gc_code", "gc_pk", company)).collect()]
+    partitions = store.partitions(companies, ledger.code, from_date, to_date)
+    documents = store.bucketed(DOCUMENTS).where(partitions & F.col("has_job") & ledger.takes_document())
+    if not companies:
+        documents = of_company(store, documents, "ah_gc", company)
+    if organisation is not None:
+        documents = documents.where(is_named("oh_code", "oh_pk", organisation))
+    described = in_period(documents, "ah_invoicedate", from_date, to_date).withColumns(
+        {"invoice_terms": rules.invoice_terms(), "account": ledger.account(store.key_order)}
+    )
+    return format_lines(store.with_lines(described, partitions), ledger, line_lookups(store, ledger))
+
+
 def ledger_extract(
     tables: Tables,
     ledger: Ledger,
@@ -177,8 +212,11 @@ def ledger_extract(
     A company of None gives no rows. The organisation and the dates, which bound the invoice date, are optional.
     ``to_date`` admits the 24 hours that start at it, so a plain date includes its whole day.
     """
-    documents = select_documents(tables, ledger, company, organisation, from_date, to_date)
-    rows = extract_rows(tables, ledger, documents, few=organisation is not None)
+    if isinstance(tables, LedgerStore):
+        rows = stored_extract_rows(tables, ledger, company, organisation, from_date, to_date)
+    else:
+        documents = select_documents(tables, ledger, company, organisation, from_date, to_date)
+        rows = extract_rows(tables, ledger, documents, few=organisation is not None)
     # Sorting on the keys as well lets a very large job spread over many partitions.
     return rows.orderBy("job_num", *ROW_KEYS).drop(*ROW_KEYS)
 

@@ -10,6 +10,7 @@ from quaybook.functions.dates import Moment, moment
 from quaybook.functions.keys import is_guid
 from quaybook.operators.joins import keep, lookup
 from quaybook.operators.sizing import measured
+from quaybook.sources.shipment_store import ShipmentStore
 from quaybook.sources.tables import Tables
 
 Key = int | UUID | str
@@ -51,15 +52,24 @@ _REACHED_THROUGH = {
 _READ_IN_PLACE = ("job_charge", "acc_transaction_lines", "acc_transaction_header")
 
 
+def _constant(key: Key | None) -> Column:
+    return F.lit(str(key).lower() if is_guid(key) else key)
+
+
 def is_key(column: str, key: Key | None) -> Column:
     """Whether the column holds the key. Nothing holds None."""
-    return F.col(column) == F.lit(str(key).lower() if is_guid(key) else key)
+    return F.col(column) == _constant(key)
 
 
 def _is_code(value: CodeOrKey) -> bool:
     return isinstance(value, str) and not is_guid(value)
 
 
+def is_named(code_column: str, key_column: str, value: CodeOrKey) -> Column:
+    """Whether a company or organisation has the code, or the key, that ``value`` is."""
+    return F.col(code_column) == value if _is_code(value) else is_key(key_column, value)
+
+
 def of_company(tables: Tables, rows: DataFrame, column: str, company: CodeOrKey) -> DataFrame:
     """The rows whose ``column`` names the company; none if the company is None."""
     if not _is_code(company):
@@ -72,8 +82,7 @@ def of_organisation(tables: Tables, rows: DataFrame, column: str, organisation:
     """The rows whose ``column`` names the organisation, which must exist; all if it is None."""
     if organisation is None:
         return rows
-    wanted = F.col("oh_code") == organisation if _is_code(organisation) else is_key("oh_pk", organisation)
-    return keep(rows, column, tables.organisations.where(wanted).select("oh_pk"))
+    return keep(rows, column, tables.organisations.where(is_named("oh_code", "oh_pk", organisation)).select("oh_pk"))
 
 
 def in_period(rows: DataFrame, column: str, from_date: Moment | None, to_date: Moment | None) -> DataFrame:
@@ -87,7 +96,10 @@ def in_period(rows: DataFrame, column: str, from_date: Moment | None, to_date: M
 
 def shipment_key(tables: Tables, shipment_no: str) -> Key | None:
     """The key of the shipment with that number: the lowest if there are several, None if there is none."""
-    numbered = tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no)
+    if isinstance(tables, ShipmentStore):
+        numbered = tables.find(shipment_no)
+    else:
+        numbered = tables.shipments.where(F.col("js_uniqueconsignref") == shipment_no)
     return numbered.agg(F.min_by("js_pk", tables.key_order("js_pk"))).first()[0]
 
 
@@ -98,16 +110,27 @@ def of_shipments(rows: DataFrame, column: str, shipments: Shipments) -> DataFram
     return keep(rows, column, shipments) if isinstance(shipments, DataFrame) else rows.where(is_key(column, shipments))
 
 
-def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
+def _with_charges_of(tables: Tables, company: CodeOrKey) -> Tables:
+    if company is None:
+        return tables
+    return tables.replace(job_charge=of_company(tables, tables.charges, "jr_gc", company))
+
+
+def for_shipments(tables: Tables, shipments: Shipments, company: CodeOrKey = None) -> Tables:
     """The tables with exactly the requested shipments and the rows that they lead to. A repeated key counts once.
 
-    Each large table is scanned within the range of its wanted keys, and is not shuffled while those are few. Opening
-    one therefore runs a small job. Organisations and codes stay whole.
+    A ``company`` limits the charges to its own. A shipment store reads only the buckets of the wanted keys. Of any
+    other source, each large table is scanned within the range of its wanted keys, and is not shuffled while those are
+    few. Opening one therefore runs a small job, and organisations and codes stay whole.
     """
-    if shipments is ALL_SHIPMENTS:
-        return tables
     if isinstance(shipments, DataFrame):
         shipments = measured(shipments)
+    if isinstance(tables, ShipmentStore):
+        keys = _constant(shipments) if isinstance(shipments, Key | None) else shipments
+        return _with_charges_of(tables.tables_of(None if keys is ALL_SHIPMENTS else keys), company)
+    tables = _with_charges_of(tables, company)
+    if shipments is ALL_SHIPMENTS:
+        return tables
 
     def open_table(name: str) -> DataFrame:
         if name in _SHIPMENT_COLUMNS:
@@ -118,10 +141,20 @@ def for_shipments(tables: Tables, shipments: Shipments) -> Tables:
             return rows if name in _READ_IN_PLACE else measured(rows)
         return tables[name]
 
-    narrowed = Tables(tables.spark, open_table, key_order=tables.key_order, narrowed=True)
+    def open_index(name: str) -> DataFrame | None:
+        index = tables.index(name)
+        if index is not None and "js_pk" in index.columns:
+            return measured(of_shipments(index, "js_pk", shipments))
+        if index is not None and "jk_pk" in index.columns:
+            return measured(keep(index, "jk_pk", narrowed.links.select("jn_jk")))
+        return index
+
+    narrowed = Tables(tables.spark, open_table, key_order=tables.key_order, narrowed=True, open_index=open_index)
     return narrowed
 
 
-def named_by(tables: Tables, rows: DataFrame, column: str, references: DataFrame) -> DataFrame:
+def named_by(tables: Tables, rows: DataFrame, column: str, references: DataFrame | None) -> DataFrame:
     """Of a lookup table, what narrowed tables can need: the rows whose ``column`` is among the ``references``."""
-    return lookup(rows, measured(references.toDF(column).distinct()), column, "left_semi") if tables.narrowed else rows
+    if references is None or not tables.narrowed:
+        return rows
+    return lookup(rows, measured(references.toDF(column).distinct()), column, "left_semi")

@@ -6,7 +6,8 @@ from quaybook.functions.columns import named
 from quaybook.functions.text import described_name, described_price, described_quantity
 from quaybook.operators.joins import lookup
 from quaybook.plans.ledger.documents import lines_of
-from quaybook.sources.tables import Source, Tables, open_tables
+from quaybook.plans.shipments.parties import organisation_names
+from quaybook.sources.tables import LINE_DOCUMENTS, Source, Tables, open_tables
 
 CHARGE_COLUMNS = {
     "charge_desc": "jr_desc",
@@ -75,14 +76,21 @@ def with_company(tables: Tables, charges: DataFrame, how: str = "left") -> DataF
     return lookup(charges, tables.companies.withColumnRenamed("gc_pk", "jr_gc"), "jr_gc", how)
 
 
+def line_documents(tables: Tables) -> DataFrame:
+    """Each line's key with the key and the number of its document, from the source's index if it has one."""
+    stored = tables.index(LINE_DOCUMENTS)
+    lines = lines_of(tables, tables.documents) if stored is None else stored
+    return lines.select("al_pk", "ah_pk", "ah_transactionnum")
+
+
 def document_numbers(tables: Tables) -> DataFrame:
     """Each line's key with the number of its document."""
-    return lines_of(tables, tables.documents).select("al_pk", "ah_transactionnum")
+    return line_documents(tables).drop("ah_pk")
 
 
 def accounted_charges(tables: Tables, numbers: DataFrame) -> DataFrame:
     """Every charge with, for each side, its organisation and its line's entry in :func:`document_numbers`."""
-    parties = tables.organisations.select("oh_pk", "oh_code", "oh_fullname")
+    parties = organisation_names(tables)
     charges = tables.charges
     for line, ledger in (("jr_al_apline", "ap"), ("jr_al_arline", "ar")):
         charges = lookup(charges, numbers.toDF(line, f"{ledger}_transaction_num"), line)

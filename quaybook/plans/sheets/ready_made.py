@@ -1,17 +1,19 @@
 """Tables that the source system may already keep for the sheets, to be used in place of deriving them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.functions.cargo import QUANTITY
 from quaybook.functions.columns import named
-from quaybook.functions.shipping import CONSIGNEE, CONSIGNOR, CONSOL_LEG, main_legs, party
-from quaybook.operators.joins import all_present
+from quaybook.functions.shipping import CONSIGNEE, CONSIGNOR, CONSOL_LEG, crosses_border, main_legs, party
+from quaybook.operators.joins import all_present, first_per_key, lookup, skew_join
 from quaybook.plans.shipments.cargo import container_columns
 from quaybook.plans.shipments.consols import first_leg_columns
 from quaybook.plans.shipments.custom_fields import BURDEN_CODE, REMARKS, custom_fields
-from quaybook.plans.shipments.parties import with_party
+from quaybook.plans.shipments.parties import code_owners, with_party
+from quaybook.sources.flat import POSITION
 from quaybook.sources.tables import Tables
 
 _ROLES = {"consignor": CONSIGNOR, "consignee": CONSIGNEE}
@@ -57,6 +59,52 @@ def derive_ready_made(tables: Tables, country: str | None) -> ReadyMade:
     )
 
 
+def _flat_containers(containers: DataFrame) -> dict[str, DataFrame]:
+    """A shipment's containers are summed by type first, so its summary gathers one entry per type."""
+    sums = named(qty=F.sum("qty"), teu=F.sum(F.col("qty") * F.col("teu")))
+    entries = F.collect_list(F.when(all_present("container_type", "qty"), F.struct("container_type", "qty")))
+    labels = F.transform(F.sort_array(entries), lambda box: F.concat_ws(" x ", box["qty"], box["container_type"]))
+    totals = named(
+        container_count=F.sum("qty"),
+        teu_sum=F.sum("teu").cast(QUANTITY),
+        container_summary=F.when(F.size(entries) > 0, F.array_join(labels, ", ")),
+    )
+    return {"containers": containers.groupBy("js_pk", "container_type").agg(*sums).groupBy("js_pk").agg(*totals)}
+
+
+def _flat_parties(tables: Tables, parties: DataFrame) -> dict[str, DataFrame]:
+    order = [tables.key_order("role_pk").asc_nulls_last(), F.asc_nulls_last(POSITION), "oh_code", "contact"]
+    firsts = first_per_key(parties.where(F.col("role").isin(*_ROLES.values())), ["js_pk", "role"], order)
+    return {
+        "parties": lookup(firsts, code_owners(tables, parties.select("oh_code")), "oh_code", "inner"),
+        "contacts": firsts.where(F.col("role") == CONSIGNOR).withColumnRenamed("contact", "shipment_booked_by"),
+    }
+
+
+def _flat_legs(legs: DataFrame, country: str | None) -> dict[str, DataFrame]:
+    own = legs.where(F.col("parent_type") == CONSOL_LEG)
+    marked = own.withColumn("crossing", crosses_border(F.struct("jw_rl_nkloadport", "jw_rl_nkdiscport"), country))
+    wanted = marked.groupBy("jk_pk").agg(F.max("crossing").alias("crossing"))
+    order = [F.asc_nulls_last("leg_order"), F.asc_nulls_last(POSITION), "vessel", "voyage"]
+    voyages = own.withColumnsRenamed({"jw_vessel": "vessel", "jw_voyageflight": "voyage"})
+    return {
+        "main_legs": skew_join(marked, wanted, ["jk_pk", "crossing"], "left_semi"),
+        "first_legs": first_per_key(voyages, "jk_pk", order),
+    }
+
+
+def with_flat_details(tables: Tables, country: str | None, ready: ReadyMade) -> ReadyMade:
+    """For a source that keeps containers, parties and legs as tables: all that ``ready`` lacks, reduced from those."""
+    derived = {}
+    if (containers := tables.index("containers")) is not None:
+        derived |= _flat_containers(containers)
+    if (parties := tables.index("parties")) is not None:
+        derived |= _flat_parties(tables, parties)
+    if (legs := tables.index("legs")) is not None:
+        derived |= _flat_legs(legs, country)
+    return replace(ready, **{name: rows for name, rows in derived.items() if getattr(ready, name) is None})
+
+
 def _overlaid(shipments: DataFrame, table: DataFrame) -> DataFrame:
     return shipments.drop(*table.columns[1:]).join(table, "js_pk", "left")
 

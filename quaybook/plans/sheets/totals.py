@@ -1,5 +1,7 @@
 """The subtotals per charge group and the grand totals of a shipment's sheet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,17 +21,17 @@ SUBTOTALS = COST_TOTALS + SELL_TOTALS
 TOTAL_COLUMNS = SUBTOTALS + GRAND_TOTALS
 
 
-def group_subtotals(tables: Tables, home_currency: str = SHEET_CURRENCY) -> DataFrame:
+def group_subtotals(tables: Tables, home_currency: str | Column = SHEET_CURRENCY, by: Sequence[str] = ()) -> DataFrame:
     """The ``SUBTOTALS``, and all ``sell`` and ``cost``, per ``charge_group`` and ``js_pk`` that a job names.
 
     Each side is split into home and foreign currency, and a charge without a currency is in neither. The printed sheet
     is lopsided, and so is this: ``sell_sub_total`` covers all sales, but ``cost_sub_total`` only the costs in the home
-    currency.
+    currency. ``by`` names further columns of the charges that keep totals apart.
     """
     cost_at_home = F.col("jr_rx_nkcostcurrency") == home_currency
     sell_at_home = F.col("jr_rx_nksellcurrency") == home_currency
     charges = lookup(coded_charges(tables), keyed_jobs(tables).where(all_present("js_pk")), "jr_jh", "inner")
-    return charges.groupBy("js_pk", "charge_group").agg(
+    return charges.groupBy("js_pk", *by, "charge_group").agg(
         *named(
             total_os_cost_amount_jpy=total("jr_oscostamt", cost_at_home),
             total_local_cost_amount_jpy=total("jr_localcostamt", ~cost_at_home),

@@ -81,6 +81,11 @@ def consol_routing(tables: Tables, first_legs: DataFrame | None = None) -> DataF
     )
 
 
+def lowest_leg_fields(legs: str) -> dict[str, Column]:
+    """The header's transport columns: the lowest value of each field in a column that lists legs."""
+    return {name: F.array_min(F.col(legs)[field]) for name, field in _LEG_FIELDS.items()}
+
+
 def main_transport(tables: Tables, country: str | None, legs: DataFrame | None = None) -> DataFrame:
     """Per ``job_consol_pk``: the carrier, and the lowest value of each field among the main legs.
 
@@ -88,8 +93,7 @@ def main_transport(tables: Tables, country: str | None, legs: DataFrame | None =
     hold the main legs, one to a row, in place of those that cross the border of ``country``.
     """
     if legs is None:
-        lowest = {name: F.array_min(F.col("main")[field]) for name, field in _LEG_FIELDS.items()}
-        consols = tables.consols.withColumn("main", main_legs(country)).withColumns(lowest)
+        consols = tables.consols.withColumn("main", main_legs(country)).withColumns(lowest_leg_fields("main"))
     else:
         lowest = {name: F.min(field) for name, field in _LEG_FIELDS.items()}
         consols = lookup(tables.consols, legs.groupBy("jk_pk").agg(*named(**lowest)), "jk_pk")

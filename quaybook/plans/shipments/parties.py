@@ -7,7 +7,33 @@ from quaybook.functions.columns import named
 from quaybook.functions.shipping import CONSIGNEE, CONSIGNOR, party
 from quaybook.operators.joins import first_per_key, lookup
 from quaybook.plans.selection import named_by
-from quaybook.sources.tables import Source, Tables, open_tables
+from quaybook.sources.tables import ADDRESS_OWNERS, CODE_OWNERS, ORGANISATION_NAMES, Source, Tables, open_tables
+
+
+def organisation_names(tables: Tables) -> DataFrame:
+    """The ``oh_pk``, ``oh_code`` and ``oh_fullname`` of the organisations."""
+    stored = tables.index(ORGANISATION_NAMES)
+    return (tables.organisations if stored is None else stored).select("oh_pk", "oh_code", "oh_fullname")
+
+
+def code_owners(tables: Tables, needed: DataFrame | None = None) -> DataFrame:
+    """Per ``oh_code``, or at least per ``needed`` one: the names of the first organisation that has it."""
+    if (stored := tables.index(CODE_OWNERS)) is not None:
+        return stored
+    candidates = named_by(tables, organisation_names(tables), "oh_code", needed)
+    return first_per_key(candidates, "oh_code", [tables.key_order("oh_pk")])
+
+
+def address_owners(tables: Tables, needed: DataFrame | None = None) -> DataFrame:
+    """Per ``address``, or at least per ``needed`` one: ``oh_pk`` and ``oh_code`` of the first to list it."""
+    if (stored := tables.index(ADDRESS_OWNERS)) is not None:
+        return stored
+    if (entries := tables.index("addresses")) is None:
+        listed = tables.organisations.withColumn("address", F.explode("addresses"))
+    else:
+        listed = lookup(entries.toDF("oh_pk", "address"), organisation_names(tables), "oh_pk", "inner")
+    listed = named_by(tables, listed.select("address", "oh_pk", "oh_code"), "address", needed)
+    return first_per_key(listed, "address", [tables.key_order("oh_pk")])
 
 
 def with_party(tables: Tables, shipments: DataFrame, role: str, name: str) -> DataFrame:
@@ -16,8 +42,7 @@ def with_party(tables: Tables, shipments: DataFrame, role: str, name: str) -> Da
     Only the role's first entry counts. A code that several organisations share means the lowest key.
     """
     code = party(role, tables.key_order)["oh_code"]
-    candidates = named_by(tables, tables.organisations, "oh_code", tables.shipments.select(code))
-    owners = first_per_key(candidates, "oh_code", [tables.key_order("oh_pk")]).select(
+    owners = code_owners(tables, tables.shipments.select(code)).select(
         *named(_party="oh_code", **{name: "oh_code", f"{name}_full_name": "oh_fullname", f"{name}_pk": "oh_pk"})
     )
     return lookup(shipments.withColumn("_party", code), owners, "_party").drop("_party")
@@ -36,9 +61,7 @@ def with_parties(tables: Tables, shipments: DataFrame) -> DataFrame:
 
 def with_address_owner(tables: Tables, rows: DataFrame, address: str, name: str) -> DataFrame:
     """Add ``<name>`` (the code) and ``<name>_pk`` of the first organisation that lists a consol's address."""
-    listed = tables.organisations.select(F.explode("addresses").alias("address"), "oh_pk", "oh_code")
-    listed = named_by(tables, listed, "address", tables.consols.select(address))
-    owners = first_per_key(listed, "address", [tables.key_order("oh_pk")]).toDF(address, f"{name}_pk", name)
+    owners = address_owners(tables, tables.consols.select(address)).toDF(address, f"{name}_pk", name)
     return lookup(rows, owners, address)
 
 

@@ -21,10 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files under the path."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to every reader."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.makeQualified(location).toString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

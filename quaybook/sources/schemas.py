@@ -194,6 +194,16 @@ SCHEMAS = {
     ),
 }
 
+# The kinds of rows in ref_code: each kind's own name for the key, then its columns.
+CODE_TABLES = {
+    "COMPANY": ("gc_pk", "gc_code", "gc_rx_nklocalcurrency", "gc_rn_nkcountrycode"),
+    "TAX": ("at_pk", "at_code"),
+    "CHARGE": ("ac_pk", "ac_code", "ac_chargegroup"),
+    "MAP": ("ref_pk", "prefix", "ap_code", "ar_code"),
+    "PORT": ("rl_pk", "rl_code", "rl_portname", "rl_rn_nkcountrycode"),
+    "COUNTRY": ("rn_pk", "rn_code", "rn_desc"),
+}
+
 
 def primary_key(table: str) -> str | None:
     """The table's unique, never null column, if it has one."""

@@ -11,14 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quaybook.functions.keys import KeyOrder, guid_order, is_guid, natural_order
-from quaybook.sources.schemas import KEY, SCHEMAS, TEXT, conform, declared_schema
+from quaybook.sources.schemas import CODE_TABLES, KEY, SCHEMAS, TEXT, conform, declared_schema, table_with
+
+LINE_DOCUMENTS = "line_documents"
+ORGANISATION_NAMES = "organisation_names"
+CODE_OWNERS = "code_owners"
+ADDRESS_OWNERS = "address_owners"
+
+# The tables that each index is derived from. The entries of a list are indexed under the list's own name.
+_INDEXED = {
+    LINE_DOCUMENTS: {"acc_transaction_lines", "acc_transaction_header"},
+    **dict.fromkeys((ORGANISATION_NAMES, CODE_OWNERS, ADDRESS_OWNERS), {"org_header"}),
+}
 
 
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The table ``{name}``.")
 
 
-def _code_table(kind: str, key: str, *columns: str) -> property:
+def _code_table(kind: str) -> property:
+    key, *columns = CODE_TABLES[kind]
+
     def read(tables: Tables) -> DataFrame:
         rows = tables["ref_code"].where(F.col("ref_kind") == kind)
         return rows.select(F.col("ref_pk").alias(key), *columns)
@@ -26,7 +39,8 @@ def _code_table(kind: str, key: str, *columns: str) -> property:
     return property(read, doc=f"The ``{kind}`` rows of ``ref_code``, keyed by ``{key}``.")
 
 
-def _usual_order(key_type: DataType) -> KeyOrder:
+def usual_order(key_type: DataType) -> KeyOrder:
+    """How the source system ranks keys of a type."""
     return guid_order if key_type == TEXT else natural_order
 
 
@@ -34,7 +48,7 @@ class Tables:
     """The twelve source tables, each opened on first use under its declared schema.
 
     ``key_order`` decides which of several rates, links, roles or registrations is the first or the last. ``narrowed``
-    tables hold only what some shipments lead to.
+    tables hold only what some shipments lead to. ``open_index`` stands behind :meth:`index`.
     """
 
     lines = _table("acc_transaction_lines")
@@ -49,12 +63,12 @@ class Tables:
     organisations = _table("org_header")
     market_rates = _table("ref_exchange_rate")
 
-    companies = _code_table("COMPANY", "gc_pk", "gc_code", "gc_rx_nklocalcurrency", "gc_rn_nkcountrycode")
-    tax_codes = _code_table("TAX", "at_pk", "at_code")
-    charge_codes = _code_table("CHARGE", "ac_pk", "ac_code", "ac_chargegroup")
-    charge_map = _code_table("MAP", "ref_pk", "prefix", "ap_code", "ar_code")
-    ports = _code_table("PORT", "rl_pk", "rl_code", "rl_portname", "rl_rn_nkcountrycode")
-    countries = _code_table("COUNTRY", "rn_pk", "rn_code", "rn_desc")
+    companies = _code_table("COMPANY")
+    tax_codes = _code_table("TAX")
+    charge_codes = _code_table("CHARGE")
+    charge_map = _code_table("MAP")
+    ports = _code_table("PORT")
+    countries = _code_table("COUNTRY")
 
     def __init__(
         self,
@@ -63,16 +77,26 @@ class Tables:
         folder: str | None = None,
         key_order: KeyOrder = natural_order,
         narrowed: bool = False,
+        open_index: Callable[[str], DataFrame | None] = lambda name: None,
     ):
         self.spark = spark
         self.key_order = key_order
         self.narrowed = narrowed
         self._open = cache(open_table)
+        self._open_index = cache(open_index)
         self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
+    def index(self, name: str) -> DataFrame | None:
+        """What the source keeps ready under this name, or None if a job has to derive it from the tables.
+
+        A store may keep lookups such as ``LINE_DOCUMENTS``. A flat source keeps the entries of each list, such as
+        ``legs``, as a table with their parent's key.
+        """
+        return self._open_index(name)
+
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str | PathLike, check: bool = False, key_type: DataType = KEY
@@ -84,7 +108,7 @@ class Tables:
                 return conform(spark.read.parquet(tables.path(name)), name, key_type)
             return spark.read.schema(declared_schema(name, key_type)).parquet(tables.path(name))
 
-        tables = cls(spark, open_table, str(folder), _usual_order(key_type))
+        tables = cls(spark, open_table, str(folder), usual_order(key_type))
         return tables
 
     @classmethod
@@ -94,11 +118,12 @@ class Tables:
         def open_table(name: str) -> DataFrame:
             return conform(spark.table(f"{database}.{name}"), name, key_type)
 
-        return cls(spark, open_table, key_order=_usual_order(key_type))
+        return cls(spark, open_table, key_order=usual_order(key_type))
 
     def reopened(self, key_order: KeyOrder | None = None) -> Tables:
         """The same tables with their files listed anew, and with another ``key_order`` if one is given."""
-        return Tables(self.spark, self._open.__wrapped__, self._folder, key_order or self.key_order, self.narrowed)
+        open_table, open_index = self._open.__wrapped__, self._open_index.__wrapped__
+        return Tables(self.spark, open_table, self._folder, key_order or self.key_order, self.narrowed, open_index)
 
     def key_type(self, name: str) -> DataType:
         """The type of the table's keys."""
@@ -117,7 +142,10 @@ class Tables:
         def open_table(name: str) -> DataFrame:
             return frames[name] if name in frames else self[name]
 
-        return Tables(self.spark, open_table, key_order=self.key_order, narrowed=self.narrowed)
+        def open_index(name: str) -> DataFrame | None:
+            return None if frames.keys() & (_INDEXED.get(name) or {table_with(name)}) else self.index(name)
+
+        return Tables(self.spark, open_table, key_order=self.key_order, narrowed=self.narrowed, open_index=open_index)
 
 
 Source = str | PathLike | Tables
