@@ -16,10 +16,8 @@ MONTH = "departure_month"
 
 
 def _stage(table: VersionedTable, months: list[str], rows: DataFrame) -> None:
-    """Store the rows of those months that the table does not hold yet."""
-    held = table.manifest.notes.get("months", [])
-    if (new := [month for month in months if month not in held]) or not table.exists:
-        table.append(rows.where(F.col(MONTH).isin(new)).hint("rebalance", MONTH), months=held + new)
+    """Store the rows of these months in place of what an earlier run staged, which may be out of date."""
+    table.replace(rows.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH))
 
 
 def _staged(table: VersionedTable, month: str | None) -> DataFrame:
@@ -30,8 +28,8 @@ def _staged(table: VersionedTable, month: str | None) -> DataFrame:
 class SheetBackfill:
     """The charge sheets under ``root``, in a folder per departure month. Its manifest lists the complete months.
 
-    The source tables are read once, into inputs by month that are kept under ``root`` too. Each month is then built
-    from its own files and committed on its own, so a stop loses only the step that was under way.
+    A run reads the source tables once, into inputs for its own months that are kept under ``root`` too. Each month is
+    then built from its own files and committed on its own, so a stop loses only the step that was under way.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -58,8 +56,8 @@ class SheetBackfill:
         run = self._table.manifest.notes.get("runs", 0) + 1
         job_months = lookup(details.keyed_jobs(tables), departures, "js_pk", "inner").select("jr_jh", MONTH)
         charges = details.accounted_charges(tables, details.document_numbers(tables))
-        _stage(self._jobs, missing, sheet_jobs(tables, all_links(tables)).withColumn(MONTH, month_label("js_e_dep")))
-        _stage(self._charges, missing, details.with_codes(tables, lookup(charges, job_months, "jr_jh", "inner")))
+        _stage(self._jobs, due, sheet_jobs(tables, all_links(tables)).withColumn(MONTH, month_label("js_e_dep")))
+        _stage(self._charges, due, details.with_codes(tables, lookup(charges, job_months, "jr_jh", "inner")))
         columns = [*sheet_columns(), F.lit(run).alias("written_in_run"), MONTH]
         # Even a run with nothing due takes one step, which records the run and the table's columns.
         for month in due or [None]:

@@ -3,51 +3,53 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quaybook.operators.joins import first_per_key, skew_join
-from quaybook.sources import files
-from quaybook.sources.versioned import VERSION, VersionedTable
+from quaybook.operators.joins import skew_join
+from quaybook.sources.hashed import BUCKET, bucket_of
+from quaybook.sources.scratch import materialize, release
+from quaybook.sources.versioned import VERSION, VersionedTable, partition_value
 
-MAX_VERSIONS = 16
 
+class KeyedTable:
+    """One row per key, where null is a key value like any other, as Parquet partitioned by a hash of the key.
 
-class KeyedTable(VersionedTable):
-    """One current row per key, where null is a key value like any other.
-
-    An upsert writes only the changed rows, so its cost follows the change and not the table. Beyond ``max_versions``,
-    the newest versions are folded into one. An older version joins them only once they add up to half its size, so
-    small changes never rewrite a large table, and a row is rewritten a logarithmic number of times.
+    An upsert joins its rows to the buckets that they fall in and writes those anew. The other buckets keep their files,
+    and reading is a plain scan. The first write fixes the number of ``buckets``, by default at the cluster's cores.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_versions: int = MAX_VERSIONS):
-        super().__init__(spark, root)
-        self.keys = list(keys)
-        self._max_versions = max_versions
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int | None = None):
+        self._table, self.keys = VersionedTable(spark, root, [BUCKET]), list(keys)
+        self._buckets = self._table.manifest.notes.get("buckets") or buckets or spark.sparkContext.defaultParallelism
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything was ever stored."""
+        return self._table.exists
 
     def current(self) -> DataFrame:
-        """The newest row of every key."""
-        base, changes = self.manifest.folders[:1], self.manifest.folders[1:]
-        rows = self.read(base)
-        if len(changes) == 1:
-            rows = self._overlay(rows, self.read(changes))
-        elif changes:
-            rows = self._overlay(rows, first_per_key(self.read(changes), self.keys, [F.desc(VERSION)]))
-        return rows.drop(VERSION)
-
-    def upsert(self, rows: DataFrame, **notes: object) -> None:
+        """The row of every key."""
+        return self._table.read().drop(VERSION, BUCKET)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which hold each key at most once, the whole content of the table."""
+        self._rewrite(self._table.manifest.folders, self._placed(rows))
+
+    def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, which hold each key at most once, in place of the rows with their keys."""
-        self.append(rows, **notes)
-        if len(self.manifest.folders) > self._max_versions:
-            self._fold_newest()
-
-    def _fold_newest(self) -> None:
-        sizes = [files.size(self.spark, f"{self.root}/{folder}") for folder in self.manifest.folders]
-        first = next((at for at, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 2)
-        folders = self.manifest.folders[first:]
-        newest = first_per_key(self.read(folders), self.keys, [F.desc(VERSION)]).drop(VERSION)
-        self.commit(self.write_draft(newest), replacing=folders)
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = skew_join(older, newer.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-        return untouched.unionByName(newer)
+        if not self.exists:
+            self.replace(rows)
+            return
+        changes = materialize(self._placed(rows))
+        if touched := {str(bucket) for (bucket,) in changes.select(BUCKET).distinct().collect()}:
+            folders = [folder for folder in self._table.manifest.folders if partition_value(folder, BUCKET) in touched]
+            stored = self._table.read(folders).drop(VERSION)
+            unchanged = skew_join(stored, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+            self._rewrite(folders, unchanged.unionByName(changes))
+        release(changes)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, bucket_of(self.keys, self._buckets))
+
+    def _rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
+        draft = self._table.write_draft(rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys))
+        self._table.commit(draft, replacing=folders, buckets=self._buckets)

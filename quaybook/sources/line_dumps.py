@@ -33,8 +33,13 @@ def _unreadable(data_type: DataType, key_type: DataType) -> Column:
     return F.greatest(*(F.col(field.name).isNotNull() & _converted(field, key_type).isNull() for field in fields))
 
 
+def _file_state() -> Column:
+    """The length and the modification time of the file that is being read."""
+    return F.concat_ws(" ", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
+
+
 def read_line_dump(spark: SparkSession, paths: list[str], key_type: DataType = KEY) -> DataFrame:
-    """Every record of the CSV files under the table's schema, with its ``dump_file`` and ``status``.
+    """Every record of the CSV files under the table's schema, with ``dump_file``, ``dump_state`` and ``status``.
 
     Fields are converted one by one, so a bad field becomes null and leaves the others intact. A record that is not
     ``loaded`` also keeps its fields as written, in ``raw``. A record of the table's column names is ``headings``.
@@ -53,15 +58,24 @@ def read_line_dump(spark: SparkSession, paths: list[str], key_type: DataType = K
         .otherwise(LOADED)
     )
     records = reader.schema(as_text).load([*map(files.literal, paths)])
-    records = records.withColumns({"dump_file": F.col("_metadata.file_path"), last: ending})
+    origin = {"dump_file": F.col("_metadata.file_path"), "dump_state": _file_state()}
+    records = records.withColumns(origin | {last: ending})
     return records.withColumn("status", status).select(
         *(_converted(field, key_type).alias(field.name) for field in LINES),
         "dump_file",
+        "dump_state",
         "status",
         F.when(F.col("status") != LOADED, F.struct(*as_text.names)).alias("raw"),
     )
 
 
+def _refuse_changed_files(listed: DataFrame, taken: DataFrame) -> None:
+    """Intakes that were written without the files' states cannot tell."""
+    if "dump_state" in taken.columns:
+        if changed := listed.join(taken, "dump_file").where("state != dump_state").select("path").first():
+            raise SourceError(f"{changed['path']} has changed since it was taken in; deliver new records in a new file")
+
+
 class LineIntake:
     """The lines table, its quarantine folder and the list of files taken in under ``root``, which change together.
 
@@ -75,13 +89,15 @@ class LineIntake:
     def ingest(self, dump_folder: str) -> None:
         """Add, in one pass, the records of the folder's files that were not taken in before, however it is spelt.
 
-        Nothing is added if a file lacks the table's headings.
+        Nothing is added if a file lacks the table's headings, or has changed since it was taken in.
         """
         spark, area, status = self._store.spark, F.col("area"), F.col("status")
         listed = spark.read.format("binaryFile").load(str(dump_folder))
-        listed = listed.select("path", F.col("_metadata.file_path").alias("dump_file"))
+        listed = listed.select("path", F.col("_metadata.file_path").alias("dump_file"), _file_state().alias("state"))
         if self._store.exists:
-            listed = listed.join(self._store.read().where(area == _HEADINGS), "dump_file", "left_anti")
+            taken = self._store.read().where(area == _HEADINGS)
+            _refuse_changed_files(listed, taken)
+            listed = listed.join(taken, "dump_file", "left_anti")
         if not (paths := [row["path"] for row in listed.collect()]):
             return
         chosen = F.when(status == LOADED, "lines").when(status == _HEADINGS, _HEADINGS).otherwise("quarantine")

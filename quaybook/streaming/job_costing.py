@@ -1,7 +1,9 @@
 """Streams of job charges and job exchange rates."""
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,26 @@ def _added_up(parts: DataFrame, *keys: str) -> DataFrame:
     return totals.withColumn("profit", or_zero("total_sell") - or_zero("total_cost"))
 
 
+def job_subtotals(charges: DataFrame) -> DataFrame:
+    """Sums per job and company of the charges that a task reads together, so that a hot job reaches a join as few rows.
+
+    A stream cannot group twice, and Spark does not split a stream's hot join key.
+    """
+    keys = list(_JOB_AND_COMPANY)
+    amounts = {"total_sell": "jr_localsellamt", "total_cost": "jr_localcostamt"}
+    figures = named(charge_count=F.lit(1).cast("long"), **{name: F.col(of).cast(TOTAL) for name, of in amounts.items()})
+    parts = charges.where(all_present("jr_jh")).select(*keys, *figures)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summed = batch.schema.names[len(keys) :]
+            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in summed])
+            sums = sums.rename_columns({f"{name}_sum": name for name in summed})
+            yield from sums.select(batch.schema.names).to_batches()
+
+    return parts.mapInArrow(add_up, parts.schema.toNullable())
+
+
 def _shipped_jobs(tables: Tables) -> DataFrame:
     return lookup(keyed_jobs(tables).select("jr_jh", "js_pk"), tables.shipments.select("js_pk"), "js_pk", "left_semi")
 
@@ -36,15 +58,13 @@ def _shipped_jobs(tables: Tables) -> DataFrame:
 def start_shipment_totals(tables: Tables, charges: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Keep a table of revenue and cost per ``SHIPMENT_AND_COMPANY``.
 
-    The running totals are stream state, so a batch reads nothing of the stored table and writes only the rows that it
-    changes. Charges whose job or shipment was unknown at the start are totalled per job in a waiting table, from which
+    The running totals are stream state, and a batch merges the rows that it changes into the stored table.
+    Charges whose job or shipment was unknown at the start are totalled per job in a waiting table, from which
     :func:`current_shipment_totals` counts them as soon as both exist.
     """
     table = deployment.table(tables.spark, SHIPMENT_AND_COMPANY)
     waiting = KeyedTable(tables.spark, deployment.waiting, _JOB_AND_COMPANY)
-    figures = named(charge_count=F.lit(1), total_sell="jr_localsellamt", total_cost="jr_localcostamt")
-    parts = charges.where(all_present("jr_jh")).select(*_JOB_AND_COMPANY, *figures)
-    parts = lookup(parts, materialize(_shipped_jobs(tables)), "jr_jh")
+    parts = lookup(job_subtotals(charges), materialize(_shipped_jobs(tables)), "jr_jh")
     parts = parts.withColumn("jr_jh", F.when(F.col("js_pk").isNull(), F.col("jr_jh")))
 
     def store(batch: DataFrame, _: int) -> None:

@@ -135,6 +135,17 @@ def test_a_backfill_resumes_after_a_half_written_step(spark, tmp_path, monkeypat
     assert set(tmp_path.rglob("*")) == written
 
 
+def test_a_later_backfill_run_writes_the_charges_that_it_is_given(spark, tmp_path):
+    def state(may_charges):
+        shipments = [shipment(0, js_e_dep="2023-11-05"), shipment(1, js_e_dep="2024-05-05")]
+        charges = [charge(5, jr_jh=key) for key in [0] + [1] * may_charges]
+        return make_tables(spark, job_shipment=shipments, job_header=[job(0, 0), job(1, 1)], job_charge=charges)
+
+    SheetBackfill(spark, tmp_path).run(state(1), before="2024-01")
+    SheetBackfill(spark, tmp_path).run(state(3))
+    assert values(SheetBackfill(spark, tmp_path).rows(), "departure_month") == ["2023-11"] + ["2024-05"] * 3
+
+
 def test_publishing_a_shipment_again_replaces_all_its_rows(spark, tmp_path):
     def state(shipments, charged):
         charges = [charge(5, jr_jh=key) for key in charged]

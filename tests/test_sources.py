@@ -110,6 +110,17 @@ def test_a_late_file_loads_once_however_its_folder_is_spelt(spark, tmp_path):
     assert intake.records().count() == 2
 
 
+def test_a_file_that_grew_after_it_was_taken_in_is_reported(spark, tmp_path):
+    dump, intake = tmp_path / "dump", LineIntake(spark, tmp_path / "lines")
+    dump.mkdir()
+    (dump / "day.csv").write_text(f"{','.join(LINES.names)}\n1,9,,,USD,text,1,,\n")
+    intake.ingest(dump)
+    with (dump / "day.csv").open("a") as file:
+        file.write("2,9,,,USD,text,1,,\n")
+    with pytest.raises(SourceError, match="day.csv has changed"):
+        intake.ingest(dump)
+
+
 def test_crlf_loads_and_amounts_are_never_rounded(spark, tmp_path):
     # The records are made up for the test.
     records = ['1,9,,,USD,"a\r\nb\r",1.50000,,2', "2,9,,,USD,x,1.23456,,", '3,9,,,USD,y,1E-4,,"7"']
@@ -145,25 +156,27 @@ def test_a_writer_with_a_stale_view_cannot_commit(spark, tmp_path):
     assert VersionedTable(spark, tmp_path).read().count() == 1
 
 
-def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path):
+def test_upserts_keep_the_newest_row_per_key(spark, tmp_path):
     expected = {}
     for step, keys in enumerate([(1, 2, None), (2, 3), (2, None), (0, 3), (), (1,)]):
-        table = KeyedTable(spark, tmp_path, ["k"], max_versions=3)
+        table = KeyedTable(spark, tmp_path, ["k"], buckets=3 + step)
         table.upsert(frame(spark, "k long, step int", [(key, step) for key in keys]))
         expected |= dict.fromkeys(keys, step)
         rows = values(table.current())
         assert len(rows) == len(expected) and dict(rows) == expected
-        assert len(table.manifest.folders) <= 3
+        assert len(table.current().inputFiles()) <= 3
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"], max_versions=3)
+def test_an_upsert_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], buckets=20)
     table.upsert(spark.range(50_000).withColumn("value", F.xxhash64("id")))
-    base = table.manifest.folders[0]
+    before = set(table.current().inputFiles())
     for step in range(7):
         table.upsert(frame(spark, "id long, value long", [(step % 3, step)]))
-    assert table.manifest.folders[0] == base and len(table.manifest.folders) <= 3
-    assert values(KeyedTable(spark, tmp_path, ["id"]).current().where("id < 3")) == [(0, 6), (1, 4), (2, 5)]
+    rows = KeyedTable(spark, tmp_path, ["id"]).current()
+    assert len(before & set(rows.inputFiles())) >= 17 and rows.count() == 50_000
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert values(rows.where("id < 3")) == [(0, 6), (1, 4), (2, 5)]
 
 
 def test_only_intermediate_results_are_released(spark, tmp_path):

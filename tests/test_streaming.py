@@ -19,6 +19,7 @@ from quaybook.streaming import job_costing, ledger, runner
 from quaybook.streaming.runner import Deployment, read_arrivals
 from tests.faults import fail_on_call
 from tests.rows import COMPANY, JOB, charge, document, line, shipment
+from tests.scans import forwarder
 from tests.support import arrow_table, assert_matches_sql, connect, make_tables, values
 
 DOCUMENTS, LINES = "acc_transaction_header", "acc_transaction_lines"
@@ -115,6 +116,12 @@ def test_charges_that_come_before_their_job_count_once_it_exists(spark, tmp_path
     assert values(job_costing.current_shipment_totals(tables, deployment)) == [(1, 100, 2, 11, 11, 0)]
 
 
+def test_a_hot_job_reaches_the_join_as_one_row_per_task(spark):
+    subtotals = job_costing.job_subtotals(forwarder(spark, 4000, hot=True).charges).toArrow().to_pandas()
+    per_job = subtotals.groupby("jr_jh")["charge_count"]
+    assert (per_job.sum().max(), per_job.sum().sum()) == (8002, 16_000) and per_job.size().max() <= 4
+
+
 def test_one_alert_is_raised_in_the_batch_that_reveals_it(spark, tmp_path):
     batches = [["ab-1", "TBA", "TBA", "X9", "x 9"], ["AB 1"], ["Ab.1", "X9", "new 1"]]
     logged = [["X9"], ["AB1", "X9"], ["AB1", "X9"]]
