@@ -1,8 +1,4 @@
-"""Whether a passage runs through a seed that two texts share, decided exactly from the words around the seed.
-
-See Ukkonen, "Approximate string-matching with q-grams and maximal matches" (1992), and Myers, "A fast bit-vector
-algorithm for approximate string matching based on dynamic programming" (1999).
-"""
+"""Whether a passage runs through a seed that two texts share, decided exactly from the words around the seed."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -10,25 +6,17 @@ from collections.abc import Sequence
 import numpy as np
 
 from quaybook.llm.batches import run_starts
-from quaybook.llm.chaining import EDIT_COST, Match, Passage
+from quaybook.llm.chaining import EDIT_COST, Match, Passage, distance_columns
 
 ROUNDING = 1e-3
-_NEVER = 1 << 13
 
 
 def _ends(words: Sequence, source: Sequence) -> np.ndarray:
     """Rows of both lengths and the edit distance, for the empty prefixes and for all that end in the same word."""
-    places, bits = defaultdict(list), defaultdict(int)
-    for at, word in enumerate(words):
-        places[word].append(at + 1)
-        bits[word] |= 1 << at
-    ends, every = [0, 0, 0], (1 << len(words)) - 1
-    rises, falls = every, 0
-    for length, word in enumerate(source, 1):
-        equal = bits.get(word, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        more, fewer = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (fewer | ~(level | more)) & every, more & level & every
+    places, ends = defaultdict(list), [0, 0, 0]
+    for at, word in enumerate(words, 1):
+        places[word].append(at)
+    for length, (word, (rises, falls)) in enumerate(zip(source, distance_columns(words, source)), 1):
         for at in places.get(word, ()):
             prefix = (1 << at) - 1
             ends += at, length, length + (rises & prefix).bit_count() - (falls & prefix).bit_count()
@@ -63,46 +51,16 @@ def passage_through(
     return Passage(start, end, source_start, source_end, float(similarity[first, last]))
 
 
-def share_enough_pairs(shared: np.ndarray, min_words: int, min_similarity: float) -> np.ndarray:
-    """Which columns may hold a passage, given which of a text's pairs of neighbouring words the column's source has.
-
-    An edit spoils at most two pairs, so a passage of n words keeps at least ``(2 * min_similarity - 1) * n - 1``.
-    """
-    share, pairs = np.float32(2 * min_similarity - 1), min_words - 1
-    surplus = np.zeros((len(shared) + 1, shared.shape[1]), np.float32)
-    np.cumsum(shared, 0, np.float32, surplus[1:])
-    surplus -= share * np.arange(len(surplus), dtype=np.float32)[:, None]
-    lowest = np.minimum.accumulate(surplus[: len(surplus) - pairs])
-    return (surplus[pairs:] - lowest).max(0) >= share - 1 - ROUNDING
-
-
-def _spare_edits(words: np.ndarray, sources: np.ndarray, min_similarity: float) -> np.ndarray:
-    """For texts in columns, the edits that both kinds of their :func:`_best_ends` have to spare."""
-    size, backwards = len(words), sources[::-1].copy()
-    allowed = ((1 - min_similarity) * np.arange(size + 1)[:, None]).astype(np.float32)
-    fewest = np.full((size + 1, words.shape[1]), _NEVER, np.int16)
-    fewest[0] = 0
-    spare = -fewest.astype(np.float32)
-    older, old, new = (np.full_like(fewest, total) for total in range(3))
-    for total in range(2, 2 * size + 1):
-        low, high = max(1, total - size), min(size, total - 1) + 1
-        differs = words[low - 1 : high - 1] != backwards[size - total + low : size - total + high]
-        edits = np.minimum(old[low - 1 : high - 1], old[low:high], out=new[low:high])
-        edits += 1
-        np.minimum(edits, older[low - 1 : high - 1] + differs, out=edits)
-        new[0] = new[total : total + 1] = total
-        ending = edits + differs * np.int16(_NEVER)
-        np.minimum(fewest[low:high], ending, out=fewest[low:high])
-        np.maximum(spare[low:high], allowed[total - low : total - high : -1] - ending, out=spare[low:high])
-        older, old, new = old, new, older
-    return np.stack([allowed - fewest, spare])
+def _surplus(words: Sequence, source: Sequence, min_similarity: float) -> np.ndarray:
+    """For each prefix of ``words``, how many more of them the source has than a passage needs."""
+    held = np.fromiter(map(set(source).__contains__, words), bool, len(words))
+    return np.append(0, np.cumsum(held - min_similarity))
 
 
-def may_align(words: np.ndarray, sources: np.ndarray, reach: int, min_words: int, min_similarity: float) -> np.ndarray:
-    """For many rows of a seed between ``reach`` words: false only where :func:`passage_through` finds nothing."""
-    back = _spare_edits(words[:, reach - 1 :: -1].T.copy(), sources[:, reach - 1 :: -1].T, min_similarity)
-    on = _spare_edits(words[:, -reach:].T.copy(), sources[:, -reach:].T, min_similarity)
-    seed_words = words.shape[1] - 2 * reach
-    on_at_least = np.maximum.accumulate(on[:, ::-1], 1)[:, ::-1]
-    spare = back + on_at_least[:, np.maximum(min_words - seed_words - np.arange(reach + 1), 0)]
-    return spare.max((0, 1)) >= -(1 - min_similarity) * seed_words - ROUNDING
+def shares_enough_words(words: Sequence, source: Sequence, seed: Match, min_words: int, min_similarity: float) -> bool:
+    """A quick test that is false only where :func:`passage_through` finds nothing. It ignores word order."""
+    back = _surplus(words[: seed.start][::-1], source[: seed.source_start], min_similarity)
+    on = _surplus(words[seed.end :], source[seed.source_end :], min_similarity)
+    on_at_least = np.append(np.maximum.accumulate(on[::-1])[::-1], -np.inf)
+    needed = min_words - seed.length - np.arange(len(back))
+    return (back + on_at_least.take(needed, mode="clip")).max() + (1 - min_similarity) * seed.length >= -ROUNDING

@@ -44,16 +44,28 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[first : first + bounds[-1]], bounds
 
 
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of an array between each two bounds, without a copy: the reverse of :func:`flat_bytes`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def text_slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that hold about ``size`` bytes of ``text``, or one longer text."""
+    for batch in batches:
+        bounds = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+        for start, end in pairwise([*run_starts(bounds[:-1] // size), len(batch)]):
+            yield batch[start:end]
+
+
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Batches], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply ``work`` to slices of the rows that hold about ``size`` bytes of ``text``, or one longer text."""
 
     def task(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
-            for start, end in pairwise([*run_starts(bounds[:-1] // size), len(batch)]):
-                yield from work(batch[start:end])
+        for batch in text_slices(batches, size):
+            yield from work(batch)
 
     return rows.mapInArrow(task, schema)
 

@@ -1,16 +1,22 @@
 """Chaining the matches between two texts, and aligning a chain word by word.
 
-See Abouelhoda and Ohlebusch, "Chaining algorithms for multiple genome comparison" (2005), and Ukkonen, "Algorithms for
-approximate string matching" (1985).
+See Abouelhoda and Ohlebusch, "Chaining algorithms for multiple genome comparison" (2005), Ukkonen, "Algorithms for
+approximate string matching" (1985), and Myers, "A fast bit-vector algorithm for approximate string matching" (1999).
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 GAP_COST = 0.125
-EDIT_COST, _GIVE_UP = 3, 9
+EDIT_COST = 3
+
+# At this cost an end goes on while a third of its words are equal. An extension gives up after so many vain edits.
+_GENEROUS_EDIT_COST, _VAIN_EDITS = 1.5, 4
+_STRIDE, _BLOCK_WORDS = 128, 4096
 
 
 class Match(NamedTuple):
@@ -38,6 +44,11 @@ class Passage(NamedTuple):
     source_end: int
     similarity: float
 
+    def moved(self, words: int, source_words: int) -> "Passage":
+        """The same passage in texts that begin so many words earlier."""
+        start, end, source_start, source_end, similarity = self
+        return Passage(start + words, end + words, source_start + source_words, source_end + source_words, similarity)
+
 
 class FenwickMax:
     """The highest of the values at the first few places, under updates. Both take logarithmic time."""
@@ -61,18 +72,18 @@ class FenwickMax:
         return value
 
 
-def without_surplus(matches: Sequence[Match], min_words: int) -> list[Match]:
-    """The shorter matches, and of those with ``min_words`` or more the fewest that cover the same words of the text.
+def without_surplus(matches: Sequence[Match]) -> list[Match]:
+    """The fewest of the matches that cover the same words of the text.
 
     Periodic text matches its source at every shift, and each of those would be aligned to remove the same words again.
     """
     cover = []
-    for match in sorted((match for match in matches if match.length >= min_words), key=lambda m: (m.start, -m.length)):
+    for match in sorted(matches, key=lambda match: (match.start, -match.length, match.source_start)):
         if not cover or match.end > cover[-1].end:
             if len(cover) > 1 and match.start <= cover[-2].end:
                 cover.pop()
             cover.append(match)
-    return cover + [match for match in matches if match.length < min_words]
+    return cover
 
 
 def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
@@ -98,17 +109,14 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     return scores, previous
 
 
-def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
-    """Deal all matches into chains, best first. A chain is cut where it skips more than ``max_gap`` words."""
+def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
+    """Deal all matches into chains, best first. A chain crosses any gap that its matches pay for."""
     scores, previous = chain_scores(matches)
     taken = [False] * len(matches)
     for number in sorted(range(len(matches)), key=lambda number: -scores[number]):
         chain = []
         while number >= 0 and not taken[number]:
-            match = matches[number]
-            if chain and max(chain[-1].start - match.end, chain[-1].source_start - match.source_end) > max_gap:
-                break
-            chain.append(match)
+            chain.append(matches[number])
             taken[number], number = True, previous[number]
         if chain:
             yield chain[::-1]
@@ -128,25 +136,62 @@ def _wavefronts(left: Sequence, right: Sequence) -> Iterator[dict[int, int]]:
         front = {lead: min(reach, len(left), len(right) - lead) for lead, reach in zip(leads, moves)}
 
 
+def distance_columns(left: Sequence, right: Sequence) -> Iterator[tuple[int, int]]:
+    """After each item of ``right``: as bits, the items of ``left`` at which the edit distance rises and falls."""
+    bits = defaultdict(int)
+    for at, item in enumerate(left):
+        bits[item] |= 1 << at
+    rises = every = (1 << len(left)) - 1
+    falls = 0
+    for item in right:
+        equal = bits.get(item, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        more, fewer = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (fewer | ~(level | more)) & every, more & level & every
+        yield rises, falls
+
+
 def edit_distance(left: Sequence, right: Sequence) -> int:
-    """The fewest insertions, deletions and replacements that turn one sequence into the other."""
-    if left == right:
-        return 0
-    fronts = enumerate(_wavefronts(left, right))
-    return next(edits for edits, front in fronts if front.get(len(right) - len(left)) == len(left))
+    """The fewest insertions, deletions and replacements that turn one sequence into the other.
 
+    Sequences of thousands of items are compared half against half, which keeps the work linear and never counts too
+    few.
+    """
+    if left == right or not right:
+        return len(left) - len(right)
+    if min(len(left), len(right)) > _BLOCK_WORDS:
+        middle, other = len(left) // 2, len(right) // 2
+        return edit_distance(left[:middle], right[:other]) + edit_distance(left[middle:], right[other:])
+    left, right = sorted((left, right), key=len)
+    ((rises, falls),) = deque(distance_columns(left, right), 1)
+    return len(right) + rises.bit_count() - falls.bit_count()
 
-def _extension(left: Sequence, right: Sequence) -> tuple[int, int, int]:
+
+def _extension(left: Sequence, right: Sequence, cost: float = EDIT_COST) -> tuple[int, int, int]:
     """The lengths and edits of the best-scoring alignment of two prefixes. It gives up once the score has fallen."""
     best_score, best, shorter = 0, (0, 0, 0), min(len(left), len(right))
     for edits, front in enumerate(_wavefronts(left, right)):
         aligned, _, lead = max((min(reach, reach + lead), -abs(lead), lead) for lead, reach in front.items())
-        if (score := aligned - EDIT_COST * edits) > best_score:
+        if (score := aligned - cost * edits) >= best_score:
             best_score, best = score, (front[lead], front[lead] + lead, edits)
-        if score < best_score - _GIVE_UP or shorter - EDIT_COST * (edits + 1) <= best_score:
+        if score < best_score - _VAIN_EDITS * (cost - 1) or shorter - cost * (edits + 1) < best_score:
             return best
 
 
+def _extended(extend: Callable, words: Sequence, source: Sequence, at: int, source_at: int, step: int) -> list[int]:
+    """The lengths and edits of an extension from two places, forwards or backwards, for as long as it gains."""
+    total = [0, 0, 0]
+    while True:
+        places = (words, at + step * total[0]), (source, source_at + step * total[1])
+        if step > 0:
+            gained = extend(*(text[place : place + _STRIDE] for text, place in places))
+        else:
+            gained = extend(*(text[max(place - _STRIDE, 0) : place][::-1] for text, place in places))
+        total = [so_far + more for so_far, more in zip(total, gained)]
+        if max(gained[:2]) < _STRIDE // 2:
+            return total
+
+
 def _common_prefix(left: Sequence, right: Sequence) -> tuple[int, int, int]:
     length = next(_wavefronts(left, right))[0]
     return length, length, 0
@@ -157,8 +202,9 @@ def align(
 ) -> Iterator[Passage]:
     """The passages of a chain that are long and similar enough.
 
-    The chain's matches are verified, its gaps aligned, and its ends extended by up to ``min_words``. If the whole is
-    too dissimilar, the ends are extended over equal words only; failing that, it is split at its costliest gap.
+    The chain's matches are verified, its gaps aligned, and its ends extended for as long as they gain. If the whole is
+    too dissimilar, the ends are extended more sparingly, then over equal words only; failing that, it is split at its
+    costliest gap.
     """
     inside = [edit_distance(words[m.start : m.end], source[m.source_start : m.source_end]) for m in chain]
     gaps = [edit_distance(words[a.end : b.start], source[a.source_end : b.source_start]) for a, b in pairwise(chain)]
@@ -166,11 +212,9 @@ def align(
     while parts:
         low, high = parts.pop()
         first, last, edits = chain[low], chain[high], sum(inside[low : high + 1]) + sum(gaps[low:high])
-        starts = (words, first.start), (source, first.source_start)
-        ends = (words, last.end), (source, last.source_end)
-        for extend in (_extension, _common_prefix):
-            back, source_back, back_edits = extend(*(text[max(at - min_words, 0) : at][::-1] for text, at in starts))
-            on, source_on, on_edits = extend(*(text[at : at + min_words] for text, at in ends))
+        for extend in (partial(_extension, cost=_GENEROUS_EDIT_COST), _extension, _common_prefix):
+            back, source_back, back_edits = _extended(extend, words, source, first.start, first.source_start, -1)
+            on, source_on, on_edits = _extended(extend, words, source, last.end, last.source_end, 1)
             start, end = first.start - back, last.end + on
             source_start, source_end = first.source_start - source_back, last.source_end + source_on
             longer = max(end - start, source_end - source_start)

@@ -1,226 +1,189 @@
 """Removing passages that an earlier document already has, exactly or nearly, by seeding, chaining and aligning.
 
-1. Every document gives a sparse set of word k-mers, its minimizers, as seeds.
-2. A seed that several documents share is joined to its earliest holder. That makes one match per occurrence, however
-   common the seed is.
-3. The earliest holder of a short seed may be a document that has nothing else of the passage. So stretches in which all
-   seeds are shared give a long seed at every word as well. Those find every exact repeat of the minimum length.
-   Neighbouring long seeds travel as one bundle, which is only undone where documents begin to differ.
-4. The matches of a document with each source are chained, and the chains are aligned with the source's words.
-5. That settles most copied text cheaply. The words that it leaves go to the exhaustive search of :mod:`.edited`.
+1. Every run of ``seed_words`` words is a seed. No passage can be edited so densely that it keeps none.
+2. Each seed is joined to the earliest place that has it (:mod:`.seed_links`), so the work is linear in the words.
+3. Where other documents have taken a passage's seeds that way, neighbouring seeds are combined into rarer ones and
+   joined again. A document's matches with one source form clusters (:mod:`.match_clusters`).
+4. Each cluster fetches an excerpt of its source. Its matches are chained, and the chains are aligned
+   (:mod:`.cluster_alignment`). A passage that runs up to the end of its excerpt is aligned again with a longer one.
+
+Until the passages are cut out, a word is a 32-bit hash.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quaybook.functions.columns import named
-from quaybook.llm import chaining
-from quaybook.llm.batches import bounds_of, map_groups, map_texts, ranges, run_starts
-from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, merge_spans, stored, words_of
-from quaybook.llm.edited import FOUND, PASSAGE, PASSAGES, with_edited_passages, word_hashes
-from quaybook.llm.minimizers import Minimizers, gram_hashes, minimizers
-from quaybook.operators.joins import first_per_key, skew_join
+from quaybook.llm.batches import (
+    Batches,
+    bounds_of,
+    cut_bytes,
+    flat_bytes,
+    map_groups,
+    map_texts,
+    run_starts,
+    text_slices,
+)
+from quaybook.llm.cluster_alignment import PASSAGE, align_clusters
+from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, stored
+from quaybook.llm.match_clusters import CLUSTERS, KIND_BITS, compound_clusters, plain_clusters
+from quaybook.llm.minimizers import gram_hashes
+from quaybook.llm.seed_links import PACKS, PACKS_AT_ONCE, link_seeds, pack_seeds
+from quaybook.operators.joins import skew_join
 from quaybook.sources.scratch import release
 
+PASSAGES = "array<struct<start int, end int, source_start int, source_end int, similarity double, source_id long>>"
+
 _IS_BLANK = np.array([bytes([value]).isspace() for value in range(256)])
-_SOURCE_KEY = ["source_doc", "source_tag"]
-_SEEDS = "doc long, tag long, start int, length int, seed long"
-_SEED_COLUMNS = [*DOC_KEY, "start", "length", "seed"]
-_BUNDLES = "doc long, tag long, start int, core long, members array<long>"
-_CHAINS = "doc long, tag long, source_doc long, source_tag long, matches array<array<int>>"
+_NUMBERED = "doc long, tag long, doc_id long, number long, slice long, n_words long, text binary"
+_ALIGNED = f"doc long, tag long, number long, n_words long, passages {PASSAGES}"
+_CLUSTER = "source long, matches binary, start long, end long, low long, high long, reach long"
 _RESULT = f"doc_id long, text binary, n_words long, n_removed_words long, passages {PASSAGES}"
 
+_WORD_BYTES = 4
+_SLICE_BYTES = 4 << 20
+_BUCKET_WORDS = 500_000
+
+# The seeds are linked in up to this many parts, one after the other, which bounds the disk that their shuffle takes.
+_PARTS = 4
+_REACH_GROWTH = 32
+
 
 @dataclass(frozen=True)
 class PassageRule:
-    """What counts as a repeated passage, and how densely to look for one. All lengths are in words.
-
-    ``min_similarity`` is one minus the word edits over the length. In the first, sparse search, every ``window`` words
-    hold a seed of ``seed_words`` words, and a chain may skip up to ``max_gap`` words between two matches.
-    """
+    """A passage has ``min_words``, and ``min_similarity`` to its source: one minus the word edits over the length."""
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seed_words: int = 5
-    window: int = 16
-    max_gap: int = 50
 
     def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.window <= self.min_words:
-            raise ValueError("expected 1 <= seed_words <= window <= min_words")
-
-    @property
-    def min_chain_words(self) -> int:
-        """How far a chain must reach to be aligned in the sparse search. Shorter ones are left to the exhaustive one.
-
-        An exact passage goes on for less than a window beyond its outermost seeds. Edits can destroy the seeds near its
-        ends, so two seeds that do not overlap are always enough.
-        """
-        return min(self.min_words - 2 * self.window, 2 * self.seed_words)
+        if self.min_words < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("expected a positive min_words, and a min_similarity above 0 and up to 1")
 
     @property
-    def sure_words(self) -> int:
+    def seed_words(self) -> int:
         """How many words in a row every passage keeps: e edits part its unedited words into at most e + 1 runs."""
         unedited = self.min_similarity * self.min_words
         return max(math.ceil(round(unedited / (self.min_words - unedited + 1), 9)), 1)
 
     @property
-    def reach(self) -> int:
-        """How far the exhaustive search aligns on either side of a seed. Longer passages are found in parts."""
-        return 2 * self.min_words
-
-
-def _placed(batch: pa.RecordBatch, rows: np.ndarray, positions: np.ndarray) -> dict[str, np.ndarray]:
-    """The document and ``start`` of positions in texts that begin at the word ``start`` of their documents."""
-    columns = {name: batch[name].to_numpy()[rows] for name in (*DOC_KEY, "start")}
-    columns["start"] += positions
-    return columns
-
-
-def _short_seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    for found in minimizers(*word_hashes(batch), rule.seed_words, rule.window):
-        seeds = {"length": np.full(len(found.row), rule.seed_words, np.int32), "seed": found.gram_hash}
-        yield pa.record_batch(_placed(batch, found.row, found.position) | seeds)
-
-
-def _bundles(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    """The long seeds at every word, as ``members`` of runs that have the same minimizer for their ``core``."""
-    words, bounds = word_hashes(batch)
-    if not (parts := [*minimizers(words, bounds, (min_words + 1) // 2, min_words)]):
-        return
-    found = Minimizers(*map(np.concatenate, zip(*parts)))
-    # Runs that came in two halves are united, so that bundles do not depend on where a text lies in its batch.
-    runs = run_starts(found.row, found.position)
-    rows, positions, sizes = found.row[runs], found.first_window[runs], np.add.reduceat(found.windows, runs)
-    seeds = gram_hashes(words, min_words)[ranges(bounds[rows] + positions, sizes)].view(np.int64)
-    members = pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), seeds)
-    yield pa.record_batch(_placed(batch, rows, positions) | {"core": found.gram_hash[runs], "members": members})
+    def sure_seeds(self) -> int:
+        """How many seeds a passage of the least length keeps: an edit spoils at most ``seed_words`` of them."""
+        edits = math.floor(round((1 - self.min_similarity) * self.min_words, 9))
+        return max(self.min_words + 1 - (edits + 1) * self.seed_words, 1)
 
-
-def _in_several_documents(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` has a value that more than one document holds."""
-    rows, holder = stored(rows), F.xxhash64(*DOC_KEY)
-    counted = rows.groupBy(column).agg((F.min(holder) != F.max(holder)).alias("shared"))
-    values = stored(counted.where("shared").select(column))
-    shared = stored(skew_join(rows, values, column, "left_semi"))
-    release(rows, values)
-    return shared
-
-
-def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The occurrences of the short seeds that more than one document holds."""
-    whole = texts.select(*DOC_KEY, "text", F.lit(0).alias("start"))
-    return _in_several_documents(map_texts(whole, partial(_short_seeds, rule=rule), _SEEDS), "seed")
-
-
-def _excerpt(words: str, start: Column, end: Column) -> Column:
-    return F.array_join(F.slice(words, start + 1, end - start), " ")
-
-
-def _word_lists(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``words`` of each document that ``wanted`` names."""
-    chosen = texts.join(wanted.distinct(), DOC_KEY, "left_semi")
-    return chosen.select(*DOC_KEY, "doc_id", words_of(F.col("text")).alias("words"))
-
-
-def _bundled_seeds(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every run of ``min_words`` words in which each window holds a shared seed. A bundle is itself a longer seed."""
-    slack = rule.window - rule.seed_words
-    window_starts = shared.select(*DOC_KEY, *named(start=F.col("start") - slack, end=F.col("start") + 1))
-    stretches = merge_spans(window_starts).withColumns(
-        {"start": F.greatest("start", F.lit(0)), "end": F.col("end") + rule.window - 1}
-    )
-    stretches = stored(stretches.where(F.col("end") - F.col("start") >= rule.min_words))
-    excerpts = stretches.join(_word_lists(texts, stretches.select(*DOC_KEY)), DOC_KEY)
-    excerpts = excerpts.select(*DOC_KEY, "start", _excerpt("words", F.col("start"), F.col("end")).alias("text"))
-    bundles = map_texts(excerpts, partial(_bundles, min_words=rule.min_words), _BUNDLES)
-    as_seed = {"length": F.size("members") + rule.min_words - 1, "seed": F.xxhash64("members")}
-    return stored(bundles.withColumns(as_seed))
-
-
-def _single_seeds(bundles: DataFrame, rule: PassageRule) -> DataFrame:
-    """The long seeds that can give a match which whole bundles do not give.
-
-    A bundle that an earlier document has is matched whole, and is not the first to hold any of its seeds. Of the other
-    bundles, only those that share their core with another document's can have a seed in common with it.
-    """
-    holders = first_per_key(bundles.select("seed", *DOC_KEY), "seed", DOC_KEY)
-    unmatched = skew_join(bundles, holders, holders.columns, "left_semi").select(*DOC_KEY, "start", "core", "members")
-    members = _in_several_documents(unmatched, "core").select("*", F.posexplode("members").alias("skip", "seed"))
-    placed = members.withColumns({"start": F.col("start") + F.col("skip"), "length": F.lit(rule.min_words)})
-    return placed.select(*_SEED_COLUMNS)
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed with the seed's first occurrence, if that is in another document."""
-    firsts = seeds.groupBy("seed").agg(*named(first=F.min(F.struct(*DOC_KEY, "start")), holders=F.count("*")))
-    firsts = stored(firsts.where("holders > 1").select("seed", "first.*").toDF("seed", *_SOURCE_KEY, "source_start"))
-    matches = skew_join(seeds, firsts, "seed").where("doc != source_doc OR tag != source_tag")
-    shift = F.col("source_start") - F.col("start")
-    matches = stored(matches.select(*DOC_KEY, *_SOURCE_KEY, shift.alias("shift"), "start", "length"))
-    release(firsts)
-    return matches
-
-
-def _chains(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Chain matches that are sorted by document, source, shift and start."""
-    pair = [batch[name].to_numpy() for name in (*DOC_KEY, *_SOURCE_KEY)]
-    shift, start, length = (batch[name].to_numpy().astype(np.int64) for name in ("shift", "start", "length"))
-    # Matches that touch at the same shift are one longer match. The floor keeps running maxima within a shift.
-    floor = np.zeros(len(start), np.int64)
-    floor[run_starts(*pair, shift)] = 1 << 32
-    floor = np.cumsum(floor)
-    reach = np.maximum.accumulate(floor + start + length)
-    firsts = np.flatnonzero(floor + start > np.concatenate([[0], reach[:-1]]))
-    lengths = np.maximum.reduceat(start + length, firsts) - start[firsts]
-    merged = [*map(chaining.Match, start[firsts].tolist(), (start + shift)[firsts].tolist(), lengths.tolist())]
-
-    rows, found = [], []
-    for low, high in pairwise([*run_starts(*(column[firsts] for column in pair)).tolist(), len(firsts)]):
-        if high == low + 1 and merged[low].length < rule.min_chain_words:
-            continue
-        for chain in chaining.chains(chaining.without_surplus(merged[low:high], rule.min_words), rule.max_gap):
-            if chain[-1].end - chain[0].start >= rule.min_chain_words:
-                rows.append(firsts[low])
-                found.append(chain)
-    keys = batch.select([*DOC_KEY, *_SOURCE_KEY]).take(np.array(rows, np.int64))
-    yield keys.append_column("matches", pa.array(found, pa.list_(pa.list_(pa.int32()))))
-
-
-def _with_sources(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document its ``chains``, each with an ``excerpt`` of the source that begins at the word ``origin``."""
-    sources = _word_lists(texts, chains.select(*_SOURCE_KEY).toDF(*DOC_KEY)).toDF(*_SOURCE_KEY, "source_id", "words")
-    first, last = F.get("matches", 0), F.element_at("matches", -1)
-    origin = F.greatest(first[1] - rule.min_words, F.lit(0))
-    excerpt = _excerpt("words", origin, last[1] + last[2] + rule.min_words).cast("binary")
-    chain = F.struct("source_id", "matches", *named(origin=origin, excerpt=excerpt))
-    quoted = stored(skew_join(chains, sources, _SOURCE_KEY).select(*DOC_KEY, chain.alias("chain")))
-    return quoted.groupBy(*DOC_KEY).agg(F.collect_list("chain").alias("chains"))
-
-
-def _aligned(words: list[bytes], chain: dict, rule: PassageRule) -> Iterator[tuple]:
-    origin, source = chain["origin"], chain["excerpt"].lower().split()
-    matches = [chaining.Match(start, at - origin, length) for start, at, length in chain["matches"]]
-    for found in chaining.align(words, source, matches, rule.min_words, rule.min_similarity):
-        placed = found._replace(source_start=found.source_start + origin, source_end=found.source_end + origin)
-        yield *placed, chain["source_id"]
-
-
-def _align_all(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    texts = (text.lower().split() for text in batch["text"].cast(pa.binary()).to_pylist())
-    found = [
-        [passage for chain in chains for passage in _aligned(words, chain, rule)]
-        for words, chains in zip(texts, batch["chains"].to_pylist())
-    ]
-    yield batch.select(DOC_KEY).append_column("passages", pa.array(found, pa.list_(PASSAGE)))
+    @property
+    def first_reach(self) -> int:
+        """How far the first excerpt of a source goes beyond the matches. It limits no passage."""
+        return math.ceil(1.25 * self.min_words / self.min_similarity)
+
+
+def _numbered(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Number a sorted range of documents, and replace each text by the hashes of its words."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in text_slices(batches, _SLICE_BYTES):
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        words = [np.fromiter(map(xxhash.xxh32_intdigest, text.lower().split()), "<u4") for text in texts]
+        bounds = bounds_of([*map(len, words)])
+        columns = {name: batch[name] for name in (*DOC_KEY, "doc_id")}
+        columns |= {"number": number + np.arange(len(batch)), "slice": np.full(len(batch), number)}
+        hashed = cut_bytes(np.concatenate(words), bounds * _WORD_BYTES).cast(pa.binary())
+        yield pa.record_batch(columns | {"n_words": np.diff(bounds), "text": hashed})
+        number += len(batch)
+
+
+def _seeds(batches: Batches, seed_words: int, part: int, parts: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slices, numbers = batch["slice"].to_numpy(), batch["number"].to_numpy()
+        for low, high in pairwise([*run_starts(slices), len(batch)]):
+            data, bounds = flat_bytes(batch["text"][low:high])
+            hashes, bounds = gram_hashes(data.view("<u4"), seed_words), bounds // _WORD_BYTES
+            at = np.flatnonzero(hashes.astype(np.uint16) % parts == part)
+            text = np.repeat(np.arange(high - low), np.diff(np.searchsorted(at, bounds)))
+            within = at + seed_words <= bounds[text + 1]
+            at, text = at[within], text[within]
+            spots = at - bounds[text] << KIND_BITS
+            yield from pack_seeds(slices[low], hashes[at], numbers[low + text] - slices[low], spots, buckets)
+
+
+def _clusters(numbered: DataFrame, rule: PassageRule) -> DataFrame:
+    """The clusters of matches from the plain and from the compound seeds."""
+    buckets = (numbered.agg(F.sum("n_words")).first()[0] or 0) // _BUCKET_WORDS + 1
+    parts, texts = min(buckets, _PARTS), numbered.select("number", "slice", "text")
+    seeds = partial(_seeds, seed_words=rule.seed_words, parts=parts, buckets=-(-buckets // parts))
+    links = [link_seeds(texts.mapInArrow(partial(seeds, part=n), PACKS)) for n in range(parts)]
+
+    # A slice has at most one link per word and kind of seed, so these groups are bounded.
+    by_slice = partial(map_groups, keys=["slice"], size=PACKS_AT_ONCE)
+    both = f"{CLUSTERS}, {PACKS}"
+    schema = to_arrow_schema(StructType.fromDDL(both))
+    work = partial(plain_clusters, rule=rule, buckets=buckets, schema=schema)
+    plain = stored(by_slice(reduce(DataFrame.union, links), work=work, schema=both))
+    release(*links)
+    relinked = link_seeds(plain.where(F.isnotnull("seeds")).select("bucket", "slice", "seeds", "links"))
+    work = partial(compound_clusters, rule=rule)
+    compound = by_slice(relinked, work=work, schema=CLUSTERS)
+    clusters = stored(plain.where(F.isnotnull("matches")).select(*compound.columns).union(compound))
+    release(plain, relinked)
+    return clusters
+
+
+def _aligned(clusters: DataFrame, numbered: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document with clusters, its ``passages`` and the clusters that are ``unfinished`` at their ``reach``."""
+    cluster = StructType.fromDDL(_CLUSTER)
+    sources = numbered.select("text", *named(source="number", source_id="doc_id", source_words="n_words"))
+    origin = F.greatest(F.col("low") - F.col("reach"), F.lit(0))
+    words = F.least(F.col("high") + F.col("reach"), "source_words") - origin
+    excerpt = F.substring("text", origin * _WORD_BYTES + 1, words * _WORD_BYTES)
+    quote = F.struct(*cluster.names, "source_id", "source_words", *named(origin=origin, excerpt=excerpt))
+    # Excerpts repeat and so compress well. Their files' size would talk Spark into broadcasts that are far too large.
+    quoted = stored(skew_join(clusters, sources.hint("merge"), "source").select("number", quote.alias("cluster")))
+    gathered = quoted.groupBy("number").agg(F.collect_list("cluster").alias("clusters"))
+    work = partial(align_clusters, rule=rule, cluster=pa.struct(to_arrow_schema(cluster)))
+    schema = f"{_ALIGNED}, unfinished array<struct<{_CLUSTER}>>"
+    found = stored(map_texts(numbered.join(gathered.hint("merge"), "number"), work, schema))
+    release(quoted)
+    return found
+
+
+def _unsettled(clusters: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """The clusters that do not lie deep within a passage that is ``found`` already."""
+    start = F.greatest(F.col("start") - rule.min_words, F.lit(0))
+    end = F.least(F.col("end") + rule.min_words, "n_words")
+    within = F.exists("passages", lambda passage: (passage["start"] <= start) & (passage["end"] >= end))
+    known = clusters.join(found.select("number", "n_words", "passages"), "number", "left")
+    return known.where(F.isnull("passages") | ~within).select(*clusters.columns)
+
+
+def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Rows of ``DOC_KEY`` and ``passages``, several for a document whose clusters were aligned in several turns."""
+    in_order = texts.repartitionByRange(*DOC_KEY).sortWithinPartitions(*DOC_KEY)
+    numbered = stored(in_order.mapInArrow(_numbered, _NUMBERED))
+    listed = _clusters(numbered, rule)
+    clusters = listed.withColumn("reach", F.lit(rule.first_reach).cast("long"))
+    found = [_aligned(clusters.where("likely"), numbered, rule)]
+
+    def unfinished() -> DataFrame:
+        return found[-1].select("number", F.inline("unfinished")).withColumn("reach", F.col("reach") * _REACH_GROWTH)
+
+    waiting = stored(_unsettled(clusters.where("NOT likely"), found[0], rule).drop("likely").unionByName(unfinished()))
+    while not waiting.isEmpty():
+        found.append(_aligned(waiting, numbered, rule))
+        waiting = unfinished()
+    release(numbered, listed)
+    return reduce(DataFrame.union, found).where(F.size("passages") > 0).select(*DOC_KEY, "passages")
 
 
 def _precedence(passage: tuple) -> tuple:
@@ -258,28 +221,17 @@ def dedup_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     """Remove from each document the passages that align with a passage of an earlier document.
 
     Words are compared with A-Z in lower case. Every run of ``min_words`` words that an earlier document has is removed.
-    An edited passage begins and ends with words that its source has too. One of up to twice ``min_words`` is found
-    wherever its edits lie and whoever else holds parts of it, and a longer one by its chain or in such parts. Ends that
-    are mostly edits may stay. The earliest holder keeps its passage, and repeats within one document are left alone.
+    An edited passage begins and ends with words that its source has too, and may be of any length, with gaps of any
+    length. Ends that are mostly edits may stay. So may an edited passage if documents before its source hold nearly all
+    of its seeds and compound seeds without holding the passage. The earliest holder keeps its passage, and repeats
+    within one document are left alone.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed_words`` and the ``passages``, each with
     its half-open range of words, the range in the source, their ``similarity`` and the ``source_id``. A null text is
     empty, repeated rows are one document, an empty table gives no rows, and other columns are ignored.
     """
     rows = keyed_texts(documents)
-    texts = distinct_texts(rows)
-    short = _shared_seeds(texts, rule)
-    bundles = _bundled_seeds(texts, short, rule)
-    matches = _matches(short.unionByName(bundles.select(*_SEED_COLUMNS)).unionByName(_single_seeds(bundles, rule)))
-    release(short, bundles)
-    # A document has at most two matches per word, so a group is no larger than its text.
-    order = [*_SOURCE_KEY, "shift", "start"]
-    chains = stored(map_groups(matches, DOC_KEY, partial(_chains, rule=rule), _CHAINS, order))
-    release(matches)
-    chained = texts.join(_with_sources(chains, texts, rule), DOC_KEY)
-    known = stored(map_texts(chained, partial(_align_all, rule=rule), FOUND))
-    release(chains)
-    found = with_edited_passages(texts, known, rule)
-    found = found.groupBy(*DOC_KEY).agg(F.flatten(F.collect_set("passages")).alias("passages"))
+    found = _passages(distinct_texts(rows), rule)
+    found = found.groupBy(*DOC_KEY).agg(F.flatten(F.collect_list("passages")).alias("passages"))
     marked = skew_join(rows, found, DOC_KEY, "left").select("doc_id", "text", "passages")
     return map_texts(marked, _cut_all, _RESULT).withColumn("text", F.col("text").cast("string"))

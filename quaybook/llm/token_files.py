@@ -17,21 +17,19 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from os import PathLike
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.llm import elias_fano
-from quaybook.llm.batches import Batches, bounds_of, per_worker, ranges, run_starts
+from quaybook.llm.batches import Batches, bounds_of, per_worker, ranges, text_slices
 from quaybook.llm.chunk_encoder import encoder_for
 from quaybook.llm.corpus import keyed_texts, stored
 from quaybook.operators.joins import lookup
@@ -218,12 +216,10 @@ def write_token_files(
     encoder = per_worker(spark, encoder_for(Path(tokenizer).read_text(encoding="utf-8")))
 
     def tokenized(batches: Batches) -> Iterator[_Tokenized]:
-        for batch in batches:
-            offsets = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-            for low, high in pairwise([*run_starts(offsets // _SLICE_BYTES), len(batch)]):
-                ids, bounds = encoder.value.encode(batch["text"][low:high])
-                ids = ids.astype("<u2" if max(ids.max(initial=0), end_id) < 1 << 16 else "<u4")
-                yield _Tokenized(batch["doc_id"][low:high], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id))
+        for batch in text_slices(batches, _SLICE_BYTES):
+            ids, bounds = encoder.value.encode(batch["text"])
+            ids = ids.astype("<u2" if max(ids.max(initial=0), end_id) < 1 << 16 else "<u4")
+            yield _Tokenized(batch["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id))
 
     def shards(batches: Batches) -> Iterator[pa.RecordBatch]:
         for number, runs in enumerate(_filled(tokenized(batches), shard_tokens)):

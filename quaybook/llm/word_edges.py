@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-from quaybook.llm.batches import Batches, bounds_of, flat_bytes, ranges, run_starts
+from quaybook.llm.batches import Batches, bounds_of, cut_bytes, flat_bytes, ranges, run_starts
 
 PREFIXES = "words int, prefix long, count long"
 PACKED = "bucket long, lang string, text binary, lengths binary, spread binary, weights binary"
@@ -36,10 +36,6 @@ class _Words(NamedTuple):
     lang: np.ndarray
 
 
-def _split(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-
-
 def _hashes(values: pa.Array) -> np.ndarray:
     texts = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(texts))
@@ -61,7 +57,7 @@ def _words(batch: pa.RecordBatch, order: int) -> _Words:
     piece_ends = np.searchsorted(starts, breaks)
     remaining = np.repeat(piece_ends, np.diff(piece_ends, prepend=0)) - np.arange(len(starts))
     kept[ends] = True
-    words = _split(data[kept], bounds_of(ends - starts + 1)).dictionary_encode()
+    words = cut_bytes(data[kept], bounds_of(ends - starts + 1)).dictionary_encode()
     langs = batch["lang"].dictionary_encode()
     lang = np.repeat(langs.indices.to_numpy(), np.diff(np.searchsorted(starts, bounds + np.arange(len(bounds)))))
     length = np.minimum(remaining, order).astype(np.uint8)
@@ -116,10 +112,10 @@ def packed_grams(batch: pa.RecordBatch, order: int, heavy: pd.Index, buckets: in
     text, bounds = flat_bytes(words.spellings.take(words.number[ranges(at, lengths)]))
     bucket, lang = np.divmod(cell[rows[:-1]], len(words.langs))
     packed = {
-        "text": _split(text, bounds[bounds_of(lengths)[rows]]),
-        "lengths": _split(lengths, rows),
-        "spread": _split(spread[at], rows),
-        "weights": _split(weights, rows * weights.itemsize),
+        "text": cut_bytes(text, bounds[bounds_of(lengths)[rows]]),
+        "lengths": cut_bytes(lengths, rows),
+        "spread": cut_bytes(spread[at], rows),
+        "weights": cut_bytes(weights, rows * weights.itemsize),
     }
     columns = {name: values.cast(pa.binary()) for name, values in packed.items()}
     return pa.record_batch({"bucket": bucket, "lang": words.langs.take(lang)} | columns)
@@ -135,7 +131,7 @@ def _flows(rows: pa.RecordBatch, min_count: int) -> Iterator[pa.RecordBatch]:
     text, lengths, spread = (flat_bytes(rows[name])[0] for name in ("text", "lengths", "spread"))
     weights = np.frombuffer(flat_bytes(rows["weights"])[0].tobytes(), "<u4").astype(np.int64)
     bounds, first_word = np.append(0, np.flatnonzero(text == _SPACE) + 1), bounds_of(lengths)
-    numbers = _split(text, bounds).dictionary_encode().indices.to_numpy()
+    numbers = cut_bytes(text, bounds).dictionary_encode().indices.to_numpy()
 
     grams, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
     levels = [(grams, node, np.zeros(1, np.int64))]
@@ -154,7 +150,7 @@ def _flows(rows: pa.RecordBatch, min_count: int) -> Iterator[pa.RecordBatch]:
         wanted = np.flatnonzero((flow >= min_count) | (spread[example] >= size))
         first = first_word[example[wanted]]
         sizes = np.maximum(bounds[first + size] - bounds[first] - 1, 0)
-        phrases = _split(text[ranges(bounds[first], sizes)], bounds_of(sizes)).cast(pa.binary())
+        phrases = cut_bytes(text[ranges(bounds[first], sizes)], bounds_of(sizes)).cast(pa.binary())
         columns = {"lang": pa.repeat(rows["lang"][0], len(wanted)), "words": np.full(len(wanted), size, np.int32)}
         yield pa.record_batch(columns | {"phrase": phrases, "count": flow[wanted]})
 

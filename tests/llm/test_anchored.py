@@ -1,10 +1,10 @@
-"""Alignment through a seed and its filters, against trying all ranges of made-up texts."""
+"""Alignment through a seed and its filter, against trying all ranges of made-up texts."""
 
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 
-from quaybook.llm.anchored import may_align, passage_through, share_enough_pairs
+from quaybook.llm.anchored import passage_through, shares_enough_words
 from quaybook.llm.chaining import Match, edit_distance
 
 
@@ -22,10 +22,7 @@ def test_a_passage_is_found_exactly_when_there_is_one():
             if end - start >= 7 and similarity >= 0.7:
                 expected.append((start, end, source_start, source_end, similarity))
         assert passage_through(text, source, Match(6, 6, 2), 7, 0.7) in (expected or [None])
-        if expected:
-            shared = np.array([[pair in pairwise(source)] for pair in pairwise(text)], np.uint8)
-            assert share_enough_pairs(shared, 7, 0.7)[0]
-        assert may_align(np.array([text]), np.array([source]), 6, 7, 0.7)[0] == bool(expected)
+        assert not expected or shares_enough_words(text, source, Match(6, 6, 2), 7, 0.7)
         outcomes.add(bool(expected))
     assert outcomes == {True, False}
 

@@ -3,7 +3,9 @@
 import random
 from itertools import product
 
-from quaybook.llm import edited
+import numpy as np
+
+from quaybook.llm import passages
 from quaybook.llm.passages import dedup_passages
 from tests.llm.corpora import corpus, prose, words
 
@@ -18,9 +20,9 @@ def edited_at(passage: list[str], places: list[int], kinds: str, seed: int) -> l
 
 
 def test_short_passages_are_found_wherever_their_edits_lie(spark, monkeypatch):
-    # Several buckets and parts, as a large corpus has them.
-    monkeypatch.setattr(edited, "_BUCKET_WORDS", 5000)
-    monkeypatch.setattr(edited, "_LEAST_PART_WORDS", 1)
+    # Several slices, buckets and parts, as a large corpus has them.
+    monkeypatch.setattr(passages, "_BUCKET_WORDS", 5000)
+    monkeypatch.setattr(passages, "_SLICE_BYTES", 50_000)
     rows, expected = [], {}
     cases = product((50, 55, 60), (10, 15, 20), (True, False), ("r", "rid"), range(8))
     for number, (length, percent, evenly, kinds, _) in enumerate(cases):
@@ -57,3 +59,47 @@ def test_the_source_is_found_among_thousands_of_holders(spark, as_if_large):
     rows += [(7000, " ".join(passage)), (None, " ".join(edited_at(passage, [30], "r", 0)))]
     cut = dedup_passages(corpus(spark, rows)).where("n_removed_words > 0").collect()
     assert [(row.doc_id, *map(tuple, row.passages)) for row in cut] == [(None, (0, 60, 0, 60, 59 / 60, 7000))]
+
+
+def test_no_passage_is_cut_at_a_fixed_reach_or_gap(spark, as_if_large):
+    rewritten, pieced = words(prose(1, 300)), words(prose(2, 900))
+    texts = [rewritten, edited_at(rewritten, range(200, 255), "r", 0)]
+    # Every seed of this passage but those around word 450 belongs to an earlier scrap, and no 50 words stay unedited.
+    texts += [pieced[start : start + 13] for start in range(0, 900, 10) if start != 440]
+    texts += [pieced, edited_at(pieced, range(20, 900, 40), "r", 1)]
+    cut = dedup_passages(corpus(spark, [*enumerate(map(" ".join, texts))])).where("n_removed_words > 0").collect()
+    assert sorted((row.doc_id, row.text) for row in cut) == [(1, ""), (len(texts) - 1, "")]
+
+
+def similar_windows(text: np.ndarray, earlier: np.ndarray) -> set[int]:
+    """The words of all 50-word windows that have matched words at both ends and are within 10 edits of earlier text."""
+    windows, places = np.lib.stride_tricks.sliding_window_view(text, 50), np.arange(len(earlier), dtype=np.int16)
+    edits = np.where(windows[:, :1] == earlier, 0, 99).astype(np.int16)
+    for word in windows.T[1:]:
+        edits = np.minimum.accumulate(edits - places, 1) + places
+        before, equal = np.pad(edits[:, :-1], ((0, 0), (1, 0)), constant_values=99), word[:, None] == earlier
+        edits = np.minimum(edits + 1, before + ~equal)
+    return {start + step for start in np.flatnonzero((equal & (before <= 10)).any(1)) for step in range(50)}
+
+
+def test_recall_against_aligning_every_window_with_all_earlier_text(spark, as_if_large):
+    # With so few words, most seeds are common and have an earliest holder that is not the source.
+    chance, vocabulary, texts = random.Random(3), [f"w{rank}" for rank in range(1, 13)], []
+    for number in range(60):
+        text = chance.choices(vocabulary, [1 / rank for rank in range(1, 13)], k=130)
+        if number >= 25:
+            length = chance.randint(55, 110)
+            places = chance.sample(range(1, length - 1), int(length * chance.uniform(0.03, 0.2)))
+            text[10:120] = edited_at(chance.choice(texts)[:length], [at for at in places if at < 65], "rid", number)
+        texts.append(text)
+    results = dedup_passages(corpus(spark, [*enumerate(map(" ".join, texts))])).orderBy("doc_id").collect()
+    numbers = {word: number for number, word in enumerate({word for text in texts for word in text})}
+    earlier, wanted, found = [-1], [], []
+    for text, row in zip(texts, results):
+        symbols = [numbers[word] for word in text]
+        if similar := similar_windows(np.array(symbols), np.array(earlier)):
+            wanted.append(len(similar))
+            found.append(len(similar & {at for passage in row.passages for at in range(passage.start, passage.end)}))
+        earlier += symbols + [-1] * 11
+    recall = np.count_nonzero(found) / len(wanted), sum(found) / sum(wanted)
+    assert len(wanted) >= 30 and min(recall) >= 0.9, recall

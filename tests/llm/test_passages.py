@@ -42,20 +42,20 @@ def test_chain_scores_equal_the_quadratic_program(matches):
 @settings(deadline=None)
 @given(MATCHES)
 def test_chains_are_collinear_and_use_every_match(matches):
-    found = list(chains(matches, 10))
+    found = list(chains(matches))
     assert sorted(match for chain in found for match in chain) == sorted(matches)
     for before, after in (pair for chain in found for pair in pairwise(chain)):
-        assert 0 <= after.start - before.end <= 10 and 0 <= after.source_start - before.source_end <= 10
+        assert before.end <= after.start and before.source_end <= after.source_start
 
 
 @settings(deadline=None)
 @given(MATCHES)
 def test_surplus_matches_cover_nothing_new(matches):
     def covered(some):
-        return {at for match in some if match.length >= 6 for at in range(match.start, match.end)}
+        return {at for match in some for at in range(match.start, match.end)}
 
-    assert covered(without_surplus(matches, 6)) == covered(matches)
-    assert len(without_surplus([Match(start, 0, 50) for start in range(101)], 50)) == 3
+    assert covered(without_surplus(matches)) == covered(matches)
+    assert len(without_surplus([Match(start, 0, 50) for start in range(101)])) == 3
 
 
 @settings(deadline=None, max_examples=300)
@@ -123,21 +123,27 @@ def test_recall_of_edited_passages(spark):
     assert recall[3] == recall[5] == 1 and min(recall.values()) >= 0.9, recall
 
 
-def test_a_repeated_row_is_chained_once(spark, as_if_large, monkeypatch):
-    largest, map_groups = [], passages.map_groups
+def aligned_matches(monkeypatch) -> list[int]:
+    """A list that gets the number of matches of each turn of alignment."""
+    counts, aligned = [], passages._aligned
+
+    def watched(clusters, *rest):
+        counts.append(sum(len(row.matches) // 12 for row in clusters.collect()))
+        return aligned(clusters, *rest)
 
-    def watched(matches, keys, *rest):
-        largest.append(matches.groupBy(*keys).count().agg({"count": "max"}).first()[0])
-        return map_groups(matches, keys, *rest)
+    monkeypatch.setattr(passages, "_aligned", watched)
+    return counts
 
-    monkeypatch.setattr(passages, "map_groups", watched)
+
+def test_a_repeated_row_is_chained_once(spark, as_if_large, monkeypatch):
+    matches = aligned_matches(monkeypatch)
     results = dedup_passages(corpus(spark, [(1, prose(1, 60)), *[(None, prose(1, 60))] * 500])).collect()
     assert sorted(row.n_removed_words for row in results) == [0, *[60] * 500]
-    assert largest[0] <= 2 * 60
+    assert matches == [1]
 
 
 def test_overlapping_quotations_lose_no_exact_repeat(spark):
-    chance, rule = random.Random(7), PassageRule(min_words=20, min_similarity=1, seed_words=2, window=8)
+    chance, rule = random.Random(7), PassageRule(min_words=20, min_similarity=1)
     blocks = [prose(seed, chance.randint(1, 14)) for seed in range(9)]
     rows = [(number, " ".join(chance.choices(blocks, k=10))) for number in range(200)]
     seen = set()
@@ -148,12 +154,21 @@ def test_overlapping_quotations_lose_no_exact_repeat(spark):
         seen.update(grams)
 
 
-def test_copies_are_matched_by_far_fewer_seeds_than_words(spark, monkeypatch):
-    counts, matches = [], passages._matches
-    monkeypatch.setattr(passages, "_matches", lambda seeds: counts.append(seeds.count()) or matches(seeds))
-    results = dedup_passages(corpus(spark, [(number, prose(number // 2, 5000)) for number in range(40)])).collect()
-    assert sorted((row.doc_id, row.n_removed_words) for row in results) == [(n, n % 2 * 5000) for n in range(40)]
-    assert counts[0] < 40 * 5000 / 4
+def test_a_copy_is_one_match_and_a_common_phrase_is_none(spark, monkeypatch):
+    matches, copies = aligned_matches(monkeypatch), [(number, prose(number // 2, 5000)) for number in range(40)]
+    others = [(number, f"{prose(number, 30)} a{number} at the end of b{number} " * 2) for number in range(100, 3100)]
+    results = dedup_passages(corpus(spark, copies + others)).where("n_removed_words > 0").collect()
+    assert sorted((row.doc_id, row.n_removed_words) for row in results) == [(n, 5000) for n in range(1, 40, 2)]
+    assert matches == [20]
+
+
+def test_of_passages_that_start_together_the_longest_most_similar_and_earliest_is_listed():
+    def listed(*found):
+        return passages._cut(b"a b c d", [dict(enumerate(passage)) for passage in found])[3]
+
+    best = (0, 3, 0, 3, 0.9, 5)
+    for other in (0, 2, 0, 2, 1.0, 1), (0, 3, 0, 3, 0.8, 1), (0, 3, 0, 3, 0.9, 6), (0, 3, 0, 3, 0.9, None):
+        assert listed(other, best) == listed(best, other) == [best]
 
 
 def test_job_removes_every_exact_repeat_and_only_similar_text(spark, data_folder):
