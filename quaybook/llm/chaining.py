@@ -169,6 +169,8 @@ def edit_distance(left: Sequence, right: Sequence) -> int:
 
 def _extension(left: Sequence, right: Sequence, cost: float = EDIT_COST) -> tuple[int, int, int]:
     """The lengths and edits of the best-scoring alignment of two prefixes. It gives up once the score has fallen."""
+    if set(left[: _VAIN_EDITS + 2]).isdisjoint(right[: _VAIN_EDITS + 2]):
+        return 0, 0, 0
     best_score, best, shorter = 0, (0, 0, 0), min(len(left), len(right))
     for edits, front in enumerate(_wavefronts(left, right)):
         aligned, _, lead = max((min(reach, reach + lead), -abs(lead), lead) for lead, reach in front.items())

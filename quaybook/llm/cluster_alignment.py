@@ -20,6 +20,7 @@ if TYPE_CHECKING:
 PASSAGE = pa.struct(dict.fromkeys(Passage._fields, pa.int32()) | {"similarity": pa.float64(), "source_id": pa.int64()})
 
 _LEAP = 16
+_MAX_PAIR_BITS = 26
 
 
 class _Marks:
@@ -46,7 +47,7 @@ class _Aligner:
     def _maximal(self, source: Sequence[int], matches: Sequence[Match]) -> list[Match]:
         """The matches, grown over equal words whose seeds went to other sources, without those that add no word."""
         words, grown = self._words, set()
-        for start, source_start, length in sorted(matches):
+        for start, source_start, length in sorted(matches, key=lambda match: (-match.length, match)):
             end, shift = start + length, source_start - start
             if self._exact.cover(start, end, self._rule.min_words):
                 continue
@@ -71,8 +72,9 @@ class _Aligner:
 
     def _of_chain(self, source: Sequence[int], chain: Sequence[Match]) -> Iterator[Passage]:
         """A chain's passages. Where their best-scoring ends leave a match out, all other ends near it are tried."""
-        if len(chain) == 1 and not anchored.shares_enough_words(*self._around(source, chain[0]), *self._limits):
-            return
+        if len(chain) == 1 and chain[0].length < self._rule.min_words:
+            if not anchored.shares_enough_words(*self._around(source, chain[0]), *self._limits):
+                return
         yield from chaining.align(self._words, source, chain, *self._limits)
         tried = set()
         for match in sorted(chain, key=lambda match: -match.length):
@@ -117,13 +119,13 @@ def _align_document(words: bytes, clusters: list[dict], rule: PassageRule) -> tu
 
 
 def _word_pairs(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs of neighbouring words in some ranges of texts, each marked by its range, and their bounds."""
+    """Hashes of the pairs of neighbouring words in ranges of texts, salted by range, and their bounds."""
     data, bounds = flat_bytes(texts)
     words, bounds = data.view("<u4"), bounds // 4
     starts, ends = (np.clip(bounds[rows] + places, bounds[rows], bounds[rows + 1]) for places in (starts, ends))
     at = ranges(starts, ends - starts - 1)
-    marks = np.repeat(np.arange(len(rows), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), ends - starts - 1)
-    return (words[at].astype(np.uint64) << np.uint64(32) | words[at + 1]) + marks, bounds_of(ends - starts - 1)
+    marks = np.repeat(np.arange(len(rows), dtype=np.uint32), ends - starts - 1)
+    return (words[at] + marks) * np.uint32(0x9E3779B1) + words[at + 1], bounds_of(ends - starts - 1)
 
 
 def _promising(texts: pa.Array, rows: np.ndarray, clusters: pa.StructArray, rule: PassageRule) -> np.ndarray:
@@ -131,7 +133,9 @@ def _promising(texts: pa.Array, rows: np.ndarray, clusters: pa.StructArray, rule
     start, end, reach, words = (clusters.field(name).to_numpy() for name in ("start", "end", "reach", "source_words"))
     pairs, bounds = _word_pairs(texts, rows, start - reach, end + reach)
     quoted, _ = _word_pairs(clusters.field("excerpt"), np.arange(len(rows)), np.zeros_like(words), words)
-    shared = np.diff(bounds_of(pc.is_in(pairs, pa.array(quoted)).to_numpy(zero_copy_only=False))[bounds])
+    held = np.zeros(1 << min(len(quoted).bit_length() + 6, _MAX_PAIR_BITS), bool)
+    held[quoted & len(held) - 1] = True
+    shared = np.diff(bounds_of(held[pairs & len(held) - 1])[bounds])
     return shared >= (2 * rule.min_similarity - 1) * rule.min_words - 1 - anchored.ROUNDING
 
 

@@ -89,6 +89,12 @@ def _clusters(first: int, runs: _Runs, likely: bool) -> Iterator[pa.RecordBatch]
     yield pa.record_batch(columns | {"likely": np.full(len(firsts), likely)})
 
 
+def _thinned(links: np.ndarray, hashes: np.ndarray, at: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """Periodic text has the same compound seed at every period. One for the length of a passage leads to its source."""
+    _, firsts = np.unique(hashes + (at[links] // rule.min_words).view(np.uint64), return_index=True)
+    return links[firsts], hashes[firsts]
+
+
 def _compound_seeds(at: np.ndarray, names: np.ndarray, runs: _Runs, rule: PassageRule) -> list[tuple[np.ndarray, ...]]:
     """Per kind, the links at which compound seeds begin and their hashes. ``names`` identify the linked seeds.
 
@@ -109,7 +115,7 @@ def _compound_seeds(at: np.ndarray, names: np.ndarray, runs: _Runs, rule: Passag
         whole = np.flatnonzero((matched < words) & (last == at + words - size))
         whole = whole[whole + words - size < len(at)]
         compounds.append((whole, ~gram_hashes(names, words - size + 1)[whole]))
-    return compounds
+    return [*(_thinned(links, hashes, at, rule) for links, hashes in compounds[:-1]), compounds[-1]]
 
 
 def _widened(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:

@@ -18,7 +18,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +25,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quaybook.functions.columns import named
-from quaybook.llm.batches import (
-    Batches,
-    bounds_of,
-    cut_bytes,
-    flat_bytes,
-    map_groups,
-    map_texts,
-    run_starts,
-    text_slices,
-)
+from quaybook.llm.batches import Batches, cut_bytes, flat_bytes, map_groups, map_texts, run_starts, text_slices
 from quaybook.llm.cluster_alignment import PASSAGE, align_clusters
 from quaybook.llm.corpus import DOC_KEY, distinct_texts, keyed_texts, stored
 from quaybook.llm.match_clusters import CLUSTERS, KIND_BITS, compound_clusters, plain_clusters
 from quaybook.llm.minimizers import gram_hashes
 from quaybook.llm.seed_links import PACKS, PACKS_AT_ONCE, link_seeds, pack_seeds
-from quaybook.operators.joins import skew_join
+from quaybook.llm.word_hashes import word_hashes
+from quaybook.operators.joins import lookup, skew_join
 from quaybook.sources.scratch import release
 
 PASSAGES = "array<struct<start int, end int, source_start int, source_end int, similarity double, source_id long>>"
@@ -57,7 +48,7 @@ _SLICE_BYTES = 4 << 20
 _BUCKET_WORDS = 500_000
 
 # The seeds are linked in up to this many parts, one after the other, which bounds the disk that their shuffle takes.
-_PARTS = 4
+_PARTS = 2
 _REACH_GROWTH = 32
 
 
@@ -94,12 +85,10 @@ def _numbered(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Number a sorted range of documents, and replace each text by the hashes of its words."""
     number = TaskContext.get().partitionId() << 32
     for batch in text_slices(batches, _SLICE_BYTES):
-        texts = batch["text"].cast(pa.binary()).to_pylist()
-        words = [np.fromiter(map(xxhash.xxh32_intdigest, text.lower().split()), "<u4") for text in texts]
-        bounds = bounds_of([*map(len, words)])
+        words, bounds = word_hashes(batch["text"])
         columns = {name: batch[name] for name in (*DOC_KEY, "doc_id")}
         columns |= {"number": number + np.arange(len(batch)), "slice": np.full(len(batch), number)}
-        hashed = cut_bytes(np.concatenate(words), bounds * _WORD_BYTES).cast(pa.binary())
+        hashed = cut_bytes(words, bounds * _WORD_BYTES).cast(pa.binary())
         yield pa.record_batch(columns | {"n_words": np.diff(bounds), "text": hashed})
         number += len(batch)
 
@@ -180,6 +169,9 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     waiting = stored(_unsettled(clusters.where("NOT likely"), found[0], rule).drop("likely").unionByName(unfinished()))
     while not waiting.isEmpty():
+        needed = stored(waiting.select(F.explode(F.array("number", "source")).alias("number")).distinct())
+        numbered, before = stored(lookup(numbered, needed, "number", "left_semi")), numbered
+        release(before, needed)
         found.append(_aligned(waiting, numbered, rule))
         waiting = unfinished()
     release(numbered, listed)
@@ -194,7 +186,7 @@ def _precedence(passage: tuple) -> tuple:
 
 def _cut(text: bytes, repeated: list[dict] | None) -> tuple[bytes, int, int, list[tuple]]:
     """The remaining text, the numbers of all and of removed words, and the passages that no other one contains."""
-    words = text.lower().split()
+    words = text.split()
     found = [tuple(passage.values()) for passage in repeated or ()]
     if not found:
         return text, len(words), 0, []

@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from quaybook.llm import jobs, passages
 from quaybook.llm.chaining import GAP_COST, Match, align, chain_scores, chains, edit_distance, without_surplus
 from quaybook.llm.corpus import read_documents
 from quaybook.llm.passages import PassageRule, dedup_passages
+from quaybook.llm.word_hashes import word_hashes
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words
 
 MATCHES = st.lists(st.builds(Match, st.integers(0, 90), st.integers(0, 90), st.integers(1, 12)), max_size=25)
@@ -64,6 +66,15 @@ def test_edit_distance(left, right):
     assert edit_distance(left, right) == plain_distance(left, right)
 
 
+@given(st.lists(st.lists(st.sampled_from([*"aAÉ\0 \t\n\x1c", "seven77", "w" * 31])).map("".join), min_size=1))
+def test_words_hash_alike_exactly_when_they_are_equal(texts):
+    hashes, bounds = word_hashes(pa.array(texts))
+    split = [text.encode().lower().split() for text in texts]
+    pairs = set(zip((word for own in split for word in own), hashes, strict=True))
+    assert [high - low for low, high in pairwise(bounds)] == [*map(len, split)]
+    assert len(pairs) == len({word for word, _ in pairs}) == len(set(hashes))
+
+
 def test_a_dissimilar_chain_is_split_at_its_gap():
     text, source = (words(f"{prose(1, 55)} {filler * 45}{prose(2, 50)}") for filler in ("x ", "y "))
     found = sorted(align(text, source, [Match(5, 5, 40), Match(105, 105, 40)], 50, 0.8))
