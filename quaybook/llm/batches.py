@@ -44,12 +44,22 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[first : first + bounds[-1]], bounds
 
 
-def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def cut_bytes(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     """The bytes of an array between each two bounds, without a copy: the reverse of :func:`flat_bytes`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def places_after(known: pa.Array, values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The places of distinct values among many ``known`` ones, once the new values, also returned, are appended."""
+    wanted = pc.index_in(known, values).fill_null(-1).to_numpy()
+    found, places = np.flatnonzero(wanted >= 0), np.full(len(values), -1)
+    places[wanted[found]] = found
+    new = np.flatnonzero(places < 0)
+    places[new] = len(known) + np.arange(len(new))
+    return places, values.take(new)
+
+
 def text_slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
     """The rows in slices that hold about ``size`` bytes of ``text``, or one longer text."""
     for batch in batches:

@@ -10,10 +10,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quaybook.llm.batches import bounds_of, flat_bytes, ranges
+from quaybook.llm.batches import bounds_of, cut_bytes, flat_bytes, places_after
 from quaybook.llm.word_encoder import WordEncoder
 
 BYTES_IN_MEMORY = 64 << 20
@@ -84,12 +83,8 @@ class ChunkEncoder:
         while len(self._uses) and self._chunks.nbytes + self._ids.nbytes > self._limit:
             kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
             self._chunks, self._ids, self._uses = self._chunks.take(kept), self._ids.take(kept), self._uses[kept]
-        wanted = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
-        known, numbers = np.flatnonzero(wanted >= 0), np.full(len(chunks), -1)
-        numbers[wanted[known]] = known
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._chunks) + np.arange(len(new))
-        self._learn(chunks.take(new))
+        numbers, new = places_after(self._chunks, chunks)
+        self._learn(new)
         self._uses[numbers] += 1
         return numbers
 
@@ -97,14 +92,12 @@ class ChunkEncoder:
         """The ids of non-null texts laid end to end, and their bounds."""
         data, bounds = flat_bytes(texts)
         cuts = _chunk_bounds(data, bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        chunks = cut_bytes(data, cuts).dictionary_encode()
         numbers = self._numbers(chunks.dictionary)
-        spelled, chunk = self._ids.take(numbers), chunks.indices.to_numpy()
-        offsets = spelled.offsets.to_numpy()
-        lengths = np.diff(offsets)[chunk]
-        ids = spelled.values.to_numpy()[ranges(offsets[chunk], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, bounds)]
+        spelled = self._ids.take(numbers).take(chunks.indices)
+        # The memory is copied whenever it grows, and Arrow would hold on to each outgrown copy for a while.
+        pa.default_memory_pool().release_unused()
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 
 def encoder_for(definition: str) -> ChunkEncoder | WordEncoder:

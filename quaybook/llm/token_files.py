@@ -16,7 +16,7 @@ complete.
 import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from os import PathLike
 from pathlib import Path
 from typing import NamedTuple
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.llm import elias_fano
-from quaybook.llm.batches import Batches, bounds_of, per_worker, ranges, text_slices
+from quaybook.llm.batches import Batches, bounds_of, cut_bytes, per_worker, ranges, text_slices
 from quaybook.llm.chunk_encoder import encoder_for
 from quaybook.llm.corpus import keyed_texts, stored
 from quaybook.operators.joins import lookup
@@ -41,7 +41,7 @@ SHARD_DOCUMENTS = 1 << 17
 MAGIC = b"QTOK0001"
 _HEADER = "<8sIIIIQqqI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _SHARD_KEY = ["part", "number"]
 _DOCUMENTS = "part long, number long, doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -105,10 +105,11 @@ def _shard_content(part: int, number: int, runs: Sequence[_Tokenized]) -> bytes:
     first, last = (doc_ids[0], doc_ids[-1]) if len(doc_ids) else (0, -1)
     tables = elias_fano.encode((doc_ids - first).view(np.uint64)) + elias_fano.encode(boundaries)
     tables += bytes(-(_HEADER_BYTES + len(tables)) % 8)
-    ids = np.concatenate(ids)
-    checksum = zlib.crc32(ids, zlib.crc32(tables))
-    header = Header(part, number, ids.itemsize, len(boundaries) - 1, len(ids), first, last, checksum)
-    return b"".join([struct.pack(_HEADER, MAGIC, *header), tables, ids.data])
+    id_bytes = max(run.itemsize for run in ids)
+    body = [tables, *(run.astype(f"<u{id_bytes}", copy=False).data for run in ids)]
+    checksum = reduce(lambda so_far, more: zlib.crc32(more, so_far), body, 0)
+    header = Header(part, number, id_bytes, len(boundaries) - 1, boundaries[-1], first, last, checksum)
+    return b"".join([struct.pack(_HEADER, MAGIC, *header), *body])
 
 
 def _filled(runs: Iterable[_Tokenized], shard_tokens: int) -> Iterator[list[_Tokenized]]:
@@ -224,7 +225,7 @@ def write_token_files(
     def shards(batches: Batches) -> Iterator[pa.RecordBatch]:
         for number, runs in enumerate(_filled(tokenized(batches), shard_tokens)):
             content = _shard_content(TaskContext.get().partitionId(), number, runs)
-            yield pa.record_batch({"content": pa.array([content], pa.binary())})
+            yield pa.record_batch({"content": cut_bytes(content, bounds_of([len(content)])).cast(pa.binary())})
 
     order = [F.asc_nulls_last("doc_id"), "tag"]
     # The input partition breaks the remaining ties, which spreads any number of repeats of one row.
