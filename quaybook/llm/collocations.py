@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quaybook.functions.columns import ColumnOrName, as_column, named
 from quaybook.llm.corpus import stored
 from quaybook.llm.de_bruijn import BUCKET_GRAMS, first_words, last_words, phrase_graph
-from quaybook.operators.joins import lookup, skew_join, top_per_key
+from quaybook.operators.joins import lookup, skew_join
+from quaybook.operators.ordered import running_sums
 
 SCORE_SCALE = 1000
 _PHRASE_KEY = ["lang", "phrase"]
@@ -74,11 +75,7 @@ def mine_collocations(
     """
     graph = phrase_graph(documents, rule.max_words, rule.min_count, bucket_grams)
     candidates = _unabsorbed(graph.phrase_counts().where("words >= 2"), rule.absorbing_percent)
-    scored = _scored(candidates, graph.nodes).withColumnRenamed("count", "a")
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    # A language's candidates compete in as many heats as there are shuffle partitions, so no task ranks them all.
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    finalists = top_per_key(scored.withColumn("heat", heat), ["lang", "heat"], order, rule.top, "rank")
-    ranked = top_per_key(finalists.drop("rank"), "lang", order, rule.top, "rank")
+    scored = stored(_scored(candidates, graph.nodes).withColumns({"a": F.col("count"), "phrases": F.lit(1)}))
+    ranked = running_sums(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], ["phrases"])
     numbers = (F.col(name).cast("long") for name in ("a", "l", "r", "n", "score", "cut", "path_words"))
-    return ranked.select("lang", F.col("rank").cast("long"), "phrase", *numbers)
+    return ranked.select("lang", *named(rank="running_phrases"), "phrase", *numbers).where(F.col("rank") <= rule.top)
