@@ -8,16 +8,17 @@ little of the dearest configuration, which a knapsack table finds. The work depe
 
 from bisect import bisect_left, insort
 from collections import Counter
-from itertools import product
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-SHARPNESS = 4
+SHARPNESS = (0.25, 1, 4)
+GAP = 0.001
 STEP = 0.25
 _STEPS_PER_TABLE = 256
-_TOLERANCE = 0.1
+_TOLERANCE = 0.008
+_LEFT_OVER, _FEW_PIECES = 0.02, 200
 
 
 def knapsack_table(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -46,7 +47,7 @@ def _fill(first: int, lengths: np.ndarray, prices: np.ndarray, table: np.ndarray
     return taken
 
 
-def fractional_packing(histogram: np.ndarray, sharpness: float = SHARPNESS, step: float = STEP) -> Counter:
+def fractional_packing(histogram: np.ndarray, sharpness: float = SHARPNESS[0], step: float = STEP) -> Counter:
     """Fractional numbers of bins per configuration that cover ``histogram``, the counts by length up to the capacity.
 
     A length's price starts as the length and falls by the factor ``exp(-sharpness)`` until it is covered. A step covers
@@ -57,11 +58,11 @@ def fractional_packing(histogram: np.ndarray, sharpness: float = SHARPNESS, step
     while len(lengths):
         prices = lengths * np.exp(sharpness * (covered.min() - covered))
         table = knapsack_table(lengths, prices, capacity)
-        values = prices + table[capacity - lengths]
-        promising = np.flatnonzero(values >= (1 - _TOLERANCE) * table[capacity])[::-1]
+        near_best = table[capacity] / (1 + _TOLERANCE * sharpness**2)
+        promising = np.flatnonzero(prices + table[capacity - lengths] >= near_best)[::-1]
         for number, first in enumerate(promising[:: len(promising) // _STEPS_PER_TABLE + 1].tolist()):
             taken = _fill(first, lengths, prices, table, counts)
-            if number and sum(prices[kind] * taken[kind] for kind in taken) < (1 - _TOLERANCE) * table[capacity]:
+            if number and sum(prices[kind] * taken[kind] for kind in taken) < near_best:
                 continue
             amount = min(min(step, 1 - covered[kind]) * counts[kind] / taken[kind] for kind in taken)
             bins[tuple(sorted(lengths[list(taken.elements())].tolist(), reverse=True))] += amount
@@ -73,11 +74,11 @@ def fractional_packing(histogram: np.ndarray, sharpness: float = SHARPNESS, step
     return bins
 
 
-def _whole_bins(fractional: Counter, left: np.ndarray, threshold: float) -> Counter:
-    """Take bins out of ``left``: the whole part of each amount, then one for each fraction above ``threshold``."""
+def _whole_bins(fractional: Counter, left: np.ndarray) -> Counter:
+    """Take bins out of ``left``: the whole part of each amount, then one for each fraction above a half."""
     wanted = [(configuration, int(amount + 1e-9)) for configuration, amount in fractional.items()]
     by_fraction = sorted(fractional, key=lambda configuration: -(fractional[configuration] % 1))
-    wanted += [(configuration, 1) for configuration in by_fraction if fractional[configuration] % 1 > threshold]
+    wanted += [(configuration, 1) for configuration in by_fraction if fractional[configuration] % 1 > 0.5]
     bins = Counter()
     for configuration, amount in wanted:
         if amount and (amount := min(amount, *(int(left[n]) // k for n, k in Counter(configuration).items()))):
@@ -107,15 +108,42 @@ def best_fit(bins: Counter, left: np.ndarray) -> Counter:
     return packed
 
 
+def dual_bound(histogram: np.ndarray) -> int:
+    """Bins that no packing can do without, from prices under which no configuration is worth more than one bin.
+
+    For each limit, a piece that leaves less room is priced as a whole bin, a shorter piece at nothing, and any other at
+    its length (Martello and Toth, 1990).
+    """
+    capacity, counts = len(histogram) - 1, histogram.astype(object)
+    below, volume = (np.append(0, np.cumsum(amounts)) for amounts in (counts, counts * np.arange(capacity + 1)))
+    limit = np.arange(capacity // 2 + 1)
+    worth = capacity * (below[-1] - below[capacity - limit + 1]) + volume[capacity - limit + 1] - volume[limit]
+    return -(-worth.max() // capacity)
+
+
+def rounded_packing(histogram: np.ndarray, sharpness: float) -> tuple[Counter, np.ndarray]:
+    """Whole bins from the linear program, and the few pieces that they leave over.
+
+    Every configuration is rounded. The program is then solved again for the pieces that are left. While those are many
+    and each of another length, short steps would give no fraction worth rounding up, so it takes whole steps.
+    """
+    bins, left, step = Counter(), histogram.copy(), STEP
+    while taken := _whole_bins(fractional_packing(left, sharpness, step), left):
+        bins, step = bins + taken, STEP if left.sum() <= _FEW_PIECES else 1
+        if left.sum() <= _LEFT_OVER * histogram[:-1].sum():
+            break
+    return bins, left
+
+
 def pack_histogram(histogram: np.ndarray) -> Counter:
     """Whole numbers of bins per configuration that hold exactly the pieces of ``histogram``.
 
-    The fractional packing is rounded down and to the nearest, each with and without the configurations that waste room.
-    Best fit places the pieces that a rounding leaves over, and the rounding with the fewest bins is kept.
+    Flat prices find full bins where the lengths allow them, and sharp ones the best trade where they do not. Sharper
+    prices are tried until a packing is within ``GAP`` of the dual bound. Best fit places what the rounding leaves over.
     """
-    fractional, roundings = fractional_packing(histogram), []
-    tight = Counter({pieces: amount for pieces, amount in fractional.items() if sum(pieces) == len(histogram) - 1})
-    for solution, threshold in product((fractional, tight), (0.5, 1)):
-        left = histogram.copy()
-        roundings.append(best_fit(_whole_bins(solution, left, threshold), left))
-    return min(roundings, key=Counter.total)
+    packings, enough = [], (1 + GAP) * dual_bound(histogram)
+    for sharpness in SHARPNESS:
+        packings.append(best_fit(*rounded_packing(histogram, sharpness)))
+        if packings[-1].total() <= enough:
+            break
+    return min(packings, key=Counter.total)

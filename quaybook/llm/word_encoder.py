@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quaybook.llm.batches import bounds_of, ranges
+from quaybook.llm.batches import bounds_of, places_after, ranges
 
 WORDS_IN_MEMORY = 1_000_000
 _IDS_PER_WORD = 8
@@ -58,10 +58,10 @@ class WordEncoder:
         if len(self._words) > self._limit or len(self._word_ids) > self._limit * _IDS_PER_WORD:
             self._forget_rare_words()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # Known words come first, so they keep their numbers and the new ones follow.
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        numbers = numbered.indices.to_numpy()[len(self._words) :]
-        self._learn(numbered.dictionary)
+        words = split.flatten().dictionary_encode()
+        places, new = places_after(self._words, words.dictionary)
+        numbers = places[words.indices.to_numpy()]
+        self._learn(pa.concat_arrays([self._words, new]))
         uses = np.bincount(numbers, minlength=len(self._words))
         uses[: len(self._uses)] += self._uses
         self._uses, lengths = uses, self._lengths[numbers]

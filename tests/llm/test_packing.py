@@ -13,7 +13,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quaybook.llm import jobs
-from quaybook.llm.configurations import best_fit, fractional_packing, knapsack_table, pack_histogram
+from quaybook.llm.configurations import (
+    SHARPNESS,
+    best_fit,
+    dual_bound,
+    fractional_packing,
+    knapsack_table,
+    pack_histogram,
+    rounded_packing,
+)
 from quaybook.llm.corpus import tokenizer_file
 from quaybook.llm.packing import pack_documents, training_sequences
 from quaybook.llm.word_encoder import WordEncoder
@@ -47,6 +55,32 @@ def test_bins_hold_exactly_the_histogram(histogram):
     assert all(0 < sum(pieces) < len(histogram) and amount > 0 for pieces, amount in bins.items())
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The exact optimum: for every subset of the pieces, the fewest bins and the least in the last one."""
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(lengths)):
+        before = ((*best[subset ^ 1 << at], length) for at, length in enumerate(lengths) if subset >> at & 1)
+        best.append(min((bins, last + n) if last + n <= capacity else (bins + 1, n) for bins, last, n in before))
+    return best[-1][0]
+
+
+def test_small_cases_against_the_exact_optimum():
+    excess = []
+    for lengths in np.random.default_rng(1).integers(3, 30, (150, 10)).tolist():
+        histogram, optimum = np.bincount(lengths, minlength=41), fewest_bins(lengths, 40)
+        assert dual_bound(histogram) <= optimum
+        excess.append(pack_histogram(histogram).total() - optimum)
+    assert set(excess) <= {0, 1} and sum(excess) <= len(excess) / 20
+
+
+def test_the_linear_program_itself_packs_a_realistic_corpus():
+    lengths = np.random.default_rng(1).lognormal(6.4, 1, 250_000).astype(int) % 2048 + 1
+    histogram = np.bincount(lengths, minlength=2049)
+    bins, left = rounded_packing(histogram, SHARPNESS[0])
+    assert left.sum() < 0.05 * len(lengths) and pack_histogram(histogram) == best_fit(bins, left)
+    assert best_fit(bins, left).total() <= 1.001 * lengths.sum() / 2048
+
+
 def test_beats_best_fit_decreasing_on_its_worst_case():
     histogram = np.bincount([510] * 600 + [270] * 600 + [260] * 600 + [230] * 1200, minlength=1001)
     assert best_fit(Counter(), histogram).total() == 1100
