@@ -1,7 +1,9 @@
 """What the licence scan knows: the sentences of common licences and notices, and the rules that they make up.
 
 Sentences are regular expressions over normalised text: lower case, words and numbers separated by single spaces,
-British spellings made American, and "version" dropped before a number. So "GPLv3.0" reads ``gpl 3 0``.
+British spellings made American, and "version" dropped before a number. So "GPLv3.0" reads ``gpl 3 0``. Normalising also
+puts ``_under_`` before each licence that a sentence declares, and ``_not_under_`` in place of a declaration that it
+denies.
 """
 
 from typing import NamedTuple
@@ -16,22 +18,20 @@ CUES = ("licen", "copyright", "rights", "permission", "redistributions", "endors
 
 
 class Rule(NamedTuple):
-    """``sentences`` lists identifiers in order. ``?`` marks an optional one, and ``|`` separates alternatives."""
+    """``sentences`` lists steps in order. A step has alternatives parted by ``|``, or several such joined by ``+``.
+
+    A step that ends in ``?`` is optional. One that ends in ``*`` takes any number of its sentences, however far apart.
+    """
 
     license: str
     category: str
     sentences: str
 
 
-_GRANT = (
-    "(?:licensed|released|distributed|published|provided|available|modify it) under"
-    " (?:the terms (?:and conditions )?of )?(?:the |an? )?"
-)
-_DECLARED = f"(?<!not )(?<!never )(?<!no longer )(?:{_GRANT}|spdx license identifier |^license )"
-
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = "(?:gnu )?(?:affero general public license|agpl)"
+_GFDL = "(?:gnu )?(?:free documentation license|g?fdl)"
 _PUBLISHER = "(?: as published by the free software foundation)?(?: either)?"
 _BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv(?:ative)?s)"
@@ -41,10 +41,16 @@ _NAMES = {
     "AGPL-3.0": (COPYLEFT, _AGPL),
     "LGPL-3.0": (WEAK_COPYLEFT, f"{_LGPL}{_PUBLISHER} 3"),
     "LGPL-2.1": (WEAK_COPYLEFT, f"{_LGPL}{_PUBLISHER} 2 1"),
+    "LGPL-2.0": (WEAK_COPYLEFT, f"{_LGPL}{_PUBLISHER} 2"),
     "LGPL": (WEAK_COPYLEFT, _LGPL),
     "GPL-3.0": (COPYLEFT, f"{_GPL}{_PUBLISHER} 3"),
     "GPL-2.0": (COPYLEFT, f"{_GPL}{_PUBLISHER} 2"),
+    "GPL-1.0": (COPYLEFT, f"{_GPL}{_PUBLISHER} 1"),
     "GPL": (COPYLEFT, _GPL),
+    "GFDL-1.3": (COPYLEFT, f"{_GFDL} 1 3"),
+    "GFDL-1.2": (COPYLEFT, f"{_GFDL} 1 2"),
+    "GFDL": (COPYLEFT, _GFDL),
+    "MPL-1.1": (WEAK_COPYLEFT, "(?:mozilla public license|mpl) 1 1"),
     "MPL-2.0": (WEAK_COPYLEFT, "(?:mozilla public license|mpl) 2"),
     "EPL-2.0": (WEAK_COPYLEFT, "(?:eclipse public license|epl) 2"),
     "EPL-1.0": (WEAK_COPYLEFT, "(?:eclipse public license|epl) 1"),
@@ -54,6 +60,7 @@ _NAMES = {
     "BSD-2-Clause": (PERMISSIVE, "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     "BSD": (PERMISSIVE, "bsd (?:style )?license"),
     "ISC": (PERMISSIVE, "isc"),
+    "Artistic": (WEAK_COPYLEFT, "artistic (?:license|[12])"),
     "CC-BY-NC-ND": (RESTRICTED, f"{_BY} {_NC} {_ND}"),
     "CC-BY-NC-SA": (RESTRICTED, f"{_BY} {_NC} {_SA}"),
     "CC-BY-NC-4.0": (RESTRICTED, f"{_BY} {_NC} 4"),
@@ -67,10 +74,41 @@ _NAMES = {
     "Unlicense": (PUBLIC_DOMAIN, "unlicense"),
 }
 
+_NAME = rf"(?:{'|'.join(pattern for _, pattern in _NAMES.values())})\b"
+_AFTER_NAME = "(?: (?:[0-9]+|licenses?|only|or later|international|unported)\\b){0,8}"
+_TERMS = "(?:either |both )?(?:the terms (?:and conditions )?of )?(?:either |both )?(?:the |an? )?"
+_GRANT = "(?:licensed|released|distributed|published|provided|available|modify it|modify this document|but) under"
+_DEDICATION = "(?:dedicated to|released into|placed in|this (?:work|file|code) is in) the public domain"
+_DENIAL = (
+    "(?:not|never|no longer|cannot|neither|nor|[a-z]+n t) "
+    "(?:(?:be|been|being|to|yet|ever|or|(?!only)[a-z]+(?:ly|ed)) ){0,5}"
+)
+_TAG = "spdx license identifier "
+_AND = "(?:and or|and|or|as well as) (?:under )?"
+
+# MIT and ISC are also institutions, so they need a word about licences before or after them, or nothing else to follow.
+_NO_INSTITUTION = f"(?!(?:mit|expat|isc) (?!(?:open source )?licens|(?:{_AND})?{_TERMS}{_NAME}))"
+_DECLARATION = rf"\b(?:{_TAG}|^license |licensed under {_TERMS}|{_GRANT} {_TERMS}{_NO_INSTITUTION})"
+_CONTINUATION = rf"\G(?!^)( )(?:{_AND}{_TERMS}|{_TERMS}{_NO_INSTITUTION})"
+
+NORMALISATION = (
+    (r"(?m)^[^\p{L}\n]*licen[cs]e[ \t\"']*[:=]", f" {_TAG}"),
+    (r"(?:spdx.license.identifier|\G(?!^))[^\n]{0,200}? (?:and|or) ", f"$0{_TAG}"),
+    (r"[^\p{L}\p{N}]+", " "),
+    (r"\blicenc(?=e|ing)", "licens"),
+    (r"(?:\b|(?<=gpl))(?:version|ver|v) ?(?=\d)", " "),
+    (" +", " "),
+    ("^ | $", ""),
+    (rf"\b{_DENIAL}(?!but)(?:{_GRANT}|{_DEDICATION})\b", "_not_under_"),
+    (f"(?:{_DECLARATION}|{_CONTINUATION})({_NAME}{_AFTER_NAME})", "$1_under_ $2"),
+)
+"""Patterns and their replacements, applied in turn to a sentence in lower case."""
+
 # Identifiers and the wording that marks each sentence, from the licences' own texts. Earlier entries win a tie.
 SENTENCES = {
-    **{f"under:{name}": _DECLARED + pattern for name, (_, pattern) in _NAMES.items()},
-    "under:other": "(?<!not )(?<!never )(?<!no longer )(?:licensed under|spdx license identifier)",
+    **{f"under:{name}": f"_under_ {pattern}" for name, (_, pattern) in _NAMES.items()},
+    "under:other": "licensed under|spdx license identifier",
+    "denial": "_not_under_",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "the above copyright notice and this permission notice shall be included in all copies",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
@@ -84,16 +122,42 @@ SENTENCES = {
     "apache_title": "apache license 2 0 january 2004",
     "gpl3_title": "gnu general public license 3 29 june 2007",
     "gpl2_title": "gnu general public license 2 june 1991",
+    "gpl1_title": "gnu general public license 1 february 1989",
+    "agpl3_title": "gnu affero general public license 3 19 november 2007",
+    "lgpl3_title": "gnu lesser general public license 3 29 june 2007",
+    "lgpl21_title": "gnu lesser general public license 2 1 february 1999",
+    "lgpl2_title": "gnu library general public license 2 june 1991",
+    "gfdl13_title": "gnu free documentation license 1 3 3 november 2008",
+    "gfdl12_title": "gnu free documentation license 1 2 november 2002",
+    "mpl2_title": "^mozilla public license 2 0$",
+    "mpl11_title": "^mozilla public license 1 1$",
+    "artistic_preamble": "such that the copyright holder maintains some semblance of artistic control",
+    "cc0_waiver": "unconditionally waives abandons and surrenders all of affirmer s copyright and related rights",
+    "gpl_end": "general public license instead of this license",
     "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
     "mpl_terms": "this source code form is subject to the terms of the mozilla public license 2",
     "unlicense_release": "this is free and unencumbered software released into the public domain",
-    "public_domain": "(?:dedicated to|released into|placed in|this (?:work|file|code) is in) the public domain",
+    "public_domain": _DEDICATION,
     "copyright": "copyright (?:c )?[12][0-9]{3}",
     "all_rights": "all rights reserved",
 }
 
-# A reservation of rights directly before a licence is part of its copyright line.
-_HEADING = "copyright? all_rights?"
+# A reservation of rights directly before a licence, or after it and a copyright line, is part of that line.
+_HEADING, _FOOTING = "copyright? all_rights?", "copyright+all_rights?"
+
+# The whole GNU texts by their titles. Each goes on to speak of licensing, and ends with a sample notice of its own.
+_GNU_TEXTS = {
+    "GPL-3.0": "gpl3_title",
+    "GPL-2.0": "gpl2_title",
+    "GPL-1.0": "gpl1_title",
+    "AGPL-3.0": "agpl3_title",
+    "LGPL-3.0": "lgpl3_title",
+    "LGPL-2.1": "lgpl21_title",
+    "LGPL-2.0": "lgpl2_title",
+    "GFDL-1.3": "gfdl13_title",
+    "GFDL-1.2": "gfdl12_title",
+}
+_OWN_TERMS = "copyright|denial|under:other"
 
 # Rules are tried in this order, and each uses up the sentences that it matches.
 RULES = (
@@ -104,12 +168,20 @@ RULES = (
     Rule("MIT-0", PERMISSIVE, f"{_HEADING} mit_grant"),
     Rule("ISC", PERMISSIVE, f"{_HEADING} isc_grant isc_notice"),
     Rule("0BSD", PERMISSIVE, f"{_HEADING} isc_grant"),
-    Rule("Apache-2.0", PERMISSIVE, f"{_HEADING} under:Apache-2.0|apache_title apache_compliance? apache_copy?"),
-    Rule("GPL-3.0", COPYLEFT, "gpl3_title copyright? gnu_verbatim"),
-    Rule("GPL-2.0", COPYLEFT, "gpl2_title copyright? gnu_verbatim"),
-    Rule("MPL-2.0", WEAK_COPYLEFT, f"{_HEADING} mpl_terms"),
+    Rule(
+        "Apache-2.0", PERMISSIVE, f"{_HEADING} under:Apache-2.0|apache_title apache_compliance? apache_copy? {_FOOTING}"
+    ),
+    *(
+        Rule(name, _NAMES[name][0], f"{title} copyright? gnu_verbatim {_OWN_TERMS}|under:{name}* gpl_end?")
+        for name, title in _GNU_TEXTS.items()
+    ),
+    Rule("MPL-2.0", WEAK_COPYLEFT, f"mpl2_title {_OWN_TERMS}|mpl_terms*"),
+    Rule("MPL-2.0", WEAK_COPYLEFT, f"{_HEADING} mpl_terms {_FOOTING}"),
+    Rule("MPL-1.1", WEAK_COPYLEFT, f"mpl11_title {_OWN_TERMS}|apache_compliance|apache_copy|all_rights*"),
+    Rule("Artistic", WEAK_COPYLEFT, "artistic_preamble"),
+    Rule("CC0-1.0", PUBLIC_DOMAIN, "cc0_waiver"),
     Rule("Unlicense", PUBLIC_DOMAIN, "unlicense_release public_domain?"),
-    *(Rule(name, category, f"{_HEADING} under:{name}") for name, (category, _) in _NAMES.items()),
+    *(Rule(name, category, f"{_HEADING} under:{name} {_FOOTING}") for name, (category, _) in _NAMES.items()),
     Rule("public-domain", PUBLIC_DOMAIN, "public_domain"),
     Rule("unknown", UNKNOWN, "under:other|bsd_source|bsd_binary|mit_notice|apache_compliance|gnu_verbatim"),
     Rule("all-rights-reserved", PROPRIETARY, "copyright? all_rights"),

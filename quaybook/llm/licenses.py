@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.columns import computed_once, let, named
 from quaybook.llm.corpus import whole_text
-from quaybook.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, Rule
+from quaybook.llm.license_rules import CATEGORIES, CUES, NORMALISATION, RULES, SENTENCES, Rule
 
 MAX_GAP = 3
 """How many unrecognised sentences, such as the numbers of a list, may stand between two sentences of a rule."""
@@ -23,12 +23,6 @@ MAX_GAP = 3
 _UNRECOGNISED = "_"
 # Licence texts wrap, so only a blank line ends a sentence. The dot of "v. 2.0" does not.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r]*\n"
-_NORMALISATION = (
-    (r"[^\p{L}\p{N}]+", " "),
-    (r"\blicenc(?=e|ing)", "licens"),
-    (r"(?:\b|(?<=gpl))(?:version|ver|v) ?(?=\d)", " "),
-    (" +", " "),
-)
 
 
 def _has_cue(text: Column, cues: Sequence[str]) -> Column:
@@ -36,7 +30,7 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(reduce(lambda text, step: F.regexp_replace(text, *step), _NORMALISATION, sentence))
+    return reduce(lambda text, step: F.regexp_replace(text, *step), NORMALISATION, sentence)
 
 
 def _identifiers(normal: Column, sentences: Mapping[str, str]) -> Column:
@@ -67,11 +61,13 @@ def _rule_pattern(rule: Rule, sentences: Mapping[str, str]) -> str:
     """A regular expression over identifiers that are each written as ``<name>``."""
     pattern, gap, begun = "", f"(?:<{_UNRECOGNISED}>){{0,{MAX_GAP}}}", False
     for step in rule.sentences.split():
-        names = step.removesuffix("?").split("|")
-        if unknown := set(names) - sentences.keys():
+        parts = [part.split("|") for part in step.rstrip("?*").split("+")]
+        if unknown := set().union(*parts) - sentences.keys():
             raise ValueError(f"the rule for {rule.license} names no known sentence: {min(unknown)}")
-        choice = f"<(?:{'|'.join(map(re.escape, names))})>"
-        if step.endswith("?"):
+        choice = gap.join(f"<(?:{'|'.join(map(re.escape, names))})>" for names in parts)
+        if step.endswith("*"):
+            pattern += f"(?:(?:<{_UNRECOGNISED}>)*+{choice})*+"
+        elif step.endswith("?"):
             pattern += f"(?:{gap}{choice})?" if begun else f"(?:{choice}{gap})?"
         else:
             pattern, begun = pattern + (gap if begun else "") + choice, True

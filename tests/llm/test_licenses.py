@@ -1,13 +1,16 @@
 """Licence recognition on notices, wrapped licence texts and prose that only talks about licences."""
 
+import random
 import re
+from pathlib import Path
 
 import pytest
+import regex
 
 from quaybook.llm import jobs
 from quaybook.llm.corpus import read_documents
-from quaybook.llm.license_rules import CUES, SENTENCES, Rule
-from quaybook.llm.licenses import scan_licenses
+from quaybook.llm.license_rules import CUES, NORMALISATION, RULES, SENTENCES, Rule
+from quaybook.llm.licenses import MAX_GAP, scan_licenses
 from tests.llm.corpora import ODD_ROWS, corpus, same_rows
 from tests.support import values
 
@@ -45,10 +48,98 @@ CASES = {
     "Available under a Creative Commons Attribution-ShareAlike 4.0 licence.": ["CC-BY-SA-4.0"],
     "Licensed under terms of our own.": ["unknown"],
     "This is not licensed under the MIT License.": [],
+    "SPDX-License-Identifier: Apache-2.0 AND GPL-2.0-only": ["Apache-2.0", "GPL-2.0"],
+    "SPDX-License-Identifier: (GPL-3.0-or-later OR MIT) AND Own-1.0\nif a or b:": ["GPL-3.0", "MIT", "unknown"],
+    "It is licensed under the MIT License and the GNU General Public License, version 3.": ["GPL-3.0", "MIT"],
+    "Available under either MIT, Apache-2.0 or CC BY-NC 4.0.": ["Apache-2.0", "CC-BY-NC-4.0", "MIT"],
+    "This may not be distributed under the MIT License.": [],
+    "This isn't licensed under the MIT License or the GPL.": [],
+    "It is not licensed under MIT but under the AGPL.": ["AGPL-3.0"],
+    "This work has not been released into the public domain.": [],
+    "This work has been released into the public domain.": ["public-domain"],
+    "The study was published under MIT supervision.": [],
+    "Licensed under the MIT License. Copyright 2020 X. All rights reserved.": ["MIT"],
+    "Licensed under the MIT License. All rights reserved.": ["MIT", "all-rights-reserved"],
+    "Name: x\nLicense: GPL-3.0\nSize: 1": ["GPL-3.0"],
     "We talked about the MIT License under the bridge.": [],
     f"{ODD_ROWS[-1][1]} Released under the MIT License": ["MIT"],
 }
 
+# The whole texts that Debian systems carry, by file name.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name for name in "Apache-2.0 Artistic CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    "BSD": "BSD-3-Clause",
+}
+
+
+def plain_sequence(text: str) -> list[str | None]:
+    """The identifiers of a text's sentences, with None for a sentence that has none."""
+    sequence = []
+    for sentence in re.split(r"[.!?](?<!\bv\.)\s|\n[ \t\r]*\n", text.lower()):
+        places = {}
+        if any(cue in sentence for cue in CUES):
+            for pattern, replacement in NORMALISATION:
+                sentence = regex.sub(pattern, re.sub(r"\$(\d)", r"\\g<\1>", replacement), sentence)
+            for name, pattern in SENTENCES.items():
+                if found := re.search(rf"\b(?:{pattern})\b", sentence):
+                    places.setdefault(found.start(), name)
+        sequence += [places[place] for place in sorted(places)] or [None]
+    return sequence
+
+
+def plain_match(sequence: list, start: int, rule: Rule) -> int | None:
+    """Where a rule that begins at ``start`` ends, by walking along the sentences."""
+    end = start
+    for step in rule.sentences.split():
+        while True:
+            reached = end
+            for names in step.rstrip("?*").split("+"):
+                gap = 0 if reached == start else len(sequence) if step.endswith("*") else MAX_GAP
+                ahead = [*enumerate(sequence[reached : reached + gap + 1], reached + 1)]
+                reached, name = next(((at, name) for at, name in ahead if name is not None), (None, None))
+                if name not in names.split("|"):
+                    reached = None
+                    break
+            if reached is None and step[-1] not in "?*":
+                return None
+            end = reached or end
+            if reached is None or not step.endswith("*"):
+                break
+    return end
+
+
+def plain_licenses(text: str) -> list[str]:
+    sequence, found = plain_sequence(text), set()
+    for rule in RULES:
+        for start in range(len(sequence)):
+            if end := plain_match(sequence, start, rule):
+                sequence[start:end] = ["used"] * (end - start)
+                found.add(rule.license)
+    return sorted(found)
+
+
+def test_generated_texts_agree_with_the_rules_in_plain_python(spark):
+    chance = random.Random(1)
+    parts = [*[*CASES][:-1], HEADING, SOURCE, BINARY, ENDORSEMENT, MIT_GRANT, MIT_NOTICE, *["Prose."] * 20]
+    texts = [chance.choice([" ", "\n", "\n\n"]).join(chance.choices(parts, k=chance.randint(1, 7))) for _ in range(400)]
+    found = scan_licenses(corpus(spark, [*enumerate(texts)])).select("doc_id", "licenses")
+    same_rows(found, [*enumerate(map(plain_licenses, texts))])
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.exists(), reason="this system keeps no licence texts")
+def test_a_whole_text_is_one_licence_and_hides_no_other(spark):
+    texts = [(SYSTEM_TEXTS / file).read_text() for file in WHOLE_TEXTS]
+    texts += [f"{text}\n\nThe pictures are licensed under CC BY-NC 4.0." for text in texts]
+    expected = [sorted([name, *other]) for other in ([], ["CC-BY-NC-4.0"]) for name in WHOLE_TEXTS.values()]
+    same_rows(scan_licenses(corpus(spark, [*enumerate(texts)])).select("doc_id", "licenses"), [*enumerate(expected)])
+
+
+def test_of_equally_strict_licences_the_earlier_rule_leads(spark):
+    rows = [(1, "Licensed under MIT or Apache 2.0."), (2, "Licensed under Apache 2.0 or MIT.")]
+    assert values(scan_licenses(corpus(spark, rows)), "license") == ["Apache-2.0"] * 2
+
 
 def test_cases_and_odd_rows(spark):
     found = scan_licenses(corpus(spark, [*enumerate(CASES), *ODD_ROWS])).select("doc_id", "licenses")
