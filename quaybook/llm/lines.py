@@ -142,7 +142,8 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     removed itself. Lines without a word always stay. Each further edit multiplies the work by about fifty.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the ``removed_lines``, numbered
-    from 0. A null or empty text is one blank line. Repeated rows are one document, and other columns are ignored.
+    from 0. A null or empty text is one blank line. Repeated rows are one document, an empty table gives no rows, and
+    other columns are ignored.
     """
     if not 0 <= max_edits <= 2:
         raise ValueError("max_edits must be 0, 1 or 2")

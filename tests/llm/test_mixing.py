@@ -1,11 +1,14 @@
 """Mixing: targets against repeated resharing, and the sample against its design."""
 
+import math
 import random
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
-from quaybook.llm.mixing import Mixture, mix_plan, mix_sources
+from quaybook.llm.mixing import STRATA_PER_DOUBLING, Mixture, mix_plan, mix_sources
 from tests.llm.corpora import ODD_ROWS, corpus, words
 from tests.support import values
 
@@ -65,3 +68,30 @@ def test_mixed_rows_follow_the_plan_under_any_partitioning(spark):
 
 def test_empty_table(spark):
     assert mix_plan(corpus(spark, [], COLUMNS), Mixture([1])).collect() == []
+
+
+def plain_uniform(seed: int, doc_id: int, text: str) -> float:
+    """The number that Spark's hash of the seed, the id and the text stands for."""
+
+    def chained(*values: bytes) -> int:
+        return xxhash.xxh64_intdigest(values[-1], chained(*values[:-1])) if values else 42
+
+    tag = chained(text.encode(), bytes(4))
+    return ((chained(struct.pack("<i", seed), struct.pack("<q", doc_id), struct.pack("<Q", tag)) >> 12) + 0.5) / 2**52
+
+
+def test_the_draw_equals_pareto_sampling_in_plain_python(spark, as_if_large):
+    sizes, strata = dict(enumerate(random.Random(2).choices(range(1, 200), k=500))), defaultdict(list)
+    for doc_id, size in sizes.items():
+        strata[math.floor(math.log2(size) * STRATA_PER_DOUBLING)].append(doc_id)
+    drawn, owed = [], 0
+    for _, members in sorted(strata.items(), reverse=True):
+        total = sum(sizes[doc_id] for doc_id in members)
+        draws = min(max(math.floor((owed + 0.37 * total) * len(members) / total + 0.5), 0), len(members))
+        owed, odds = owed + 0.37 * total - draws * total / len(members), {}
+        for doc_id in members if draws else ():
+            uniform, inclusion = plain_uniform(7, doc_id, "w " * sizes[doc_id]), min(draws * sizes[doc_id] / total, 1)
+            odds[doc_id] = uniform / (1 - uniform) * (1 - inclusion) / inclusion
+        drawn += sorted(odds, key=odds.get)[:draws]
+    documents = corpus(spark, [(doc_id, "w " * size, "web") for doc_id, size in sizes.items()], COLUMNS)
+    assert values(mix_plan(documents, Mixture([1], total=1.37, seed=7)).where("copies = 2"), "doc_id") == sorted(drawn)

@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from quaybook.llm.corpus import stored
+from quaybook.llm import jobs
+from quaybook.llm.corpus import stored, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support import values
 
@@ -31,6 +34,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_a_very_long_text_goes_through_every_stage_whole(spark, tmp_path):
+    doc_id, text = ODD_ROWS[-1]
+    rows = [(doc_id - 1, text, "a"), (doc_id, text, "a"), (1, f"{text} more", "a")]
+    corpus(spark, rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = len(Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER)).encode(text, add_special_tokens=False)) + 1
+    pieces = values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "start", "length")
+    assert set(pieces) == {(doc_id, start, min(tokens - start, 2048)) for start in range(0, tokens, 2048)}
+
+
 def test_empty_table(spark, tmp_path):
     corpus(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
