@@ -2,7 +2,8 @@
 
 Every stage is a function of the session, the documents that the stage before it kept, and the folder of tables. All but
 the last return the columns that they were given. Null and blank texts go in the first stage, and repeated rows in the
-second. Null ids and sources pass through, and an empty table gives an empty result.
+second. Null ids and sources pass through, as do further columns of any name. Texts of any length are processed whole,
+and an empty table gives an empty result.
 """
 
 from collections.abc import Callable
