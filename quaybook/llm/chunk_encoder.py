@@ -6,17 +6,19 @@ punctuation, and it never looks back. Texts are cut at those places, so their id
 
 import json
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quaybook.llm.batches import bounds_of, cut_bytes, flat_bytes, places_after
+from quaybook.llm.batches import cut_bytes, flat_bytes, places_after
 from quaybook.llm.word_encoder import WordEncoder
 
 BYTES_IN_MEMORY = 64 << 20
-_CHUNKS_AT_ONCE = 2_000
+_CHUNKS_AT_ONCE = 1_000
+
+# A space, and how byte-level vocabularies spell it.
+_SPACE, _SPELT_SPACE = ord(" "), "Ġ"
 
 _BLANKS, _MARKS = b" \t\n\v\f\r", b".,;:!?"
 _BLANK, _MARK = 1, 2
@@ -27,14 +29,18 @@ _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _BEFORE_WIDE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 
+def _after_solid(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly no white space."""
+    last = data[at - 1]
+    return (last > _SPACE) & ~((last >= 0x80) & _BEFORE_WIDE_BLANK[data[at - 2]])
+
+
 def _chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where the chunks of texts that lie end to end begin, and where the last one ends."""
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     at = np.flatnonzero(kinds[2:] != 0) + 2
-    before = data[at - 1]
-    after_solid = (before > 0x20) & ~((before >= 0x80) & _BEFORE_WIDE_BLANK[data[at - 2]])
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[at] = np.where(kinds[at] == _BLANK, after_solid, _IS_LETTER[before])
+    cuts[at] = np.where(kinds[at] == _BLANK, _after_solid(data, at), _IS_LETTER[data[at - 1]])
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
@@ -47,7 +53,9 @@ class ChunkEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
-        self._uses = np.zeros(0, np.int32)
+        self._uses, vocabulary = np.zeros(0, np.int32), self._tokenizer.get_vocab(with_added_tokens=False)
+        self._begins_word = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, bool)
+        self._begins_word[[number for token, number in vocabulary.items() if token.startswith(_SPELT_SPACE)]] = True
 
     @staticmethod
     def suits(definition: str) -> bool:
@@ -65,17 +73,24 @@ class ChunkEncoder:
             )
         )
 
+    def _ids_of(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk. Those that are one space and a word go to the library as one text, for speed."""
+        data, bounds = flat_bytes(chunks)
+        one_space = (data[bounds[:-1]] == _SPACE) & (np.add.reduceat(data == _SPACE, bounds[:-1]) == 1)
+        is_word = one_space & _after_solid(data, bounds[1:])
+        ids = np.array(self._ids_of(flat_bytes(chunks.filter(is_word))[0].tobytes()), np.uint32)
+        words = pa.LargeListArray.from_arrays(np.append(np.flatnonzero(self._begins_word[ids]), len(ids)), ids)
+        others = pa.array(map(self._ids_of, chunks.filter(~is_word).to_pylist()), words.type)
+        return pa.concat_arrays([others, words]).take(np.argsort(np.argsort(is_word, kind="stable")))
+
     def _learn(self, chunks: pa.Array) -> None:
         # Spark runs one task per core, so the library must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        learned = [self._ids]
-        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            new = chunks.slice(start, _CHUNKS_AT_ONCE).to_numpy(zero_copy_only=False)
-            texts = [chunk.decode(errors="replace") for chunk in new]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            learned.append(pa.LargeListArray.from_arrays(bounds_of([*map(len, ids)]), flat))
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays(learned)
+        learned = (self._encoded(chunks.slice(at, _CHUNKS_AT_ONCE)) for at in range(0, len(chunks), _CHUNKS_AT_ONCE))
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays([self._ids, *learned])
         self._uses = np.append(self._uses, np.zeros(len(chunks), np.int32))
 
     def _numbers(self, chunks: pa.Array) -> np.ndarray:
