@@ -232,3 +232,80 @@ def test_a_charge_that_four_of_five_peers_bill(spark):
         job_charge=[charge(key, jr_jh=key, jr_ac=30) for key in range(5)],
     )
     assert values(found) == [(0, "FRT", 5, 5, 4)]
+
+
+def lines_posted_on(spark, days, quotes):
+    """Two dollar lines on one document for each of these days of January."""
+    return make_tables(
+        spark,
+        ref_exchange_rate=quotes,
+        acc_transaction_header=[document(day, "AP", ah_postdate=f"2024-01-0{day}") for day in days],
+        acc_transaction_lines=[line(10 * day + n, day, "USD", al_osamount=-5) for day in days for n in (0, 1)],
+    )
+
+
+def test_a_rate_gap_ends_at_a_rated_day_or_one_without_lines(spark):
+    tables = lines_posted_on(spark, (1, 2, 3, 4, 6), [quote("USD", "2024-01-03", "2024-01-03", 4)])
+    gaps = values(JOBS["market_rate_gap_periods"](spark, tables))
+    assert [(first.day, last.day, *counts) for _, first, last, *counts in gaps] == [
+        (1, 2, 4, 2),
+        (4, 4, 2, 1),
+        (6, 6, 2, 1),
+    ]
+
+
+def test_only_overlapping_quotes_that_disagree_are_ambiguous(spark):
+    periods = [(1, 9, 4), (2, 2, 5), (3, 3, 4)]
+    quotes = [quote("USD", f"2024-01-0{start}", f"2024-01-0{end}", rate) for start, end, rate in periods]
+    found = JOBS["ambiguous_market_rates"](spark, lines_posted_on(spark, (1, 2, 3), quotes))
+    assert values(found) == [("USD", date(2024, 1, 2), 4, 5, 2, 10)]
+
+
+def test_cargo_is_in_transit_from_its_first_day_to_its_last(spark):
+    trips = [("01 23:00", "03", [dict(qty=2, teu=2), dict(qty=1)]), ("02", "02", None), ("05", "04", None)]
+    shipments = [
+        shipment(key, js_e_dep=f"2024-01-{left}", js_e_arv=f"2024-01-{arrived}", containers=boxes)
+        for key, (left, arrived, boxes) in enumerate(trips)
+    ]
+    days = values(JOBS["daily_cargo_in_transit"](spark, make_tables(spark, job_shipment=shipments)))
+    assert [(day.day, *figures) for _, day, *figures in days] == [(1, 1, 1, 0, 4), (2, 2, 1, 1, 4), (3, 1, 0, 1, 4)]
+
+
+def test_shipments_cluster_through_chains_of_existing_consols(spark):
+    places = [(1, 7), (2, 7), (2, 8), (3, 8), (3, 9), (4, 9)]
+    tables = make_tables(
+        spark,
+        job_shipment=[shipment(key) for key in (1, 2, 3, 4)],
+        job_consol=[dict(jk_pk=7), dict(jk_pk=8)],
+        job_con_ship_link=[link(key, *place) for key, place in enumerate(places)],
+    )
+    found = JOBS["shipment_consol_clusters"](spark, tables)
+    assert values(found) == [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0)]
+
+
+def test_firms_merge_by_name_or_registration_into_the_one_with_most_documents(spark):
+    firms = {1: ("Acme Ltd.", "N/A"), 2: ("ACME LTD", "R1"), 3: ("Other", "R1"), 4: ("Third", "N/A")}
+    organisations = [
+        dict(oh_pk=key, oh_fullname=name, cus_codes=[dict(ok_codetype="REG", ok_customsregno=number)])
+        for key, (name, number) in firms.items()
+    ]
+    tables = make_tables(spark, org_header=organisations, acc_transaction_header=[document(1, "AP", ah_oh=3)])
+    found = JOBS["organisation_duplicate_clusters"](spark, tables)
+    assert values(found) == [(1, 1, 3, 0, 3), (2, 1, 3, 0, 3), (3, 1, 3, 1, 3), (4, 4, 1, 0, 4)]
+
+
+def test_a_transfer_beats_the_direct_sailing_at_its_median_time(spark):
+    sailings = [("A", "B", 10), ("B", "C", 15), ("A", "C", 5), ("A", "C", 40), ("A", "C", 50)]
+    legs = [leg(1, *ports, jw_atd="2024-01-01", jw_ata=f"2024-01-01 00:{minutes:02}") for *ports, minutes in sailings]
+    tables = make_tables(spark, job_consol=[dict(jk_pk=1, jk_transportmode="SEA", legs=legs)])
+    found = JOBS["port_fastest_routes"](spark, tables)
+    assert values(found) == [("A", "B", 10, 1, 10), ("A", "C", 25, 2, 40), ("B", "C", 15, 1, 15)]
+
+
+def test_the_only_consignee_outranks_the_only_consignor(spark):
+    parties = [dict(role="CRD", oh_code="A"), dict(role="CED", oh_code="B")]
+    organisations = [dict(oh_pk=1, oh_code="A"), dict(oh_pk=2, oh_code="B")]
+    tables = make_tables(spark, org_header=organisations, job_shipment=[shipment(1, parties=parties)])
+    # The consignor settles where a = 0.075 + 0.425 * (1 - a).
+    expected = [(1, 1, 0, pytest.approx(20 / 57)), (2, 0, 1, pytest.approx(37 / 57))]
+    assert values(JOBS["trading_partner_rank"](spark, tables)) == expected
