@@ -4,30 +4,33 @@ Fingerprints within ``d`` bits agree in at least ``8 - d`` of their eight bytes.
 its byte to fingerprints tallies the bytes that each pair shares, and only pairs that reach the minimum are verified.
 
 One byte alone would put a 256th of the corpus on every list. But such a pair also agrees in ``4 - d`` of its four byte
-pairs, so the index is kept apart for each choice and value of those, and lists the other positions. Lists that are
-still crowded, as in a large family of near copies, give no pairs: their members look up their possible neighbours.
+pairs, so the index is kept apart for each choice and value of those, a block, and lists the positions left open.
+
+A list that is still crowded, as in a large family of near copies, becomes a block of its own, and is indexed and
+tallied by its further bytes. Once only ``d`` positions are open, they are halved. So only short lists ever give pairs.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import combinations, islice, pairwise, repeat
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import combinations, islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
-from quaybook.llm.batches import map_groups, map_texts, run_starts
+from quaybook.llm.batches import map_texts
 from quaybook.llm.corpus import DOC_KEY, doc_key, keyed_texts, one_row_each, stored
-from quaybook.operators.components import merge_roots, with_components
+from quaybook.operators.components import with_components
 from quaybook.operators.joins import lookup, skew_join
 
 SHORT_LIST = 16
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
-_LIST = ["bytes", "mask"]
+_LIST = ["block", "position", "bits"]
+_POSITION_BITS = (8, 4, 2, 1)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -47,60 +50,53 @@ def _fingerprints(batch: pa.RecordBatch, shingle_words: int) -> Iterator[pa.Reco
     yield batch.drop_columns("text").append_column("fingerprint", pa.array(values, pa.int64()))
 
 
-def _byte_mask(positions: list[int]) -> int:
-    return int.from_bytes(bytes(255 * (position in positions) for position in range(8)), "big", signed=True)
+def _each_mask(masks: Iterable[int]) -> Column:
+    """One row for each of some unsigned 64-bit masks."""
+    return F.explode(F.array(*(F.lit((mask + 2**63) % 2**64 - 2**63).cast("long") for mask in masks)))
 
 
-def _postings(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """The index. A list is named by the ``mask`` of its block and position, and by the ``bytes`` found there."""
-    lists = []
-    for block, pairs in enumerate(combinations(range(4), 4 - max_distance)):
-        fixed = [2 * pair + half for pair in pairs for half in (0, 1)]
-        masks = [_byte_mask([*fixed, position]) for position in range(8) if position not in fixed]
-        lists += [F.struct(*named(block=F.lit(block), mask=F.lit(mask).cast("long"))) for mask in masks]
-    postings = fingerprints.select("fingerprint", F.inline(F.array(*lists)))
-    return postings.withColumn("bytes", F.col("fingerprint").bitwiseAND(F.col("mask")))
+def _first_blocks(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint with, as ``block``, the mask of every choice of byte pairs that a neighbour may leave intact."""
+    pairs = [0xFFFF << shift for shift in range(0, 64, 16)]
+    masks = map(sum, combinations(pairs, len(pairs) - max_distance))
+    return fingerprints.select("fingerprint", _each_mask(masks).alias("block"))
 
 
-def _counted_links(postings: DataFrame, max_distance: int) -> DataFrame:
-    """Tally the bytes that the pairs on short lists share, and verify those that reach the minimum."""
-    others = postings.select(*_LIST, F.col("fingerprint").alias("other"))
-    pairs = postings.join(others, _LIST).where("fingerprint < other")
-    shared_bytes = 2 * (4 - max_distance) + F.count("*")
-    tallies = pairs.groupBy("fingerprint", "other", "block").agg(shared_bytes.alias("shared_bytes"))
-    candidates = tallies.where(F.col("shared_bytes") >= 8 - max_distance).select("fingerprint", "other")
-    return candidates.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance)
+def _postings(blocks: DataFrame, width: int) -> DataFrame:
+    """The index of each block by the positions of ``width`` bits that it leaves open, without lists of one member.
 
+    A list is named by its ``block``, its ``position`` and the ``bits`` found in both. Its length is ``count``.
+    """
+    positions = _each_mask((2**width - 1) << shift for shift in range(0, 64, width))
+    postings = blocks.withColumn("position", positions).where("block & position = 0")
+    postings = postings.withColumn("bits", F.expr("fingerprint & (block | position)"))
+    return stored(skew_join(postings, postings.groupBy(*_LIST).count().where("count > 1"), _LIST))
 
-def _probed_links(batch: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Connect the members of each sorted list by flipping their free bits. It gives less than one link per member."""
-    values, masks, members = (batch[name].to_numpy() for name in (*_LIST, "fingerprint"))
-    for start, end in pairwise([*run_starts(values, masks), len(members)]):
-        listed, root = members[start:end], np.arange(end - start)
-        free = [bit for bit in np.left_shift(1, np.arange(64)) if not masks[start] & bit]
-        flips = np.array([sum(bits) for count in range(1, max_distance + 1) for bits in combinations(free, count)])
-        for some in np.array_split(flips, min(len(flips), len(flips) * len(listed) // 1_000_000 + 1)):
-            wanted = listed ^ some[:, None]
-            place = np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)
-            found = listed[place] == wanted
-            root = merge_roots(root, np.nonzero(found)[1], place[found])
-        yield pa.record_batch({"fingerprint": listed, "other": listed[root]}).filter(listed != listed[root])
+
+def _counted_links(postings: DataFrame, open_positions: int, max_distance: int) -> DataFrame:
+    """Tally the positions that the pairs on short lists share, and verify those that reach the minimum."""
+    others = postings.select(*_LIST, F.col("fingerprint").alias("other"))
+    tallies = postings.join(others, _LIST).where("fingerprint < other").groupBy("fingerprint", "other", "block").count()
+    candidates = tallies.where(F.col("count") >= open_positions - max_distance).select("fingerprint", "other")
+    return candidates.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, short_list: int = SHORT_LIST) -> DataFrame:
-    """Pairs of ``fingerprint`` and ``other`` that connect the distinct fingerprints as all pairs within the bound do.
+    """Every pair of distinct fingerprints within the bound once, as ``fingerprint`` and the larger ``other``.
 
-    The connections do not depend on ``short_list``, the length up to which an index list gives pairs.
+    The pairs do not depend on ``short_list``, the length up to which a list is tallied instead of split. Either all the
+    lists that a pair shares in a block are short, and its tally is complete, or it meets again in a crowded one.
     """
-    postings = _postings(fingerprints, max_distance)
-    lengths = postings.groupBy(*_LIST).count().where("count > 1")
-    postings = stored(skew_join(postings, lengths, _LIST))
-    # A list holds distinct values that differ only in 2 * max_distance - 1 bytes, which bounds it for any corpus.
-    crowded = postings.where(F.col("count") > short_list).select(*_LIST, "fingerprint")
-    probe = partial(_probed_links, max_distance=max_distance)
-    probed = map_groups(crowded, _LIST, probe, "fingerprint long, other long", ["fingerprint"])
-    counted = _counted_links(postings.where(F.col("count") <= short_list), max_distance)
-    return stored(counted.union(probed).distinct())
+    # The finest lists leave max_distance bits open, so none of them is crowded.
+    crowded = F.col("count") > max(short_list, 2**max_distance)
+    blocks, links = _first_blocks(fingerprints, max_distance), []
+    for width, open_positions in product(_POSITION_BITS, range(2 * max_distance, max_distance, -1)):
+        postings = _postings(blocks, width)
+        links.append(_counted_links(postings.where(~crowded), open_positions, max_distance))
+        if postings.where(crowded).isEmpty():
+            break
+        blocks = postings.where(crowded).selectExpr("fingerprint", "block | position AS block").distinct()
+    return stored(reduce(DataFrame.union, links).distinct())
 
 
 def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 import xxhash
 
-from quaybook.llm import jobs
+from quaybook.llm import jobs, simhash
 from quaybook.llm.simhash import drop_near_copies, fingerprint_links, near_copies
 from tests.llm.corpora import ODD_ROWS, corpus, prose, same_rows, words
 from tests.support import frame
@@ -44,6 +44,19 @@ def test_links_connect_as_all_pairs_do(spark, distance, short_list):
     assert groups(values, links.collect()) == expected
 
 
+def test_a_dense_family_is_split_until_short_lists_tally_every_pair(spark, monkeypatch):
+    values, tally, longest = [number << 20 for number in range(1024)], simhash._counted_links, []
+
+    def watched(postings, *bounds):
+        longest.append(postings.groupBy("block", "position", "bits").count().agg({"count": "max"}).first()[0] or 0)
+        return tally(postings, *bounds)
+
+    monkeypatch.setattr(simhash, "_counted_links", watched)
+    links = fingerprint_links(frame(spark, "fingerprint long", [(value,) for value in values]), 2)
+    assert sorted(map(tuple, links.collect())) == [(a, b) for a, b in all_links(values, 2) if a < b]
+    assert len(longest) > 2 and max(longest) <= simhash.SHORT_LIST
+
+
 def test_equals_brute_force_with_odd_rows(spark, as_if_large, tmp_path):
     rows = [(number, f"{prose(number % 2, 300)} {prose(number, number % 4)}") for number in range(2, 120)]
     rows += [(200, "A b"), (201, "a\tB\n"), (202, "É"), (203, "é"), (None, "a b"), *ODD_ROWS]
