@@ -12,6 +12,7 @@ from quaybook.jobs import JOBS
 from quaybook.session import build_session
 from quaybook.sources.flat import from_flat_catalog, from_flat_folder
 from quaybook.sources.formats import CSV, PARQUET, writer
+from quaybook.sources.indexed import IndexedTables
 from quaybook.sources.ledger_store import LedgerStore
 from quaybook.sources.schemas import KEY, TEXT
 from quaybook.sources.scratch import SHARED_FOLDER_SETTING
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", help="folder that holds one <table>.parquet per source table")
     source.add_argument("--database", help="catalog database that holds the source tables")
     parser.add_argument("--layout", choices=(NESTED, FLAT, *STORES), default=NESTED, help="how the source is laid out")
+    parser.add_argument("--indexes", help="folder of the source's stored lookups, which lookup_index_entries writes")
     parser.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
     parser.add_argument("--text-order", action="store_true", help="rank GUID keys as text, not as SQL Server does")
     parser.add_argument("--shared-folder", help=f"folder for intermediate results, if {SHARED_FOLDER_SETTING} is unset")
@@ -71,7 +73,8 @@ def _open_source(spark: SparkSession, request: argparse.Namespace) -> Tables:
         tables = (from_flat_folder if request.source else from_flat_catalog)(spark, request.source or request.database)
     else:
         tables = _open_nested(spark, request)
-    return tables.reopened(natural_order) if request.text_order else tables
+    tables = tables.reopened(natural_order) if request.text_order else tables
+    return IndexedTables(tables, request.indexes) if request.indexes else tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -84,6 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{request.job} has no option {min(unknown)}; it takes: {', '.join(known) or 'none'}")
     if request.layout in STORES and not request.source:
         parser.error("a store is a folder; name it with --source")
+    if request.indexes and not (request.source and request.layout == NESTED):
+        parser.error("--indexes needs a --source folder in the nested layout")
 
     spark = build_session(settings=request.shared_folder and {SHARED_FOLDER_SETTING: request.shared_folder})
     result = job(spark, _open_source(spark, request), **options)

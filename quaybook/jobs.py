@@ -15,6 +15,7 @@ from quaybook.plans.publishing import (
     backfill,
     company_reports,
     ledger_periods,
+    lookup_indexes,
     monthly_files,
     report_set,
     restatement,
@@ -70,6 +71,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         shipment_lookup.shipment_lookup_store,
         shipment_lookup.charge_sheet_from_store,
         shipment_lookup.header_sheet_from_store,
+        shipment_lookup.shipment_reference_index,
+        lookup_indexes.lookup_index_entries,
+        lookup_indexes.charge_sheet_from_indexes,
         ledger_periods.ledger_period_store,
         ledger_periods.ap_extract_from_store,
         ledger_periods.ar_period_extract_from_store,

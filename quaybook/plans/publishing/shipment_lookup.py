@@ -21,7 +21,7 @@ from quaybook.plans.shipments.parties import address_owners, code_owners, organi
 from quaybook.session import side_by_side
 from quaybook.sources.hashed import HashedTable, Layout
 from quaybook.sources.scratch import materialize, output_folder
-from quaybook.sources.shipment_store import CONSOL_NO, HOUSE_BILL, OWNER, REFERENCES, SHIPMENT_NO, ShipmentStore
+from quaybook.sources.shipment_store import OWNER, REFERENCE_KINDS, REFERENCES, ShipmentStore
 from quaybook.sources.tables import (
     ADDRESS_OWNERS,
     CODE_OWNERS,
@@ -54,7 +54,7 @@ class Sheets(NamedTuple):
     charges: DataFrame
 
 
-def _source_rows(tables: Tables) -> dict[str, DataFrame]:
+def owned_source_rows(tables: Tables) -> dict[str, DataFrame]:
     """The source rows that a shipment leads to, each with its ``OWNER``."""
     jobs = tables.jobs.select("jh_pk", "jh_parentid").dropna()
     links = tables.links.select(*named(**{OWNER: "jn_js"}, jk_pk="jn_jk")).distinct()
@@ -69,8 +69,8 @@ def _source_rows(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def _indexes(tables: Tables, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """For each shipment, the entries of the four indexes that its stored rows name; and what it can be found by."""
+def owned_index_entries(tables: Tables, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each shipment, the entries of the four indexes that its ``stored`` source rows name."""
 
     def mentions(table: str, *columns: ColumnOrName) -> DataFrame:
         return stored[table].select(OWNER, F.explode(F.array(*columns)))
@@ -78,9 +78,6 @@ def _indexes(tables: Tables, stored: dict[str, DataFrame]) -> dict[str, DataFram
     def entries(index: DataFrame, key: str, *mentioned: DataFrame) -> DataFrame:
         return lookup(reduce(DataFrame.union, mentioned).toDF(OWNER, key).dropna().distinct(), index, key, "inner")
 
-    def references(table: str, kind: str, column: str) -> DataFrame:
-        return stored[table].select(*named(reference=column, kind=F.lit(kind), js_pk=OWNER))
-
     lines = mentions("job_charge", "jr_al_apline", "jr_al_arline")
     accounts = mentions("job_charge", "jr_oh_costaccount", "jr_oh_sellaccount"), mentions("job_ex_rate", "jf_oh_org")
     codes = mentions("job_shipment", *(party(role, tables.key_order)["oh_code"] for role in (CONSIGNOR, CONSIGNEE)))
@@ -89,29 +86,37 @@ def _indexes(tables: Tables, stored: dict[str, DataFrame]) -> dict[str, DataFram
         ORGANISATION_NAMES: entries(organisation_names(tables), "oh_pk", *accounts),
         CODE_OWNERS: entries(code_owners(tables), "oh_code", codes),
         ADDRESS_OWNERS: entries(address_owners(tables), "address", mentions("job_consol", *_SHOWN_ADDRESSES)),
-        REFERENCES: references("job_shipment", SHIPMENT_NO, "js_uniqueconsignref")
-        .union(references("job_shipment", HOUSE_BILL, "js_housebill"))
-        .union(references("job_consol", CONSOL_NO, "jk_uniqueconsignref").distinct()),
     }
 
 
+def _references(stored: dict[str, DataFrame]) -> DataFrame:
+    """Each number that an existing shipment can be found by, once."""
+    mentions = (
+        stored[table].select(*named(reference=column, kind=F.lit(kind), js_pk=OWNER))
+        for kind, (table, column) in REFERENCE_KINDS.items()
+    )
+    shipments = stored["job_shipment"].select("js_pk")
+    return lookup(reduce(DataFrame.union, mentions).distinct(), shipments, "js_pk", "inner")
+
+
 def write_shipment_store(tables: Tables, folder: str | PathLike, layout: Layout | None = None) -> ShipmentStore:
     """Store what the sheets of all shipments need in a new folder. By default, the source's size sets the layout."""
     spark, folder = tables.spark, ShipmentStore.begin(tables.spark, folder)
-    source_rows = _source_rows(tables)
+    source_rows = owned_source_rows(tables)
     if layout is None:
         wanted = Layout.for_bytes(sum(input_bytes(tables[name]) for name in source_rows))
         layout = Layout(min(wanted.buckets, _MAX_BUCKETS))
 
-    def write_all(parts: dict[str, DataFrame]) -> dict[str, HashedTable]:
-        def write(name: str) -> HashedTable:
+    def write_all(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        def write(name: str) -> DataFrame:
             key = "reference" if name == REFERENCES else OWNER
-            return HashedTable.write(parts[name], f"{folder}/{name}", key, layout)
+            return HashedTable.write(parts[name], f"{folder}/{name}", key, layout).read()
 
         return dict(zip(parts, side_by_side(spark, write, parts)))
 
     stored = write_all(source_rows)
-    write_all(_indexes(tables, {name: table.read() for name, table in stored.items()}))
+    stored |= write_all(owned_index_entries(tables, stored))
+    write_all({REFERENCES: _references(stored)})
     ShipmentStore.seal(tables, folder)
     return ShipmentStore(spark, folder, tables.key_order)
 
@@ -164,6 +169,11 @@ def shipment_lookup_store(
     return skew_join(contents.drop("js_e_dep"), F.broadcast(calls), "js_pk", "left")
 
 
+def shipment_reference_index(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+    """Write a shipment store, and list every number that it finds a shipment by: own, job, consol, bill or invoice."""
+    return write_shipment_store(open_tables(spark, source), output_folder(spark, folder, "shipment-store")).references()
+
+
 def charge_sheet_from_store(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Write a shipment store, and compute every shipment's charge sheet from it alone, to accept the store."""
     store = write_shipment_store(open_tables(spark, source), output_folder(spark, folder, "shipment-store"))

@@ -11,7 +11,7 @@ from quaybook.functions.keys import is_guid
 from quaybook.operators.joins import keep, lookup
 from quaybook.operators.sizing import measured
 from quaybook.sources.shipment_store import ShipmentStore
-from quaybook.sources.tables import Tables
+from quaybook.sources.tables import LINE_DOCUMENTS, Tables
 
 Key = int | UUID | str
 """A row's key. A GUID may be given as text in either case; the tables hold it in lower case."""
@@ -147,6 +147,8 @@ def for_shipments(tables: Tables, shipments: Shipments, company: CodeOrKey = Non
             return measured(of_shipments(index, "js_pk", shipments))
         if index is not None and "jk_pk" in index.columns:
             return measured(keep(index, "jk_pk", narrowed.links.select("jn_jk")))
+        if index is not None and name == LINE_DOCUMENTS:
+            return keep(index, "al_pk", narrowed.charges.select("jr_al_apline", "jr_al_arline"))
         return index
 
     narrowed = Tables(tables.spark, open_table, key_order=tables.key_order, narrowed=True, open_index=open_index)

@@ -19,7 +19,7 @@ def organisation_names(tables: Tables) -> DataFrame:
 def code_owners(tables: Tables, needed: DataFrame | None = None) -> DataFrame:
     """Per ``oh_code``, or at least per ``needed`` one: the names of the first organisation that has it."""
     if (stored := tables.index(CODE_OWNERS)) is not None:
-        return stored
+        return named_by(tables, stored, "oh_code", needed)
     candidates = named_by(tables, organisation_names(tables), "oh_code", needed)
     return first_per_key(candidates, "oh_code", [tables.key_order("oh_pk")])
 
@@ -27,7 +27,7 @@ def code_owners(tables: Tables, needed: DataFrame | None = None) -> DataFrame:
 def address_owners(tables: Tables, needed: DataFrame | None = None) -> DataFrame:
     """Per ``address``, or at least per ``needed`` one: ``oh_pk`` and ``oh_code`` of the first to list it."""
     if (stored := tables.index(ADDRESS_OWNERS)) is not None:
-        return stored
+        return named_by(tables, stored, "address", needed)
     if (entries := tables.index("addresses")) is None:
         listed = tables.organisations.withColumn("address", F.explode("addresses"))
     else:

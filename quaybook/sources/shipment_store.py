@@ -20,6 +20,18 @@ from quaybook.sources.tables import ADDRESS_OWNERS, CODE_OWNERS, LINE_DOCUMENTS,
 OWNER = "shipment"
 REFERENCES = "references"
 SHIPMENT_NO, HOUSE_BILL, CONSOL_NO = "shipment_no", "house_bill", "consol_no"
+BOOKING_NO, JOB_NO, MASTER_BILL, DOCUMENT_NO = "booking_no", "job_no", "master_bill", "document_no"
+
+# The kinds of number that lead to a shipment, each with the stored table and the column that it is taken from.
+REFERENCE_KINDS = {
+    SHIPMENT_NO: ("job_shipment", "js_uniqueconsignref"),
+    HOUSE_BILL: ("job_shipment", "js_housebill"),
+    BOOKING_NO: ("job_shipment", "js_bookingreference"),
+    JOB_NO: ("job_header", "jh_jobnum"),
+    CONSOL_NO: ("job_consol", "jk_uniqueconsignref"),
+    MASTER_BILL: ("job_consol", "jk_masterbillnum"),
+    DOCUMENT_NO: (LINE_DOCUMENTS, "ah_transactionnum"),
+}
 
 _OWN_TABLES = ("job_shipment", "job_header", "job_con_ship_link", "custom_addon_value", "job_charge", "job_ex_rate")
 
@@ -49,8 +61,17 @@ class ShipmentStore(Store):
         """All stored rows of a table or index, each with its ``OWNER``."""
         return self._part(name).read()
 
+    def references(self) -> DataFrame:
+        """All that :meth:`find` can find: each ``kind``, ``reference`` and ``js_pk`` once."""
+        return self._part(REFERENCES).read().select("kind", "reference", "js_pk")
+
     def find(self, reference: str | None, kind: str = SHIPMENT_NO) -> DataFrame:
-        """The ``js_pk`` of each shipment with a ``SHIPMENT_NO`` or ``HOUSE_BILL``, or on a ``CONSOL_NO``."""
+        """The ``js_pk`` of each shipment that a number of one of the ``REFERENCE_KINDS`` leads to, from one bucket.
+
+        A ``DOCUMENT_NO`` leads to the shipments whose charges were posted to a document of that number, in any ledger.
+        """
+        if kind not in REFERENCE_KINDS:
+            raise ValueError(f"no shipment is found by {kind}; the kinds are {', '.join(REFERENCE_KINDS)}")
         references, wanted = self._part(REFERENCES), F.lit(reference).cast("string")
         rows = references.read(references.buckets_of(wanted))
         return rows.where((F.col("reference") == wanted) & (F.col("kind") == kind)).select("js_pk")

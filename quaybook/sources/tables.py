@@ -19,7 +19,7 @@ CODE_OWNERS = "code_owners"
 ADDRESS_OWNERS = "address_owners"
 
 # The tables that each index is derived from. The entries of a list are indexed under the list's own name.
-_INDEXED = {
+INDEXED_TABLES = {
     LINE_DOCUMENTS: {"acc_transaction_lines", "acc_transaction_header"},
     **dict.fromkeys((ORGANISATION_NAMES, CODE_OWNERS, ADDRESS_OWNERS), {"org_header"}),
 }
@@ -84,7 +84,7 @@ class Tables:
         self.narrowed = narrowed
         self._open = cache(open_table)
         self._open_index = cache(open_index)
-        self._folder = folder
+        self.plain_folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
@@ -123,7 +123,7 @@ class Tables:
     def reopened(self, key_order: KeyOrder | None = None) -> Tables:
         """The same tables with their files listed anew, and with another ``key_order`` if one is given."""
         open_table, open_index = self._open.__wrapped__, self._open_index.__wrapped__
-        return Tables(self.spark, open_table, self._folder, key_order or self.key_order, self.narrowed, open_index)
+        return Tables(self.spark, open_table, self.plain_folder, key_order or self.key_order, self.narrowed, open_index)
 
     def key_type(self, name: str) -> DataType:
         """The type of the table's keys."""
@@ -131,7 +131,7 @@ class Tables:
 
     def path(self, name: str) -> str | None:
         """Where the table's files lie, if these tables are a plain folder."""
-        return self._folder and f"{self._folder}/{name}.parquet"
+        return self.plain_folder and f"{self.plain_folder}/{name}.parquet"
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, except that each named one is the given DataFrame."""
@@ -143,7 +143,7 @@ class Tables:
             return frames[name] if name in frames else self[name]
 
         def open_index(name: str) -> DataFrame | None:
-            return None if frames.keys() & (_INDEXED.get(name) or {table_with(name)}) else self.index(name)
+            return None if frames.keys() & (INDEXED_TABLES.get(name) or {table_with(name)}) else self.index(name)
 
         return Tables(self.spark, open_table, key_order=self.key_order, narrowed=self.narrowed, open_index=open_index)
 

@@ -12,6 +12,8 @@ from quaybook.cli import main
 from quaybook.functions.keys import guid_order
 from quaybook.plans.audit.sampling import monetary_unit_audit_sample
 from quaybook.plans.ledger.extracts import PAYABLES, RECEIVABLES, ledger_extract
+from quaybook.plans.publishing.lookup_indexes import charge_sheet_from_indexes
+from quaybook.plans.publishing.restatement import export_restatement
 from quaybook.plans.selection import shipment_key
 from quaybook.plans.sheets.charge_sheet import STANDING_SHIPMENT, charge_sheet
 from quaybook.plans.sheets.header import header_sheet
@@ -61,6 +63,8 @@ def test_sheets(both, report, option):
     "job, keys",
     [
         (monetary_unit_audit_sample, "al_pk ah_gc"),
+        (export_restatement, "ah_pk al_pk"),
+        (charge_sheet_from_indexes, ""),
         (stream_shipment_totals, "js_pk jr_gc"),
         (stream_current_job_rates, "jf_jh first_jf_pk last_jf_pk"),
         (ledger_streams.stream_document_totals, "ah_pk"),
