@@ -73,11 +73,13 @@ def _postings(blocks: DataFrame, width: int) -> DataFrame:
     return stored(skew_join(postings, postings.groupBy(*_LIST).count().where("count > 1"), _LIST))
 
 
-def _counted_links(postings: DataFrame, open_positions: int, max_distance: int) -> DataFrame:
+def _counted_links(postings: DataFrame, max_distance: int) -> DataFrame:
     """Tally the positions that the pairs on short lists share, and verify those that reach the minimum."""
     others = postings.select(*_LIST, F.col("fingerprint").alias("other"))
-    tallies = postings.join(others, _LIST).where("fingerprint < other").groupBy("fingerprint", "other", "block").count()
-    candidates = tallies.where(F.col("count") >= open_positions - max_distance).select("fingerprint", "other")
+    pairs = postings.join(others, _LIST).where("fingerprint < other")
+    open_positions = F.expr("bit_count(~block) div bit_count(position)").alias("open_positions")
+    tallies = pairs.groupBy("fingerprint", "other", "block", open_positions).count()
+    candidates = tallies.where(F.col("count") >= F.col("open_positions") - max_distance).select("fingerprint", "other")
     return candidates.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance)
 
 
@@ -89,14 +91,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, short_list: in
     """
     # The finest lists leave max_distance bits open, so none of them is crowded.
     crowded = F.col("count") > max(short_list, 2**max_distance)
-    blocks, links = _first_blocks(fingerprints, max_distance), []
-    for width, open_positions in product(_POSITION_BITS, range(2 * max_distance, max_distance, -1)):
+    blocks, short = _first_blocks(fingerprints, max_distance), []
+    for width, _ in product(_POSITION_BITS, range(max_distance)):
         postings = _postings(blocks, width)
-        links.append(_counted_links(postings.where(~crowded), open_positions, max_distance))
+        short.append(postings.where(~crowded))
         if postings.where(crowded).isEmpty():
             break
         blocks = postings.where(crowded).selectExpr("fingerprint", "block | position AS block").distinct()
-    return stored(reduce(DataFrame.union, links).distinct())
+    return stored(_counted_links(reduce(DataFrame.union, short), max_distance).distinct())
 
 
 def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

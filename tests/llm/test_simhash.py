@@ -45,16 +45,17 @@ def test_links_connect_as_all_pairs_do(spark, distance, short_list):
 
 
 def test_a_dense_family_is_split_until_short_lists_tally_every_pair(spark, monkeypatch):
-    values, tally, longest = [number << 20 for number in range(1024)], simhash._counted_links, []
+    values, tally, lists = [number << 20 for number in range(1024)], simhash._counted_links, []
 
     def watched(postings, *bounds):
-        longest.append(postings.groupBy("block", "position", "bits").count().agg({"count": "max"}).first()[0] or 0)
+        lists.extend(postings.groupBy("block", "position", "bits").count().collect())
         return tally(postings, *bounds)
 
     monkeypatch.setattr(simhash, "_counted_links", watched)
     links = fingerprint_links(frame(spark, "fingerprint long", [(value,) for value in values]), 2)
     assert sorted(map(tuple, links.collect())) == [(a, b) for a, b in all_links(values, 2) if a < b]
-    assert len(longest) > 2 and max(longest) <= simhash.SHORT_LIST
+    assert len({(row["block"] % 2**64).bit_count() for row in lists}) > 2
+    assert max(row["count"] for row in lists) <= simhash.SHORT_LIST
 
 
 def test_equals_brute_force_with_odd_rows(spark, as_if_large, tmp_path):
