@@ -27,27 +27,38 @@ def _codes_differ(store: ShipmentStore, tables: Tables) -> bool:
     return not old.exceptAll(new).union(new.exceptAll(old)).isEmpty()
 
 
-def changed_shipments(store: ShipmentStore, tables: Tables) -> DataFrame:
-    """The ``js_pk`` of each shipment whose sheets may differ between the store and the present tables.
+def sheet_inputs(tables: Tables) -> dict[str, DataFrame]:
+    """What a shipment store would hold of these tables, by the name of each table and index."""
+    rows = owned_source_rows(tables)
+    return rows | owned_index_entries(tables, rows)
 
-    ``change`` is ``ADDED``, ``REMOVED`` or ``CHANGED``. For the last, ``changed_inputs`` lists the tables and indexes
-    in which its rows differ, in any column or in their number of repeats. A change to a code table counts for every
-    shipment. The store still gives the right sheets for all shipments that are not listed.
+
+def compared_inputs(stored: dict[str, DataFrame], present: dict[str, DataFrame]) -> DataFrame:
+    """Per ``OWNER`` and ``input``, whether it ``differs``. On the shipment itself, ``exists`` is 1 if new, -1 if gone.
 
     Only a sum of row hashes per shipment and input is shuffled, so a shipment with very many rows makes no task hot.
     """
-    present = owned_source_rows(tables)
-    present |= owned_index_entries(tables, present)
 
     def signed(name: str, rows: DataFrame, sign: int) -> DataFrame:
         exists = F.lit(sign if name == "job_shipment" else None).cast("int")
         return rows.select(OWNER, *named(input=F.lit(name), digest=_digest(rows) * sign, exists=exists))
 
-    sides = [signed(name, rows, 1).union(signed(name, store.owned(name), -1)) for name, rows in present.items()]
-    differing = F.when(F.sum("digest") != 0, F.col("input"))
-    inputs = reduce(DataFrame.union, sides).groupBy(OWNER, "input").agg(*named(name=differing, exists=F.sum("exists")))
+    sides = [signed(name, rows, 1).union(signed(name, stored[name], -1)) for name, rows in present.items()]
+    sums = named(differs=F.sum("digest") != 0, exists=F.sum("exists"))
+    return reduce(DataFrame.union, sides).groupBy(OWNER, "input").agg(*sums)
+
+
+def changed_shipments(store: ShipmentStore, tables: Tables) -> DataFrame:
+    """The ``js_pk`` of each shipment whose sheets may differ between the store and the present tables.
+
+    ``change`` is ``ADDED``, ``REMOVED`` or ``CHANGED``. For the last, ``changed_inputs`` lists the tables and indexes
+    in which its rows differ, in any column or in their number of repeats. A change to a code table counts for every
+    shipment. The store still gives the right sheets for all shipments that are not listed.
+    """
+    present = sheet_inputs(tables)
+    inputs = compared_inputs({name: store.owned(name) for name in present}, present)
     for_all = F.lit([_CODES] if _codes_differ(store, tables) else []).cast("array<string>")
-    names = F.sort_array(F.concat(F.collect_list("name"), for_all))
+    names = F.sort_array(F.concat(F.collect_list(F.when(F.col("differs"), F.col("input"))), for_all))
     shipments = inputs.groupBy(OWNER).agg(*named(names=names, exists=F.sum("exists")))
 
     # The sum is 0 for a shipment on both sides, and null for a key that only dangling rows name.

@@ -89,7 +89,7 @@ def owned_index_entries(tables: Tables, stored: dict[str, DataFrame]) -> dict[st
     }
 
 
-def _references(stored: dict[str, DataFrame]) -> DataFrame:
+def reference_entries(stored: dict[str, DataFrame]) -> DataFrame:
     """Each number that an existing shipment can be found by, once."""
     mentions = (
         stored[table].select(*named(reference=column, kind=F.lit(kind), js_pk=OWNER))
@@ -116,7 +116,7 @@ def write_shipment_store(tables: Tables, folder: str | PathLike, layout: Layout
 
     stored = write_all(source_rows)
     stored |= write_all(owned_index_entries(tables, stored))
-    write_all({REFERENCES: _references(stored)})
+    write_all({REFERENCES: reference_entries(stored)})
     ShipmentStore.seal(tables, folder)
     return ShipmentStore(spark, folder, tables.key_order)
 

@@ -9,14 +9,17 @@ Three things narrow a read, whatever the type and order of the keys:
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaybook.functions.columns import ColumnOrName
+from quaybook.operators.joins import lookup
 from quaybook.sources import files
 
 BUCKET = "bucket"
@@ -45,31 +48,66 @@ class Layout:
         return cls(max(min_buckets, -(-size // bucket_bytes)))
 
 
+def _write_buckets(rows: DataFrame, path: str, key: str, layout: Layout) -> None:
+    options = {
+        "parquet.block.row.count.limit": layout.group_rows,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.expected.ndv#{key}": layout.group_rows,
+        # Parquet leaves out the filter of a column that it encodes by dictionary.
+        f"parquet.enable.dictionary#{key}": False,
+    }
+    placed = rows.where(F.isnotnull(key)).withColumn(BUCKET, bucket_of([key], layout.buckets))
+    in_order = placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, key)
+    in_order.write.options(**options).partitionBy(BUCKET).parquet(path)
+
+
 class HashedTable:
-    """The table that :meth:`write` left at a path."""
+    """The table that :meth:`write` or :meth:`merged` left at a path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}"))
-        self._spark, self._path = spark, path
-        self.key, self.buckets, self.schema = layout["key"], layout["buckets"], StructType.fromJson(layout["schema"])
+        self._spark, self._described = spark, json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}"))
+        self.key, self.buckets = self._described["key"], self._described["buckets"]
+        self.schema = StructType.fromJson(self._described["schema"])
+        self._first_path = self._described.get("first_path", path)
+        self._later_paths = self._described.get("later_paths", {})
 
     @classmethod
     def write(cls, rows: DataFrame, path: str, key: str, layout: Layout) -> "HashedTable":
         """Write the rows whose key is not null to a new folder. A bucket with a hot key is split over many tasks."""
-        options = {
-            "parquet.block.row.count.limit": layout.group_rows,
-            f"parquet.bloom.filter.enabled#{key}": True,
-            f"parquet.bloom.filter.expected.ndv#{key}": layout.group_rows,
-            # Parquet leaves out the filter of a column that it encodes by dictionary.
-            f"parquet.enable.dictionary#{key}": False,
-        }
-        placed = rows.where(F.isnotnull(key)).withColumn(BUCKET, bucket_of([key], layout.buckets))
-        in_order = placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, key)
-        in_order.write.options(**options).partitionBy(BUCKET).parquet(path)
-        described = {"key": key, "buckets": layout.buckets, "schema": rows.schema.toNullable().jsonValue()}
+        _write_buckets(rows, path, key, layout)
+        described = {"key": key, **asdict(layout), "schema": rows.schema.toNullable().jsonValue()}
         files.create_text(rows.sparkSession, f"{path}/{_LAYOUT_FILE}", json.dumps(described))
         return cls(rows.sparkSession, path)
 
+    def merged(self, outdated: DataFrame, rows: DataFrame, path: str) -> "HashedTable":
+        """A table at a new path, in which the ``rows`` that match ``outdated`` replace the stored rows that do.
+
+        ``outdated`` has the key, and any further columns to match by. Only its keys' buckets are read and written. The
+        new table reads the other buckets where they lie, and this table stays as it is.
+        """
+        touched = self.buckets_of(outdated.select(self.key))
+        layout = Layout(self.buckets, self._described.get("group_rows", Layout.group_rows))
+        staying = lookup(self.read(touched), outdated, outdated.columns, "left_anti")
+        content = staying.unionByName(lookup(rows, outdated, outdated.columns, "left_semi"))
+        if len(touched) == self.buckets:
+            return self.write(content, path, self.key, layout)
+        if touched:
+            _write_buckets(content, path, self.key, layout)
+        later_paths = self._later_paths | dict.fromkeys(map(str, touched), path)
+        described = self._described | {"first_path": self._first_path, "later_paths": later_paths}
+        files.create_text(self._spark, f"{path}/{_LAYOUT_FILE}", json.dumps(described))
+        return HashedTable(self._spark, path)
+
+    def _path_of(self, bucket: int) -> str:
+        return self._later_paths.get(str(bucket), self._first_path)
+
+    def paths(self, buckets: Sequence[int] | None = None) -> dict[str, list[int]]:
+        """All buckets, or some, by the path that they were last written to."""
+        found = defaultdict(list)
+        for bucket in range(self.buckets) if buckets is None else buckets:
+            found[self._path_of(bucket)].append(bucket)
+        return found
+
     def typed(self, key: Column) -> Column:
         """A key in the type that the table hashes, or null if it has no such value."""
         return key.try_cast(self.schema[self.key].dataType)
@@ -85,9 +123,14 @@ class HashedTable:
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets. A few buckets are opened by name, and many by a partition filter."""
         if buckets is not None and len(buckets) <= _BUCKETS_BY_NAME:
-            folders = (f"{self._path}/{BUCKET}={bucket}" for bucket in buckets)
+            folders = (f"{self._path_of(bucket)}/{BUCKET}={bucket}" for bucket in buckets)
             filled = [files.literal(folder) for folder in folders if files.exists(self._spark, folder)]
             return self._spark.read.schema(self.schema).parquet(*filled)
+        return reduce(DataFrame.union, (self._scan(path, wanted) for path, wanted in self.paths(buckets).items()))
+
+    def _scan(self, path: str, buckets: Sequence[int]) -> DataFrame:
         columns = StructType([*self.schema]).add(BUCKET, "integer")
-        rows = self._spark.read.schema(columns).parquet(files.literal(self._path))
-        return (rows if buckets is None else rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets))})")).drop(BUCKET)
+        rows = self._spark.read.schema(columns).parquet(files.literal(path))
+        if len(buckets) < self.buckets:
+            rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
+        return rows.drop(BUCKET)

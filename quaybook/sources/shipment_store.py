@@ -48,6 +48,12 @@ _SHARED = {
 _KEYS_PUSHED_DOWN = 200
 
 
+def rows_owned_by(parts: dict[str, HashedTable], owners: DataFrame) -> dict[str, DataFrame]:
+    """Of each part of a store, the rows of a table of ``OWNER`` keys, read from their buckets alone."""
+    buckets = parts["job_shipment"].buckets_of(owners)
+    return {name: lookup(part.read(buckets), owners, OWNER, "left_semi") for name, part in parts.items()}
+
+
 class ShipmentStore(Store):
     """A source for the charge sheet and the sheet header, with all their usual parameters."""
 
@@ -57,6 +63,19 @@ class ShipmentStore(Store):
         super().__init__(spark, folder, key_order)
         self._part = cache(lambda name: HashedTable(spark, f"{self.folder}/{name}"))
 
+    def part(self, name: str) -> HashedTable:
+        """A stored table or index."""
+        return self._part(name)
+
+    def folders(self) -> set[str]:
+        """The folders that this store reads: its own, and those of earlier stores whose buckets a refresh kept."""
+        paths = (path for name in (*_OWN_TABLES, *_SHARED, REFERENCES) for path in self._part(name).paths())
+        return {self.folder, *(path.rpartition("/")[0] for path in paths)}
+
+    def owned_parts(self) -> dict[str, HashedTable]:
+        """The tables and indexes that are stored by ``OWNER``."""
+        return {name: self._part(name) for name in (*_OWN_TABLES, *_SHARED)}
+
     def owned(self, name: str) -> DataFrame:
         """All stored rows of a table or index, each with its ``OWNER``."""
         return self._part(name).read()
