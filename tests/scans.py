@@ -94,3 +94,10 @@ def scanned(steps: list, metric: str) -> dict[str, int]:
             table = [part for part in roots.head().toString().split("/") if "=" not in part][-1]
             found[table] = max(found.get(table, 0), scan.metrics().apply(metric).value())
     return found
+
+
+def shuffled(rows: DataFrame, column: str) -> list[int]:
+    """Run the plan, and return the number of rows in each shuffle that carried the column."""
+    shuffles = {step.id(): step for step in steps_run(rows) if step.getClass().getSimpleName() == "ShuffleExchangeExec"}
+    carrying = (step for step in shuffles.values() if column in list(step.schema().fieldNames()))
+    return [step.metrics().apply("shuffleRecordsWritten").value() for step in carrying]
