@@ -20,6 +20,9 @@ _KEY_BYTES = 64
 # A key with up to this many rows need not be split over several tasks.
 TASK_ROWS = 500_000
 
+# The 64-bit words of the filter behind :func:`screen`. Their number does not grow with the data.
+_FILTER_WORDS = 1 << 20
+
 Keys = str | Sequence[str]
 
 
@@ -69,6 +72,19 @@ def keep(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return skew_join(rows.where(F.col(column).between(F.lit(lowest), F.lit(highest))), wanted, column, "left_semi")
 
 
+def screen(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+    """All rows whose key is among the ``keys``, and some others; or with ``left_anti``, the rest. No row is shuffled.
+
+    The keys are hashed to the bits of a broadcast filter of bounded size. More keys let more other rows through, so an
+    exact join must follow, which then has less to shuffle.
+    """
+    hashed = F.xxhash64(F.col(on).try_cast(rows.schema[on].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
 def join_children(parents: DataFrame, children: DataFrame, on: str, keys: DataFrame | None = None) -> DataFrame:
     """One row per child of each parent, and one with null child columns for a childless parent.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.dates import month_label
-from quaybook.operators.joins import lookup
+from quaybook.operators.joins import lookup, screen, skew_join
 from quaybook.plans.sheets import charges as details
 from quaybook.plans.sheets.charge_sheet import sheet_columns, sheet_jobs
 from quaybook.plans.shipments.consols import all_links
@@ -15,9 +15,12 @@ from quaybook.sources.versioned import VERSION, VersionedTable, partition_value
 MONTH = "departure_month"
 
 
-def _stage(table: VersionedTable, months: list[str], rows: DataFrame) -> None:
-    """Store the rows of these months in place of what an earlier run staged, which may be out of date."""
-    table.replace(rows.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH))
+def _departing_in(tables: Tables, months: list[str]) -> Tables:
+    """The tables with these months' shipments and their jobs. Most other jobs' charges are left out unshuffled."""
+    shipments = tables.shipments.where(month_label("js_e_dep").isin(months))
+    jobs = lookup(tables.jobs, shipments.select(F.col("js_pk").alias("jh_parentid")), "jh_parentid", "left_semi")
+    charges = screen(tables.charges, jobs.withColumnRenamed("jh_pk", "jr_jh"), "jr_jh")
+    return tables.replace(job_shipment=shipments, job_header=jobs, job_charge=charges)
 
 
 def _staged(table: VersionedTable, month: str | None) -> DataFrame:
@@ -54,14 +57,18 @@ class SheetBackfill:
             return []
         due = [month for month in missing if before is None or month < before]
         run = self._table.manifest.notes.get("runs", 0) + 1
-        job_months = lookup(details.keyed_jobs(tables), departures, "js_pk", "inner").select("jr_jh", MONTH)
+        tables = details.in_job_slices(_departing_in(tables, due))
+        job = details.job_keys(tables)
+        job_months = lookup(details.keyed_jobs(tables), departures, "js_pk", "inner").select(*job, MONTH)
         charges = details.accounted_charges(tables, details.document_numbers(tables))
-        _stage(self._jobs, due, sheet_jobs(tables, all_links(tables)).withColumn(MONTH, month_label("js_e_dep")))
-        _stage(self._charges, due, details.with_codes(tables, lookup(charges, job_months, "jr_jh", "inner")))
+        # What an earlier run staged may be out of date.
+        self._jobs.replace(sheet_jobs(tables, all_links(tables)).withColumn(MONTH, month_label("js_e_dep")))
+        self._charges.replace(details.with_codes(tables, lookup(charges, job_months, job, "inner")))
         columns = [*sheet_columns(), F.lit(run).alias("written_in_run"), MONTH]
         # Even a run with nothing due takes one step, which records the run and the table's columns.
         for month in due or [None]:
-            rows = lookup(_staged(self._charges, month), _staged(self._jobs, month).drop(MONTH), "jr_jh", "inner")
+            # Each month may be small enough to broadcast, but the whole history would then pass through one process.
+            rows = skew_join(_staged(self._charges, month), _staged(self._jobs, month).drop(MONTH).hint("merge"), job)
             done = self.complete_months | ({month: run} if month else {})
             self._table.append(rows.select(*columns), months=done, runs=run)
         return due

@@ -17,6 +17,7 @@ from quaybook.plans.selection import ALL_SHIPMENTS
 from quaybook.plans.sheets.charge_sheet import charge_sheet
 from quaybook.plans.sheets.header import header_sheet
 from quaybook.sources import files
+from quaybook.sources.versioned import VersionedTable
 from tests.faults import Stopped, fail_on_call
 from tests.rows import COMPANY, JOB, charge, charge_code, document, job, line, map_rule, shipment
 from tests.support import assert_same_rows, frame, make_tables, values
@@ -166,3 +167,17 @@ def test_publishing_a_shipment_again_replaces_all_its_rows(spark, tmp_path):
     assert_same_rows(header, header_sheet(earlier, 2, "JP"))
     assert_same_rows(charges, charge_sheet(earlier, 2).drop("js_pk"))
     assert [[rows.count() for rows in archive.fetch(key)] for key in (1, 3, 99)] == [[0, 1], [0, 0], [0, 0]]
+
+
+def test_a_backfill_broadcasts_no_month(spark, tmp_path, monkeypatch):
+    plans, append = [], VersionedTable.append
+
+    def watched(table, rows, **notes):
+        assert len(rows.collect()) == 1
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(table, rows, **notes)
+
+    monkeypatch.setattr(VersionedTable, "append", watched)
+    tables = make_tables(spark, job_shipment=[shipment(1)], job_header=[JOB], job_charge=[charge(5)])
+    SheetBackfill(spark, tmp_path).run(tables)
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
