@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.columns import ColumnOrName
-from quaybook.operators.sizing import broadcast_if_small, broadcast_limit
+from quaybook.operators.sizing import broadcast_if_small, broadcast_limit, is_small
 
 # What one key takes in a broadcast, if it is as long as a GUID.
 _KEY_BYTES = 64
@@ -85,6 +85,19 @@ def screen(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") ->
     return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
 
 
+def only_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows that match a ``listed`` row in all its columns. Most rows with another ``key`` are not shuffled."""
+    return lookup(rows if is_small(listed) else screen(rows, listed, key), listed, listed.columns, "left_semi")
+
+
+def not_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`only_listed` leaves out, most of them without a shuffle."""
+    if is_small(listed):
+        return lookup(rows, listed, listed.columns, "left_anti")
+    cleared = lookup(screen(rows, listed, key), listed, listed.columns, "left_anti")
+    return screen(rows, listed, key, "left_anti").unionByName(cleared)
+
+
 def join_children(parents: DataFrame, children: DataFrame, on: str, keys: DataFrame | None = None) -> DataFrame:
     """One row per child of each parent, and one with null child columns for a childless parent.
 

@@ -13,12 +13,15 @@ from quaybook.sources.tables import Tables
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
 _CODES = "ref_code"
+_DIGEST = "digest"
 _WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def _digest(rows: DataFrame) -> Column:
     """A row's hash, wide enough to be summed. It is taken of JSON, since a hash of the columns would skip nulls."""
-    return F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)), _WHOLE_TIMES)).cast("decimal(28,0)")
+    if _DIGEST in rows.columns:
+        return F.col(_DIGEST)
+    return F.xxhash64(F.to_json(F.struct(*sorted({*rows.columns} - {OWNER})), _WHOLE_TIMES)).cast("decimal(28,0)")
 
 
 def _codes_differ(store: ShipmentStore, tables: Tables) -> bool:
@@ -33,6 +36,13 @@ def sheet_inputs(tables: Tables) -> dict[str, DataFrame]:
     return rows | owned_index_entries(tables, rows)
 
 
+def digested_inputs(tables: Tables) -> dict[str, DataFrame]:
+    """:func:`sheet_inputs` for a comparison. Rows that must be joined to their shipment travel as their hash alone."""
+    joined = ("job_charge", "job_ex_rate", "job_consol")
+    digested = {name: tables[name].withColumn(_DIGEST, _digest(tables[name])) for name in joined}
+    return sheet_inputs(tables.replace(**digested))
+
+
 def compared_inputs(stored: dict[str, DataFrame], present: dict[str, DataFrame]) -> DataFrame:
     """Per ``OWNER`` and ``input``, whether it ``differs``. On the shipment itself, ``exists`` is 1 if new, -1 if gone.
 
@@ -55,7 +65,7 @@ def changed_shipments(store: ShipmentStore, tables: Tables) -> DataFrame:
     in which its rows differ, in any column or in their number of repeats. A change to a code table counts for every
     shipment. The store still gives the right sheets for all shipments that are not listed.
     """
-    present = sheet_inputs(tables)
+    present = digested_inputs(tables)
     inputs = compared_inputs({name: store.owned(name) for name in present}, present)
     for_all = F.lit([_CODES] if _codes_differ(store, tables) else []).cast("array<string>")
     names = F.sort_array(F.concat(F.collect_list(F.when(F.col("differs"), F.col("input"))), for_all))

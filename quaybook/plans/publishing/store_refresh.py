@@ -5,7 +5,7 @@ from os import PathLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.plans.publishing.outdated_sheets import compared_inputs, sheet_inputs
+from quaybook.plans.publishing.outdated_sheets import compared_inputs, digested_inputs, sheet_inputs
 from quaybook.plans.publishing.shipment_lookup import reference_entries
 from quaybook.plans.selection import for_shipments
 from quaybook.session import side_by_side
@@ -42,11 +42,12 @@ def refresh_shipment_store(
         raise SourceError(f"{store.folder} was written with another type or order of keys")
     folder, old_parts = ShipmentStore.begin(spark, folder), store.owned_parts()
     if shipments is None:
-        stored, present = {name: part.read() for name, part in old_parts.items()}, sheet_inputs(tables)
+        stored, compared = {name: part.read() for name, part in old_parts.items()}, tables
     else:
         shipments = materialize(shipments.select(old_parts["job_shipment"].typed(shipments[0]).alias(OWNER)).distinct())
-        stored, present = rows_owned_by(old_parts, shipments), sheet_inputs(for_shipments(tables, shipments))
-    outdated = materialize(compared_inputs(stored, present).where("differs").select(OWNER, "input"))
+        stored, compared = rows_owned_by(old_parts, shipments), for_shipments(tables, shipments)
+    outdated = materialize(compared_inputs(stored, digested_inputs(compared)).where("differs").select(OWNER, "input"))
+    present = sheet_inputs(compared)
 
     def merge(name: str) -> HashedTable:
         owners = outdated.where(F.col("input") == name).select(OWNER)

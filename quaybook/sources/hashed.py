@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaybook.functions.columns import ColumnOrName
-from quaybook.operators.joins import lookup
+from quaybook.operators.joins import not_listed, only_listed
 from quaybook.sources import files
 
 BUCKET = "bucket"
@@ -87,8 +87,8 @@ class HashedTable:
         """
         touched = self.buckets_of(outdated.select(self.key))
         layout = Layout(self.buckets, self._described.get("group_rows", Layout.group_rows))
-        staying = lookup(self.read(touched), outdated, outdated.columns, "left_anti")
-        content = staying.unionByName(lookup(rows, outdated, outdated.columns, "left_semi"))
+        staying = not_listed(self.read(touched), outdated, self.key)
+        content = staying.unionByName(only_listed(rows, outdated, self.key))
         if len(touched) == self.buckets:
             return self.write(content, path, self.key, layout)
         if touched:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.keys import KeyOrder
-from quaybook.operators.joins import lookup
+from quaybook.operators.joins import lookup, only_listed
 from quaybook.sources.hashed import HashedTable
 from quaybook.sources.stores import Store
 from quaybook.sources.tables import ADDRESS_OWNERS, CODE_OWNERS, LINE_DOCUMENTS, ORGANISATION_NAMES, Tables
@@ -51,7 +51,7 @@ _KEYS_PUSHED_DOWN = 200
 def rows_owned_by(parts: dict[str, HashedTable], owners: DataFrame) -> dict[str, DataFrame]:
     """Of each part of a store, the rows of a table of ``OWNER`` keys, read from their buckets alone."""
     buckets = parts["job_shipment"].buckets_of(owners)
-    return {name: lookup(part.read(buckets), owners, OWNER, "left_semi") for name, part in parts.items()}
+    return {name: only_listed(part.read(buckets), owners.select(OWNER), OWNER) for name, part in parts.items()}
 
 
 class ShipmentStore(Store):

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from quaybook import ShipmentStore
 from quaybook.functions.keys import guid_order
-from quaybook.plans.publishing.outdated_sheets import sheet_inputs
+from quaybook.operators.joins import not_listed, only_listed
+from quaybook.plans.publishing.outdated_sheets import compared_inputs, digested_inputs, sheet_inputs
 from quaybook.plans.publishing.shipment_lookup import reference_entries, shipment_sheets, write_shipment_store
 from quaybook.plans.publishing.store_refresh import refresh_shipment_store
 from quaybook.plans.selection import shipment_key
 from quaybook.sources.hashed import HashedTable, Layout
 from quaybook.sources.schemas import SourceError
 from tests.rows import charge, charge_code, job, link
-from tests.scans import files_read, forwarder, total_size
+from tests.scans import files_read, forwarder, shuffled, total_size
 from tests.support import assert_same_rows, frame, make_tables, values
 from tests.test_outdated_sheets import ROWS, own_shipment
 
@@ -102,3 +103,24 @@ def test_merges_in_a_row_read_each_bucket_from_its_last_folder(spark, as_if_larg
         for read in (table.read(), table.read(range(34)).union(table.read(range(34, 40)))):
             assert values(read) == sorted(expected.items())
     assert list(table.paths()) == [str(tmp_path / "4")]
+
+
+def test_charges_are_compared_without_shuffling_their_columns(spark, store, as_if_large):
+    present = digested_inputs(make_tables(spark, **ROWS))["job_charge"]
+    compared = compared_inputs({"job_charge": store.owned("job_charge")}, {"job_charge": present})
+    assert shuffled(compared, "jr_desc") == [] and set(values(compared, "differs")) == {False}
+
+
+def test_rows_that_are_not_outdated_stay_out_of_the_shuffles(spark, as_if_large):
+    rows, outdated = spark.range(1000).withColumn("content", F.col("id") * 2), spark.range(10)
+    for choose, expected in ((only_listed, range(10)), (not_listed, range(10, 1000))):
+        chosen = choose(rows, outdated, "id")
+        assert sum(shuffled(chosen, "content")) < 20 and values(chosen, "id") == list(expected)
+
+
+def test_a_full_filter_still_gives_exact_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("quaybook.operators.joins._FILTER_WORDS", 1)
+    rows = frame(spark, "id long", [(key,) for key in (None, *range(300))])
+    outdated = frame(spark, "id int", [(key,) for key in (None, 0, *range(50))])
+    assert values(only_listed(rows, outdated, "id"), "id") == list(range(50))
+    assert values(not_listed(rows, outdated, "id"), "id") == [None, *range(50, 300)]
