@@ -96,7 +96,8 @@ def reference_entries(stored: dict[str, DataFrame]) -> DataFrame:
         for kind, (table, column) in REFERENCE_KINDS.items()
     )
     shipments = stored["job_shipment"].select("js_pk")
-    return lookup(reduce(DataFrame.union, mentions).distinct(), shipments, "js_pk", "inner")
+    # The join brings a shipment's numbers together, so dropping repeats after it needs no shuffle of its own.
+    return lookup(reduce(DataFrame.union, mentions), shipments, "js_pk", "inner").distinct()
 
 
 def write_shipment_store(tables: Tables, folder: str | PathLike, layout: Layout | None = None) -> ShipmentStore:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from quaybook.functions.columns import ColumnOrName
 from quaybook.operators.joins import not_listed, only_listed
-from quaybook.sources import files
+from quaybook.sources import files, formats
 
 BUCKET = "bucket"
 BUCKET_BYTES = 256 << 20
@@ -50,6 +50,7 @@ class Layout:
 
 def _write_buckets(rows: DataFrame, path: str, key: str, layout: Layout) -> None:
     options = {
+        "compression": formats.PARQUET_CODEC,
         "parquet.block.row.count.limit": layout.group_rows,
         f"parquet.bloom.filter.enabled#{key}": True,
         f"parquet.bloom.filter.expected.ndv#{key}": layout.group_rows,

@@ -11,12 +11,12 @@ from quaybook.cli import main
 from quaybook.functions.keys import guid_order
 from quaybook.plain_sql import expand, statement
 from quaybook.plans.ledger.extracts import ap_master_extract
-from quaybook.plans.publishing.shipment_lookup import shipment_sheets, write_shipment_store
+from quaybook.plans.publishing.shipment_lookup import reference_entries, shipment_sheets, write_shipment_store
 from quaybook.plans.selection import shipment_key
 from quaybook.sources.hashed import HashedTable, Layout
 from quaybook.sources.schemas import SourceError
 from quaybook.sources.shipment_store import CONSOL_NO
-from tests.scans import files_read, forwarder, scanned, steps_run, total_size
+from tests.scans import files_read, forwarder, scanned, shuffled, steps_run, total_size
 from tests.support import assert_matches_sql, connect, frame, values
 
 SHIPMENTS = 20_000
@@ -136,3 +136,10 @@ def test_a_store_is_never_mistaken_for_more_than_it_is(spark, scrambled_store, s
         ShipmentStore(spark, scrambled_folder)
     with pytest.raises(FileExistsError):
         write_shipment_store(Tables.from_folder(spark, scrambled_folder), scrambled_store.folder)
+
+
+def test_numbers_are_listed_in_one_shuffle_and_buckets_are_stored_compactly(large_store, as_if_large):
+    store, folder = large_store
+    numbers = reference_entries({name: part.read([0]) for name, part in store.owned_parts().items()})
+    assert len(shuffled(numbers, "reference")) == 1
+    assert pq.read_metadata(next(folder.glob("job_charge/*/*.parquet"))).row_group(0).column(0).compression == "ZSTD"
