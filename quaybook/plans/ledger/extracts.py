@@ -11,8 +11,8 @@ from quaybook.functions import ledger as rules
 from quaybook.functions.columns import ColumnOrName, named, unchanged
 from quaybook.functions.dates import Moment
 from quaybook.functions.keys import KeyOrder
-from quaybook.operators.joins import all_present, first_per_key, join_children, keep, lookup
-from quaybook.operators.sizing import measured
+from quaybook.operators.joins import all_present, first_per_key, join_children, keep, lookup, screen
+from quaybook.operators.sizing import is_small, measured
 from quaybook.plans.ledger.documents import keyed_lines
 from quaybook.plans.ledger.export_codes import payable_codes, receivable_codes
 from quaybook.plans.ledger.rates import add_market_rate, convert_lines, market_timeline, rated_jobs
@@ -153,7 +153,8 @@ def _accounts(tables: Tables, ledger: Ledger) -> DataFrame:
 def describe_documents(tables: Tables, ledger: Ledger, documents: DataFrame) -> DataFrame:
     """Add job, job rates, account and terms once per document. Documents without a job drop out."""
     documents = documents.withColumn("invoice_terms", rules.invoice_terms())
-    return lookup(lookup(documents, rated_jobs(tables), "ah_jh", "inner"), _accounts(tables, ledger), "ah_oh")
+    # The job's columns are the wider ones, so they join last.
+    return lookup(lookup(documents, _accounts(tables, ledger), "ah_oh"), rated_jobs(tables), "ah_jh", "inner")
 
 
 def format_lines(lines: DataFrame, ledger: Ledger, lookups: LineLookups) -> DataFrame:
@@ -167,11 +168,14 @@ def format_lines(lines: DataFrame, ledger: Ledger, lookups: LineLookups) -> Data
 def extract_rows(tables: Tables, ledger: Ledger, documents: DataFrame, few: bool = False) -> DataFrame:
     """The extract rows of the given documents, led by ``ROW_KEYS`` and in no order.
 
-    Documents that are likely to be ``few`` are measured first, so that their lines need no shuffle if they are.
+    Documents that are likely to be ``few`` are measured first, so that their lines need no shuffle if they are. Where
+    the lines do need one, most lines of other documents are left out before it.
     """
     described, lines = describe_documents(tables, ledger, documents), keyed_lines(tables)
     if few:
         described, lines = measured(described), keep(lines, "ah_pk", documents.select("ah_pk"))
+    elif not is_small(described):
+        lines = screen(lines, documents, "ah_pk")
     lines = join_children(described, lines, "ah_pk", keys=documents)
     return format_lines(lines, ledger, line_lookups(tables, ledger))
 

@@ -19,6 +19,7 @@ from quaybook.plans.shipments.parties import with_parties
 from quaybook.session import SKEW_SETTINGS
 from quaybook.sources.schemas import SCHEMAS, table_with
 from tests.rows import COMPANY
+from tests.scans import forwarder, shuffled
 from tests.support import make_tables
 
 ROWS = 30_000
@@ -169,3 +170,9 @@ def test_code_tables_are_broadcast_only_while_they_are_small(spark, data_folder,
     assert "SortMergeJoin" not in plan()
     configure({"spark.sql.autoBroadcastJoinThreshold": 1})
     assert "Broadcast" not in plan()
+
+
+def test_an_extract_does_not_shuffle_the_lines_of_the_other_ledger(spark, as_if_large):
+    tables = forwarder(spark, 200)
+    rows = extract_rows(tables, PAYABLES, tables.documents.where(PAYABLES.takes_document()))
+    assert min(shuffled(rows, "al_desc")) == max(shuffled(rows, "al_desc")) == len(rows.collect()) == 400
