@@ -26,6 +26,8 @@ _CSV_DIALECT = {
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer of ``rows`` in the format."""
+    if file_format == PARQUET:
+        return rows.write.format(PARQUET).option("compression", PARQUET_CODEC)
     if file_format != CSV:
         return rows.write.format(file_format)
     # The CSV writer would spell a zero rate as 0E-9.
