shipment_sheet_archive: write finished rows without a shuffle

Symptom: Publishing shuffled about eight times the bytes that it read.
Evidence: On 0.10 GB, 411 of 818 MB came from moving finished header and charge rows onto hash shelves.
Fix: Each task writes its own rows, and the index names a shipment's files. A fetch reads those files, which are no longer sorted by shipment. Older archives stay readable.
Effect: at 1 GB of input CPU 1876 -> 2082 s, shuffle 8.09 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 560 -> 560 MB; at 6 GB of input CPU 8083 -> 8032 s, shuffle 50.28 -> 25.81 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 10.80 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 681 -> 681 MB; with hot keys, at 1 GB of input CPU 1960 -> 1919 s, shuffle 8.03 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 560 -> 560 MB.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.columns import named
 from quaybook.functions.money import or_zero
-from quaybook.operators.sizing import input_bytes
 from quaybook.plans.selection import ALL_SHIPMENTS, Key, Shipments, is_key, of_shipments
 from quaybook.plans.sheets.charge_sheet import charge_sheet
 from quaybook.plans.sheets.header import header_sheet
@@ -17,33 +16,31 @@ from quaybook.sources.scratch import output_folder
 from quaybook.sources.tables import Source, Tables, open_tables
 from quaybook.sources.versioned import VERSION, Draft, VersionedTable
 
+# Older archives are divided by this column, and their index names one of its folders in place of files.
 SHELF = "shelf"
 
-# There is a shelf for every so many bytes of charges, within these limits.
-BYTES_PER_SHELF = 2**28
-MIN_SHELVES, MAX_SHELVES = 8, 8192
+_PATH_SEPARATOR = ","
 
 
 class SheetArchive:
-    """Headers and charge sheets under ``root``, on shelves by a hash of the shipment's key.
+    """Headers and charge sheets under ``root``, in the files of the tasks that built them.
 
-    An index names the folders that hold each shipment's current rows. It is committed last, so a shipment's header and
+    An index names the files that hold each shipment's current rows. It is committed last, so a shipment's header and
     charges are replaced together or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._headers = VersionedTable(spark, f"{root}/headers", [SHELF])
-        self._charges = VersionedTable(spark, f"{root}/charges", [SHELF])
+        self._headers = VersionedTable(spark, f"{root}/headers")
+        self._charges = VersionedTable(spark, f"{root}/charges")
         self._index = KeyedTable(spark, f"{root}/index", ["js_pk"])
 
     def publish(self, tables: Tables, shipments: Shipments, country: str = DEFAULT_COUNTRY) -> None:
         """Publish both reports of the shipments in place of all their earlier rows."""
-        shelves = min(max(input_bytes(tables.charges) // BYTES_PER_SHELF, MIN_SHELVES), MAX_SHELVES)
         reports = {
             self._headers: header_sheet(tables, shipments, country).withColumn("js_pk", F.col("job_shipment_pk")),
             self._charges: charge_sheet(tables, shipments),
         }
-        drafts = side_by_side(tables.spark, lambda table: _shelve(table, reports[table], shelves), reports)
+        drafts = side_by_side(tables.spark, lambda table: _shelve(table, reports[table]), reports)
         headers, charges = (table.read_draft(draft) for table, draft in zip(reports, drafts))
         entries = _entries(headers, "header").join(_entries(charges, "charge", *GRAND_TOTALS), "js_pk", "full")
         if shipments is ALL_SHIPMENTS or not self._index.exists:
@@ -64,30 +61,34 @@ class SheetArchive:
         return published.select("js_pk", *counts, *GRAND_TOTALS, content.alias("content"))
 
     def fetch(self, shipment: Key) -> tuple[DataFrame, DataFrame]:
-        """A shipment's header rows and charge rows, each read from one shelf."""
+        """A shipment's header rows and charge rows, read from only the files that hold them."""
         is_wanted = is_key("js_pk", shipment)
         entry = self._index.current().where(is_wanted).first()
 
         def read(table: VersionedTable, folder_column: str) -> DataFrame:
-            folders = [entry[folder_column]] if entry and entry[folder_column] else []
-            return table.read(folders).where(is_wanted).drop("js_pk", SHELF, VERSION)
+            paths = entry[folder_column].split(_PATH_SEPARATOR) if entry and entry[folder_column] else []
+            return table.read(paths).where(is_wanted).drop("js_pk", SHELF, VERSION)
 
         return read(self._headers, "header_folder"), read(self._charges, "charge_folder")
 
 
-def _shelve(table: VersionedTable, rows: DataFrame, shelves: int) -> Draft:
-    """Add the rows to the table. Sorted files let Parquet's statistics lead to a shipment on its shelf."""
-    shelved = rows.withColumn(SHELF, F.pmod(F.xxhash64("js_pk"), shelves))
-    draft = table.write_draft(shelved.hint("rebalance", SHELF).sortWithinPartitions(SHELF, "js_pk"))
+def _shelve(table: VersionedTable, rows: DataFrame) -> Draft:
+    """Add the rows to the table without a shuffle. A report's joins have already brought a job's rows together."""
+    draft = table.write_draft(rows)
     table.commit(draft)
     return draft
 
 
 def _entries(shelved: DataFrame, report: str, *constants: str) -> DataFrame:
-    """Per shipment: its folder, its row count and the columns that are the same on all its rows."""
-    folder = F.format_string(f"{VERSION}=%s/{SHELF}=%d", VERSION, SHELF)
-    counted = shelved.groupBy("js_pk", VERSION, SHELF, *constants).agg(F.count("*").alias(f"{report}_rows"))
-    return counted.withColumn(f"{report}_folder", folder).drop(VERSION, SHELF)
+    """Per shipment: its files, its row count and the columns that are the same on all its rows.
+
+    Rows are counted per file first, so even the largest shipment gathers no more than one name for each.
+    """
+    counted = shelved.groupBy("js_pk", *constants, VERSION, F.col("_metadata.file_name").alias("file")).count()
+    paths = F.array_join(F.collect_list(F.format_string(f"{VERSION}=%s/%s", VERSION, "file")), _PATH_SEPARATOR)
+    entry = {f"{report}_rows": F.sum("count"), f"{report}_folder": paths}
+    # This shuffle also serves the join of the two reports' entries.
+    return counted.repartition("js_pk").groupBy("js_pk", *constants).agg(*named(**entry))
 
 
 def shipment_sheet_archive(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
